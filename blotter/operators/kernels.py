@@ -1,0 +1,215 @@
+"""The NumPy code that runs inside tasks: a k-d tree, and the moments behind correlations.
+
+The module is shipped with the task, so executors do not need the library installed. For that
+reason it must not import from the rest of the package.
+"""
+
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LEAF_POINTS = 128
+_QUERIES_AT_ONCE = 16_384
+
+
+@dataclass(frozen=True)
+class Wanted:
+    """Which neighbours to find: the `count` nearest, ties going to the smaller id.
+
+    `keep_ties` adds all points that are exactly as near as the last. A `reach` below 1 makes the
+    search approximate: regions beyond that share of the distance found so far are not visited.
+    """
+
+    count: int
+    keep_ties: bool = False
+    reach: float = 1.0
+
+
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """The non-null lists of a column as the rows of a matrix."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+
+
+def as_lists(owners: np.ndarray, values: pa.Array, length: int) -> pa.ListArray:
+    """`length` lists, where ascending `owners` says which list each value belongs to."""
+    offsets = np.searchsorted(owners, np.arange(length + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+class KdTree:
+    """Boxes that divide space so that each leaf holds from `least` to about `most` points.
+
+    With `tight`, boxes shrink to their points, which prunes more. A tree over a sample must not be
+    tight, because the points it has not seen may lie anywhere.
+    """
+
+    def __init__(self, points: np.ndarray, least: int, most: int, tight: bool) -> None:
+        unbounded = np.full(points.shape[1], np.inf)
+        members, lower, upper = [np.arange(len(points))], [-unbounded], [unbounded]
+        cuts = []
+        for node, held in enumerate(members):
+            inside = points[held]
+            if tight:
+                lower[node], upper[node] = inside.min(axis=0), inside.max(axis=0)
+            cut = _choose_cut(inside, least) if len(held) > most else None
+            if cut is None:
+                cuts.append((0, 0, 0.0))
+                continue
+            axis, threshold = cut
+            cuts.append((len(members), axis, threshold))
+            right = inside[:, axis] >= threshold
+            on_axis = np.arange(len(unbounded)) == axis
+            members[node] = None
+            members += [held[~right], held[right]]
+            lower += [lower[node], np.where(on_axis, threshold, lower[node])]
+            upper += [np.where(on_axis, threshold, upper[node]), upper[node]]
+        self.members = members if tight else None
+        # A node's children are `left` and `left + 1`; a leaf has 0.
+        self._left, self._axis, self._threshold = map(np.array, zip(*cuts, strict=True))
+        self._lower, self._upper = np.array(lower).T.copy(), np.array(upper).T.copy()
+
+    def leaf_of(self, queries: np.ndarray) -> np.ndarray:
+        """The leaf that each query falls into."""
+        nodes = np.zeros(len(queries), dtype=np.int64)
+        while len(rows := np.flatnonzero(self._left[nodes])):
+            at = nodes[rows]
+            nodes[rows] = self._left[at] + (queries[rows, self._axis[at]] >= self._threshold[at])
+        return nodes
+
+    def leaves_within(self, queries: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Queries and leaves, pairwise, where the leaf's box is within the query's distance."""
+        rows, nodes = np.arange(len(queries)), np.zeros(len(queries), dtype=np.int64)
+        found = [(rows[:0], nodes[:0])]
+        while len(rows):
+            gap = np.zeros(len(rows))
+            for axis, lower, upper in zip(queries.T, self._lower, self._upper, strict=True):
+                at = axis[rows]
+                gap += np.square(at - np.minimum(np.maximum(at, lower[nodes]), upper[nodes]))
+            near = gap <= squared[rows]
+            rows, nodes = rows[near], nodes[near]
+            left = self._left[nodes]
+            found.append((rows[left == 0], nodes[left == 0]))
+            rows, left = rows[left > 0], left[left > 0]
+            rows, nodes = np.concatenate([rows, rows]), np.concatenate([left, left + 1])
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+
+def _choose_cut(points: np.ndarray, least: int) -> tuple[int, float] | None:
+    """Cut the most varied axis that allows it, between the distinct values nearest the median."""
+    for axis in np.argsort(-points.var(axis=0), kind="stable"):
+        values = np.sort(points[:, axis])
+        steps = np.flatnonzero(values[1:] > values[:-1]) + 1
+        steps = steps[(steps >= least) & (steps <= len(values) - least)]
+        if len(steps):
+            step = steps[np.argmin(np.abs(steps - len(values) / 2))]
+            halfway = values[step - 1] / 2 + values[step] / 2
+            return axis, halfway if halfway > values[step - 1] else values[step]
+    return None
+
+
+class PointIndex:
+    """Finds neighbours in a table of points: a `vector`, an id first, and any further columns."""
+
+    def __init__(self, points: pa.Table, width: int, wanted: Wanted) -> None:
+        points = points.sort_by(points.column_names[0])
+        self._wanted = wanted
+        self._carried = points.drop_columns("vector").combine_chunks()
+        self._points = as_matrix(points["vector"], width)
+        self._tree = KdTree(self._points, wanted.count, _LEAF_POINTS, tight=True)
+
+    def search(
+        self, vectors: pa.Array | pa.ChunkedArray, limits: np.ndarray | None = None
+    ) -> tuple[pa.ListArray, np.ndarray]:
+        """Each vector's neighbours within its squared limit, nearest first, and tightened limits.
+
+        A neighbour is a struct of its `squared` distance and the point's columns. A null vector
+        has none, and has no entry among the limits.
+        """
+        queries = as_matrix(vectors, self._points.shape[1])
+        limits = np.full(len(queries), np.inf) if limits is None else limits.copy()
+        found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0))]
+        for start in range(0, len(queries), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            rows, points, squared = self._nearest(queries[part], limits[part])
+            found.append((rows + start, points, squared))
+        rows, points, squared = map(np.concatenate, zip(*found, strict=True))
+        neighbours = self._carried.take(points).add_column(0, "squared", pa.array(squared))
+        structs = pa.StructArray.from_arrays(
+            [column.combine_chunks() for column in neighbours.columns], neighbours.column_names
+        )
+        owners = np.flatnonzero(np.asarray(vectors.is_valid()))[rows]
+        return as_lists(owners, structs, len(vectors)), limits
+
+    def _nearest(self, queries: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Search each query's own leaf, then those within the limit that this gave."""
+        home = self._tree.leaf_of(queries)
+        found = list(self._scan(queries, np.arange(len(queries)), home, limits))
+        rows, leaves = self._tree.leaves_within(queries, limits * self._wanted.reach**2)
+        away = leaves != home[rows]
+        found += self._scan(queries, rows[away], leaves[away], limits)
+        rows, points, squared = map(np.concatenate, zip(*found, strict=True))
+
+        order = np.flatnonzero(squared <= limits[rows])
+        order = order[np.lexsort((points[order], squared[order], rows[order]))]
+        rows, points, squared = rows[order], points[order], squared[order]
+        rank = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        last = rank == self._wanted.count
+        limits[rows[last]] = squared[last]
+        keep = squared <= limits[rows] if self._wanted.keep_ties else rank <= self._wanted.count
+        return rows[keep], points[keep], squared[keep]
+
+    def _scan(
+        self, queries: np.ndarray, rows: np.ndarray, leaves: np.ndarray, limits: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, ...]]:
+        """Measure the given queries against their leaves, tightening `limits` on the way."""
+        if not len(rows):
+            return
+        order = np.argsort(leaves, kind="stable")
+        visited, starts = np.unique(leaves[order], return_index=True)
+        last = self._wanted.count - 1
+        for leaf, visitors in zip(visited, np.split(rows[order], starts[1:]), strict=True):
+            held = self._tree.members[leaf]
+            squared = np.zeros((len(visitors), len(held)))
+            # Summed axis by axis: the quicker matrix product would round equal distances apart.
+            for asked, known in zip(queries[visitors].T, self._points[held].T.copy(), strict=True):
+                difference = asked[:, None] - known
+                squared += np.square(difference, out=difference)
+            if len(held) > last:
+                nearest = np.partition(squared, last, axis=1)[:, last]
+                limits[visitors] = np.minimum(limits[visitors], nearest)
+            visitor, point = np.nonzero(squared <= limits[visitors, None])
+            yield visitors[visitor], held[point], squared[visitor, point]
+
+
+def pairwise_moments(values: np.ndarray) -> dict[str, np.ndarray]:
+    """For each ordered pair of columns `a` and `b`, moments over the rows where both are finite."""
+    present = np.isfinite(values)
+    ascending = np.sort(np.where(present, values, np.inf), axis=0)
+    # Measuring from the median keeps the sums of squares free of cancellation.
+    median = ascending[present.sum(axis=0) // 2, np.arange(values.shape[1])]
+    median = np.where(present.any(axis=0), median, 0.0)
+    centred, counted = np.where(present, values - median, 0.0), present.astype(float)
+
+    pairs = counted.T @ counted
+    sums = centred.T @ counted
+    means = sums / np.maximum(pairs, 1)
+    squares = np.square(centred).T @ counted - sums * means
+    products = centred.T @ centred - sums * means.T
+    low, high = np.where(present, values, np.inf), np.where(present, values, -np.inf)
+    least = np.column_stack([low[rows].min(axis=0, initial=np.inf) for rows in present.T])
+    greatest = np.column_stack([high[rows].max(axis=0, initial=-np.inf) for rows in present.T])
+
+    a, b = np.indices(pairs.shape, dtype=np.int32)
+    moments = {"a": a, "b": b, "pairs": pairs.astype(np.int64), "products": products}
+    per_side = {"mean": means + median[:, None], "squares": squares, "min": least, "max": greatest}
+    for name, of_a in per_side.items():
+        moments |= {f"{name}_a": of_a, f"{name}_b": of_a.T}
+    return {name: matrix.ravel() for name, matrix in moments.items()}

@@ -1,0 +1,68 @@
+"""Pick the train and test sets out of stored feature rows."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from blotter.columns import FEATURES, LABEL, RUN_DATE, SPLIT, TEST, TRAIN
+from blotter.functions.numeric import all_finite
+from blotter.operators.validation import require_feature_columns
+from blotter.sources.snapshots import Snapshot
+
+
+@dataclass(frozen=True)
+class Pair:
+    """A train set and a test set. Whatever is fitted is fitted on `train` alone."""
+
+    train: DataFrame
+    test: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Pair":
+        """Separate rows by their `split` column."""
+        return cls(rows.where(rows[SPLIT] == TRAIN), rows.where(rows[SPLIT] == TEST))
+
+    @classmethod
+    def stored_in(cls, snapshot: Snapshot) -> "Pair":
+        """The two tables of a stage's snapshot."""
+        return cls(snapshot.read(TRAIN), snapshot.read(TEST))
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Pair":
+        """Apply the same step to both sets."""
+        return Pair(step(self.train), step(self.test))
+
+
+@dataclass(frozen=True)
+class FeatureRun:
+    """The train and test rows of one run: the complete `rows`, and those `omitted` for a gap."""
+
+    run_date: date | None
+    rows: DataFrame
+    omitted: DataFrame
+
+    @property
+    def pair(self) -> Pair:
+        """The complete rows, by split."""
+        return Pair.of(self.rows)
+
+
+def newest_complete_run(feature_rows: DataFrame, features: Sequence[str] = FEATURES) -> FeatureRun:
+    """The newest run that has both splits, passing over any that stopped half-way.
+
+    Without such a run, `run_date` is None and all sets are empty. The date becomes a literal
+    filter, so a table that is partitioned by run date is read for that run only.
+    """
+    require_feature_columns(feature_rows, features, LABEL)
+    run_date = (
+        feature_rows.groupBy(RUN_DATE)
+        .agg(F.expr(f"bool_or({SPLIT} = '{TRAIN}') AND bool_or({SPLIT} = '{TEST}') AS complete"))
+        .where("complete")
+        .agg(F.max(RUN_DATE))
+        .first()[0]
+    )
+    rows = feature_rows.where((F.col(RUN_DATE) == run_date) & F.col(SPLIT).isin(TRAIN, TEST))
+    complete = all_finite(features) & F.isnotnull(LABEL)
+    return FeatureRun(run_date, rows.where(complete), rows.where(~complete))
