@@ -36,15 +36,8 @@ _MODEL_TYPES = {
 }
 _CLASS_PROBABILITIES = "_class_probabilities"
 
-TREE_PARAMETERS = {
-    "featuresCol": VECTOR,
-    "labelCol": TARGET,
-    "probabilityCol": _CLASS_PROBABILITIES,
-    "rawPredictionCol": "",
-    "predictionCol": "",
-    # Frequency features tell categories apart by small differences, which 32 bins would blur.
-    "maxBins": 128,
-}
+# Frequency features tell categories apart by small differences, which the default 32 bins blur.
+TREE_PARAMETERS = {"featuresCol": VECTOR, "labelCol": TARGET, "maxBins": 128}
 
 
 @dataclass(frozen=True)
@@ -126,4 +119,5 @@ def fit_decision_tree(train: TrainingSet, max_depth: int = 10, seed: int = 42) -
 def _fit(estimator: Estimator, train: TrainingSet) -> Classifier:
     if not train.has_both_classes:
         return ConstantClassifier.fit(train)
+    estimator.setProbabilityCol(_CLASS_PROBABILITIES).setRawPredictionCol("").setPredictionCol("")
     return TreeClassifier(train.features, estimator.fit(train.vectors()))

@@ -186,24 +186,21 @@ class _RegionJoin:
         schema: StructType,
     ) -> DataFrame:
         """Run `search` on the visitors and points of each cell, repeating busy cells' points."""
-        per_shard = _QUERIES_PER_TASK * self._slices
-        shards = F.broadcast(
-            visits.groupBy("cell").agg(F.ceil(F.count("*") / per_shard).alias("shards"))
+        needed = F.ceil(F.count("*") / (_QUERIES_PER_TASK * self._slices))
+        shards = F.broadcast(checkpoint(visits.groupBy("cell").agg(needed.alias("shards"))))
+        visitors = visits.join(shards, "cell").selectExpr(
+            *visits.columns, "pmod(xxhash64(query, cell), shards) AS shard"
         )
-        visitors = visits.join(shards, "cell").withColumn(
-            "shard", F.expr("pmod(xxhash64(query, cell), shards)")
+        hosts = self._points.join(shards, "cell").select(
+            *self._points.columns, F.expr("explode(sequence(0L, shards - 1)) AS shard")
         )
-        hosts = self._points.join(shards, "cell").withColumn(
-            "shard", F.expr("explode(sequence(0L, shards - 1))")
-        )
-        keys = ("cell", "slice", "shard")
-        visit_columns = visits.columns
-        point_columns = [name for name in self._points.columns if name not in keys]
+        keys = ["cell", "slice", "shard"]
 
         def search_group(queries: pa.Table, points: pa.Table) -> pa.Table:
-            return search(queries.select(visit_columns), points.select(point_columns))
+            return search(queries.drop_columns("shard"), points.drop_columns(keys))
 
-        return visitors.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInArrow(search_group, schema)
+        groups = visitors.groupBy(keys).cogroup(hosts.groupBy(keys))
+        return groups.applyInArrow(search_group, schema)
 
     def _best_of_sorted(self) -> Column:
         count = self._wanted.count

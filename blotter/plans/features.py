@@ -35,6 +35,17 @@ from blotter.sources.snapshots import ROWS, Draft, Snapshot, SnapshotStore
 log = logging.getLogger(__name__)
 
 ML_READY = "ml_ready"
+# The stages that are stored by run date, in order. The raw stage before them is stored by month.
+DATED_STAGES = (
+    "merged",
+    "enriched",
+    "split",
+    "outliers",
+    "encoded",
+    "scaled",
+    "balanced",
+    ML_READY,
+)
 
 # Where a stage keeps what it fitted.
 _FITTED = "fitted"
@@ -46,6 +57,16 @@ class BuildResult:
 
     stages: dict[str, Snapshot]
 
+    @classmethod
+    def newest(cls, spark: SparkSession, folder: str) -> "BuildResult":
+        """The dated stages of the newest run in the folder that has all of them."""
+        stores = {stage: SnapshotStore(spark, f"{folder}/{stage}") for stage in DATED_STAGES}
+        for run_date in reversed(stores[ML_READY].keys()):
+            stages = {stage: store.get(run_date) for stage, store in stores.items()}
+            if all(stages.values()):
+                return cls(stages)
+        raise NotFoundError(f"{folder} holds no complete feature build")
+
     @property
     def status(self) -> str:
         """'success', or 'no_data' for an empty pull."""
@@ -74,22 +95,23 @@ class BuildResult:
         )
 
     def summary(self) -> dict[str, int | float]:
-        """Row counts and retention through the stages, from the counts taken while writing."""
+        """The rows that the stages really stored, and the retention through them."""
         raw, enriched = self.records("merged"), self.records("enriched")
         train, balanced = self.stages["split"].count(TRAIN), self.records("balanced")
+        final_train, final_test = map(self.stages[ML_READY].count, (TRAIN, TEST))
         return {
             "raw_records": raw,
             "enriched_records": enriched,
             "train_records": train,
             "test_records": self.stages["split"].count(TEST),
             "balanced_records": balanced,
-            "final_train_records": self.stages[ML_READY].count(TRAIN),
-            "final_test_records": self.stages[ML_READY].count(TEST),
+            "final_train_records": final_train,
+            "final_test_records": final_test,
             "final_features": len(self.selected_features()),
             "enrichment_retention_pct": 100 * enriched / raw if raw else 0.0,
             "balancing_change_pct": 100 * (balanced - train) / train if train else 0.0,
-            "total_final_records": self.records(ML_READY),
-            "overall_retention_pct": 100 * self.records(ML_READY) / raw if raw else 0.0,
+            "total_final_records": final_train + final_test,
+            "overall_retention_pct": 100 * (final_train + final_test) / raw if raw else 0.0,
         }
 
 

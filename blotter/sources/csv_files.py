@@ -10,12 +10,13 @@ from blotter.cluster import checkpoint
 from blotter.functions.sql_text import quoted
 from blotter.sources.tables import Screened
 
-# Spark's defaults would trim spaces, escape with backslashes, rewrite line breaks inside fields
-# and cut timestamps to milliseconds.
+# Spark's defaults would trim spaces, escape with backslashes, drop NUL characters, rewrite line
+# breaks inside fields and cut timestamps to milliseconds.
 _DIALECT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -57,6 +58,7 @@ def read_csv_texts(files: DataFrame, columns: Sequence[str], text: str = "csv_te
     with_header = (
         files.select(*origin, F.regexp_extract_all(text, F.lit(_RECORD)).alias("records"))
         .withColumn("header", F.expr(_fields_of("get(records, 0)")))
+        .withColumn("header", F.expr(f"transform(header, name -> {_unquoted('name')})"))
         .select(
             *origin,
             "records",

@@ -13,8 +13,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.cluster import concurrently
@@ -48,7 +47,7 @@ class Snapshot:
 
     def schema(self, name: str = ROWS) -> StructType:
         """A table's columns, from the manifest."""
-        return StructType.fromJson(self.tables[name]["schema"])
+        return StructType.fromJson(self.tables[name])
 
     def read(self, *names: str) -> DataFrame:
         """One table, or several alike ones appended to each other."""
@@ -56,8 +55,8 @@ class Snapshot:
         return self.spark.read.schema(self.schema(names[0])).parquet(*map(self.path, names))
 
     def count(self, *names: str) -> int:
-        """The rows of the tables, as counted while they were written."""
-        return sum(self.tables[name]["rows"] for name in names or (ROWS,))
+        """The rows of the tables. Parquet knows them without reading any column."""
+        return self.read(*names).count()
 
 
 class Draft(Snapshot):
@@ -65,9 +64,8 @@ class Draft(Snapshot):
 
     def write(self, rows: DataFrame, name: str = ROWS) -> DataFrame:
         """Write a table and return it as read back."""
-        written = Observation()
-        rows.observe(written, F.expr("count(1) AS records")).write.parquet(self.path(name))
-        self.tables[name] = {"rows": written.get["records"], "schema": rows.schema.jsonValue()}
+        rows.write.parquet(self.path(name))
+        self.tables[name] = rows.schema.jsonValue()
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:

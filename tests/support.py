@@ -69,6 +69,38 @@ def auc_by_pairs(labels: Sequence[bool], scores: Sequence[float]) -> float:
     return float((np.sign(scores[labels, None] - scores[~labels]).mean() + 1) / 2)
 
 
+def information_with_noise(values: np.ndarray, labels: np.ndarray, seed: int = 0) -> float:
+    """The nearest-neighbour estimate of mutual information, with real noise added to break ties."""
+    noise = np.random.default_rng(seed).normal(size=len(values))
+    noisy = np.asarray(values, dtype=np.longdouble) + 1e-9 * noise
+    psi = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, len(values)))]) - np.euler_gamma
+    everyone, total = np.sort(noisy), 0.0
+    for label in (False, True):
+        own = np.sort(noisy[labels == label])
+        k = min(3, len(own) - 1)
+        padded = np.pad(own, k, constant_values=np.inf)
+        gaps = np.abs([padded[shift : shift + len(own)] - own for shift in range(2 * k + 1)])
+        radius = np.sort(gaps, axis=0)[k]
+        slack = 4 * np.spacing(np.abs(own) + radius)
+        lower, upper = own - radius + slack, own + radius - slack
+        nearer = np.searchsorted(everyone, upper, "right") - np.searchsorted(everyone, lower)
+        total += (psi[k] - psi[len(own)] - psi[np.maximum(nearer, k)]).sum()
+    return max(0.0, psi[len(values)] + total / len(values))
+
+
+def logistic_optimum(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The intercept and weights of logistic regression with a unit penalty, by Newton's method."""
+    design = np.column_stack([np.ones(len(labels)), features])
+    penalty = np.diag([0.0] + [1.0] * features.shape[1])
+    coefficients = np.zeros(design.shape[1])
+    for _ in range(30):
+        predicted = 1 / (1 + np.exp(-design @ coefficients))
+        slope = design.T @ (predicted - labels) + penalty @ coefficients
+        curvature = design.T * (predicted * (1 - predicted)) @ design + penalty
+        coefficients -= np.linalg.solve(curvature, slope)
+    return coefficients
+
+
 def executed_plan(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
