@@ -9,10 +9,13 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.columns import DATE, DISTANCE, FEATURES, SCALED, TEST, TRAIN
+from blotter.columns import DATE, DISTANCE, FEATURES, SCALED, SPLIT, TEST, TRAIN
+from blotter.errors import NotFoundError
 from blotter.operators.balancing import balance
 from blotter.operators.cleaning import Cleaning
 from blotter.operators.encoding import IncidentEncoder
@@ -49,6 +52,7 @@ DATED_STAGES = (
 
 # Where a stage keeps what it fitted.
 _FITTED = "fitted"
+_ROW_TABLES = (ROWS, TRAIN, TEST)
 
 
 @dataclass(frozen=True)
@@ -72,10 +76,10 @@ class BuildResult:
         """'success', or 'no_data' for an empty pull."""
         return "success" if self.stages else "no_data"
 
-    def records(self, stage: str) -> int:
-        """The rows that a stage stored, train and test together."""
-        snapshot = self.stages[stage]
-        return snapshot.count(ROWS) if ROWS in snapshot.tables else snapshot.count(TRAIN, TEST)
+    def records(self, stage: str, split: str | None = None) -> int:
+        """The rows that a stage stored: of one split, or all together."""
+        tables = [split] if split else _ROW_TABLES
+        return sum(self._counts.get((stage, table), 0) for table in tables)
 
     def pair(self, stage: str = ML_READY) -> Pair:
         """A stage's train and test sets."""
@@ -94,16 +98,17 @@ class BuildResult:
             StandardScaler.load(spark, self.stages["scaled"].path(_FITTED)),
         )
 
+    @property
     def summary(self) -> dict[str, int | float]:
         """The rows that the stages really stored, and the retention through them."""
         raw, enriched = self.records("merged"), self.records("enriched")
-        train, balanced = self.stages["split"].count(TRAIN), self.records("balanced")
-        final_train, final_test = map(self.stages[ML_READY].count, (TRAIN, TEST))
+        train, balanced = self.records("split", TRAIN), self.records("balanced")
+        final_train, final_test = self.records(ML_READY, TRAIN), self.records(ML_READY, TEST)
         return {
             "raw_records": raw,
             "enriched_records": enriched,
             "train_records": train,
-            "test_records": self.stages["split"].count(TEST),
+            "test_records": self.records("split", TEST),
             "balanced_records": balanced,
             "final_train_records": final_train,
             "final_test_records": final_test,
@@ -114,6 +119,18 @@ class BuildResult:
             "overall_retention_pct": 100 * (final_train + final_test) / raw if raw else 0.0,
         }
 
+    @cached_property
+    def _counts(self) -> dict[tuple[str, str], int]:
+        """The rows of every stage's tables, all counted by one job."""
+        tagged = [
+            snapshot.read(table).selectExpr(f"'{stage}' AS stage", f"'{table}' AS name")
+            for stage, snapshot in self.stages.items()
+            for table in _ROW_TABLES
+            if table in snapshot.tables
+        ]
+        counted = reduce(DataFrame.union, tagged).groupBy("stage", "name").count()
+        return {(stage, table): count for stage, table, count in counted.collect()}
+
 
 def stored_selection(ml_ready: Snapshot) -> FeatureSelection:
     """The scores and choice of features behind a model-ready pair."""
@@ -167,7 +184,7 @@ class FeatureBuild:
         test = stages["scaled"].read(TEST)
         stages[ML_READY] = self.select(Pair(stages["balanced"].read().select(*test.columns), test))
         result = BuildResult(stages)
-        self._report("summary", result.summary())
+        self._report("summary", result.summary)
         return result
 
     def enrich(self, incidents: DataFrame, stations: DataFrame) -> Snapshot:
@@ -236,8 +253,8 @@ class FeatureBuild:
         """Rebalance the train set. The test set has no part in this stage."""
 
         def build(draft: Draft) -> None:
-            balanced = draft.write(balance(train, _features_in(train), self._settings))
-            report = balance_report(train, balanced)
+            balanced = balance(train, _features_in(train), self._settings)
+            report = balance_report(train, draft.write(balanced.withColumn(SPLIT, F.lit(TRAIN))))
             self.metrics.record_rows(self._run_name("balance"), report, by=["stage"])
 
         return self._stage("balanced", build)

@@ -32,8 +32,9 @@ def _mode_filled(column: str, fallback: str = "'UNKNOWN'") -> str:
     ), {fallback}) AS {column}"""
 
 
-_CLEANING_STEPS = f"""
-    WITH enriched AS ({ENRICHED_INCIDENTS}
+def _cleaning_steps(enriched: str) -> str:
+    return f"""
+    WITH enriched AS ({enriched}
     ), distinct_rows AS (
         SELECT min(incident_id) AS incident_id, * EXCLUDE (incident_id) FROM enriched GROUP BY ALL
     ), filled AS (
@@ -57,9 +58,16 @@ _CLEANING_STEPS = f"""
         SELECT cleaned.* FROM cleaned JOIN bounds ON {DISTANCE} BETWEEN lower_bound AND upper_bound
     )"""
 
+
+def cleaned(enriched: str) -> str:
+    """SQL for the cleaned form of a statement that gives enriched incidents."""
+    return f"{_cleaning_steps(enriched)} SELECT * EXCLUDE (split) FROM cleaned"
+
+
+_CLEANING_STEPS = _cleaning_steps(ENRICHED_INCIDENTS)
 _DATED = f"WITH dated AS (SELECT *, {_SPLIT}, {CALENDAR} FROM ({TYPED_INCIDENTS}))"
 
-CLEANED_INCIDENTS = f"{_CLEANING_STEPS} SELECT * EXCLUDE (split) FROM cleaned"
+CLEANED_INCIDENTS = cleaned(ENRICHED_INCIDENTS)
 
 TRIMMED_INCIDENTS = f"{_CLEANING_STEPS} SELECT * FROM trimmed"
 

@@ -1,5 +1,6 @@
 """Classifiers and the registry, on small made-up rows."""
 
+import json
 import math
 from functools import partial
 
@@ -15,6 +16,9 @@ from blotter.models.linear import fit_bagged_logistic, fit_linear_svm, fit_logis
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import BoostingSettings, fit_boosted_trees
 from blotter.models.tuning import FULL_SEARCH
+from blotter.plans.scoring import PredictionLog
+from blotter.sources.requests import screen_requests
+from tests.odd_rows import instance
 from tests.support import assert_rows, logistic_optimum, tuples
 
 FEATURES = ["x", "y"]
@@ -123,3 +127,21 @@ def test_registry_numbers_versions_and_moves_aliases(spark, folder):
     assert registry.load().classifier == first
     with pytest.raises(NotFoundError, match="without fitted encoders"):
         registry.load().preprocessor()
+
+
+def test_the_prediction_log_takes_each_request_once(spark, frame, folder):
+    registry = ModelRegistry(spark, folder)
+    registry.register(ConstantClassifier([], 0.75), "champion")
+    body = json.dumps(instance(Note="🚲" * 501, gap=None))
+    audit_log = PredictionLog(spark, folder)
+    for request_ids in ([1], [1, 2]):
+        requests = frame(
+            [(key, "/predict", body) for key in request_ids],
+            "request_id bigint, endpoint string, body string",
+        )
+        audit_log.append(screen_requests(requests).accepted, registry.load())
+    extras = audit_log.read().where("input_value IS DISTINCT FROM '0.25'")
+    assert_rows(
+        extras.select("request_id", "input_name", "input_value"),
+        [(key, *entry) for key in (1, 2) for entry in [("input_Note", "🚲" * 500), ("input_gap", None)]],
+    )
