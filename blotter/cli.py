@@ -31,8 +31,8 @@ _SHOWN_ROWS = 200
 
 def _load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the history snapshot of a run date from the incidents table."""
-    incidents = type_incidents(read_table(spark, args.data, "incidents"))
-    snapshot = RollingHistory(spark, args.folder).pull_from(incidents, args.run_date)
+    raw = read_table(spark, args.data, "incidents")
+    snapshot = RollingHistory(spark, args.folder).pull_from(raw, args.run_date)
     print(f"{snapshot.count()} incidents in {snapshot.folder}")
 
 

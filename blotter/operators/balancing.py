@@ -78,7 +78,7 @@ def smote(
     seed, count = settings.balance_seed, settings.smote_neighbours
     wanted = synthetic_count(sizes, settings)
     minority = rows.where((F.col(label) == sizes.minority_label) & F.lit(wanted > 0))
-    minority = checkpoint(with_row_number(minority.select(ROW_ID, *features), "number", ROW_ID))
+    minority = with_row_number(minority.select(ROW_ID, *features), "number", ROW_ID)
     values = F.array(*features).cast("array<double>")
 
     draws = rows.sparkSession.range(wanted).select(

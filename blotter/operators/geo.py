@@ -41,10 +41,10 @@ def nearest_site(
     equally near sites each give a row, otherwise the smallest key wins. Sites without a position
     are ignored, and a row without a position or a site appears once, with nulls.
     """
-    sites = sites.where(all_finite(coordinates)).select(*take, *coordinates)
-    first_sites = sites.take(_INLINE_SITES + 1)
+    sites = sites.select(*take, *coordinates)
+    first_sites = sites.withColumn("usable", all_finite(coordinates)).take(_INLINE_SITES + 1)
     if len(first_sites) <= _INLINE_SITES:
-        listed = sorted(first_sites, key=lambda site: site[0])
+        listed = sorted((site for site in first_sites if site.usable), key=lambda site: site[0])
         joined = _join_listed(rows, listed, sites.select(*take).schema, coordinates, keep_ties)
     else:
         found = with_neighbours(rows, sites, coordinates, list(take), Wanted(1, keep_ties))

@@ -40,12 +40,6 @@ class Interval(NamedTuple):
         return (time >= midnight(self.start)) & (time < midnight(self.end))
 
 
-def trailing_days(incidents: DataFrame, day: date, days: int = DEFAULTS.window_days) -> DataFrame:
-    """The incidents of the `days` before `day`, and of its first moment too."""
-    window = Interval.days_before(day, days)
-    return incidents.where(F.col(DATE).between(midnight(window.start), midnight(window.end)))
-
-
 def drop_expired(incidents: DataFrame, day: date, days: int = DEFAULTS.window_days) -> DataFrame:
     """Keep the incidents that are at most `days` old on `day`. Future dates stay."""
     return incidents.where(F.col(DATE) >= midnight(Interval.days_before(day, days).start))

@@ -1,18 +1,19 @@
 """Mutual information between each numeric feature and a boolean label.
 
-The estimator is that of Ross, "Mutual Information between Discrete and Continuous Data Sets", 2014:
+The estimator is from Ross, "Mutual Information between Discrete and Continuous Data Sets", 2014:
 
     max(0, psi(n) + mean(psi(k) - psi(class size) - psi(m)))
 
 A row's m counts the rows, itself included, that are nearer to it in the feature than its k-th
 nearest classmate. Equal values are taken to be set apart by vanishing random noise.
 
-That noise is never added. Rows are counted per distinct value first (a *cell*), so a feature with
-few values costs almost nothing, and a value shared by a third of the table is still a single row.
+That noise is never added. Rows are first counted per distinct value (a *cell*) and per class in it
+(a *group*), so a feature with few values costs almost nothing, and a value shared by a third of
+the table is still a single row.
 
-- Where a cell holds more than k rows of a class, their neighbours lie inside it in random order,
-  and the mean of psi(m) is exactly psi(k) - psi(classmates in the cell) + psi(rows in the cell).
-- For the other rows, the k-th classmate is in one of the next k cells of the class on either side.
+- In a group of more than k rows, the neighbours lie inside the cell in random order, and the mean
+  of psi(m) is exactly psi(k) - psi(rows in the group) + psi(rows in the cell).
+- For the other groups, the k-th classmate is in one of the class's next k groups on either side.
   Running counts at the two ends of that radius give m without a range join.
 """
 
@@ -45,19 +46,17 @@ def mutual_information(
     sizes = ClassSizes.of(rows, label)
     # A class of one row is left out, and with a single class there is nothing to learn.
     if features and sizes.minority > 1:
-        cells = _cells(rows, features, label)
-        groups = _class_groups(cells, sizes)
-        enclosed = groups.where("same > k").withColumn(
-            "psi_m", digamma("k") - digamma("same") + digamma("size")
-        )
-        reaching = _with_psi_m(_with_last_neighbour(groups), cells, seed)
+        groups = _with_surroundings(_groups(_cells(rows, features, label), sizes))
         total = sizes.minority + sizes.majority
-        term = digamma("total") + digamma("k") - digamma("class_size") - F.col("psi_m")
+        enclosed = F.when(F.expr("same > k"), digamma("k") - digamma("same") + digamma("size"))
+        known = digamma("total") + digamma("k") - digamma("class_size") - enclosed.otherwise(0.0)
+        reaching = _psi_m(_with_last_neighbour(groups), groups, seed)
         sums = (
-            enclosed.unionByName(reaching, allowMissingColumns=True)
-            .withColumn("total", F.lit(total))
+            groups.withColumn("total", F.lit(total))
+            .select("feature", "same", known.alias("term"))
+            .union(reaching.selectExpr("feature", "same", "-psi_m"))
             .groupBy("feature")
-            .agg(F.sum(F.col("same") * term))
+            .agg(F.expr("sum(same * term)"))
         )
         for position, summed in sums.collect():
             scores[features[position]] = max(0.0, round(summed / total, _DECIMALS))
@@ -65,114 +64,102 @@ def mutual_information(
 
 
 def _cells(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    """The number of rows, and of positive ones, at each value of each feature."""
+    """Per feature and value: the rows (`size`), the `positives`, and all rows `through` here."""
     values = F.posexplode(F.array(*features).cast("array<double>")).alias("feature", "value")
     counted = (
         rows.select(F.col(label).alias("label"), values)
         .groupBy("feature", "value")
         .agg(F.expr("count(*) AS size"), F.expr("count_if(label) AS positives"))
     )
-    return in_ranges(counted, "feature", "value")
+    ranged = in_ranges(counted, "feature", "value")
+    return running_totals(ranged, ["feature"], ["value"], {"through": F.col("size")})
 
 
-def _class_groups(cells: DataFrame, sizes: ClassSizes) -> DataFrame:
+def _groups(cells: DataFrame, sizes: ClassSizes) -> DataFrame:
     """One row per class present in a cell; `same` counts its rows there."""
+    class_size = f"if(label = {sizes.minority_label}, {sizes.minority}L, {sizes.majority}L)"
     return (
         cells.selectExpr("*", "stack(2, true, positives, false, size - positives) AS (label, same)")
         .where("same > 0")
-        .selectExpr(
-            "*",
-            f"if(label = {sizes.minority_label}, {sizes.minority}L, {sizes.majority}L) AS class_size",
-            f"least({_NEIGHBOURS}, class_size - 1) AS k",
-        )
+        .drop("positives")
+        .selectExpr("*", f"{class_size} AS class_size", f"least({_NEIGHBOURS}, class_size - 1) AS k")
     )
 
 
-def _with_last_neighbour(groups: DataFrame) -> DataFrame:
-    """The groups whose k-th classmate lies elsewhere: as number `rank` of its class in cell `last`."""
-    in_range = Window.partitionBy("feature", "label", RANGE).orderBy("value")
-    surrounded = checkpoint(
-        groups.withColumns(
-            {
-                "around": _cells_around(in_range),
-                "at_border": _within_border(in_range, _NEIGHBOURS),
-                "near_border": _within_border(in_range, 2 * _NEIGHBOURS),
-            }
-        )
+def _with_surroundings(groups: DataFrame) -> DataFrame:
+    """Add the groups `around` each within its range, and how close it is to the range's border."""
+    in_range = Window.partitionBy("feature", RANGE, "label").orderBy("value")
+
+    def within(depth: int) -> Column:
+        before, after = (F.lead("value", offset).over(in_range) for offset in (-depth, depth))
+        return F.isnull(before) | F.isnull(after)
+
+    borders = {"at_border": within(_NEIGHBOURS), "near_border": within(2 * _NEIGHBOURS)}
+    return checkpoint(_look_around(groups.withColumns(borders), in_range))
+
+
+def _look_around(groups: DataFrame, order: WindowSpec) -> DataFrame:
+    """Set `around` to the class's k nearest other groups; of two as near, the lower comes first."""
+    offsets = [*range(-_NEIGHBOURS, 0), *range(1, _NEIGHBOURS + 1)]
+    group = F.struct("value", "same", "size", "through")
+    beside = {f"_at{at}": F.lead(group, offset).over(order) for at, offset in enumerate(offsets)}
+    # NaN sorts last, so it stands for the distance of a group that is not there.
+    measured = ", ".join(
+        f"struct(nvl(abs({name}.value - value), double('nan')) AS distance, {name}.*)"
+        for name in beside
     )
+    nearest = F.expr(f"if(same <= k, slice(sort_array(array({measured})), 1, {_NEIGHBOURS}), NULL)")
+    return groups.withColumns(beside).withColumn("around", nearest).drop(*beside)
+
+
+def _with_last_neighbour(groups: DataFrame) -> DataFrame:
+    """The groups whose k-th classmate lies elsewhere: it is number `rank` in the group `last`."""
     # Groups at the border of a range look again, among the few near the borders of all ranges.
     across_ranges = Window.partitionBy("feature", "label").orderBy("value")
-    at_borders = (
-        surrounded.where("near_border")
-        .withColumn("around", _cells_around(across_ranges))
-        .where("at_border")
-    )
+    at_borders = _look_around(groups.where("near_border"), across_ranges).where("at_border")
     missing, branches = "k - same + 1", []
     for at in range(_NEIGHBOURS):
-        cell = f"around[{at}]"
-        branches.append(f"WHEN {missing} <= {cell}.same THEN struct({cell} last, {missing} rank)")
-        missing += f" - {cell}.same"
+        near = f"around[{at}]"
+        branches.append(f"WHEN {missing} <= {near}.same THEN struct({near} last, {missing} rank)")
+        missing += f" - {near}.same"
     return (
-        surrounded.where("NOT at_border")
-        .union(at_borders)
+        groups.where("NOT at_border")
+        .unionByName(at_borders)
         .where("same <= k")
         .withColumn("found", F.expr(f"CASE {' '.join(branches)} END"))
-        .select("feature", "value", "label", "same", "size", "class_size", "k", "found.*")
+        .select("feature", "value", "through", "label", "same", "k", "found.*")
     )
 
 
-def _cells_around(order: WindowSpec) -> Column:
-    """The class's cells on both sides, nearest first; at equal distance the lower one comes first."""
-    cells = []
-    for offset in (*range(-_NEIGHBOURS, 0), *range(1, _NEIGHBOURS + 1)):
-        value, same, size = (F.lead(name, offset).over(order) for name in ("value", "same", "size"))
-        distance = F.coalesce(F.abs(value - F.col("value")), F.lit(float("nan")))
-        cells.append(F.struct(distance, value, same, size))
-    cell_type = "struct<distance: double, value: double, same: bigint, size: bigint>"
-    return F.sort_array(F.array(*cells).cast(f"array<{cell_type}>"))
-
-
-def _within_border(order: WindowSpec, depth: int) -> Column:
-    return F.isnull(F.lag("value", depth).over(order) + F.lead("value", depth).over(order))
-
-
-def _with_psi_m(reaching: DataFrame, cells: DataFrame, seed: int) -> DataFrame:
-    """Add `psi_m` to the groups whose k-th classmate lies in another cell."""
-    # Probes mark both ends of the radius. One sorts before (-1) or after (1) a cell of its value.
-    probes = reaching.selectExpr(
-        "feature",
-        "struct(*) AS owner",
-        """stack(2,
-            if(last.value < value, last.value, value - last.distance),
-                if(last.value < value, 1, -1), -1,
-            if(last.value < value, value + last.distance, last.value), -1, 1
-        ) AS (position, side, sign)""",
+def _psi_m(reaching: DataFrame, groups: DataFrame, seed: int) -> DataFrame:
+    """`psi_m` for the groups whose k-th classmate lies in another cell."""
+    # That cell is met in random order. `passed` draws the share of it that comes before the wanted
+    # classmate: the `rank`-th smallest of `last.same` uniform numbers.
+    ahead = F.lit(1.0)
+    for step in range(_NEIGHBOURS):
+        draw = uniform(seed, f"ties-{step}", "through", "label")
+        ahead *= F.pow(draw, F.expr(f"if({step} < rank, 1 / (last.same - {step}), 0)"))
+
+    # One end of the radius touches that cell. A probe of weight 0 finds the count at the other.
+    probes = reaching.select(
+        *("feature", "same", "k", "rank"),
+        F.expr("value - (last.value - value) AS value"),
+        F.expr("0L AS weight"),
+        F.expr("last.through - if(last.value < value, 0, last.size) AS below_near_end"),
+        F.expr("last.size - last.same AS others"),
+        (1 - ahead).alias("passed"),
     )
+    weights = groups.selectExpr("feature", "value", "same AS weight")
     counted = running_totals(
-        cells.selectExpr("feature", "value AS position", "0 AS side", "size").unionByName(
-            probes, allowMissingColumns=True
-        ),
+        weights.unionByName(probes, allowMissingColumns=True),
         by=["feature"],
-        order=["position", "side"],
-        totals={"rows_below": F.expr("coalesce(size, 0)")},
+        order=["value", "weight"],
+        totals={"below_far_end": F.col("weight")},
     )
-    nearer = (
-        counted.where("owner IS NOT NULL")
-        .groupBy("owner")
-        .agg(F.expr("sum(sign * rows_below) AS nearer"), F.expr("min(rows_below) AS place"))
-        .select("owner.*", "nearer", "place")
-    )
-
-    # The last cell is met in random order. `passed` draws the share of it that comes before the
-    # wanted classmate: the `rank`-th smallest of `last.same` uniform numbers.
-    ahead = F.lit(1.0)
-    for step in range(_NEIGHBOURS):
-        draw = uniform(seed, f"ties-{step}", "place", "nearer", "label")
-        ahead *= F.pow(draw, F.expr(f"if({step} < rank, 1 / (last.same - {step}), 0)"))
-    # The other class's rows in that share are binomial; their variance bends psi by psi''/2.
-    expected = nearer.withColumn("passed", 1 - ahead).selectExpr(
+    # The other class's rows in the passed share are binomial; their variance bends psi by psi''/2.
+    expected = counted.where("weight = 0").selectExpr(
         "*",
-        "greatest(nearer + rank - 1, k) + (last.size - last.same) * passed AS m",
-        "(last.size - last.same) * passed * (1 - passed) / (2 * pow(m - 0.5, 2)) AS bend",
+        "greatest(abs(below_far_end - below_near_end) + rank - 1, k) + others * passed AS m",
+        "others * passed * (1 - passed) / (2 * pow(m - 0.5, 2)) AS bend",
     )
     return expected.withColumn("psi_m", digamma("m") - F.col("bend"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from blotter.cluster import checkpoint, collect_at_most
+from blotter.cluster import checkpoint, collect_at_most, small_frame
 
 RANGE = "_range"
 
@@ -39,32 +39,48 @@ def running_totals(
     """Add each of `totals`, summed over the group's rows up to and including this one.
 
     Each range sums its own rows and adds the total of the ranges before it. `order` must not tie
-    on a large share of the rows, because ties share a range.
+    on a large share of the rows, because ties share a range. Rows that come from `in_ranges` over
+    `by` and `order` are not cut again.
     """
-    ranged = in_ranges(rows, *by, *order)
+    ranged = rows if RANGE in rows.columns else in_ranges(rows, *by, *order)
     keys = [*by, RANGE]
     earlier = Window.partitionBy(*by).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
+    # Only a range's first group can have begun earlier, so this has at most one row per range.
+    carried_in = (
         ranged.groupBy(*keys)
         .agg(*[F.sum(amount).alias(name) for name, amount in totals.items()])
         .select(
             F.struct(*keys).alias("_key"),
-            F.struct(*[F.sum(name).over(earlier).alias(name) for name in totals]).alias("_before"),
+            *[F.sum(name).over(earlier).alias(f"_{name}") for name in totals],
         )
+        .dropna()
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in totals.items()})
         .withColumn("_key", F.struct(*keys))
-        .join(offsets, "_key")
-        .withColumns({name: F.expr(f"{name} + coalesce(_before.{name}, 0)") for name in totals})
-        .drop("_key", "_before", RANGE)
+        .join(F.broadcast(carried_in), "_key", "left")
+        .select(*rows.columns, *[F.expr(f"{name} + nvl(_{name}, 0) AS {name}") for name in totals])
     )
 
 
 def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
-    """Number all rows from 1 in an order without ties."""
-    return running_totals(rows, [], order, {name: F.lit(1)})
+    """Number all rows from 1 in an order without ties. The result is read from a checkpoint."""
+    # These ids count up by one within a partition, from a start that differs between them.
+    placed = checkpoint(
+        rows.orderBy(*order).withColumns(
+            {RANGE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+        )
+    )
+    ranges = sorted(placed.groupBy(RANGE).agg(F.min(name), F.count("*")).collect())
+    shifts, following = [], 1
+    for number, first_id, size in ranges:
+        shifts.append((number, following - first_id))
+        following += size
+    per_range = small_frame(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint")
+    return placed.join(F.broadcast(per_range), RANGE).select(
+        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
+    )
 
 
 class _Bucket(NamedTuple):

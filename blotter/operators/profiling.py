@@ -115,8 +115,12 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], period: Column) -
         f"struct(count({name}) AS non_null, hll_sketch_agg({name}, {_SKETCH_BITS}) AS sketch)"
         for name in map(quoted, columns)
     )
+    # A row of nulls counts nowhere, but makes even an empty table report its overall zeros.
+    blank = rows.sparkSession.range(1).select()
     return (
-        rows.groupBy(period.alias("own_period"))
+        rows.select(period.alias("own_period"), *columns)
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("own_period")
         .agg(F.expr(f"array({sketches}) AS profiles"))
         .selectExpr("own_period", "posexplode(profiles) AS (position, profile)")
         .selectExpr("*", "explode(array_compact(array(own_period, 'all'))) AS period")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blotter.columns import DATE, INCIDENT_ID, UPDATED_ON, VERSION_KEY
 from blotter.operators.history import Interval, latest_versions, midnight, rolling_merge, upsert
 from blotter.settings import DEFAULTS
-from blotter.sources.incidents import type_incidents, type_sites
+from blotter.sources.incidents import incidents_between, type_incidents, type_sites
 from blotter.sources.portal import read_pages
 from blotter.sources.snapshots import QUARANTINE, ROWS, Draft, Snapshot, SnapshotStore
 from blotter.sources.tables import RAW_INCIDENT, Screened
@@ -87,8 +87,8 @@ class RollingHistory:
         return self.snapshots.get_or_build(run_date, merge)
 
     def pull_from(self, source: DataFrame, run_date: date) -> Snapshot:
-        """Advance by the rows of a typed source table that fall into the run's interval."""
-        return self.advance(run_date, source.where(self.interval_to_pull(run_date).holds()))
+        """Advance by the rows of a table of raw incidents that fall into the run's interval."""
+        return self.advance(run_date, incidents_between(source, *self.interval_to_pull(run_date)))
 
     def backfill(self, source: DataFrame, run_dates: Iterable[date]) -> list[Snapshot]:
         """Replay past runs in order, each seeing only what had been published by its date."""

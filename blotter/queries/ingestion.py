@@ -1,12 +1,12 @@
 """Reading raw formats, and keeping the history of incidents."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import checkpoint, new_workspace, spread
+from blotter.cluster import new_workspace, spread
 from blotter.columns import DATE, LABEL, RUN_DATE
 from blotter.functions.calendar import month_key
 from blotter.operators import history
@@ -14,12 +14,18 @@ from blotter.operators.history import Interval
 from blotter.plans.ingestion import CurrentIncidents, RollingHistory, land_pull
 from blotter.queries import inputs
 from blotter.sources.csv_files import read_csv, read_csv_texts, write_csv
-from blotter.sources.incidents import count_unreadable, raw_from_text, type_incidents
+from blotter.sources.incidents import (
+    count_unreadable,
+    incidents_between,
+    raw_from_text,
+    type_incidents,
+)
 from blotter.sources.portal import read_pages
 from blotter.sources.snapshots import QUARANTINE, Snapshot
 from blotter.sources.tables import RAW_INCIDENT, read_table
 
 NEWEST_MONTH = Interval.month_before(inputs.RUN_DAY)
+LAST_STORED_MONTH = Interval.month_before(NEWEST_MONTH.start)
 FIRST_RUN_DAY = date(2025, 6, 1)
 TRAILING_YEAR_END = date(2025, 2, 1)
 BACKFILL_DAYS = tuple(date(2025, month, 1) for month in range(1, 8))
@@ -61,11 +67,19 @@ def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stored("stations", inputs.stations(spark, data_dir))
 
 
+def scan_date_range(
+    spark: SparkSession, data_dir: str, interval: Interval = LAST_STORED_MONTH
+) -> DataFrame:
+    """The typed incidents of an interval of days, read without scanning the rest of the table."""
+    return incidents_between(read_table(spark, data_dir, "incidents"), *interval)
+
+
 def scan_trailing_year(
     spark: SparkSession, data_dir: str, day: date = TRAILING_YEAR_END
 ) -> DataFrame:
-    """The typed incidents of the 365 days up to the start of `day`."""
-    return history.trailing_days(inputs.incidents(spark, data_dir), day)
+    """The typed incidents of the 365 days before `day`, and of its first moment too."""
+    through_day = Interval(Interval.days_before(day).start, day + timedelta(days=1))
+    return scan_date_range(spark, data_dir, through_day).where(F.col(DATE) <= history.midnight(day))
 
 
 def land_monthly_pull(
@@ -80,7 +94,7 @@ def land_monthly_pull(
 def load_first_year(spark: SparkSession, data_dir: str, run_day: date = FIRST_RUN_DAY) -> DataFrame:
     """The first history snapshot: finding none to extend, the run takes a whole year."""
     rolling = RollingHistory(spark, new_workspace(spark))
-    snapshot = rolling.pull_from(inputs.spread_incidents(spark, data_dir), run_day)
+    snapshot = rolling.pull_from(spread(read_table(spark, data_dir, "incidents")), run_day)
     return _with_run_date(snapshot.read(), run_day)
 
 
@@ -97,7 +111,7 @@ def merge_rolling_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay seven monthly runs, and count each snapshot's records and arrests by month."""
-    source = checkpoint(inputs.spread_incidents(spark, data_dir))
+    source = spread(read_table(spark, data_dir, "incidents"))
     snapshots = RollingHistory(spark, new_workspace(spark)).backfill(source, BACKFILL_DAYS)
     runs = [_with_run_date(found.read(), date.fromisoformat(found.key)) for found in snapshots]
     return (

@@ -1,6 +1,7 @@
 """Give raw incidents, stations and posts their types."""
 
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,17 @@ def type_incidents(raw: DataFrame, strict: bool = False) -> DataFrame:
     return _parse_present(raw, _INCIDENT_PARSERS)
 
 
+def incidents_between(raw: DataFrame, start: date, end: date) -> DataFrame:
+    """The typed incidents of the days from `start` up to, but not including, `end`.
+
+    Valid dates sort as text like they do in time. Unlike a filter on the parsed date, this one
+    reaches the Parquet scan and skips row groups, and rows outside it are never parsed.
+    """
+    text = F.col(DATE)
+    inside = raw.where((text >= start.isoformat()[:10]) & (text < end.isoformat()[:10]))
+    return type_incidents(inside).where(F.isnotnull(DATE))
+
+
 def type_sites(raw: DataFrame) -> DataFrame:
     """Parse the coordinates of stations or patrol posts; implausible values are not corrected."""
     return _parse_present(raw, _SITE_PARSERS)

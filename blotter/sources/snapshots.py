@@ -8,7 +8,7 @@ writing a key twice doubles nothing. Expiring old folders is left to the storage
 """
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
@@ -145,6 +145,12 @@ class SnapshotStore:
         paths = [f"{folder}/{name}" for folder in self._committed("*").values()]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def not_stored(self, rows: DataFrame, key: Sequence[str], name: str = ROWS) -> DataFrame:
+        """The rows whose `key` is in no snapshot yet: what an insert-only merge appends."""
+        if not self.keys():
+            return rows
+        return rows.join(self.read_all(name), list(key), "left_anti").select(*rows.columns)
+
     def _committed(self, key_pattern: str) -> dict[str, str]:
         """Each matching key's newest committed folder: later tries sort last, and so win."""
         pattern = f"{self.root}/{self.key_name}={key_pattern}/attempt-*/{_MANIFEST}"

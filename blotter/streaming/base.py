@@ -1,7 +1,7 @@
 """What the streaming jobs share: the inbox they watch, restarts, and exactly-once batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,12 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from blotter.sources.snapshots import Draft, SnapshotStore
 from blotter.sources.tables import SCHEMAS
 
-FILES_PER_BATCH = 1000
-
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
+@dataclass
 class StreamJob(ABC):
     """Watches an inbox for Parquet files and keeps a table in `folder` up to date.
 
@@ -23,37 +19,28 @@ class StreamJob(ABC):
     and neither loses nor doubles a row. No job has a watermark, because no row is ever too late.
     """
 
-    # The input table whose schema the arriving files have.
+    # The input table whose schema the arriving files have, and the name of the table that is kept.
     source: ClassVar[str]
+    target: ClassVar[str]
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, folder: str, files_per_batch: int = FILES_PER_BATCH
-    ) -> None:
-        self.spark = spark
-        self.inbox = inbox
-        self.folder = folder
-        self._files_per_batch = files_per_batch
+    spark: SparkSession
+    inbox: str
+    folder: str
+    _: KW_ONLY
+    files_per_batch: int = 1000
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep looking at an interval such as '1 minute'."""
         arrivals = (
             self.spark.readStream.schema(SCHEMAS[self.source])
-            .option("maxFilesPerTrigger", self._files_per_batch)
+            .option("maxFilesPerTrigger", self.files_per_batch)
             # By default a file is skipped if it was written a week before the newest one.
             .option("maxFileAge", "36500d")
             .parquet(self.inbox)
         )
-        progress = f"{self.folder}/progress/{type(self).__name__}"
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(arrivals).option("checkpointLocation", progress).trigger(**trigger)
-        if self.spark.conf.get(_STATE_STORE_SETTING, None):
-            return writer.start()
-        # State that never expires outgrows the heap. A query keeps the settings it started with.
-        self.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE_SETTING)
+        progress = f"{self.folder}/progress/{self.target}"
+        return self._writer(arrivals).trigger(**trigger).start(checkpointLocation=progress)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and wait for that."""
@@ -73,14 +60,25 @@ class StreamJob(ABC):
         """The transformations and the sink."""
 
 
-def snapshot_per_batch(
-    stream: DataFrame, store: SnapshotStore, build: Callable[[DataFrame, Draft], None]
-) -> DataStreamWriter:
-    """A sink that commits each batch's tables together, and only once if the batch is replayed."""
+class SnapshotStreamJob(StreamJob):
+    """A job that commits all tables of a batch together, and only once if the batch is replayed."""
+
+    @property
+    def batches(self) -> SnapshotStore:
+        """One snapshot per finished batch."""
+        return SnapshotStore(self.spark, f"{self.folder}/{self.target}", "batch")
+
+    def read(self) -> DataFrame:
+        return self.batches.read_all()
+
+    @abstractmethod
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        """Write the tables of one batch."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if store.get_or_build(batch_id, lambda draft: build(batch, draft)).reused:
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return arrivals.writeStream.foreachBatch(self._commit_once)
+
+    def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
+        if self.batches.get_or_build(batch_id, lambda draft: self._write_batch(batch, draft)).reused:
             # Even a replayed batch must be computed, for that is what updates the stream's state.
             batch.write.format("noop").mode("append").save()
-
-    return stream.writeStream.foreachBatch(write)

@@ -1,7 +1,6 @@
 """Streams over arriving incident files."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +13,9 @@ from blotter.operators.history import Interval, drop_expired
 from blotter.operators.profiling import daily_counts
 from blotter.settings import DEFAULTS
 from blotter.sources.incidents import type_incidents
-from blotter.sources.snapshots import Draft, SnapshotStore
+from blotter.sources.snapshots import Draft
 from blotter.sources.tables import SCHEMAS
-from blotter.streaming.base import StreamJob, snapshot_per_batch
+from blotter.streaming.base import SnapshotStreamJob, StreamJob
 
 MONTH = "incident_month"
 
@@ -31,6 +30,7 @@ class HistoryStream(StreamJob):
     """
 
     source = "incidents"
+    target = "history"
 
     def read(self) -> DataFrame:
         """The whole history."""
@@ -47,55 +47,48 @@ class HistoryStream(StreamJob):
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         writer = _by_month(arrivals).writeStream.format("parquet").partitionBy(MONTH)
-        return writer.option("path", f"{self.folder}/history")
+        return writer.option("path", f"{self.folder}/{self.target}")
 
     def _stored(self) -> DataFrame:
         layout = _by_month(small_frame(self.spark, [], SCHEMAS[self.source]))
-        stored = self.spark.read.schema(layout.schema).parquet(f"{self.folder}/history")
+        stored = self.spark.read.schema(layout.schema).parquet(f"{self.folder}/{self.target}")
         return stored.select(*layout.columns)
 
 
-class VersionStream(StreamJob):
-    """Passes on each version of an incident once, however late a copy of it arrives.
+class VersionStream(SnapshotStreamJob):
+    """Appends each version of an incident once, typed, however late a copy of it arrives.
 
-    The state holds one small key per version ever seen.
+    The table itself remembers what was seen. A streaming `dropDuplicates` without a watermark would
+    keep every key a second time as state, and would send all copies of a row to a single task.
     """
 
     source = "incidents"
+    target = "versions"
 
-    def read(self) -> DataFrame:
-        """The typed versions."""
-        layout = type_incidents(small_frame(self.spark, [], SCHEMAS[self.source]))
-        return self.spark.read.schema(layout.schema).parquet(f"{self.folder}/versions")
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        new_versions = type_incidents(arrivals.dropDuplicates(list(VERSION_KEY)))
-        return new_versions.writeStream.format("parquet").option("path", f"{self.folder}/versions")
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        draft.write(type_incidents(self.batches.not_stored(batch.distinct(), VERSION_KEY)))
 
 
-class DailyCountStream(StreamJob):
+class DailyCountStream(SnapshotStreamJob):
     """Keeps the number of records and arrests per day and district.
 
     A batch brings the new totals of the groups it touched, and these replace the stored ones.
     """
 
     source = "incidents"
+    target = "daily_counts"
 
     def read(self) -> DataFrame:
         """`incident_day`, `district`, `records` and `arrests`."""
-        return self._totals.require_latest().read()
-
-    @cached_property
-    def _totals(self) -> SnapshotStore:
-        return SnapshotStore(self.spark, f"{self.folder}/daily_counts", "batch")
+        return self.batches.require_latest().read()
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         totals = daily_counts(type_incidents(arrivals), by=["district"])
-        return snapshot_per_batch(totals, self._totals, self._upsert).outputMode("update")
+        return super()._writer(totals).outputMode("update")
 
-    def _upsert(self, batch: DataFrame, draft: Draft) -> None:
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
         totals = checkpoint(batch)
-        if previous := self._totals.latest():
+        if previous := self.batches.latest():
             stored = previous.read()
             same = [stored[key].eqNullSafe(totals[key]) for key in ("incident_day", "district")]
             totals = stored.join(totals, same, "left_anti").unionByName(totals)

@@ -1,44 +1,30 @@
 """A stream over arriving portal pages."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 
 from blotter.operators.enrichment import enrich
 from blotter.sources.incidents import type_incidents
 from blotter.sources.portal import read_pages
-from blotter.sources.snapshots import QUARANTINE, ROWS, Draft, SnapshotStore
-from blotter.streaming.base import FILES_PER_BATCH, StreamJob, snapshot_per_batch
+from blotter.sources.snapshots import QUARANTINE, ROWS, Draft
+from blotter.streaming.base import SnapshotStreamJob
 
 
-class EnrichmentStream(StreamJob):
-    """Parses pages and enriches their records against a fixed list of typed stations."""
+@dataclass
+class EnrichmentStream(SnapshotStreamJob):
+    """Appends the pages' records, enriched with typed `stations` and marked with their origin."""
 
     source = "portal_pages"
+    target = "enriched_records"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        folder: str,
-        stations: DataFrame,
-        files_per_batch: int = FILES_PER_BATCH,
-    ) -> None:
-        super().__init__(spark, inbox, folder, files_per_batch)
-        self._stations = stations
-        self._batches = SnapshotStore(spark, f"{folder}/enriched_records", "batch")
-
-    def read(self) -> DataFrame:
-        """The enriched records, each with its `page_id` and `record_index`."""
-        return self._batches.read_all()
+    stations: DataFrame
 
     def quarantine(self) -> DataFrame:
         """The pages that could not be read."""
-        return self._batches.read_all(QUARANTINE)
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return snapshot_per_batch(arrivals, self._batches, self._enrich)
+        return self.batches.read_all(QUARANTINE)
 
-    def _enrich(self, pages: DataFrame, draft: Draft) -> None:
-        records, bad_pages = read_pages(pages)
-        enriched = enrich(type_incidents(records), self._stations, keep=("page_id", "record_index"))
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        records, bad_pages = read_pages(batch)
+        enriched = enrich(type_incidents(records), self.stations, keep=("page_id", "record_index"))
         draft.write_all({ROWS: enriched, QUARANTINE: bad_pages})

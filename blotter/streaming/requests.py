@@ -1,51 +1,42 @@
 """A stream over arriving scoring requests."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
+from blotter.cluster import checkpoint
 from blotter.models.registry import ModelRegistry, RegisteredModel
 from blotter.operators.comparison import CHAMPION
 from blotter.plans.scoring import answer_requests
 from blotter.sources.requests import screen_requests
-from blotter.sources.snapshots import QUARANTINE, ROWS, Draft, SnapshotStore
-from blotter.streaming.base import FILES_PER_BATCH, StreamJob, snapshot_per_batch
+from blotter.sources.snapshots import QUARANTINE, ROWS, Draft
+from blotter.streaming.base import SnapshotStreamJob
+
+# The ids of all handled requests; refused ones and empty batches have no answers to go by.
+_HANDLED = "handled"
 
 
-class ScoringStream(StreamJob):
+@dataclass
+class ScoringStream(SnapshotStreamJob):
     """Answers each request once, with whichever model is the champion when its batch starts."""
 
     source = "scoring_requests"
+    target = "answers"
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        inbox: str,
-        folder: str,
-        registry: ModelRegistry,
-        files_per_batch: int = FILES_PER_BATCH,
-    ) -> None:
-        super().__init__(spark, inbox, folder, files_per_batch)
-        self._registry = registry
-        self._batches = SnapshotStore(spark, f"{folder}/answers", "batch")
-        self._loaded: RegisteredModel | None = None
-
-    def read(self) -> DataFrame:
-        """One answer per request and instance."""
-        return self._batches.read_all()
+    registry: ModelRegistry
+    _loaded: RegisteredModel | None = field(default=None, init=False)
 
     def quarantine(self) -> DataFrame:
         """The refused requests, with the reason in `status`."""
-        return self._batches.read_all(QUARANTINE)
-
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        first_deliveries = arrivals.dropDuplicates(["request_id"])
-        return snapshot_per_batch(first_deliveries, self._batches, self._answer)
+        return self.batches.read_all(QUARANTINE)
 
-    def _answer(self, requests: DataFrame, draft: Draft) -> None:
-        accepted, rejected = screen_requests(requests)
-        draft.write_all({ROWS: answer_requests(accepted, self._champion()), QUARANTINE: rejected})
+    def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
+        new = checkpoint(self.batches.not_stored(batch.distinct(), ["request_id"], _HANDLED))
+        accepted, rejected = screen_requests(new)
+        answers = answer_requests(accepted, self._champion())
+        draft.write_all({ROWS: answers, QUARANTINE: rejected, _HANDLED: new.select("request_id")})
 
     def _champion(self) -> RegisteredModel:
-        if self._loaded is None or self._loaded.version != self._registry.version_of(CHAMPION):
-            self._loaded = self._registry.load(CHAMPION)
+        if self._loaded is None or self._loaded.version != self.registry.version_of(CHAMPION):
+            self._loaded = self.registry.load(CHAMPION)
         return self._loaded

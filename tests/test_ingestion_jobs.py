@@ -22,8 +22,8 @@ def pages(frame):
 
 
 @pytest.fixture
-def typed(frame):
-    return lambda *rows: type_incidents(frame([row.values() for row in rows], SCHEMAS["incidents"]))
+def raw(frame):
+    return lambda *rows: frame([row.values() for row in rows], SCHEMAS["incidents"])
 
 
 @pytest.fixture
@@ -60,8 +60,8 @@ def test_an_empty_pull_writes_nothing(folder, pages, stations):
     assert not Path(folder).exists()
 
 
-def test_backfill_goes_on_with_the_first_missing_run(spark, folder, typed):
-    source = typed(
+def test_backfill_goes_on_with_the_first_missing_run(spark, folder, raw):
+    source = raw(
         _on("2024-01-01", 1),
         _on("2024-01-02", 2),
         _on("2024-12-31", 3, updated_on=datetime(2025, 1, 1)),
@@ -76,9 +76,10 @@ def test_backfill_goes_on_with_the_first_missing_run(spark, folder, typed):
     assert list(map(_ids, snapshots)) == [[2, 5], [4, 5]]
 
 
-def test_merging_a_pull_is_atomic_and_can_be_repeated(spark, folder, typed, pages, monkeypatch):
+def test_merging_a_pull_is_atomic_and_can_be_repeated(spark, folder, raw, pages, monkeypatch):
     table = CurrentIncidents(spark, folder)
-    table.load(typed(incident(1), incident(2), incident(2, updated_on=datetime(2020, 1, 1))))
+    versions = raw(incident(1), incident(2), incident(2, updated_on=datetime(2020, 1, 1)))
+    table.load(type_incidents(versions))
     revised = incident(1, updated_on=datetime(2025, 1, 1), ward=None)
     pull = pages(page_body(revised, incident(2, ward=9), incident(3, ward=3), incident(3, ward=4)))
 
