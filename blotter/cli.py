@@ -25,7 +25,11 @@ from blotter.streaming.incidents import DailyCountStream, HistoryStream, Version
 from blotter.streaming.pages import EnrichmentStream
 from blotter.streaming.requests import ScoringStream
 
-_INCIDENT_STREAMS = {"history": HistoryStream, "versions": VersionStream, "counts": DailyCountStream}
+_INCIDENT_STREAMS = {
+    "history": HistoryStream,
+    "versions": VersionStream,
+    "counts": DailyCountStream,
+}
 _SHOWN_ROWS = 200
 
 

@@ -1,5 +1,9 @@
 """The names of the incident columns, grouped by what the jobs do with them."""
 
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+
 INCIDENT_ID = "incident_id"
 DATE = "incident_date"
 UPDATED_ON = "updated_on"
@@ -96,3 +100,9 @@ SERVING_FEATURES = (
     "day_of_week_sin",
     *STANDARDIZED,
 )
+
+
+def present_in(rows: DataFrame, names: Iterable[str]) -> list[str]:
+    """Those of the named columns that a table has, in the order named. Steps skip the others."""
+    existing = set(rows.columns)
+    return [name for name in names if name in existing]

@@ -16,6 +16,15 @@ def all_finite(columns: Sequence[str]) -> Column:
     return F.expr(f"({' AND '.join(tests) or 'true'}) IS TRUE")
 
 
+def null_free(columns: Sequence[str]) -> dict[str, Column]:
+    """Copies of the columns, under new names, with 0 for null.
+
+    Arithmetic on them needs no null checks, which keeps the code that Spark generates for a long
+    formula under the size at which the JVM stops compiling it.
+    """
+    return {f"_{name}_or_zero": F.expr(f"coalesce({quoted(name)}, 0D)") for name in columns}
+
+
 def ratio_or_zero(part: Column, whole: Column) -> Column:
     """`part / whole`, or 0 where `whole` is 0."""
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
@@ -29,10 +38,11 @@ def percent(part: Column, whole: Column) -> Column:
 def digamma(column: str) -> Column:
     """The digamma function of a column of values from 1 upwards, good to nine decimals.
 
-    The recurrence psi(x) = psi(x + 1) - 1/x moves the argument to where the asymptotic series holds.
+    The recurrence psi(x) = psi(x + 1) - 1/x moves x up to where the asymptotic series holds.
     """
     x = f"double({quoted(column)})"
     y = f"({x} + {_DIGAMMA_SHIFT})"
     steps = " + ".join(f"1 / ({x} + {step})" for step in range(_DIGAMMA_SHIFT))
-    series = f"1 / (2 * {y}) + (1 - (0.1D - 1 / (21 * {y} * {y})) / ({y} * {y})) / (12 * {y} * {y})"
+    square = f"({y} * {y})"
+    series = f"1 / (2 * {y}) + (1 - (0.1D - 1 / (21 * {square})) / {square}) / (12 * {square})"
     return F.expr(f"ln({y}) - ({series}) - ({steps})")

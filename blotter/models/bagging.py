@@ -1,0 +1,118 @@
+"""Bagged logistic regression, with all members fitted by the same few passes over the rows.
+
+Twenty MLlib fits would cache twenty copies of the train set and read them some 300 times. Here a
+bootstrap sample is just a count per row, and one aggregation, grouped by member, gives every
+member the sums for its next Newton step. The objective is that of `fit_logistic`.
+"""
+
+import logging
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from blotter.cluster import small_frame
+from blotter.columns import LABEL, ROW_ID
+from blotter.functions.draws import poisson_count, uniform
+from blotter.functions.sql_text import quoted
+from blotter.models.base import TrainingSet
+from blotter.models.linear import LogisticClassifier, one_class_coefficients
+
+log = logging.getLogger(__name__)
+
+_MAX_PASSES = 100
+# A member is done after a step that lowers its loss by less than this share.
+_TOLERANCE = 1e-9
+
+
+def bootstrap_samples(rows: DataFrame, members: int, seed: int) -> DataFrame:
+    """Each row once per `member` whose sample holds it, with the number of its `copies` there."""
+    return (
+        rows.withColumn("member", F.explode(F.lit(list(range(members)))))
+        .withColumn("copies", uniform(seed, "bootstrap", ROW_ID, "member"))
+        .withColumn("copies", poisson_count("copies"))
+        .where("copies > 0")
+    )
+
+
+def fit_bagged_logistic(
+    train: TrainingSet, members: int = 20, seed: int = 42
+) -> LogisticClassifier:
+    """Fit logistic models on samples that are drawn with replacement, of about the train size."""
+    samples = bootstrap_samples(train.rows, members, seed)
+    fits = [_Descent(np.zeros(len(train.features) + 1)) for _ in range(members)]
+    unfinished, passes = list(range(members)), 0
+    while unfinished and passes < _MAX_PASSES:
+        proposals = {member: fits[member].coefficients for member in unfinished}
+        sums = _newton_sums(samples, train.features, proposals)
+        unfinished = [row.member for row in sums if not fits[row.member].advance(row)]
+        passes += 1
+    if unfinished:
+        log.warning("members %s have not converged after %d passes", unfinished, passes)
+    return LogisticClassifier(train.features, [fit.coefficients.tolist() for fit in fits], passes)
+
+
+@dataclass
+class _Descent:
+    """One member on its way to the optimum."""
+
+    coefficients: np.ndarray
+    step: np.ndarray | float = 0.0
+    loss: float = math.inf
+
+    def advance(self, sums: Row) -> bool:
+        """Move on from the coefficients at which `sums` were taken, and say if that is the end."""
+        width = len(self.coefficients)
+        if sums.positives in (0, sums.size):
+            self.coefficients[:] = one_class_coefficients(sums.positives, sums.size, width - 1)
+            return True
+        penalty = np.diag([0.0] + [1.0] * (width - 1))
+        loss = sums.loss + self.coefficients @ penalty @ self.coefficients / 2
+        if loss > self.loss:
+            self.step /= 2
+            self.coefficients -= self.step
+            return False
+        curvature = np.zeros((width, width))
+        curvature[np.triu_indices(width)] = curvature.T[np.triu_indices(width)] = sums.curvature
+        slope = sums.slope + penalty @ self.coefficients
+        self.step, self.loss = -np.linalg.solve(curvature + penalty, slope), loss
+        self.coefficients += self.step
+        return -slope @ self.step < _TOLERANCE * loss
+
+
+def _newton_sums(
+    samples: DataFrame, features: Sequence[str], coefficients: Mapping[int, np.ndarray]
+) -> list[Row]:
+    """Per member, its sample's size and log loss, and that loss's first and second derivatives."""
+    table = small_frame(
+        samples.sparkSession,
+        [(member, values.tolist()) for member, values in coefficients.items()],
+        "member int, _coefficients array<double>",
+    )
+    terms = ["1", *map(quoted, features)]
+    margin = " + ".join(f"_coefficients[{at}] * {term}" for at, term in enumerate(terms))
+    slope = [f"sum(_error * {term})" for term in terms]
+    curvature = [f"sum(_spread * {a} * {b})" for at, a in enumerate(terms) for b in terms[at:]]
+    return (
+        samples.join(F.broadcast(table), "member")
+        .selectExpr(
+            "*",
+            f"{margin} AS _margin",
+            "1 / (1 + exp(-_margin)) AS _probability",
+            f"copies * (_probability - double({LABEL})) AS _error",
+            "copies * _probability * (1 - _probability) AS _spread",
+            f"greatest(if({LABEL}, -_margin, _margin), 0) + log1p(exp(-abs(_margin))) AS _loss",
+        )
+        .groupBy("member")
+        .agg(
+            F.expr("sum(copies) AS size"),
+            F.expr(f"sum(if({LABEL}, copies, 0)) AS positives"),
+            F.expr("sum(copies * _loss) AS loss"),
+            F.expr(f"array({', '.join(slope)}) AS slope"),
+            F.expr(f"array({', '.join(curvature)}) AS curvature"),
+        )
+        .collect()
+    )

@@ -45,7 +45,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Partition and sort by `row_id`, so that a seeded fit depends on nothing but the rows."""
+        """Partition and sort by `row_id`, so that the input's layout cannot change a fit."""
         require_feature_columns(train, features, LABEL)
         size, positives = train.agg(F.count("*"), F.count_if(LABEL)).first()
         cores = train.sparkSession.sparkContext.defaultParallelism

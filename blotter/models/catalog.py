@@ -6,12 +6,12 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from blotter.models.adaboost import AdaBoostClassifier, fit_adaboost
+from blotter.models.bagging import fit_bagged_logistic
 from blotter.models.base import DESCRIPTION_FILE, Classifier, ConstantClassifier, TrainingSet
 from blotter.models.knn import KnnClassifier, fit_knn
 from blotter.models.linear import (
     LinearSvmClassifier,
     LogisticClassifier,
-    fit_bagged_logistic,
     fit_linear_svm,
     fit_logistic,
 )

@@ -26,11 +26,11 @@ APPROXIMATE_REACH = 0.7
 
 
 def nearest_others(
-    rows: DataFrame, features: Sequence[str], count: int, reach: float = 1.0
+    rows: DataFrame, features: Sequence[str], carry: Sequence[str], count: int, reach: float = 1.0
 ) -> DataFrame:
     """Add `neighbours`: the `count` nearest other rows. An equal row is one, at distance 0."""
-    found = with_neighbours(rows, rows, features, [ROW_ID], Wanted(count + 1, reach=reach))
-    others = F.filter(NEIGHBOURS, lambda neighbour: neighbour[ROW_ID] != F.col(ROW_ID))
+    found = with_neighbours(rows, rows, features, carry, Wanted(count + 1, reach=reach))
+    others = F.filter(NEIGHBOURS, lambda neighbour: neighbour[carry[0]] != F.col(carry[0]))
     return found.withColumn(NEIGHBOURS, F.slice(others, 1, count))
 
 
@@ -43,8 +43,9 @@ def minority_neighbours(
 ) -> DataFrame:
     """One row per minority row and rank, with that neighbour's id and distance."""
     minority = rows.where(F.col(label) == ClassSizes.of(rows, label).minority_label)
+    minority = checkpoint(minority.select(ROW_ID, *features).hint("rebalance"))
     return (
-        nearest_others(minority.select(ROW_ID, *features), features, count, reach)
+        nearest_others(minority, features, [ROW_ID], count, reach)
         .selectExpr(ROW_ID, f"posexplode({NEIGHBOURS}) AS (position, neighbour)")
         .selectExpr(
             ROW_ID,
@@ -87,21 +88,20 @@ def smote(
         random_below(count, seed, "neighbour", "id").cast("int").alias("choice"),
         uniform(seed, "gap", "id").alias("gap"),
     )
-    bases = nearest_others(minority, features, count, settings.smote_reach).select(
-        "number", F.col(ROW_ID).alias("base_id"), values.alias("base"), NEIGHBOURS
-    )
+    near = nearest_others(minority, features, ["number", ROW_ID], count, settings.smote_reach)
+    bases = near.select("number", F.col(ROW_ID).alias("base_id"), values.alias("base"), NEIGHBOURS)
     # A crowd of equal rows all name the same few neighbours. Each looks up its own values instead,
     # which are the same, and so the join has no hot key.
     drawn = draws.join(bases, "number").selectExpr(
         "*",
-        f"{NEIGHBOURS}[choice].{ROW_ID} AS neighbour_id",
-        f"if({NEIGHBOURS}[choice].squared = 0, base_id, neighbour_id) AS lookup",
+        f"{NEIGHBOURS}[choice] AS neighbour",
+        "if(neighbour.squared = 0, number, neighbour.number) AS lookup",
     )
-    partners = minority.select(F.col(ROW_ID).alias("lookup"), values.alias("partner"))
+    partners = minority.select(F.col("number").alias("lookup"), values.alias("partner"))
     return drawn.join(partners, "lookup").selectExpr(
         ROW_ID,
         "base_id",
-        "neighbour_id",
+        f"neighbour.{ROW_ID} AS neighbour_id",
         "gap",
         *[
             f"base[{at}] + gap * (partner[{at}] - base[{at}]) AS {quoted(name)}"

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cluster import checkpoint
-from blotter.columns import FILLED_WITH_MEDIAN, FILLED_WITH_UNKNOWN, INCIDENT_ID, ROW_ID, UNKNOWN
+from blotter.columns import (
+    FILLED_WITH_MEDIAN,
+    FILLED_WITH_UNKNOWN,
+    INCIDENT_ID,
+    ROW_ID,
+    UNKNOWN,
+    present_in,
+)
 from blotter.functions.sql_text import quoted
 from blotter.operators.imputation import GapFiller
 
@@ -21,9 +28,10 @@ def collapse_duplicates(rows: DataFrame, id_column: str = INCIDENT_ID) -> DataFr
     values = [name for name in rows.columns if name != id_column]
     # xxhash64 skips nulls, so without the flags it could not tell which column a value is in.
     hashed = ", ".join(f"{name}, {name} IS NULL" for name in map(quoted, values))
+    smallest_id = [F.min(name).alias(name) for name in present_in(rows, [id_column])]
     return (
         rows.groupBy(*values)
-        .agg(F.min(id_column).alias(id_column), F.count("*").alias("copies"))
+        .agg(*smallest_id, F.count("*").alias("copies"))
         .selectExpr(f"xxhash64({hashed}) AS {ROW_ID}", *map(quoted, rows.columns), "copies")
     )
 
@@ -44,9 +52,8 @@ class Cleaning:
     ) -> "Cleaning":
         """Remove the duplicates and take the medians from what is left."""
         distinct = checkpoint(collapse_duplicates(enriched))
-        present = set(distinct.columns)
-        medians = GapFiller.with_medians(distinct, [name for name in median if name in present])
-        constants = {name: UNKNOWN for name in unknown if name in present}
+        medians = GapFiller.with_medians(distinct, present_in(distinct, median))
+        constants = dict.fromkeys(present_in(distinct, unknown), UNKNOWN)
         return cls(distinct, GapFiller(constants | medians.fills))
 
     @property

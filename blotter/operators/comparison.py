@@ -33,7 +33,7 @@ _VERSION_KEY = ["model_name", "model_version"]
 
 
 def final_metrics(run_metrics: DataFrame, names: Sequence[str] = TEST_METRICS) -> DataFrame:
-    """One row per run and a column per metric: its finite value of the last step, as last logged."""
+    """One row per run and a column per metric: its last finite value, by step, then time."""
     last = F.max(F.struct("step", "logged_at", "metric_value"))
     return (
         run_metrics.where(F.col("metric_name").isin(*names) & all_finite(["metric_value"]))
@@ -134,7 +134,11 @@ def promoted(aliases: DataFrame, models: DataFrame) -> DataFrame:
 
     An old champion becomes the previous one, and the challenger alias is given up.
     """
-    moves = {CHAMPION: "challenger_version", PREVIOUS_CHAMPION: "champion_version", CHALLENGER: "NULL"}
+    moves = {
+        CHAMPION: "challenger_version",
+        PREVIOUS_CHAMPION: "champion_version",
+        CHALLENGER: "NULL",
+    }
     return _moved(aliases, models, moves)
 
 

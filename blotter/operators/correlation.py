@@ -17,7 +17,9 @@ _MOMENTS = (
 )
 
 
-def correlation_matrix(rows: DataFrame, features: Sequence[str], by: str | None = None) -> DataFrame:
+def correlation_matrix(
+    rows: DataFrame, features: Sequence[str], by: str | None = None
+) -> DataFrame:
     """One row per group and ordered pair of features, over the `pairs` rows where both are finite.
 
     The `correlation` is null where either feature is constant on those rows. Each batch of rows is

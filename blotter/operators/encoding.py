@@ -3,18 +3,24 @@
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.cluster import BROADCAST_BYTES, checkpoint, collect_at_most
-from blotter.columns import DISTANCE, ENCODED, FREQUENCY_ENCODED, INDICATORS, ONE_HOT_ENCODED
+from blotter.cluster import BROADCAST_BYTES, checkpoint, collect_at_most, concurrently
+from blotter.columns import (
+    DISTANCE,
+    ENCODED,
+    FREQUENCY_ENCODED,
+    INDICATORS,
+    ONE_HOT_ENCODED,
+    present_in,
+)
 from blotter.functions.calendar import weekday_sine
 from blotter.functions.sql_text import quoted
-from blotter.operators.enrichment import keep_columns
 from blotter.operators.fitted import JsonState
 from blotter.operators.imputation import GapFiller
 from blotter.operators.profiling import value_counts
@@ -153,12 +159,12 @@ class IncidentEncoder:
     @classmethod
     def fit(cls, train: DataFrame) -> "IncidentEncoder":
         """Fit on the train rows. Absent frequency-encoded columns are skipped."""
-        present = [name for name in FREQUENCY_ENCODED if name in train.columns]
-        return cls(
-            GapFiller.with_modes(train, ["day_of_week", *ONE_HOT_ENCODED]),
-            OneHotEncoder.fit(train, ONE_HOT_ENCODED),
-            FrequencyEncoder.fit(train, present),
-        )
+        fits = [
+            partial(GapFiller.with_modes, columns=["day_of_week", *ONE_HOT_ENCODED]),
+            partial(OneHotEncoder.fit, columns=ONE_HOT_ENCODED),
+            partial(FrequencyEncoder.fit, columns=present_in(train, FREQUENCY_ENCODED)),
+        ]
+        return cls(*concurrently(train.sparkSession, lambda fit: fit(train), fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the source columns by their encodings; all others pass through."""
@@ -173,7 +179,7 @@ class IncidentEncoder:
         )
         sources = {"day_of_week", "domestic", *ONE_HOT_ENCODED, *FREQUENCY_ENCODED}
         others = [name for name in rows.columns if name not in sources]
-        return keep_columns(encoded, [*others, *ENCODED])
+        return encoded.select(*others, *present_in(encoded, ENCODED))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write all three parts into one folder."""

@@ -13,6 +13,7 @@ from blotter.columns import (
     POSITION,
     STATION_DISTRICT,
     STATION_NAME,
+    present_in,
 )
 from blotter.functions.calendar import day_period, season
 from blotter.operators.geo import PROJECTED, nearest_site, project_utm
@@ -55,13 +56,7 @@ def enrich(
     """Enrich the typed incidents that have a position, keeping `keep` and the modelling columns."""
     placed = incidents.where(has_position(incidents))
     enriched = with_calendar(with_nearest_station(placed, stations, keep_ties))
-    return keep_columns(enriched, [*keep, *ENRICHED])
-
-
-def keep_columns(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Those of the named columns that exist, in the order named."""
-    present = set(rows.columns)
-    return rows.select(*[name for name in names if name in present])
+    return enriched.select(present_in(enriched, [*keep, *ENRICHED]))
 
 
 def _is_planar(rows: DataFrame) -> bool:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from blotter.columns import DEGREES, POSITION
-from blotter.functions.numeric import all_finite
+from blotter.functions.numeric import all_finite, null_free
 from blotter.functions.sql_text import double, quoted
 from blotter.operators.kernels import Wanted
 from blotter.operators.neighbours import NEIGHBOURS, with_neighbours
@@ -72,8 +72,9 @@ def project_utm(rows: DataFrame, zone: int = 16, degrees: Sequence[str] = DEGREE
         6: 61 * n**3 / 240 - 103 * n**4 / 140,
         8: 49561 * n**4 / 161280,
     }
-    east = " + ".join(f"{double(a)} * cos({j} * _xi) * sinh({j} * _eta)" for j, a in series.items())
-    north = " + ".join(f"{double(a)} * sin({j} * _xi) * cosh({j} * _eta)" for j, a in series.items())
+    terms = [(j, double(alpha)) for j, alpha in series.items()]
+    east = " + ".join(f"{alpha} * cos({j} * _xi) * sinh({j} * _eta)" for j, alpha in terms)
+    north = " + ".join(f"{alpha} * sin({j} * _xi) * cosh({j} * _eta)" for j, alpha in terms)
 
     latitude, longitude = map(quoted, degrees)
     meridian = 6 * zone - 183
@@ -101,13 +102,17 @@ def _join_listed(
     keep_ties: bool,
 ) -> DataFrame:
     """Add `_site` by measuring each row against a short list, in generated code and unshuffled."""
+    position = null_free(coordinates)
+    axes = list(zip(map(quoted, position), coordinates, strict=True))
     squares = ", ".join(
-        " + ".join(f"pow({quoted(axis)} - {double(site[axis])}, 2)" for axis in coordinates)
-        for site in sites
+        " + ".join(f"pow({own} - {double(site[axis])}, 2)" for own, axis in axes) for site in sites
+    )
+    to_each_site = F.expr(f"array({squares})").cast("array<double>")
+    measured = (
+        rows.withColumns(position)
+        .withColumn("_squares", F.when(all_finite(coordinates), to_each_site))
+        .withColumn("_least", F.array_min("_squares"))
     )
-    measured = rows.withColumn(
-        "_squares", F.when(all_finite(coordinates), F.expr(f"array({squares})::array<double>"))
-    ).withColumn("_least", F.array_min("_squares"))
     if keep_ties:
         chosen = measured.selectExpr("*", "posexplode_outer(_squares) AS (_at, _square)").where(
             "_square <=> _least"

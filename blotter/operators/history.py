@@ -57,7 +57,8 @@ def latest_versions(versions: DataFrame, tie_breakers: Sequence[str] = ()) -> Da
 
     Spark applies the rank limit before the shuffle too, so an id with many rows is no hot key.
     """
-    newest_first = Window.partitionBy(INCIDENT_ID).orderBy(*map(F.desc, (UPDATED_ON, *tie_breakers)))
+    descending = [F.desc(name) for name in (UPDATED_ON, *tie_breakers)]
+    newest_first = Window.partitionBy(INCIDENT_ID).orderBy(*descending)
     ranked = versions.withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where("_rank = 1").drop("_rank")
 

@@ -28,8 +28,8 @@ class GapFiller(JsonState):
 
         Spark's `median` would hold all of a column's distinct values in a single task.
         """
-        as_doubles = ", ".join(f"double({quoted(name)})" for name in columns)
-        values = rows.selectExpr(f"posexplode(array({as_doubles})) AS (group, value)")
+        as_doubles = F.array(*columns).cast("array<double>")
+        values = rows.select(F.posexplode(as_doubles).alias("group", "value"))
         middles = values_at_ranks(
             values.where(all_finite(["value"])),
             lambda sizes: {group: [(n + 1) // 2, n // 2 + 1] for group, n in sizes.items()},

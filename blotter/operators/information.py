@@ -82,7 +82,8 @@ def _groups(cells: DataFrame, sizes: ClassSizes) -> DataFrame:
         cells.selectExpr("*", "stack(2, true, positives, false, size - positives) AS (label, same)")
         .where("same > 0")
         .drop("positives")
-        .selectExpr("*", f"{class_size} AS class_size", f"least({_NEIGHBOURS}, class_size - 1) AS k")
+        .withColumn("class_size", F.expr(class_size))
+        .withColumn("k", F.expr(f"least({_NEIGHBOURS}, class_size - 1)"))
     )
 
 

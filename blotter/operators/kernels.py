@@ -178,7 +178,7 @@ class PointIndex:
         for leaf, visitors in zip(visited, np.split(rows[order], starts[1:]), strict=True):
             held = self._tree.members[leaf]
             squared = np.zeros((len(visitors), len(held)))
-            # Summed axis by axis: the quicker matrix product would round equal distances apart.
+            # Summed axis by axis: a matrix product would make equal distances differ slightly.
             for asked, known in zip(queries[visitors].T, self._points[held].T.copy(), strict=True):
                 difference = asked[:, None] - known
                 squared += np.square(difference, out=difference)

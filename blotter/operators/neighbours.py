@@ -47,7 +47,7 @@ def with_neighbours(
 
     Both sides have the `coordinates` columns. A neighbour is a struct of the `squared` distance
     and the point's `carry` columns, the first of which is its unique id. The array is sorted by
-    distance, then id. Points without finite coordinates are ignored; such queries get no neighbours.
+    distance, then id. Points without finite coordinates are ignored, and such queries find none.
     """
     points = points.where(all_finite(coordinates))
     if not wanted.keep_ties:
@@ -125,7 +125,8 @@ class _RegionJoin:
             .select("row", self._best_of_sorted().alias(NEIGHBOURS))
         )
         settled = at_home.where(~goes_on).select("row", NEIGHBOURS)
-        unplaced = placed.where("vector IS NULL").select("row", F.array().cast(self._found.dataType))
+        nothing = F.array().cast(self._found.dataType)
+        unplaced = placed.where("vector IS NULL").select("row", nothing)
         return settled.union(merged).union(unplaced).select("row.*", NEIGHBOURS)
 
     def _place(self, rows: DataFrame, key: str) -> DataFrame:
@@ -144,7 +145,7 @@ class _RegionJoin:
         )
 
     def _search_own_cell(self, placed: DataFrame) -> DataFrame:
-        """Add the neighbours in the query's cell, the `limit` they set, and the `cells` within it."""
+        """Add the neighbours in the query's cell, the `limit` they set, and the `cells` in it."""
         tree, width, wanted = self._tree, len(self._coordinates), self._wanted
 
         def search(queries: pa.Table, points: pa.Table) -> pa.Table:

@@ -57,7 +57,9 @@ def running_totals(
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        ranged.withColumns({name: F.sum(amount).over(so_far) for name, amount in totals.items()})
+        # Hashing the range numbers would give some tasks several ranges and others none.
+        ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
+        .withColumns({name: F.sum(amount).over(so_far) for name, amount in totals.items()})
         .withColumn("_key", F.struct(*keys))
         .join(F.broadcast(carried_in), "_key", "left")
         .select(*rows.columns, *[F.expr(f"{name} + nvl(_{name}, 0) AS {name}") for name in totals])

@@ -56,7 +56,7 @@ def top_categories(rows: DataFrame, columns: Sequence[str], count: int = 10) ->
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
-    """The columns that have missing values, which are nulls and empty strings, with their counts."""
+    """The columns that have missing values (nulls and empty strings), with their counts."""
     cells = []
     for column in rows.schema:
         name = quoted(column.name)

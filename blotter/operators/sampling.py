@@ -86,7 +86,7 @@ def stratified_folds(
     """Add `fold`, from 0. Fold sizes differ by at most one, within each class and in total."""
 
     def fold_sizes(counts: ClassCounts) -> dict[Hashable, list[int]]:
-        # The rows left over go round the folds, each class going on where the last one stopped.
+        # The folds take turns at the rows left over, and the turns go on from class to class.
         turns = itertools.cycle(range(folds))
         sizes = {}
         for value in sorted(counts, key=str):
@@ -140,9 +140,9 @@ def _deal(
             ends[value] = list(itertools.accumulate(sizes))
         return {value: [end for end in ranks if end > 0] for value, ranks in ends.items()}
 
-    last_draws = values_at_ranks(rows.select(classes.alias("group"), draw.alias("value")), last_ranks)
+    drawn = rows.select(classes.alias("group"), draw.alias("value"))
     part = F.lit(0)
-    for value, draws in last_draws.items():
+    for value, draws in values_at_ranks(drawn, last_ranks).items():
         empty_parts = F.lit(len(ends[value]) - len(draws))
         passed = sum(((draw > last).cast("int") for last in draws), empty_parts)
         part = F.when(classes.eqNullSafe(value), passed).otherwise(part)

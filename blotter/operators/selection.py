@@ -84,9 +84,9 @@ def find_redundant(
     kept: list[str] = []
     redundant = {}
     for name in features:
-        rivals = (Redundancy(other, correlations.get((other, name), 0.0)) for other in kept)
-        if repeated := next((rival for rival in rivals if abs(rival.correlation) > threshold), None):
-            redundant[name] = repeated
+        rivals = [other for other in kept if abs(correlations.get((other, name), 0)) > threshold]
+        if rivals:
+            redundant[name] = Redundancy(rivals[0], correlations[rivals[0], name])
         else:
             kept.append(name)
     return redundant

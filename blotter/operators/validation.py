@@ -9,6 +9,7 @@ from pyspark.sql.types import NumericType
 
 from blotter.columns import INCIDENT_ID, LABEL, ROW_ID, RUN_DATE, SPLIT
 from blotter.errors import DataQualityError
+from blotter.functions.numeric import all_finite
 from blotter.functions.sql_text import quoted
 
 log = logging.getLogger(__name__)
@@ -57,9 +58,9 @@ def require_complete(rows: DataFrame, features: Sequence[str], label: str | None
     """Check the columns, then fail, naming them, if any holds a null, NaN or infinity."""
     require_feature_columns(rows, features, label)
     checked = [*features, label] if label else features
-    failed = gap_report(rows, checked).where("NOT passed").select("column_name").collect()
-    if failed:
-        raise DataQualityError(f"columns with gaps: {', '.join(sorted(name for name, in failed))}")
+    report = gap_report(rows.where(~all_finite(checked)), checked)
+    if failed := sorted(line.column_name for line in report.collect() if not line.passed):
+        raise DataQualityError(f"columns with gaps: {', '.join(failed)}")
 
 
 def validate_features(

@@ -14,7 +14,17 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.columns import DATE, DISTANCE, FEATURES, SCALED, SPLIT, TEST, TRAIN
+from blotter.columns import (
+    DATE,
+    DISTANCE,
+    ENCODED,
+    FEATURES,
+    SCALED,
+    SPLIT,
+    TEST,
+    TRAIN,
+    present_in,
+)
 from blotter.errors import NotFoundError
 from blotter.operators.balancing import balance
 from blotter.operators.cleaning import Cleaning
@@ -239,11 +249,12 @@ class FeatureBuild:
         return self._stage("encoded", build)
 
     def scale(self, pair: Pair) -> Snapshot:
-        """Standardise the position and the logged distance, which must have no gaps."""
+        """Standardise the position and the logged distance. No feature may have a gap."""
 
         def build(draft: Draft) -> None:
-            require_complete(pair.train.unionByName(pair.test), SCALED)
-            scaler = StandardScaler.fit(pair.train, SCALED)
+            both = pair.train.unionByName(pair.test)
+            require_complete(both, present_in(both, [*SCALED, *ENCODED]))
+            scaler = StandardScaler.fit(pair.train, present_in(both, SCALED))
             scaler.save(self._spark, draft.path(_FITTED))
             self._write_pair("scaled", draft, pair.transform(scaler.transform))
 
@@ -253,7 +264,7 @@ class FeatureBuild:
         """Rebalance the train set. The test set has no part in this stage."""
 
         def build(draft: Draft) -> None:
-            balanced = balance(train, _features_in(train), self._settings)
+            balanced = balance(train, present_in(train, FEATURES), self._settings)
             report = balance_report(train, draft.write(balanced.withColumn(SPLIT, F.lit(TRAIN))))
             self.metrics.record_rows(self._run_name("balance"), report, by=["stage"])
 
@@ -263,7 +274,7 @@ class FeatureBuild:
         """Keep the informative features and write the model-ready pair, label last."""
 
         def build(draft: Draft) -> None:
-            features = _features_in(pair.train)
+            features = present_in(pair.train, FEATURES)
             selection = FeatureSelection.fit(pair.train, features, settings=self._settings)
             selection.save(self._spark, draft.path(_FITTED))
             self._write_pair(ML_READY, draft, pair.transform(selection.transform))
@@ -293,8 +304,3 @@ class FeatureBuild:
 
     def _run_name(self, report: str) -> str:
         return f"{report}_{self._run_date}"
-
-
-def _features_in(rows: DataFrame) -> list[str]:
-    present = set(rows.columns)
-    return [name for name in FEATURES if name in present]

@@ -37,6 +37,12 @@ def screen_pull(pages: DataFrame, required: Sequence[str]) -> Screened:
     )
 
 
+def store_stations(folder: str, stations: DataFrame) -> Snapshot:
+    """Type a raw station list and store it as the folder's station table, in place of the last."""
+    store = SnapshotStore(stations.sparkSession, f"{folder}/{STATIONS}", "revision")
+    return store.put(store.next_number(), type_sites(stations))
+
+
 def land_pull(
     folder: str, month: date, interval: Interval, pages: DataFrame, stations: DataFrame
 ) -> Snapshot | None:

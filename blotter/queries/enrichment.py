@@ -74,6 +74,12 @@ def enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.new_build(spark).enrich(incidents, stations).read()
 
 
+def enrich_incidents_latlon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrichment for a source without planar coordinates: by degrees, with distances in metres."""
+    incidents = inputs.spread_incidents(spark, data_dir).drop(*POSITION)
+    return enrich(incidents, inputs.stations(spark, data_dir))
+
+
 def station_season_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per nearest station and season: the incidents, their arrest share and their mean distance."""
     return (

@@ -1,6 +1,6 @@
 """What the enrichment queries return, in DuckDB's SQL. Nearest sites are found by brute force."""
 
-from blotter.columns import DISTANCE, ENRICHED, STATION_DISTRICT, STATION_NAME
+from blotter.columns import DISTANCE, ENRICHED, POSITION, STATION_DISTRICT, STATION_NAME
 from blotter.queries.ingestion_sql import TYPED_INCIDENTS, TYPED_STATIONS, number_in
 
 CALENDAR = """
@@ -63,9 +63,9 @@ def enriched(incidents: str, *keep: str) -> str:
 NEAREST_STATIONS = f"""
     SELECT {_NEAREST_COLUMNS} FROM ({_with_stations(TYPED_INCIDENTS, TYPED_STATIONS)})"""
 
-NEAREST_STATIONS_IN_METRES = f"""
-    SELECT {_NEAREST_COLUMNS}
-    FROM ({_with_stations(_in_metres(TYPED_INCIDENTS), _in_metres(TYPED_STATIONS))})"""
+_STATIONS_BY_DEGREES = _with_stations(_in_metres(TYPED_INCIDENTS), _in_metres(TYPED_STATIONS))
+
+NEAREST_STATIONS_IN_METRES = f"SELECT {_NEAREST_COLUMNS} FROM ({_STATIONS_BY_DEGREES})"
 
 NEAREST_POSTS = f"""
     WITH posts AS (
@@ -97,6 +97,11 @@ CALENDAR_PARTS = f"""
 
 ENRICHED_INCIDENTS = enriched(TYPED_INCIDENTS)
 
+ENRICHED_FROM_DEGREES = f"""
+    SELECT {", ".join(name for name in ENRICHED if name not in POSITION)}
+    FROM (SELECT *, {CALENDAR} FROM ({_STATIONS_BY_DEGREES}))
+    WHERE latitude IS NOT NULL AND longitude IS NOT NULL"""
+
 STATION_SEASONS = f"""
     SELECT {STATION_DISTRICT}, season, {STATION_NAME}, count(*) AS records,
         count(*) FILTER (arrest) AS arrests, avg(arrest::INT) AS arrest_share,

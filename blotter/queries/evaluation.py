@@ -92,6 +92,15 @@ def promote_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.withColumnRenamed("gain", "mcc_gain")
 
 
+def roll_back_champions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the previous champion of every model that has one, and return the stored aliases."""
+    aliases = read_table(spark, data_dir, "model_aliases")
+    table = AliasTable(spark, new_workspace(spark))
+    table.replace(aliases)
+    table.roll_back(aliases.select("model_name"))
+    return table.read()
+
+
 def rank_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ready model versions, ranked by their recorded test MCC."""
     aliases, versions, run_metrics = _registry_tables(spark, data_dir)

@@ -159,6 +159,13 @@ PROMOTIONS = f"""
     LEFT JOIN (FROM model_aliases WHERE model_alias = 'previous_champion') USING (model_name)
     WHERE metric_name = 'test_mcc'"""
 
+ROLLED_BACK_ALIASES = """
+    WITH restored AS (
+        SELECT model_name, 'champion' AS model_alias, model_version
+        FROM model_aliases a WHERE a.model_alias = 'previous_champion'
+    )
+    FROM model_aliases ANTI JOIN restored USING (model_name, model_alias) UNION ALL FROM restored"""
+
 _METRIC_COLUMNS = ", ".join(
     f"(SELECT value FROM finals WHERE run_id = v.run_id AND metric_name = '{name}') AS {name}"
     for name in _TEST_METRICS

@@ -11,7 +11,7 @@ from blotter.columns import DATE, LABEL, RUN_DATE
 from blotter.functions.calendar import month_key
 from blotter.operators import history
 from blotter.operators.history import Interval
-from blotter.plans.ingestion import CurrentIncidents, RollingHistory, land_pull
+from blotter.plans.ingestion import CurrentIncidents, RollingHistory, land_pull, store_stations
 from blotter.queries import inputs
 from blotter.sources.csv_files import read_csv, read_csv_texts, write_csv
 from blotter.sources.incidents import (
@@ -64,7 +64,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the station list with typed coordinates."""
-    return inputs.stored("stations", inputs.stations(spark, data_dir))
+    return store_stations(new_workspace(spark), read_table(spark, data_dir, "stations")).read()
 
 
 def scan_date_range(

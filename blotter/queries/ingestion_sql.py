@@ -78,6 +78,9 @@ EXPORTED_INCIDENTS = "SELECT {} FROM incidents".format(
     )
 )
 
+LAST_STORED_MONTH = f"""
+    SELECT * FROM ({TYPED_INCIDENTS}) WHERE strftime(incident_date, '%Y-%m') = '2025-06'"""
+
 TRAILING_YEAR = f"""
     SELECT * FROM ({TYPED_INCIDENTS})
     WHERE incident_date BETWEEN TIMESTAMP '2024-02-02' AND TIMESTAMP '2025-02-01'"""

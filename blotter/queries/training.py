@@ -20,12 +20,18 @@ from blotter.columns import (
 )
 from blotter.errors import NotFoundError
 from blotter.models.adaboost import fit_adaboost
+from blotter.models.bagging import fit_bagged_logistic
 from blotter.models.base import Classifier, TrainingSet
 from blotter.models.catalog import Trainer
 from blotter.models.knn import fit_knn
-from blotter.models.linear import MEMBER_PROBABILITIES, fit_bagged_logistic, fit_logistic
+from blotter.models.linear import MEMBER_PROBABILITIES, fit_linear_svm, fit_logistic
 from blotter.models.registry import ModelRegistry
-from blotter.models.trees import BoostingSettings, fit_boosted_trees, fit_random_forest
+from blotter.models.trees import (
+    BoostingSettings,
+    fit_boosted_trees,
+    fit_decision_tree,
+    fit_random_forest,
+)
 from blotter.models.tuning import QUICK_SEARCH, SearchSpace, out_of_fold_scores, search_settings
 from blotter.operators.comparison import CHALLENGER, CHAMPION
 from blotter.operators.evaluation import evaluate
@@ -51,11 +57,21 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_scores(spark, data_dir, fit_random_forest).select(*_SCORED)
 
 
+def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a single tree, the baseline that can be read, and score the test rows."""
+    return _test_scores(spark, data_dir, fit_decision_tree).select(*_SCORED)
+
+
+def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save a linear support vector machine, and let it decide the test rows."""
+    return _test_scores(spark, data_dir, fit_linear_svm).select(ROW_ID, LABEL, PREDICTION)
+
+
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic baseline to convergence, save it, and score the test rows."""
     pair = inputs.newest_pair(spark, data_dir)
     model = fit_logistic(inputs.serving_set(pair))
-    inputs.new_metrics(spark).record("logistic", {"iterations": model.iterations[0]})
+    inputs.new_metrics(spark).record("logistic", {"iterations": model.iterations})
     return _saved(spark, model).score(pair.test).select(*_SCORED)
 
 

@@ -12,7 +12,8 @@ NEIGHBOUR_VOTES = f"""
     ), voters AS (
         SELECT asked.row_id, asked.arrest, known.arrest AS vote
         FROM pair asked JOIN pair known ON asked.split = 'test' AND known.split = 'train'
-        QUALIFY row_number() OVER (PARTITION BY asked.row_id ORDER BY {_SQUARED}, known.row_id) <= 10
+        WINDOW nearest_first AS (PARTITION BY asked.row_id ORDER BY {_SQUARED}, known.row_id)
+        QUALIFY row_number() OVER nearest_first <= 10
     )
     SELECT row_id, arrest, avg(vote::INT) AS probability, avg(vote::INT) > 0.5 AS prediction
     FROM voters GROUP BY ALL"""

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.columns import DATE, DEGREES, LABEL, POSITION
+from blotter.columns import DATE, DEGREES, LABEL, POSITION, present_in
 from blotter.errors import DataQualityError
 from blotter.functions.parsing import (
     empty_to_null,
@@ -82,5 +82,4 @@ def count_unreadable(raw: DataFrame) -> dict[str, int]:
 
 
 def _parse_present(raw: DataFrame, parsers: Mapping[str, Parser]) -> DataFrame:
-    present = [name for name in raw.columns if name in parsers]
-    return raw.withColumns({name: parsers[name](raw[name]) for name in present})
+    return raw.withColumns({name: parsers[name](raw[name]) for name in present_in(raw, parsers)})

@@ -149,7 +149,9 @@ class SnapshotStore:
         """The rows whose `key` is in no snapshot yet: what an insert-only merge appends."""
         if not self.keys():
             return rows
-        return rows.join(self.read_all(name), list(key), "left_anti").select(*rows.columns)
+        # The semi-join comes first so that a few new rows need not shuffle all the stored keys.
+        known = self.read_all(name).join(rows.select(*key).distinct(), list(key), "left_semi")
+        return rows.join(known, list(key), "left_anti").select(*rows.columns)
 
     def _committed(self, key_pattern: str) -> dict[str, str]:
         """Each matching key's newest committed folder: later tries sort last, and so win."""

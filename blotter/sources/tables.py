@@ -37,7 +37,9 @@ SCHEMAS = {
         " latitude string, longitude string"
     ),
     "patrol_posts": "post_id bigint, district bigint, x_coordinate string, y_coordinate string",
-    "scoring_requests": "request_id bigint, received_at timestamp_ntz, endpoint string, body string",
+    "scoring_requests": (
+        "request_id bigint, received_at timestamp_ntz, endpoint string, body string"
+    ),
     "logged_scores": (
         "case_id bigint, run_id string, split string, arrest boolean, probability double"
     ),

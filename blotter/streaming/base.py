@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from dataclasses import KW_ONLY, dataclass
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,6 @@ class SnapshotStreamJob(StreamJob):
         return arrivals.writeStream.foreachBatch(self._commit_once)
 
     def _commit_once(self, batch: DataFrame, batch_id: int) -> None:
-        if self.batches.get_or_build(batch_id, lambda draft: self._write_batch(batch, draft)).reused:
+        if self.batches.get_or_build(batch_id, partial(self._write_batch, batch)).reused:
             # Even a replayed batch must be computed, for that is what updates the stream's state.
             batch.write.format("noop").mode("append").save()

@@ -69,12 +69,12 @@ ODD_ROWS = {
         incident(2, updated_on=datetime(2024, 10, 1), arrest="TRUE", description="OTHER"),
         incident(3, **dict.fromkeys(set(_PLAIN_INCIDENT) - {"updated_on"})),
         incident(4, incident_date="2024-09-08 00:30:00", fbi_code="a b", iucr="café"),
-        incident(5, incident_date="2024-02-30T00:00:00", fbi_code="A_B", iucr="café"),
+        incident(5, incident_date="2024-02-30T00:00:00", fbi_code="A_B", iucr="cafe\u0301"),
         incident(6, incident_date="2025-02-01T00:00:00", fbi_code="A B", x_coordinate=" .98e6 "),
         incident(7, incident_date="2025-02-01T00:00:00.000001", x_coordinate="1e999"),
         incident(8, incident_date="2024-08-01 00:00:00", description=' "a",\r\nb\\ \rc\n'),
         incident(9, incident_date="2025-03-01 00:00:00", beat=None, ward=5, latitude="84"),
-        incident(9, incident_date="1500-03-01 00:00:00", updated_on=datetime(2025, 1, 1, 0, 0, 0, 7)),
+        incident(9, incident_date="1500-03-01 00:00:00", updated_on=_LOGGED.replace(microsecond=7)),
         incident(10, x_coordinate="-5e8", y_coordinate="0", latitude="0", longitude="-117"),
         incident(11, primary_type="", description="", arrest="", longitude="-56.9"),
     ],

@@ -32,7 +32,8 @@ def test_metrics_of_a_worked_example(frame):
 
 def test_decision_metrics_hold_for_trillions_and_for_empty_cells(frame):
     counts = frame(
-        [(2 * 10**12, 10**12, 0, 10**12), (0, 0, 1, 3)], "tp bigint, fp bigint, fn bigint, tn bigint"
+        [(2 * 10**12, 10**12, 0, 10**12), (0, 0, 1, 3)],
+        "tp bigint, fp bigint, fn bigint, tn bigint",
     )
     metrics = evaluation.with_decision_metrics(counts).select("mcc", "weighted_precision")
     assert_rows(metrics, [(2 / math.sqrt(12), 5 / 6), (0.0, 0.75 * 0.75)])
@@ -52,14 +53,20 @@ def test_exact_and_estimated_auc_agree_with_counting_pairs(spark, many_ranges):
 
     expected = {name: auc_by_pairs(labels, values) for name, values in models.items()}
     exact = dict(evaluation.evaluate(scores, ["model"]).select("model", "auc").collect())
-    rough = dict(evaluation.estimate_auc(scores, ["model"]).select("model", "auc_estimate").collect())
+    estimates = evaluation.estimate_auc(scores, ["model"])
+    rough = dict(estimates.select("model", "auc_estimate").collect())
     assert exact.pop("one class") is None and rough.pop("one class") is None
     assert exact == pytest.approx(expected, abs=1e-12)
     assert rough == pytest.approx(expected, abs=0.0025)
 
 
 def test_promotion_and_rollback_move_only_the_named_models_aliases(spark, frame, folder):
-    others = [("a", "Champion", 9), ("b", "champion", 1), ("b", "challenger", 2), ("c", "champion", 1)]
+    others = [
+        ("a", "Champion", 9),
+        ("b", "champion", 1),
+        ("b", "challenger", 2),
+        ("c", "champion", 1),
+    ]
     before = [("a", "previous_champion", 1), ("a", "champion", 2), ("a", "challenger", 3)]
     table = AliasTable(spark, folder)
     table.replace(frame([*before, *others], SCHEMAS["model_aliases"]))
@@ -84,8 +91,8 @@ def test_promoting_again_promotes_nothing(spark, small_dir):
     )
 
     def winners(aliases):
-        advice = comparison.recommend(comparison.compare_stored(aliases, versions, metrics), "test_mcc")
-        return advice.where("recommendation = 'PROMOTE'")
+        compared = comparison.compare_stored(aliases, versions, metrics)
+        return comparison.recommend(compared, "test_mcc").where("recommendation = 'PROMOTE'")
 
     assert not winners(aliases).isEmpty()
     assert winners(comparison.promoted(aliases, winners(aliases))).isEmpty()

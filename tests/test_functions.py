@@ -69,7 +69,8 @@ def test_seasons_and_periods_change_at_their_borders(apply):
 
 def test_weekday_sine_starts_the_week_on_sunday(apply):
     monday_to_sunday = [0.974928, 0.433884, -0.433884, -0.974928, -0.781831, 0, 0.781831]
-    assert apply(calendar.weekday_sine, range(7), "int") == pytest.approx(monday_to_sunday, abs=1e-6)
+    sines = apply(calendar.weekday_sine, range(7), "int")
+    assert sines == pytest.approx(monday_to_sunday, abs=1e-6)
 
 
 def test_digamma_follows_the_harmonic_numbers(apply):
@@ -130,7 +131,8 @@ def test_json_readers_accept_exactly_what_a_strict_parser_does(apply):
 
 
 def test_object_entries_keep_the_last_of_a_repeated_key(apply):
-    [entries] = apply(json_text.object_entries, ['{"a": 1, "A": null, "b": {"c": [1]}, "a": "\\n"}'])
+    text = '{"a": 1, "A": null, "b": {"c": [1]}, "a": "\\n"}'
+    [entries] = apply(json_text.object_entries, [text])
     assert {entry["key"]: entry["value"] for entry in entries} == {
         "a": "\n",
         "A": None,

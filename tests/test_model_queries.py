@@ -36,7 +36,9 @@ QUERIES = [
     scoring.score_batch,
     scoring.explain_scores,
     training.train_bagged_logistic,
+    training.train_linear_svm,
     training.train_random_forest,
+    training.train_decision_tree,
     training.train_logistic_regression,
 ]
 
@@ -55,7 +57,8 @@ def pair(medium_dir):
 @pytest.fixture(scope="module")
 def logistic(pair):
     """The exact logistic baseline, as a function from features to probabilities."""
-    intercept, *weights = logistic_optimum(pair["train"][SERVING].values, pair["train"].arrest.values)
+    train = pair["train"]
+    intercept, *weights = logistic_optimum(train[SERVING].values, train.arrest.values)
     return lambda rows: 1 / (1 + np.exp(-intercept - rows[SERVING].astype(float).values @ weights))
 
 
@@ -76,10 +79,13 @@ def test_tree_models_rank_the_test_rows_well(results, pair, query):
 
 
 def test_logistic_scores_are_those_of_the_optimum_and_bagging_stays_near(results, pair, logistic):
-    single, bagged = results[training.train_logistic_regression], results[training.train_bagged_logistic]
-    assert np.allclose(single.probability, logistic(pair["test"].loc[single.row_id]), rtol=0, atol=1e-6)
+    single = results[training.train_logistic_regression]
+    assert np.abs(single.probability - logistic(pair["test"].loc[single.row_id])).max() < 1e-6
+
+    bagged = results[training.train_bagged_logistic]
     members = np.stack(bagged.member_probabilities)
-    assert len(np.unique(members[0])) == 20 and np.allclose(members.mean(axis=1), bagged.probability)
+    assert len(np.unique(members[0])) == 20
+    assert np.allclose(members.mean(axis=1), bagged.probability)
     assert np.abs(bagged.probability - logistic(pair["test"].loc[bagged.row_id])).mean() < 0.02
 
 
@@ -116,6 +122,15 @@ def test_the_leaderboard_ranks_eight_models_on_all_test_rows(results, pair):
     assert board.auc[["random_forest", "adaboost", "boosted_trees"]].min() > GOOD_AUC
 
 
+@pytest.mark.parametrize("name", ["decision_tree", "linear_svm"])
+def test_a_baseline_alone_decides_as_on_the_leaderboard(results, pair, name):
+    scores = results[getattr(training, f"train_{name}")]
+    accuracy = (scores.prediction == scores.arrest).mean()
+    board = results[training.model_leaderboard].set_index("model_name")
+    assert len(scores) == len(pair["test"]) and accuracy > 0.8
+    assert accuracy == pytest.approx(board.accuracy[name])
+
+
 def test_the_training_job_reports_both_splits_of_version_one(results, pair):
     report = results[training.train_and_register].set_index("split")
     assert dict(report.records) == {split: len(rows) for split, rows in pair.items()}
@@ -153,7 +168,7 @@ def test_the_reloaded_champion_scores_as_the_fitted_one(results, medium_dir):
     assert sum(importances) == pytest.approx(1) and importances[0] == max(importances)
 
 
-def test_each_streamed_answer_is_that_of_the_champion_of_its_time(results, valid_requests, logistic):
+def test_streamed_answers_come_from_the_champion_of_their_time(results, valid_requests, logistic):
     key = ["request_id", "instance_index"]
     instances = pd.DataFrame(
         {**features, "request_id": row.request_id, "instance_index": at, "time": row.received_at}
@@ -187,3 +202,13 @@ def test_the_log_holds_every_input_of_every_single_request(results, valid_reques
             assert json.loads(entry.input_value) == value
     both = entries.merge(results[scoring.score_requests], on="request_id")
     assert np.allclose(both.probability_x, both.probability_y, rtol=0, atol=5e-5)
+
+
+def test_raw_incidents_are_scored_row_for_row(results, medium_dir):
+    scores, landed = results[scoring.score_raw_incidents], sql_frame(medium_dir, LANDED_MONTH)
+    placed = landed.x_coordinate.notna() & landed.y_coordinate.notna()
+    scored = scores.status == "scored"
+    assert sorted(scores.incident_id[scored]) == sorted(landed.incident_id[placed])
+    assert sorted(scores.incident_id[~scored]) == sorted(landed.incident_id[~placed])
+    assert (scores.probability.notna() == scored).all()
+    assert auc_by_pairs(scores.arrest[scored], scores.probability[scored]) > GOOD_AUC

@@ -10,9 +10,10 @@ import pytest
 
 from blotter.errors import DataQualityError, NotFoundError
 from blotter.models.adaboost import fit_adaboost
+from blotter.models.bagging import bootstrap_samples, fit_bagged_logistic
 from blotter.models.base import ConstantClassifier, TrainingSet
 from blotter.models.catalog import TRAINERS, load_classifier
-from blotter.models.linear import fit_bagged_logistic, fit_linear_svm, fit_logistic
+from blotter.models.linear import fit_linear_svm, fit_logistic
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import BoostingSettings, fit_boosted_trees
 from blotter.models.tuning import FULL_SEARCH
@@ -44,9 +45,9 @@ def train(rows):
 
 
 @pytest.mark.parametrize("name", SMALL_TRAINERS)
-def test_classifier_learns_and_scores_the_same_after_a_reload(spark, frame, folder, rows, train, name):
-    gaps = frame([(-1, None, 0.0, True), (-2, math.nan, 0.0, True), (-3, 0.0, math.inf, True)], SCHEMA)
-    held_out = rows.where("row_id >= 600").union(gaps)
+def test_classifier_learns_and_survives_a_reload(spark, frame, folder, rows, train, name):
+    gaps = [(-1, None, 0.0, True), (-2, math.nan, 0.0, True), (-3, 0.0, math.inf, True)]
+    held_out = rows.where("row_id >= 600").union(frame(gaps, SCHEMA))
     model = SMALL_TRAINERS[name](train)
     model.save(spark, folder)
 
@@ -79,6 +80,20 @@ def test_logistic_regression_reaches_the_penalised_optimum(train):
     assert fit_logistic(train).members[0] == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("size", [600, 4])
+def test_each_bagged_member_is_the_optimum_of_its_sample(rows, size):
+    train = TrainingSet.of(rows.where(f"row_id < {size}"), FEATURES)
+    members = fit_bagged_logistic(train, members=8, seed=3).members
+    samples = bootstrap_samples(train.rows, members=8, seed=3).toArrow().to_pandas()
+    assert samples.copies.sum() == pytest.approx(8 * size, abs=12 * size**0.5)
+    for member, sample in samples.loc[samples.index.repeat(samples.copies)].groupby("member"):
+        if sample.arrest.nunique() == 1:
+            assert members[member] == [math.inf if sample.arrest.all() else -math.inf, 0, 0]
+        else:
+            expected = logistic_optimum(sample[FEATURES].values, sample.arrest.values)
+            assert members[member] == pytest.approx(expected, abs=1e-6)
+
+
 def test_seeded_fits_do_not_depend_on_the_input_layout(rows, train):
     shuffled = TrainingSet.of(rows.where("row_id < 600").repartition(5, "y"), FEATURES)
     fit = SMALL_TRAINERS["boosted_trees"]
@@ -141,7 +156,8 @@ def test_the_prediction_log_takes_each_request_once(spark, frame, folder):
         )
         audit_log.append(screen_requests(requests).accepted, registry.load())
     extras = audit_log.read().where("input_value IS DISTINCT FROM '0.25'")
+    expected = {"input_Note": "🚲" * 500, "input_gap": None}
     assert_rows(
         extras.select("request_id", "input_name", "input_value"),
-        [(key, *entry) for key in (1, 2) for entry in [("input_Note", "🚲" * 500), ("input_gap", None)]],
+        [(key, *entry) for key in (1, 2) for entry in expected.items()],
     )

@@ -9,14 +9,23 @@ import pytest
 
 from blotter import cli
 from blotter.cluster import concurrently
-from blotter.columns import FEATURES, FREQUENCIES, TEST, TRAIN
+from blotter.columns import (
+    DISTANCE,
+    FEATURES,
+    FILLED_WITH_MEDIAN,
+    FREQUENCIES,
+    POSITION,
+    TEST,
+    TRAIN,
+)
 from blotter.models.registry import ModelRegistry
 from blotter.plans.features import DATED_STAGES, ML_READY, BuildResult, FeatureBuild
 from blotter.plans.promotion import MonthlyCycle
-from blotter.queries import monthly
+from blotter.queries import inputs, monthly
 from blotter.queries.enrichment_sql import enriched
 from blotter.queries.ingestion_sql import LANDED_MONTH, MERGED_YEAR
 from blotter.queries.preparation_sql import cleaned
+from blotter.sources.feature_sets import Pair
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.tables import read_table
 from tests.support import assert_rows, auc_by_pairs, sql_frame, tuples
@@ -70,19 +79,21 @@ def test_the_saved_state_reproduces_the_features(build):
     again = build.preprocessor().transform(build.pair("outliers").test)
     stored = build.pair("scaled").test
     assert_rows(again.select("row_id", *FEATURES), tuples(stored.select("row_id", *FEATURES)))
-    assert stored.where(" OR ".join(f"{name} NOT BETWEEN 0 AND 1" for name in FREQUENCIES)).isEmpty()
+    not_a_share = " OR ".join(f"{name} NOT BETWEEN 0 AND 1" for name in FREQUENCIES)
+    assert stored.where(not_a_share).isEmpty()
 
 
 def test_the_summary_counts_what_was_stored(spark, odd_dir, folders, build, expected_counts):
     [summary] = monthly.run_summary(spark, odd_dir, folders["unbroken"]).collect()
     _, merged, enriched_rows, cleaned_rows = expected_counts
     assert (summary.raw_records, summary.enriched_records) == (merged, enriched_rows)
-    assert summary.test_records == math.ceil(cleaned_rows / 5) == cleaned_rows - summary.train_records
+    assert summary.test_records == math.ceil(cleaned_rows / 5)
+    assert summary.train_records == cleaned_rows - summary.test_records
     assert summary.final_train_records == summary.balanced_records
     assert summary.overall_retention_pct == 100 * build.records(ML_READY) / merged
 
 
-def test_a_stopped_run_redoes_only_what_was_unfinished(spark, folders, results, build, expected_counts):
+def test_a_stopped_run_redoes_only_unfinished_work(spark, folders, results, build, expected_counts):
     stages = ["raw", *DATED_STAGES]
     records = [*expected_counts, *map(build.records, stages[4:])]
     assert_rows(
@@ -106,14 +117,28 @@ def test_a_stopped_run_redoes_only_what_was_unfinished(spark, folders, results,
     assert {"raw", "cleaning", "split", "outliers", "balance", "selection", "summary"} <= reports
 
 
+def test_the_stages_skip_columns_that_a_source_lacks(spark, folder, small_dir):
+    lacking = ("incident_id", "iucr", *POSITION, *FILLED_WITH_MEDIAN)
+    incidents = inputs.incidents(spark, small_dir).drop(*lacking)
+    build = FeatureBuild(spark, folder, date(2025, 8, 1))
+    stage = build.split(build.enrich(incidents, inputs.stations(spark, small_dir)).read())
+    for step in (build.trim, build.encode, build.scale):
+        stage = step(Pair.stored_in(stage))
+    train = stage.read(TRAIN).toArrow().to_pandas()
+    distance = train[f"{DISTANCE}_standardized"]
+    assert len(train.columns.intersection(FEATURES)) == 15 and train.notna().all(axis=None)
+    assert [distance.mean(), distance.std(ddof=0)] == pytest.approx([0, 1], abs=1e-9)
+
+
 def test_an_empty_pull_ends_as_no_data(spark, frame, folder, small_dir):
-    pull = frame([(1, "[]")], "page_id bigint, body string"), read_table(spark, small_dir, "stations")
+    pages = frame([(1, "[]")], "page_id bigint, body string")
+    pull = pages, read_table(spark, small_dir, "stations")
     assert FeatureBuild(spark, folder, date(2025, 8, 1)).run(*pull).status == "no_data"
     assert MonthlyCycle(folder, date(2025, 8, 1)).run(*pull) is None
     assert not Path(folder).exists()
 
 
-def test_the_cycle_scores_the_pull_with_the_better_model(spark, odd_dir, folders, results, expected_counts):
+def test_the_cycle_scores_with_the_better_model(spark, odd_dir, folders, results, expected_counts):
     scores = results["cycle"].toArrow().to_pandas()
     [(version, recommendation, gain)] = set(scores.iloc[:, -3:].itertuples(index=False))
     assert (version, recommendation) == ((2, "PROMOTE") if gain > 0 else (1, "KEEP"))
@@ -127,7 +152,9 @@ def test_the_cycle_scores_the_pull_with_the_better_model(spark, odd_dir, folders
     assert (registry.versions(), registry.version_of("champion")) == ([1, 2], version)
 
 
-def test_the_command_line_drives_a_folder(spark, odd_dir, folders, results, tmp_path, capsys, monkeypatch):
+def test_the_command_line_works_on_a_folder(
+    spark, odd_dir, folders, results, tmp_path, capsys, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     where = ["--data", odd_dir, "--folder", folders["cycle"]]
     cli.main(["build-features", *where, "--run-date", "2025-08-01"])

@@ -106,7 +106,7 @@ def test_a_short_list_of_sites_needs_no_shuffle_join_or_python(spark, frame):
 
 
 def test_projection_matches_the_meridian_arc_and_is_symmetric(frame):
-    points = [(45.0, -87.0), (0.0, -87.0), (40.0, -90.0), (40.0, -84.0), (-1.0, -87.0), (40.0, 88.0)]
+    points = [(45, -87), (0, -87), (40, -90), (40, -84), (-1, -87), (40, 88)]
     projected = geo.project_utm(frame(points, "latitude double, longitude double"))
     meridian, equator, west, east, *outside = projected.select(*geo.PROJECTED).collect()
     assert meridian == pytest.approx((500000, 4982950.400), abs=1e-3)

@@ -84,7 +84,8 @@ def test_the_balanced_set_has_unchanged_real_rows_and_rows_in_between(run, train
     real, made = rows[~rows.synthetic], rows[rows.synthetic]
     assert real.row_id.is_unique and real.neighbour_id.isna().all()
     assert (real[[*ALL, "arrest"]].values == train.loc[real.row_id, [*ALL, "arrest"]].values).all()
-    legs = [made[ALL].values - train.loc[ids, ALL].values for ids in (made.row_id, made.neighbour_id)]
+    parents = [train.loc[ids, ALL].values for ids in (made.row_id, made.neighbour_id)]
+    legs = made[ALL].values - np.stack(parents)
     direct = _distances(train, made.row_id, made.neighbour_id)
     assert np.allclose(np.linalg.norm(legs, axis=2).sum(axis=0), direct)
 
@@ -132,7 +133,9 @@ def test_distinct_estimates_are_within_five_percent(spark, medium_dir):
 
 def test_median_estimates_are_within_a_thousandth_in_rank(spark, medium_dir):
     rows = sql_frame(medium_dir, TYPED_INCIDENTS)
-    for column, non_null, to_fill, median in profiles.approx_fill_medians(spark, medium_dir).collect():
+    estimates = profiles.approx_fill_medians(spark, medium_dir).collect()
+    assert len(estimates) == 5
+    for column, non_null, to_fill, median in estimates:
         values = rows[column].dropna()
         assert (non_null, to_fill) == (len(values), len(rows) - len(values))
         assert (values == median).any()

@@ -90,7 +90,8 @@ def _read_by_hand(files, columns):
 
 def test_csv_columns_are_matched_by_each_files_own_header(frame):
     texts = [
-        'b,a,a,z\r\n\r\n"1,""x""\n",5" pipe,second,\r\nshort\n, \\ ,,\n"never closed,1,2,3\n1,2,3,4',
+        'b,a,a,z\r\n\r\n"1,""x""\n",5" pipe,second,\r\nshort\n, \\ ,,\n'
+        '"never closed,1,2,3\n1,2,3,4',
         "\n\na\n1",
         "a,b\n",
         "",
@@ -106,7 +107,7 @@ def test_csv_columns_are_matched_by_each_files_own_header(frame):
 
 def test_csv_reader_agrees_with_reading_by_hand_on_random_texts(frame):
     dice = random.Random(3)
-    pieces = ["a", "b", "é", " ", "\\", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r", " "]
+    pieces = ["a", "b", "é", " ", "\\", ",", ",", '"', '""', "\n", "\n", "\r\n", "\r", "\u2028"]
     headers = ["a,b\n", '"b",a\r\n', "a\n", ""]
     texts = [dice.choice(headers) + "".join(dice.choices(pieces, k=25)) for _ in range(1500)]
     texts.append('a,b\n"' + 'long ""text""\n' * 50_000 + '",1')
@@ -127,7 +128,7 @@ def test_the_archive_is_read_as_by_hand(spark, medium_dir):
 
 def test_csv_export_loses_nothing_but_the_empty_string(spark, frame, folder):
     dice = random.Random(4)
-    pieces = [*'a,"\\ \t\n\r#é🚲\x00﻿', "\r\n", "NaN", "null", '""']
+    pieces = [*'a,"\\ \t\n\r#é🚲\x00\ufeff', "\r\n", "NaN", "null", '""']
     texts = ["".join(dice.choices(pieces, k=dice.randint(0, 6))) for _ in range(3000)]
     time = datetime(2024, 9, 8, 0, 30, 0, 1)
     rows = [(text, number, text, time) for number, text in enumerate(texts)] + [(None,) * 4]

@@ -34,7 +34,13 @@ def _counts(rows, *columns):
 
 @pytest.mark.parametrize(
     "sizes, in_test",
-    [((843, 158), (169, 32)), ((9, 1), (2, 0)), ((15, 0), (3, 0)), ((0, 1), (0, 1)), ((0, 0), (0, 0))],
+    [
+        ((843, 158), (169, 32)),
+        ((9, 1), (2, 0)),
+        ((15, 0), (3, 0)),
+        ((0, 1), (0, 1)),
+        ((0, 0), (0, 0)),
+    ],
 )
 def test_split_sizes_are_exact(classes, sizes, in_test):
     counts = _counts(stratified_split(classes(*sizes)), "split", "arrest")
@@ -47,8 +53,8 @@ def test_split_is_random_repeatable_and_shuffles_nothing(classes):
     split = stratified_split(rows)
     assert "Exchange" not in executed_plan(split)
     assert_rows(stratified_split(rows.repartition(3, "x")), tuples(split))
-    per_block = _counts(split.where("split = 'test'").selectExpr("row_id DIV 2000 AS block"), "block")
-    assert all(330 < count < 470 for count in per_block.values())
+    blocks = split.where("split = 'test'").selectExpr("row_id DIV 2000 AS block")
+    assert all(330 < count < 470 for count in _counts(blocks, "block").values())
     assert tuples(stratified_split(rows, seed=1)) != tuples(split)
 
 

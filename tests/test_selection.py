@@ -43,7 +43,8 @@ def test_information_on_tied_values_is_what_noise_gives_on_average(spark, many_r
     }
     scores = mutual_information(rows, list(features))
     assert scores == pytest.approx(expected, abs=0.003)
-    assert list(scores.items()) == list(mutual_information(rows.repartition(3), [*features]).items())
+    again = mutual_information(rows.repartition(3), list(features))
+    assert list(again.items()) == list(scores.items())
 
 
 @pytest.mark.parametrize("positives", [0, 1, 2, 3])

@@ -42,10 +42,12 @@ def deliver(frame):
 
 def test_history_takes_late_rows_and_sets_aside_undated_ones(spark, inbox, folder, deliver):
     job = HistoryStream(spark, inbox, folder)
-    deliver(job, incident(1, incident_date="2052-01-01 00:00:00"), incident(2, incident_date="soon"))
+    mistyped = incident(1, incident_date="2052-01-01 00:00:00")
+    deliver(job, mistyped, incident(2, incident_date="soon"))
     deliver(job, incident(3), incident(3), incident(4, incident_date="2024-06-30 23:59:59"))
     window = job.read_window(date(2025, 7, 1))
-    assert_rows(window.select("incident_month", "incident_id"), [("2052-01", 1), *[("2024-09", 3)] * 2])
+    expected = [("2052-01", 1), ("2024-09", 3), ("2024-09", 3)]
+    assert_rows(window.select("incident_month", "incident_id"), expected)
     assert_rows(job.quarantine().select("incident_id", "date_as_received"), [(2, "soon")])
     assert "PartitionFilters: [isnotnull(incident_month" in executed_plan(window)
 
@@ -55,7 +57,8 @@ def test_a_copy_is_dropped_however_late_it_comes(spark, inbox, folder, deliver):
     old, new = incident(1, updated_on=datetime(2001, 1, 1)), incident(1, updated_on=NOW)
     deliver(job, old, new, new)
     deliver(job, old, incident(2, updated_on=datetime(2000, 1, 1)))
-    assert_rows(job.read().selectExpr("incident_id", "year(updated_on)"), [(1, 2001), (1, 2025), (2, 2000)])
+    versions = job.read().selectExpr("incident_id", "year(updated_on)")
+    assert_rows(versions, [(1, 2001), (1, 2025), (2, 2000)])
 
 
 def test_late_rows_update_their_day(spark, inbox, folder, deliver):
@@ -66,7 +69,8 @@ def test_late_rows_update_their_day(spark, inbox, folder, deliver):
 
 
 def test_a_bad_page_does_not_stop_the_stream(spark, inbox, folder, deliver, small_dir):
-    job = EnrichmentStream(spark, inbox, folder, type_sites(read_table(spark, small_dir, "stations")))
+    stations = type_sites(read_table(spark, small_dir, "stations"))
+    job = EnrichmentStream(spark, inbox, folder, stations)
     deliver(job, (1, NOW, "[{"))
     deliver(job, (2, NOW, page_body(incident(7, x_coordinate=None), incident(None))))
     assert_rows(job.read().select("page_id", "record_index", "season"), [(2, 1, "Autumn")])
