@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.columns import SERVING_FEATURES
@@ -117,7 +118,7 @@ _ARGUMENTS = {
     "job": {"choices": [*_INCIDENT_STREAMS, "pages", "requests"]},
     "--data": {"required": True, "help": "folder of the input tables"},
     "--folder": {"required": True, "help": "folder that holds the stages, models and metrics"},
-    "--run-date": {"required": True, "type": date.fromisoformat, "help": "such as 2025-08-01"},
+    "--run-date": {"required": True, "type": date.fromisoformat, "help": "the first of a month"},
     "--inbox": {"required": True, "help": "folder in which Parquet files arrive"},
     "--stations": {"help": "folder that holds the stations table"},
     "--every": {"help": "keep running, and look for new files at this interval: '1 minute'"},
@@ -166,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("blotter").setLevel(logging.INFO)
     try:
         args.run(build_session(), args)
-    except BlotterError as error:
+    except (BlotterError, AnalysisException) as error:
         parser.exit(1, f"error: {error}\n")
 
 

@@ -60,6 +60,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """A checkpoint as Parquet: slower to write, but each later pass reads only its own columns."""
+    spark = rows.sparkSession
+    path = new_workspace(spark)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out a scan that has fewer splits than there are cores; leave any larger one alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

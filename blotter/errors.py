@@ -6,7 +6,7 @@ class BlotterError(Exception):
 
 
 class ConfigurationError(BlotterError):
-    """The Spark session lacks a setting that the jobs need."""
+    """A setting or argument that the job needs is missing or unusable."""
 
 
 class DataQualityError(BlotterError):

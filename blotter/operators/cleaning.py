@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cluster import checkpoint
+from blotter.cluster import scratch_table
 from blotter.columns import (
     FILLED_WITH_MEDIAN,
     FILLED_WITH_UNKNOWN,
@@ -51,7 +51,9 @@ class Cleaning:
         median: Sequence[str] = FILLED_WITH_MEDIAN,
     ) -> "Cleaning":
         """Remove the duplicates and take the medians from what is left."""
-        distinct = checkpoint(collapse_duplicates(enriched))
+        # Stored as one flag, so that later passes need not read every column to check it.
+        fillable = _has_all([name for name in enriched.columns if name not in {*unknown, *median}])
+        distinct = scratch_table(collapse_duplicates(enriched).withColumn("fillable", fillable))
         medians = GapFiller.with_medians(distinct, present_in(distinct, median))
         constants = dict.fromkeys(present_in(distinct, unknown), UNKNOWN)
         return cls(distinct, GapFiller(constants | medians.fills))
@@ -59,20 +61,24 @@ class Cleaning:
     @property
     def rows(self) -> DataFrame:
         """The distinct rows that hold no null once they are filled."""
-        return self.filler.transform(self.distinct).where(self._is_complete).drop("copies")
+        complete = self.distinct.where(self._ends_complete())
+        return self.filler.transform(complete.drop("copies", "fillable"))
 
     def figures(self) -> dict[str, int]:
         """How many duplicates were removed, nulls filled per column, and rows dropped."""
-        fills = self.filler.fills
-        had_gap = self.distinct.selectExpr("*", *[f"{name} IS NULL AS _{name}" for name in fills])
-        counts = self.filler.transform(had_gap).selectExpr(
-            "coalesce(sum(copies), 0) AS input_records",
-            "coalesce(sum(copies - 1), 0) AS duplicates_removed",
-            *[f"count_if(_{name} AND {name} IS NOT NULL) AS filled_{name}" for name in fills],
-            f"count_if(NOT ({self._is_complete})) AS incomplete_removed",
+        filled = [name for name, fill in self.filler.fills.items() if fill is not None]
+        counts = self.distinct.agg(
+            F.expr("coalesce(sum(copies), 0) AS input_records"),
+            F.expr("coalesce(sum(copies - 1), 0) AS duplicates_removed"),
+            *[F.count_if(F.isnull(name)).alias(f"filled_{name}") for name in filled],
+            F.count_if(~self._ends_complete()).alias("incomplete_removed"),
         )
         return counts.first().asDict()
 
-    @property
-    def _is_complete(self) -> str:
-        return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in self.distinct.columns)
+    def _ends_complete(self) -> Column:
+        """Without a median, a column is null in all rows and so none is complete."""
+        return F.col("fillable") & F.lit(None not in self.filler.fills.values())
+
+
+def _has_all(columns: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns) or "true")

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from blotter.columns import (
     TRAIN,
     present_in,
 )
-from blotter.errors import NotFoundError
+from blotter.errors import ConfigurationError, NotFoundError
 from blotter.operators.balancing import balance
 from blotter.operators.cleaning import Cleaning
 from blotter.operators.encoding import IncidentEncoder
@@ -123,10 +124,20 @@ class BuildResult:
             "final_train_records": final_train,
             "final_test_records": final_test,
             "final_features": len(self.selected_features()),
-            "enrichment_retention_pct": 100 * enriched / raw if raw else 0.0,
-            "balancing_change_pct": 100 * (balanced - train) / train if train else 0.0,
+            "enrichment_retention_pct": _percent(enriched, raw),
+            "balancing_change_pct": _percent(balanced - train, train),
             "total_final_records": final_train + final_test,
-            "overall_retention_pct": 100 * (final_train + final_test) / raw if raw else 0.0,
+            "overall_retention_pct": _percent(final_train + final_test, raw),
+        }
+
+    @property
+    def funnel(self) -> dict[str, float]:
+        """Each stage's rows as a percentage of the stage before, from the merged history on."""
+        sizes = {stage: self.records(stage) for stage in DATED_STAGES}
+        sizes["balanced"] += self.records("scaled", TEST)
+        return {
+            f"{stage}_retention_pct": _percent(sizes[stage], sizes[before])
+            for before, stage in pairwise(sizes)
         }
 
     @cached_property
@@ -177,6 +188,9 @@ class FeatureBuild:
 
     def run(self, pages: DataFrame, stations: DataFrame) -> BuildResult:
         """Build everything from a pull's pages and the raw station list."""
+        if self._run_date.day != 1:
+            # A second run within a month would find that month landed, and merge it again.
+            raise ConfigurationError(f"{self._run_date} is not the first day of a month")
         month = Interval.month_before(self._run_date).start
         interval = self.history.interval_to_pull(self._run_date)
         raw = land_pull(self._folder, month, interval, pages, stations)
@@ -194,7 +208,7 @@ class FeatureBuild:
         test = stages["scaled"].read(TEST)
         stages[ML_READY] = self.select(Pair(stages["balanced"].read().select(*test.columns), test))
         result = BuildResult(stages)
-        self._report("summary", result.summary)
+        self._report("summary", result.summary | result.funnel)
         return result
 
     def enrich(self, incidents: DataFrame, stations: DataFrame) -> Snapshot:
@@ -304,3 +318,7 @@ class FeatureBuild:
 
     def _run_name(self, report: str) -> str:
         return f"{report}_{self._run_date}"
+
+
+def _percent(part: int, whole: int) -> float:
+    return 100 * part / whole if whole else 0.0

@@ -73,10 +73,10 @@ class RollingHistory:
         self._days = days
 
     def interval_to_pull(self, run_date: date) -> Interval:
-        """The month before the run or, if there is no history to add it to, the whole window."""
-        if self.snapshots.latest(before=run_date) is None:
-            return Interval.days_before(run_date, self._days)
-        return Interval.month_before(run_date)
+        """The days since the previous run, so a missed run leaves no gap; at first, the window."""
+        if previous := self.snapshots.latest(before=run_date):
+            return Interval(date.fromisoformat(previous.key), run_date)
+        return Interval.days_before(run_date, self._days)
 
     def advance(self, run_date: date, new_rows: DataFrame) -> Snapshot:
         """The run's snapshot: the one before it plus `new_rows`, less what has expired.

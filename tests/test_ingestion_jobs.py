@@ -76,6 +76,12 @@ def test_backfill_goes_on_with_the_first_missing_run(spark, folder, raw):
     assert list(map(_ids, snapshots)) == [[2, 5], [4, 5]]
 
 
+def test_a_missed_run_leaves_no_gap(spark, folder, raw):
+    source = raw(_on("2024-12-31", 1), _on("2025-01-15", 2), _on("2025-02-15", 3))
+    runs = [date(2025, 1, 1), date(2025, 3, 1)]
+    assert list(map(_ids, RollingHistory(spark, folder).backfill(source, runs))) == [[1], [1, 2, 3]]
+
+
 def test_merging_a_pull_is_atomic_and_can_be_repeated(spark, folder, raw, pages, monkeypatch):
     table = CurrentIncidents(spark, folder)
     versions = raw(incident(1), incident(2), incident(2, updated_on=datetime(2020, 1, 1)))

@@ -18,6 +18,7 @@ from blotter.columns import (
     TEST,
     TRAIN,
 )
+from blotter.errors import ConfigurationError
 from blotter.models.registry import ModelRegistry
 from blotter.plans.features import DATED_STAGES, ML_READY, BuildResult, FeatureBuild
 from blotter.plans.promotion import MonthlyCycle
@@ -91,6 +92,8 @@ def test_the_summary_counts_what_was_stored(spark, odd_dir, folders, build, expe
     assert summary.train_records == cleaned_rows - summary.test_records
     assert summary.final_train_records == summary.balanced_records
     assert summary.overall_retention_pct == 100 * build.records(ML_READY) / merged
+    stage_by_stage = math.prod(share / 100 for share in build.funnel.values())
+    assert 100 * stage_by_stage == pytest.approx(summary.overall_retention_pct)
 
 
 def test_a_stopped_run_redoes_only_unfinished_work(spark, folders, results, build, expected_counts):
@@ -130,11 +133,13 @@ def test_the_stages_skip_columns_that_a_source_lacks(spark, folder, small_dir):
     assert [distance.mean(), distance.std(ddof=0)] == pytest.approx([0, 1], abs=1e-9)
 
 
-def test_an_empty_pull_ends_as_no_data(spark, frame, folder, small_dir):
+def test_an_empty_pull_or_a_stray_date_writes_nothing(spark, frame, folder, small_dir):
     pages = frame([(1, "[]")], "page_id bigint, body string")
     pull = pages, read_table(spark, small_dir, "stations")
     assert FeatureBuild(spark, folder, date(2025, 8, 1)).run(*pull).status == "no_data"
     assert MonthlyCycle(folder, date(2025, 8, 1)).run(*pull) is None
+    with pytest.raises(ConfigurationError, match="first day of a month"):
+        FeatureBuild(spark, folder, date(2025, 8, 15)).run(*pull)
     assert not Path(folder).exists()
 
 
