@@ -13,11 +13,12 @@ from blotter.columns import SERVING_FEATURES
 from blotter.errors import BlotterError, NotFoundError
 from blotter.models.registry import ModelRegistry
 from blotter.models.tuning import FULL_SEARCH, QUICK_SEARCH
-from blotter.operators.comparison import CHAMPION
+from blotter.operators.comparison import CHAMPION, compare_stored, rank_versions
 from blotter.plans.features import BuildResult, FeatureBuild
 from blotter.plans.ingestion import RollingHistory
 from blotter.plans.promotion import MonthlyCycle, train_on_build
 from blotter.plans.scoring import score_incidents
+from blotter.plans.training import recorded_test_metrics
 from blotter.session import build_session
 from blotter.sources.incidents import type_incidents, type_sites
 from blotter.sources.metrics import MetricsTable
@@ -79,10 +80,15 @@ def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the saved model versions and their aliases."""
-    registry = ModelRegistry(spark, args.folder)
-    print(f"versions of {registry.name}: {registry.versions()}")
-    _emit(registry.aliases.read(), None)
+    """List the saved model versions with their aliases and test metrics, best first."""
+    registry, metrics = ModelRegistry(spark, args.folder), recorded_test_metrics(spark, args.folder)
+    _emit(rank_versions(registry.version_table(), registry.aliases.read(), metrics), None)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compare the champion and the challenger on the test metrics recorded at training."""
+    registry, metrics = ModelRegistry(spark, args.folder), recorded_test_metrics(spark, args.folder)
+    _emit(compare_stored(registry.aliases.read(), registry.version_table(), metrics), None)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,6 +149,7 @@ _COMMANDS = {
     "train": (_train, ["--folder", "--alias", "--selected", "--quick"]),
     "cycle": (_cycle, ["--data", "--folder", "--run-date", "--quick"]),
     "score": (_score, ["--data", "--folder", "--out"]),
+    "compare": (_compare, ["--folder"]),
     "promote": (_promote, ["--folder"]),
     "roll-back": (_roll_back, ["--folder"]),
     "models": (_models, ["--folder"]),

@@ -20,9 +20,7 @@ from blotter.errors import ConfigurationError, DataQualityError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most that an operator sends to every executor; each has another way beyond it.
-BROADCAST_BYTES = 16 * 2**20
-
+_MIN_BROADCAST_BYTES = 2**20
 _CONCURRENT_JOBS = 10
 
 Item = TypeVar("Item")
@@ -74,11 +72,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that an operator sends to every executor; each has another way beyond it.
+
+    It is `spark.sql.autoBroadcastJoinThreshold`, but at least a megabyte: that setting is often
+    turned off because Spark's size estimates mislead, whereas the sizes here are measured.
+    """
+    threshold = spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(threshold, _MIN_BROADCAST_BYTES)
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Measure a lookup table, and mark it for broadcast only if it fits the limit."""
     lookup = checkpoint(lookup)
     size = lookup.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if size <= broadcast_limit(lookup.sparkSession) else lookup
 
 
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -1,18 +1,12 @@
-"""The NumPy code that runs inside tasks: a k-d tree, and the moments behind correlations.
+"""A k-d tree, which divides space among tasks and finds the nearest points within one."""
 
-The module is shipped with the task, so executors do not need the library installed. For that
-reason it must not import from the rest of the package.
-"""
-
-import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from blotter.kernels.arrays import as_lists, as_matrix
 
 _LEAF_POINTS = 128
 _QUERIES_AT_ONCE = 16_384
@@ -31,19 +25,6 @@ class Wanted:
     reach: float = 1.0
 
 
-def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The non-null lists of a column as the rows of a matrix."""
-    if isinstance(vectors, pa.ChunkedArray):
-        vectors = vectors.combine_chunks()
-    return vectors.drop_null().flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
-
-
-def as_lists(owners: np.ndarray, values: pa.Array, length: int) -> pa.ListArray:
-    """`length` lists, where ascending `owners` says which list each value belongs to."""
-    offsets = np.searchsorted(owners, np.arange(length + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)
-
-
 class KdTree:
     """Boxes that divide space so that each leaf holds from `least` to about `most` points.
 
@@ -187,29 +168,3 @@ class PointIndex:
                 limits[visitors] = np.minimum(limits[visitors], nearest)
             visitor, point = np.nonzero(squared <= limits[visitors, None])
             yield visitors[visitor], held[point], squared[visitor, point]
-
-
-def pairwise_moments(values: np.ndarray) -> dict[str, np.ndarray]:
-    """For each ordered pair of columns `a` and `b`, moments over the rows where both are finite."""
-    present = np.isfinite(values)
-    ascending = np.sort(np.where(present, values, np.inf), axis=0)
-    # Measuring from the median keeps the sums of squares free of cancellation.
-    median = ascending[present.sum(axis=0) // 2, np.arange(values.shape[1])]
-    median = np.where(present.any(axis=0), median, 0.0)
-    centred, counted = np.where(present, values - median, 0.0), present.astype(float)
-
-    pairs = counted.T @ counted
-    sums = centred.T @ counted
-    means = sums / np.maximum(pairs, 1)
-    squares = np.square(centred).T @ counted - sums * means
-    products = centred.T @ centred - sums * means.T
-    low, high = np.where(present, values, np.inf), np.where(present, values, -np.inf)
-    least = np.column_stack([low[rows].min(axis=0, initial=np.inf) for rows in present.T])
-    greatest = np.column_stack([high[rows].max(axis=0, initial=-np.inf) for rows in present.T])
-
-    a, b = np.indices(pairs.shape, dtype=np.int32)
-    moments = {"a": a, "b": b, "pairs": pairs.astype(np.int64), "products": products}
-    per_side = {"mean": means + median[:, None], "squares": squares, "min": least, "max": greatest}
-    for name, of_a in per_side.items():
-        moments |= {f"{name}_a": of_a, f"{name}_b": of_a.T}
-    return {name: matrix.ravel() for name, matrix in moments.items()}

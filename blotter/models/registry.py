@@ -80,6 +80,16 @@ class ModelRegistry:
         """The saved version numbers, ascending."""
         return [int(key) for key in self._versions.keys()]
 
+    def run_id(self, version: int) -> str:
+        """The name under which a version's training metrics are recorded."""
+        return f"{self.name}_v{version}"
+
+    def version_table(self) -> DataFrame:
+        """The saved versions as the table that the comparison operators take."""
+        rows = [(self.name, version, self.run_id(version), "READY") for version in self.versions()]
+        schema = "model_name string, model_version bigint, run_id string, status string"
+        return small_frame(self.spark, rows, schema)
+
     def register(
         self,
         classifier: Classifier,

@@ -14,7 +14,7 @@ from blotter.cluster import checkpoint
 from blotter.columns import LABEL, ROW_ID
 from blotter.functions.draws import random_below, random_long, uniform
 from blotter.functions.sql_text import quoted
-from blotter.operators.kernels import Wanted
+from blotter.kernels.kdtree import Wanted
 from blotter.operators.neighbours import NEIGHBOURS, with_neighbours
 from blotter.operators.ordering import with_row_number
 from blotter.operators.sampling import ClassSizes, exact, undersample

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.cluster import checkpoint
-from blotter.operators.kernels import as_matrix, pairwise_moments
+from blotter.kernels.arrays import as_matrix
+from blotter.kernels.moments import pairwise_moments
 
 _MOMENTS = (
     "a int, b int, pairs bigint, products double, mean_a double, mean_b double,"

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.cluster import BROADCAST_BYTES, checkpoint, collect_at_most, concurrently
+from blotter.cluster import broadcast_limit, checkpoint, collect_at_most, concurrently
 from blotter.columns import (
     DISTANCE,
     ENCODED,
@@ -97,11 +97,12 @@ class FrequencyEncoder:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Look up every column's shares."""
+        limit = broadcast_limit(rows.sparkSession)
         for name, size in self.sizes.items():
             shares = self.shares.where(f"{quoted(name)} IS NOT NULL").selectExpr(
                 f"{quoted(name)} AS _value", f"share AS {quoted(name + '_freq')}"
             )
-            join = _join_broadcast if size <= BROADCAST_BYTES else _join_large
+            join = _join_broadcast if size <= limit else _join_large
             rows = join(rows, name, shares)
         return rows.fillna(0.0, [f"{name}_freq" for name in self.sizes])
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import ArrayType, StructType
 from blotter.columns import DEGREES, POSITION
 from blotter.functions.numeric import all_finite, null_free
 from blotter.functions.sql_text import double, quoted
-from blotter.operators.kernels import Wanted
+from blotter.kernels.kdtree import Wanted
 from blotter.operators.neighbours import NEIGHBOURS, with_neighbours
 
 PROJECTED = ("easting", "northing")

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from blotter.cluster import BROADCAST_BYTES, checkpoint
+from blotter.cluster import broadcast_limit, checkpoint
 from blotter.functions.draws import uniform
 from blotter.functions.numeric import all_finite
-from blotter.operators.kernels import KdTree, PointIndex, Wanted, as_lists, as_matrix
+from blotter.kernels.arrays import as_lists, as_matrix
+from blotter.kernels.kdtree import KdTree, PointIndex, Wanted
 
 NEIGHBOURS = "neighbours"
 
@@ -61,7 +62,7 @@ def with_neighbours(
     result_type = ArrayType(StructType([StructField("squared", DoubleType()), *fields]))
     if count == 0:
         return queries.withColumn(NEIGHBOURS, F.array().cast(result_type))
-    if size > BROADCAST_BYTES:
+    if size > broadcast_limit(points.sparkSession):
         return _RegionJoin(points, count, coordinates, wanted, result_type).join(queries)
 
     index = PointIndex(points.toArrow(), len(coordinates), wanted)

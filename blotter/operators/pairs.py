@@ -1,4 +1,4 @@
-"""Pick the train and test sets out of stored feature rows."""
+"""Train and test pairs, and how to pick the newest one out of stored feature rows."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass

@@ -33,6 +33,7 @@ from blotter.operators.encoding import IncidentEncoder
 from blotter.operators.enrichment import enrich, has_position
 from blotter.operators.history import Interval
 from blotter.operators.imputation import GapFiller
+from blotter.operators.pairs import Pair
 from blotter.operators.preprocessing import Preprocessor
 from blotter.operators.profiling import incident_profile, null_profile
 from blotter.operators.reports import balance_report, split_report
@@ -42,7 +43,6 @@ from blotter.operators.selection import FeatureSelection
 from blotter.operators.validation import require_complete
 from blotter.plans.ingestion import STATIONS, RollingHistory, land_pull
 from blotter.settings import DEFAULTS, FeatureSettings
-from blotter.sources.feature_sets import Pair
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.snapshots import ROWS, Draft, Snapshot, SnapshotStore
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from blotter.cluster import checkpoint, collect_at_most, concurrently, new_workspace, small_frame
 from blotter.columns import FEATURES, LABEL, ROW_ID, RUN_DATE, SERVING_FEATURES, SPLIT, TEST, TRAIN
 from blotter.operators import balancing, correlation, information, reports, sampling, validation
+from blotter.operators.pairs import FeatureRun, newest_complete_run
 from blotter.operators.selection import FeatureSelection, find_redundant
 from blotter.plans.features import stored_selection
 from blotter.plans.training import first_rows
 from blotter.queries import inputs
-from blotter.sources.feature_sets import FeatureRun, newest_complete_run
 from blotter.sources.snapshots import QUARANTINE, SnapshotStore
 from blotter.sources.tables import read_table
 

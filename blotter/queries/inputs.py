@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.cluster import new_workspace, spread
 from blotter.columns import DATE, SERVING_FEATURES
 from blotter.models.base import TrainingSet
+from blotter.operators.pairs import Pair, newest_complete_run
 from blotter.operators.sampling import split_by_date
 from blotter.plans.features import FeatureBuild
-from blotter.sources.feature_sets import Pair, newest_complete_run
 from blotter.sources.incidents import type_incidents, type_sites
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.snapshots import QUARANTINE, ROWS, SnapshotStore

@@ -35,11 +35,11 @@ from blotter.models.trees import (
 from blotter.models.tuning import QUICK_SEARCH, SearchSpace, out_of_fold_scores, search_settings
 from blotter.operators.comparison import CHALLENGER, CHAMPION
 from blotter.operators.evaluation import evaluate
+from blotter.operators.pairs import newest_complete_run
 from blotter.operators.sampling import FOLD
 from blotter.plans.promotion import compare_live
 from blotter.plans.training import importance_table, train_leaderboard, train_version
 from blotter.queries import inputs
-from blotter.sources.feature_sets import newest_complete_run
 from blotter.sources.tables import read_table
 
 _SCORED = (ROW_ID, LABEL, PROBABILITY, PREDICTION)

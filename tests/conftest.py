@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from blotter.cluster import small_frame
+from blotter import cluster
 from blotter.session import build_session
 from tests.odd_rows import copy_with_odd_rows
 
@@ -47,7 +47,7 @@ def odd_dir(small_dir, tmp_path_factory):
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from tuples and a schema."""
-    return lambda rows, schema: small_frame(spark, rows, schema)
+    return lambda rows, schema: cluster.small_frame(spark, rows, schema)
 
 
 @pytest.fixture
@@ -66,8 +66,9 @@ def many_ranges(spark):
 
 
 @pytest.fixture
-def no_automatic_broadcast(spark):
-    """Stops Spark from broadcasting tables that are only small because this is a test."""
+def nothing_is_small(spark, monkeypatch):
+    """Makes every table too large to broadcast, so that tests take the paths meant for scale."""
+    monkeypatch.setattr(cluster, "_MIN_BROADCAST_BYTES", 0)
     setting = "spark.sql.autoBroadcastJoinThreshold"
     spark.conf.set(setting, "-1")
     yield

@@ -1,6 +1,7 @@
 """The monthly build and cycle, end to end on the smallest tables."""
 
 import math
+import re
 from datetime import date
 from pathlib import Path
 
@@ -20,13 +21,13 @@ from blotter.columns import (
 )
 from blotter.errors import ConfigurationError
 from blotter.models.registry import ModelRegistry
+from blotter.operators.pairs import Pair
 from blotter.plans.features import DATED_STAGES, ML_READY, BuildResult, FeatureBuild
 from blotter.plans.promotion import MonthlyCycle
 from blotter.queries import inputs, monthly
 from blotter.queries.enrichment_sql import enriched
 from blotter.queries.ingestion_sql import LANDED_MONTH, MERGED_YEAR
 from blotter.queries.preparation_sql import cleaned
-from blotter.sources.feature_sets import Pair
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.tables import read_table
 from tests.support import assert_rows, auc_by_pairs, sql_frame, tuples
@@ -167,6 +168,10 @@ def test_the_command_line_works_on_a_folder(
     shown = capsys.readouterr().out
     assert shown.startswith("success") and "category_rank" in shown
 
+    cli.main(["models", "--folder", folders["cycle"]])
+    alias_and_six_metrics = r"arrest_classifier_v2\|\[cha\w+\] *(\|0\.\d+ *){6}"
+    assert re.search(alias_and_six_metrics, capsys.readouterr().out)
+
     cli.main(["score", *where, "--out", str(tmp_path / "scores")])
     scored = spark.read.parquet(str(tmp_path / "scores"))
     assert scored.count() == read_table(spark, odd_dir, "incidents").count()

@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 
 from blotter.columns import DISTANCE, STATION_DISTRICT
+from blotter.kernels.kdtree import Wanted
 from blotter.operators import geo, neighbours
 from blotter.operators.enrichment import enrich
-from blotter.operators.kernels import Wanted
 from tests.support import assert_rows, executed_plan
 
 
@@ -16,7 +16,7 @@ from tests.support import assert_rows, executed_plan
 def strategy(request, monkeypatch):
     """Lowers the size limits so that a few thousand points take the paths that billions would."""
     if request.param != "broadcast":
-        monkeypatch.setattr(neighbours, "BROADCAST_BYTES", 0)
+        request.getfixturevalue("nothing_is_small")
     if request.param == "by region, crowded":
         monkeypatch.setattr(neighbours, "_POINTS_PER_TASK", 100)
         monkeypatch.setattr(neighbours, "_QUERIES_PER_TASK", 20)

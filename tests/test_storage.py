@@ -37,13 +37,13 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         cluster.shared_folder(_cluster_session(None))
 
 
-def test_small_data_is_checked_before_it_is_broadcast_or_collected(spark, monkeypatch):
+def test_small_data_is_checked_before_it_is_broadcast_or_collected(spark):
     def is_hinted(rows):
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
 
-    monkeypatch.setattr(cluster, "BROADCAST_BYTES", 1000)
     assert is_hinted(cluster.broadcast_if_small(spark.range(10)))
-    assert not is_hinted(cluster.broadcast_if_small(spark.range(1000)))
+    long_texts = spark.range(11).selectExpr("repeat('x', 1000000)")
+    assert not is_hinted(cluster.broadcast_if_small(long_texts))
     with pytest.raises(DataQualityError, match="more than 5 things"):
         cluster.collect_at_most(spark.range(6), 5, "things")
 
