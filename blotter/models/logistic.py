@@ -1,8 +1,9 @@
-"""Bagged logistic regression, with all members fitted by the same few passes over the rows.
+"""Logistic regression, alone or bagged, fitted to its optimum in a handful of aggregations.
 
-Twenty MLlib fits would cache twenty copies of the train set and read them some 300 times. Here a
-bootstrap sample is just a count per row, and one aggregation, grouped by member, gives every
-member the sums for its next Newton step. The objective is that of `fit_logistic`.
+Each aggregation, grouped by member, gives all members the sums for their next Newton step. MLlib
+is not used for two reasons. With the penalty on the unscaled weights, its solver stops far from the
+optimum, and says nothing, if a feature is tiny, as the frequency of a rare category is. And twenty
+fits would cache twenty copies of the train set, where a bootstrap sample is just a count per row.
 """
 
 import logging
@@ -38,21 +39,31 @@ def bootstrap_samples(rows: DataFrame, members: int, seed: int) -> DataFrame:
     )
 
 
+def fit_logistic(train: TrainingSet) -> LogisticClassifier:
+    """Minimise the summed log loss plus half the squared weights; the intercept is free."""
+    # A literal member would be folded away, turning the join on it into a nested loop.
+    every_row_once = train.rows.selectExpr("*", "explode(array(0)) AS member", "1 AS copies")
+    return _fit_members(every_row_once, train.features, members=1)
+
+
 def fit_bagged_logistic(
     train: TrainingSet, members: int = 20, seed: int = 42
 ) -> LogisticClassifier:
-    """Fit logistic models on samples that are drawn with replacement, of about the train size."""
-    samples = bootstrap_samples(train.rows, members, seed)
-    fits = [_Descent(np.zeros(len(train.features) + 1)) for _ in range(members)]
+    """Fit such models on samples that are drawn with replacement, of about the train size."""
+    return _fit_members(bootstrap_samples(train.rows, members, seed), train.features, members)
+
+
+def _fit_members(samples: DataFrame, features: list[str], members: int) -> LogisticClassifier:
+    fits = [_Descent(np.zeros(len(features) + 1)) for _ in range(members)]
     unfinished, passes = list(range(members)), 0
     while unfinished and passes < _MAX_PASSES:
         proposals = {member: fits[member].coefficients for member in unfinished}
-        sums = _newton_sums(samples, train.features, proposals)
+        sums = _newton_sums(samples, features, proposals)
         unfinished = [row.member for row in sums if not fits[row.member].advance(row)]
         passes += 1
     if unfinished:
         log.warning("members %s have not converged after %d passes", unfinished, passes)
-    return LogisticClassifier(train.features, [fit.coefficients.tolist() for fit in fits], passes)
+    return LogisticClassifier(features, [fit.coefficients.tolist() for fit in fits], passes)
 
 
 @dataclass

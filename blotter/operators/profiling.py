@@ -118,7 +118,7 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], period: Column) -
     # A row of nulls counts nowhere, but makes even an empty table report its overall zeros.
     blank = rows.sparkSession.range(1).select()
     return (
-        rows.select(period.alias("own_period"), *columns)
+        _in_few_tasks(rows.select(period.alias("own_period"), *columns))
         .unionByName(blank, allowMissingColumns=True)
         .groupBy("own_period")
         .agg(F.expr(f"array({sketches}) AS profiles"))
@@ -146,4 +146,10 @@ def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
         for name in columns
     ]
-    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
+    summarised = _in_few_tasks(rows).agg(F.array(*summaries).alias("summaries"))
+    return summarised.select(F.inline("summaries"))
+
+
+def _in_few_tasks(rows: DataFrame) -> DataFrame:
+    """Each task sends a sketch to one reducer, so their number must not grow with the table."""
+    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from blotter.functions.numeric import all_finite
 from blotter.functions.sql_text import double, quoted
 from blotter.operators.fitted import JsonState
 from blotter.settings import DEFAULTS
@@ -23,8 +24,9 @@ class SigmaBounds(JsonState):
     def fit(
         cls, rows: DataFrame, column: str, sigmas: float = DEFAULTS.outlier_sigmas
     ) -> "SigmaBounds":
-        """Take the bounds from the non-null values of `rows`."""
-        mean, deviation = _moments(rows, [column], "stddev_samp")[column]
+        """Take the bounds from the finite values; a single infinity would leave none."""
+        finite = rows.where(all_finite([column]))
+        mean, deviation = _moments(finite, [column], "stddev_samp")[column]
         if deviation is None:
             return cls(column, None, None)
         return cls(column, mean - sigmas * deviation, mean + sigmas * deviation)

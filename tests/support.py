@@ -94,7 +94,7 @@ def logistic_optimum(features: np.ndarray, labels: np.ndarray) -> np.ndarray:
     penalty = np.diag([0.0] + [1.0] * features.shape[1])
     coefficients = np.zeros(design.shape[1])
     for _ in range(30):
-        predicted = 1 / (1 + np.exp(-design @ coefficients))
+        predicted = (1 + np.tanh(design @ coefficients / 2)) / 2
         slope = design.T @ (predicted - labels) + penalty @ coefficients
         curvature = design.T * (predicted * (1 - predicted)) @ design + penalty
         coefficients -= np.linalg.solve(curvature, slope)

@@ -10,10 +10,10 @@ import pytest
 
 from blotter.errors import DataQualityError, NotFoundError
 from blotter.models.adaboost import fit_adaboost
-from blotter.models.bagging import bootstrap_samples, fit_bagged_logistic
 from blotter.models.base import ConstantClassifier, TrainingSet
 from blotter.models.catalog import TRAINERS, load_classifier
-from blotter.models.linear import fit_linear_svm, fit_logistic
+from blotter.models.linear import fit_linear_svm
+from blotter.models.logistic import bootstrap_samples, fit_bagged_logistic, fit_logistic
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import BoostingSettings, fit_boosted_trees
 from blotter.models.tuning import FULL_SEARCH
@@ -74,7 +74,13 @@ def test_scoring_fails_on_a_missing_feature(rows):
         ConstantClassifier(FEATURES, 0.5).score(rows.drop("y"))
 
 
-def test_logistic_regression_reaches_the_penalised_optimum(train):
+@pytest.mark.parametrize(
+    "second",
+    ["y", "y * 1e-7", "0.1D", "if(row_id = 0, -1e6, y)", "double(arrest)"],
+    ids=["plain", "tiny", "constant", "outlier", "separating"],
+)
+def test_logistic_regression_reaches_the_penalised_optimum(rows, second):
+    train = TrainingSet.of(rows.selectExpr("row_id", "x", f"{second} AS y", "arrest"), FEATURES)
     table = train.rows.toArrow().to_pandas()
     expected = logistic_optimum(table[FEATURES].values, table.arrest.values)
     assert fit_logistic(train).members[0] == pytest.approx(expected, abs=1e-6)
