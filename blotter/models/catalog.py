@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 from blotter.models.adaboost import AdaBoostClassifier, fit_adaboost
 from blotter.models.base import DESCRIPTION_FILE, Classifier, ConstantClassifier, TrainingSet
 from blotter.models.knn import KnnClassifier, fit_knn
-from blotter.models.linear import LinearSvmClassifier, LogisticClassifier, fit_linear_svm
-from blotter.models.logistic import fit_bagged_logistic, fit_logistic
+from blotter.models.linear import LinearSvmClassifier, LogisticClassifier
+from blotter.models.newton import fit_bagged_logistic, fit_linear_svm, fit_logistic
 from blotter.models.trees import (
     BoostingSettings,
     TreeClassifier,

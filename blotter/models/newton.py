@@ -1,15 +1,17 @@
-"""Logistic regression, alone or bagged, fitted to its optimum in a handful of aggregations.
+"""Linear models, fitted to their optimum in a handful of aggregations.
 
-Each aggregation, grouped by member, gives all members the sums for their next Newton step. MLlib
-is not used for two reasons. With the penalty on the unscaled weights, its solver stops far from the
-optimum, and says nothing, if a feature is tiny, as the frequency of a rare category is. And twenty
-fits would cache twenty copies of the train set, where a bootstrap sample is just a count per row.
+Each aggregation, grouped by member, gives all members the sums for their next Newton step. MLlib's
+solvers suit these jobs less well. With the penalty on the unscaled weights, its logistic regression
+stops far from the optimum, and says nothing, if a feature is tiny, as the frequency of a rare
+category is. Its support vector machine needs hundreds of passes. And twenty bagged fits would cache
+twenty copies of the train set, where here a bootstrap sample is just a count per row.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
@@ -20,7 +22,7 @@ from blotter.columns import LABEL, ROW_ID
 from blotter.functions.draws import poisson_count, uniform
 from blotter.functions.sql_text import quoted
 from blotter.models.base import TrainingSet
-from blotter.models.linear import LogisticClassifier, one_class_coefficients
+from blotter.models.linear import LinearSvmClassifier, LogisticClassifier
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +31,24 @@ _MAX_PASSES = 100
 _TOLERANCE = 1e-9
 
 
+class _Loss(NamedTuple):
+    """SQL for a row's loss and its two derivatives; `_lead` is its margin towards its own class."""
+
+    value: str
+    slope: str
+    curvature: str
+
+
+_LOG_LOSS = _Loss(
+    "greatest(-_lead, 0) + log1p(exp(-abs(_lead)))",
+    "-1 / (1 + exp(_lead))",
+    "1 / (2 + exp(_lead) + exp(-_lead))",
+)
+_SQUARED_HINGE = _Loss(
+    "pow(greatest(1 - _lead, 0), 2)", "-2 * greatest(1 - _lead, 0)", "if(_lead < 1, 2D, 0D)"
+)
+
+
 def bootstrap_samples(rows: DataFrame, members: int, seed: int) -> DataFrame:
     """Each row once per `member` whose sample holds it, with the number of its `copies` there."""
     return (
@@ -41,29 +61,44 @@ def bootstrap_samples(rows: DataFrame, members: int, seed: int) -> DataFrame:
 
 def fit_logistic(train: TrainingSet) -> LogisticClassifier:
     """Minimise the summed log loss plus half the squared weights; the intercept is free."""
-    # A literal member would be folded away, turning the join on it into a nested loop.
-    every_row_once = train.rows.selectExpr("*", "explode(array(0)) AS member", "1 AS copies")
-    return _fit_members(every_row_once, train.features, members=1)
+    fitted = _fit_members(_every_row_once(train), train.features, 1, _LOG_LOSS)
+    return LogisticClassifier(train.features, *fitted)
 
 
 def fit_bagged_logistic(
     train: TrainingSet, members: int = 20, seed: int = 42
 ) -> LogisticClassifier:
     """Fit such models on samples that are drawn with replacement, of about the train size."""
-    return _fit_members(bootstrap_samples(train.rows, members, seed), train.features, members)
+    samples = bootstrap_samples(train.rows, members, seed)
+    fitted = _fit_members(samples, train.features, members, _LOG_LOSS)
+    return LogisticClassifier(train.features, *fitted)
+
+
+def fit_linear_svm(train: TrainingSet) -> LinearSvmClassifier:
+    """Minimise the summed squared hinge loss plus half the squared weights."""
+    [coefficients], _ = _fit_members(_every_row_once(train), train.features, 1, _SQUARED_HINGE)
+    return LinearSvmClassifier(train.features, coefficients)
+
+
+def _every_row_once(train: TrainingSet) -> DataFrame:
+    # A literal member would be folded away, turning the join on it into a nested loop.
+    return train.rows.selectExpr("*", "explode(array(0)) AS member", "1 AS copies")
 
 
-def _fit_members(samples: DataFrame, features: list[str], members: int) -> LogisticClassifier:
+def _fit_members(
+    samples: DataFrame, features: Sequence[str], members: int, loss: _Loss
+) -> tuple[list[list[float]], int]:
+    """Each member's intercept and weights, and the passes that it took to find them all."""
     fits = [_Descent(np.zeros(len(features) + 1)) for _ in range(members)]
     unfinished, passes = list(range(members)), 0
     while unfinished and passes < _MAX_PASSES:
         proposals = {member: fits[member].coefficients for member in unfinished}
-        sums = _newton_sums(samples, features, proposals)
+        sums = _newton_sums(samples, features, proposals, loss)
         unfinished = [row.member for row in sums if not fits[row.member].advance(row)]
         passes += 1
     if unfinished:
         log.warning("members %s have not converged after %d passes", unfinished, passes)
-    return LogisticClassifier(features, [fit.coefficients.tolist() for fit in fits], passes)
+    return [fit.coefficients.tolist() for fit in fits], passes
 
 
 @dataclass
@@ -78,7 +113,7 @@ class _Descent:
         """Move on from the coefficients at which `sums` were taken, and say if that is the end."""
         width = len(self.coefficients)
         if sums.positives in (0, sums.size):
-            self.coefficients[:] = one_class_coefficients(sums.positives, sums.size, width - 1)
+            self.coefficients[0] = math.inf if sums.positives else -math.inf
             return True
         penalty = np.diag([0.0] + [1.0] * (width - 1))
         loss = sums.loss + self.coefficients @ penalty @ self.coefficients / 2
@@ -89,15 +124,17 @@ class _Descent:
         curvature = np.zeros((width, width))
         curvature[np.triu_indices(width)] = curvature.T[np.triu_indices(width)] = sums.curvature
         slope = sums.slope + penalty @ self.coefficients
+        # The intercept has no curvature of its own while every row is beyond the hinge.
+        curvature[0, 0] = curvature[0, 0] or 1.0
         self.step, self.loss = -np.linalg.solve(curvature + penalty, slope), loss
         self.coefficients += self.step
         return -slope @ self.step < _TOLERANCE * loss
 
 
 def _newton_sums(
-    samples: DataFrame, features: Sequence[str], coefficients: Mapping[int, np.ndarray]
+    samples: DataFrame, features: Sequence[str], coefficients: Mapping[int, np.ndarray], loss: _Loss
 ) -> list[Row]:
-    """Per member, its sample's size and log loss, and that loss's first and second derivatives."""
+    """Per member, its sample's size and loss, and that loss's first and second derivatives."""
     table = small_frame(
         samples.sparkSession,
         [(member, values.tolist()) for member, values in coefficients.items()],
@@ -111,17 +148,17 @@ def _newton_sums(
         samples.join(F.broadcast(table), "member")
         .selectExpr(
             "*",
-            f"{margin} AS _margin",
-            "1 / (1 + exp(-_margin)) AS _probability",
-            f"copies * (_probability - double({LABEL})) AS _error",
-            "copies * _probability * (1 - _probability) AS _spread",
-            f"greatest(if({LABEL}, -_margin, _margin), 0) + log1p(exp(-abs(_margin))) AS _loss",
+            f"if({LABEL}, 1, -1) AS _side",
+            f"_side * ({margin}) AS _lead",
+            f"copies * ({loss.value}) AS _loss",
+            f"copies * _side * ({loss.slope}) AS _error",
+            f"copies * ({loss.curvature}) AS _spread",
         )
         .groupBy("member")
         .agg(
             F.expr("sum(copies) AS size"),
             F.expr(f"sum(if({LABEL}, copies, 0)) AS positives"),
-            F.expr("sum(copies * _loss) AS loss"),
+            F.expr("sum(_loss) AS loss"),
             F.expr(f"array({', '.join(slope)}) AS slope"),
             F.expr(f"array({', '.join(curvature)}) AS curvature"),
         )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.cluster import concurrently, new_workspace, spread
 from blotter.columns import UPDATED_ON
 from blotter.functions.draws import uniform
-from blotter.models.logistic import fit_logistic
+from blotter.models.newton import fit_logistic
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import fit_boosted_trees
 from blotter.operators.comparison import CHAMPION

@@ -23,8 +23,8 @@ from blotter.models.adaboost import fit_adaboost
 from blotter.models.base import Classifier, TrainingSet
 from blotter.models.catalog import Trainer
 from blotter.models.knn import fit_knn
-from blotter.models.linear import MEMBER_PROBABILITIES, fit_linear_svm
-from blotter.models.logistic import fit_bagged_logistic, fit_logistic
+from blotter.models.linear import MEMBER_PROBABILITIES
+from blotter.models.newton import fit_bagged_logistic, fit_linear_svm, fit_logistic
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import (
     BoostingSettings,

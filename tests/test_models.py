@@ -12,8 +12,12 @@ from blotter.errors import DataQualityError, NotFoundError
 from blotter.models.adaboost import fit_adaboost
 from blotter.models.base import ConstantClassifier, TrainingSet
 from blotter.models.catalog import TRAINERS, load_classifier
-from blotter.models.linear import fit_linear_svm
-from blotter.models.logistic import bootstrap_samples, fit_bagged_logistic, fit_logistic
+from blotter.models.newton import (
+    bootstrap_samples,
+    fit_bagged_logistic,
+    fit_linear_svm,
+    fit_logistic,
+)
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import BoostingSettings, fit_boosted_trees
 from blotter.models.tuning import FULL_SEARCH
@@ -25,7 +29,6 @@ from tests.support import assert_rows, logistic_optimum, tuples
 FEATURES = ["x", "y"]
 SCHEMA = "row_id bigint, x double, y double, arrest boolean"
 SMALL_TRAINERS = TRAINERS | {
-    "linear_svm": partial(fit_linear_svm, max_iterations=10),
     "bagged_logistic": partial(fit_bagged_logistic, members=3),
     "adaboost": partial(fit_adaboost, max_trees=3, max_depth=2),
     "boosted_trees": partial(fit_boosted_trees, settings=BoostingSettings(trees=8, row_share=0.8)),
@@ -100,6 +103,16 @@ def test_each_bagged_member_is_the_optimum_of_its_sample(rows, size):
             assert members[member] == pytest.approx(expected, abs=1e-6)
 
 
+@pytest.mark.parametrize("second", ["y", "100 * double(arrest)"], ids=["plain", "separating"])
+def test_the_svm_ends_where_its_objective_is_level(rows, second):
+    train = TrainingSet.of(rows.selectExpr("row_id", "x", f"{second} AS y", "arrest"), FEATURES)
+    intercept, *weights = fit_linear_svm(train).coefficients
+    table = train.rows.toArrow().to_pandas()
+    side = np.where(table.arrest, 1, -1)
+    pull = 2 * side * np.maximum(1 - side * (intercept + table[FEATURES].values @ weights), 0)
+    assert [pull.sum(), *(pull @ table[FEATURES].values)] == pytest.approx([0, *weights], abs=1e-6)
+
+
 def test_seeded_fits_do_not_depend_on_the_input_layout(rows, train):
     shuffled = TrainingSet.of(rows.where("row_id < 600").repartition(5, "y"), FEATURES)
     fit = SMALL_TRAINERS["boosted_trees"]
