@@ -36,7 +36,7 @@ class Vocabulary(NamedTuple):
                 if token[:cut] in ranks and token[cut:] in ranks:
                     pairs.append(ranks[token[:cut]] << 32 | ranks[token[cut:]])
                     merged.append(rank)
-        size = 8 << len(pairs).bit_length()
+        size = 4 << len(pairs).bit_length()
         byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         table = np.full(size, _FREE_SLOT, np.uint64), np.full(size, _NONE, np.int32)
         vocabulary = cls(pa.array(tokens, pa.binary()), byte_ranks, *table)
@@ -55,11 +55,12 @@ class Vocabulary(NamedTuple):
         """The rank of each pair's concatenation, or `_NONE` if that is no token."""
         pairs = (left.astype(np.uint64) << 32 | right.astype(np.uint64)).ravel()
         slots = self._home_slots(pairs)
-        looking = np.arange(len(pairs))
+        held = self.slot_pairs[slots]
+        looking = np.flatnonzero((held != pairs) & (held != _FREE_SLOT))
         while len(looking):
+            slots[looking] = (slots[looking] + 1) % len(self.slot_pairs)
             held = self.slot_pairs[slots[looking]]
             looking = looking[(held != pairs[looking]) & (held != _FREE_SLOT)]
-            slots[looking] = (slots[looking] + 1) % len(self.slot_pairs)
         return self.slot_ranks[slots].reshape(left.shape)
 
     def _home_slots(self, pairs: np.ndarray) -> np.ndarray:
@@ -71,7 +72,7 @@ def encode(texts: pa.Array, pattern: str, vocabulary: Vocabulary) -> pa.ListArra
     find_pieces = regex.compile(pattern).findall
     pieces, ends = [], [0]
     for text in texts.to_pylist():
-        pieces += find_pieces(text or "")
+        pieces += find_pieces(text or "", concurrent=False)
         ends.append(len(pieces))
     coded = pa.array(pieces, pa.binary()).dictionary_encode()
     ids, starts, counts = _encode_pieces(coded.dictionary, vocabulary)
@@ -127,10 +128,10 @@ def _merge_rows(tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
     while len(numbers):
         best = ranks.argmin(axis=1)
         merged = ranks[np.arange(len(best)), best]
-        going = merged != _NONE
-        finished[numbers[~going], : tokens.shape[1]] = tokens[~going]
+        done, going = np.flatnonzero(merged == _NONE), np.flatnonzero(merged != _NONE)
+        finished[numbers[done], : tokens.shape[1]] = tokens.take(done, axis=0)
         numbers, tokens, ranks, best, merged = (
-            values[going] for values in (numbers, tokens, ranks, best, merged)
+            values.take(going, axis=0) for values in (numbers, tokens, ranks, best, merged)
         )
         beyond = np.arange(tokens.shape[1] - 1) > best[:, None]
         tokens = np.where(beyond, tokens[:, 1:], tokens[:, :-1])
