@@ -7,7 +7,7 @@ from operator import and_
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from blotter.cluster import broadcast_if_small, checkpoint
 from blotter.llm.kernels.batches import slices
@@ -60,7 +60,11 @@ def with_computed(
     added = StructType.fromDDL(fields)
     dropped = {name.lower() for name in (added.names if keep_source else [*added.names, source])}
     passed = [number for number, name in enumerate(rows.columns) if name.lower() not in dropped]
-    schema = StructType([*(rows.schema[number] for number in passed), *added])
+    results = [*(rows.schema[number] for number in passed), *added]
+    # Columns travel under numbers, because mapInArrow cannot take names with dots in them.
+    numbered = rows.toDF(*(f"c{number}" for number in range(len(rows.columns))))
+    source = f"c{[name.lower() for name in rows.columns].index(source.lower())}"
+    schema = StructType([StructField(f"c{at}", field.dataType) for at, field in enumerate(results)])
     names = schema.names
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +72,7 @@ def with_computed(
             columns = [*batch.select(passed).columns, *kernel(batch.column(source))]
             yield pa.record_batch(columns, names=names)
 
-    return rows.mapInArrow(compute, schema)
+    return numbered.mapInArrow(compute, schema).toDF(*(field.name for field in results))
 
 
 def salted_join(
