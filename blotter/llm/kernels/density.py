@@ -129,7 +129,9 @@ def _select(elements: list[Element]) -> None:
     scope = region.article or next(e for e in _upwards(region) if e.tag in ("main", "body"))
     dense = {scope}
     for element in elements[1:]:
-        if element.parent in dense and element.density >= threshold:
+        # A headline is too short to be dense.
+        is_headline = element.tag == "h1" and element.density > 0
+        if element.parent in dense and (element.density >= threshold or is_headline):
             dense.add(element)
             element.selected |= element not in path and _continues(element, region, core)
         if element.parent.selected:
