@@ -162,8 +162,11 @@ def _log_ratios(labelled: DataFrame, buckets: int) -> np.ndarray:
 
 
 def _best_cut(scores: np.ndarray, good: np.ndarray) -> float:
-    """The middle of the gap between scores that misplaces the fewest; the lowest such gap."""
-    values, numbers = np.unique(scores, return_inverse=True)
+    """The middle of the gap between scores that misplaces the fewest; the lowest such gap.
+
+    It stays below 0: a text that is no less likely under the target model is not counted out.
+    """
+    values, numbers = np.unique(np.minimum(scores, 0), return_inverse=True)
     gains = np.cumsum(np.bincount(numbers, np.where(good, -1, 1)))[:-1]
     if not good.any() or gains.max(initial=0) <= 0:
         return -math.inf
