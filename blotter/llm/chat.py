@@ -80,6 +80,7 @@ def audit_chats(examples: DataFrame) -> DataFrame:
     `turns_sha256` covers role, line feed, text and line feed of each of the `n_turns` turns parsed
     from the output. `loss_sha256` and `loss_chars` cover the unescaped text under the loss mask.
     SHA-256 is sequential, so the parts of a long conversation stream through one task, in order.
+    All other examples are digested where they are.
     """
     schema = to_arrow_schema(StructType.fromDDL(_AUDIT))
 
@@ -97,12 +98,13 @@ def audit_chats(examples: DataFrame) -> DataFrame:
                 formatted_chars += len(rendered)
             yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
-    return (
-        examples.repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "example")
-        .select("conv_id", "text", "loss_mask")
-        .mapInArrow(lambda batches: batches_of(digests(batches), schema), _AUDIT)
-    )
+    def audit(in_order: DataFrame) -> DataFrame:
+        texts = in_order.select("conv_id", "text", "loss_mask")
+        return texts.mapInArrow(lambda batches: batches_of(digests(batches), schema), _AUDIT)
+
+    parts = examples.where("part IS NOT NULL").repartition("conv_id")
+    long = audit(parts.sortWithinPartitions("conv_id", "part", "example"))
+    return audit(examples.where("part IS NULL")).union(long)
 
 
 def _with_parts(turns: DataFrame, max_turns: int) -> DataFrame:
