@@ -9,7 +9,7 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 2, 1) + 1),
-        i -> concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
+        lambda i: concat_ws(' ', words[i], words[i + 1], words[i + 2]))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL
