@@ -3,20 +3,28 @@
 `from_json` alone stops after the first value, so it accepts text with trailing garbage, and it
 salvages parts of broken text. Here the text is read inside a list, followed by a seal that holds
 the text's own hash. Only one complete value puts the seal in second place.
+
+`from_json` also passes bare numbers through a double, and gives up at 1,000 levels or digits. The
+rare texts that this would affect are picked out by patterns and read in Python instead.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.sql_text import quoted
+from blotter.kernels.json_scan import read_objects
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
+_READER_LIMIT = 1000
+# A bare number with an exponent, or with more digits than a double is sure to keep.
+_FRAGILE_NUMBER = r"[:,\[]\s*-?[0-9](?:[0-9.]*+[eE]|[0-9.]{16})"
 
 
 def parse_object(text: Column, fields: Sequence[str]) -> Column:
@@ -34,14 +42,49 @@ def parse_objects(text: Column, fields: Sequence[str]) -> Column:
     return _keep_if(records, lambda found: F.forall(found, lambda record: record.isNotNull()))
 
 
+def with_objects(rows: DataFrame, name: str, text: str, fields: Sequence[str]) -> DataFrame:
+    """Add `parse_objects` of column `text`, with numbers as written and nesting of any depth."""
+    source = F.col(text)
+    # A wanted key, plain or with escapes, whose value is a list, an object, -0 or no whole number.
+    keys = "|".join(rf'"\Q{field}\E"' for field in fields) + r'|\\u00[0-9a-fA-F]{2}\w*+"'
+    altered = source.rlike(rf"(?:{keys})\s*:\s*(?:[\[{{]|-0|-?[0-9]++[.eE])")
+    doubtful = altered | (F.isnull(name) & _beyond_limits(source))
+    exact = _read_exactly(F.when(doubtful, source), fields)
+    parsed = rows.withColumn(name, parse_objects(source, fields))
+    return parsed.withColumn(name, F.coalesce(exact, name))
+
+
 def object_entries(text: Column) -> Column:
     """The `key` and `value` pairs of a valid JSON object. Of a repeated key the last counts."""
-    entries = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
 
-    def last_of_each_key(pairs: Column) -> Column:
-        return F.filter(pairs, lambda pair, at: F.array_position(pairs.key, pair.key) == at + 1)
+    @F.arrow_udf("array<struct<key:string,value:string>>")
+    def read_entries(texts: pa.Array) -> pa.Array:
+        found = (body and read_objects(body, listed=False) for body in texts.to_pylist())
+        pair = pa.struct({"key": pa.string(), "value": pa.string()})
+        return pa.array([list(one[0].items()) if one else None for one in found], pa.list_(pair))
+
+    def is_repeating(keys: Column) -> Column:
+        return keys.isNull() | (F.size(F.array_distinct(keys)) < F.size(keys))
+
+    doubtful = text.rlike(_FRAGILE_NUMBER) | F.exists(F.array(F.json_object_keys(text)), is_repeating)
+    ordinary = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
+    return F.coalesce(read_entries(F.when(doubtful, text)), ordinary)
+
+
+def _beyond_limits(text: Column) -> Column:
+    """Whether a text looks complete and is long enough for the reader to have given up on it."""
+    return (F.octet_length(text) > _READER_LIMIT) & text.rlike(r"[\]}]\s*+$")
+
+
+def _read_exactly(text: Column, fields: Sequence[str]) -> Column:
+    record = pa.struct(dict.fromkeys(fields, pa.string()))
+
+    @F.arrow_udf(f"array<{_record(fields)}>")
+    def read(texts: pa.Array) -> pa.Array:
+        found = [read_objects(body, listed=True) if body else None for body in texts.to_pylist()]
+        return pa.array(found, pa.list_(record))
 
-    return F.transform(F.array(F.reverse(entries)), last_of_each_key)[0]
+    return read(text)
 
 
 def _record(fields: Sequence[str]) -> str:

@@ -1,10 +1,9 @@
 """Read the pages of JSON records that a pull from the city's portal returns."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.cluster import checkpoint
-from blotter.functions.json_text import parse_objects
+from blotter.functions.json_text import with_objects
 from blotter.sources.incidents import raw_from_text
 from blotter.sources.tables import RAW_INCIDENT, Screened
 
@@ -15,7 +14,7 @@ def read_pages(pages: DataFrame) -> Screened:
     A page whose body is not one complete JSON array of objects is rejected whole. Each body is
     parsed once: both results are read from one checkpoint.
     """
-    parsed = pages.withColumn("records", parse_objects(F.col("body"), list(RAW_INCIDENT)))
+    parsed = with_objects(pages, "records", "body", list(RAW_INCIDENT))
     exploded = parsed.selectExpr(
         "page_id", "records", "records IS NULL AS bad", "if(records IS NULL, body, NULL) AS body"
     ).selectExpr("page_id", "bad", "body", "posexplode_outer(records) AS (record_index, record)")

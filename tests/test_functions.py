@@ -3,6 +3,7 @@
 import json
 import math
 import random
+import time
 from datetime import datetime
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from blotter.functions import calendar, draws, json_text, numeric, parsing
+from blotter.kernels.json_scan import read_objects
 
 
 @pytest.fixture
@@ -139,3 +141,38 @@ def test_object_entries_keep_the_last_of_a_repeated_key(apply):
         "b": '{"c":[1]}',
     }
     assert len(entries) == 3
+
+
+def test_object_entries_keep_the_value_of_any_number(apply):
+    values = ["1e999", "[1e-999]", "0.12345678901234567890123", "0.25"]
+    found = apply(json_text.object_entries, [f'{{"a": {value}}}' for value in values])
+    assert [entries[0]["value"] for entries in found] == values
+
+
+def test_object_entries_take_time_in_proportion_to_the_keys(apply):
+    def seconds(keys):
+        distinct = json.dumps(dict.fromkeys(range(keys), 1))
+        started = time.perf_counter()
+        found = apply(json_text.object_entries, [distinct, distinct[:-1] + ', "0": 2}'])
+        assert list(map(len, found)) == [keys, keys]
+        return time.perf_counter() - started
+
+    assert 8 * seconds(10_000) > min(seconds(40_000), seconds(40_000))
+
+
+def test_the_exact_reader_accepts_what_the_json_module_does():
+    dice = random.Random(0)
+    valid = '[ { "a" : [ 1.5 , { "b" : null } ] , "c" : "x" , "a" : true } , { } ]'.split()
+    for _ in range(5000):
+        tokens = list(valid)
+        at = dice.randrange(len(tokens))
+        tokens[at : at + dice.randint(0, 4)] = dice.choices(valid, k=dice.randint(0, 2))
+        try:
+            value = json.loads(" ".join(tokens))
+        except ValueError:
+            value = None
+        found = read_objects(" ".join(tokens), listed=True)
+        if isinstance(value, list) and all(isinstance(item, dict) for item in value):
+            assert list(map(list, found)) == list(map(list, value))
+        else:
+            assert found is None

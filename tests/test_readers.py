@@ -29,6 +29,25 @@ def test_unreadable_values_are_counted_and_can_be_made_to_fail(frame):
     assert type_incidents(raw.where("x_coordinate != 'n/a'"), strict=True).count() == 2
 
 
+def test_bare_numbers_stay_as_written_and_ignored_keys_may_hold_anything(frame):
+    deep = "[" * 50_000 + "]" * 50_000
+    bodies = [
+        '[{"block": 1e3}, {"block": 1.10}, {"block": 1e999}, {"block": {"a" : [1.50]}}]',
+        '[{"beat": -0, "bl\\u006fck": 1.10}]',
+        '[{"bl\\u006fck": 2.50}]',
+        f'[{{"other": {deep}, "beat": 1}}]',
+        f'[{{"other": {"9" * 5000}, "beat": 2}}]',
+        f'[{{"other": {deep[:-1]}, "beat": 3}}]',
+    ]
+    records, rejected = read_pages(frame(enumerate(bodies), "page_id bigint, body string"))
+    assert_rows(
+        records.select("page_id", "block", "beat"),
+        [(0, text, None) for text in ("1e3", "1.10", "1e999", '{"a":[1.50]}')]
+        + [(1, "1.10", None), (2, "2.50", None), (3, None, 1), (4, None, 2)],
+    )
+    assert_rows(rejected.select("page_id"), [(5,)])
+
+
 def test_pages_give_their_records_or_are_rejected_whole(frame):
     bodies = [
         '[{"incident_id": 7, "beat": "007", "arrest": true, "Block": "x"}, {"block": ""}]',
