@@ -2,11 +2,13 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from blotter.cluster import broadcast_if_small
 from blotter.columns import DEGREES, POSITION
 from blotter.functions.numeric import all_finite, null_free
 from blotter.functions.sql_text import double, quoted
@@ -47,11 +49,12 @@ def nearest_site(
         listed = sorted((site for site in first_sites if site.usable), key=lambda site: site[0])
         joined = _join_listed(rows, listed, sites.select(*take).schema, coordinates, keep_ties)
     else:
-        found = with_neighbours(rows, sites, coordinates, list(take), Wanted(1, keep_ties))
-        joined = found.withColumn("_site", F.explode_outer(NEIGHBOURS))
+        joined = _join_searched(rows, sites, list(take), coordinates, keep_ties)
+    # A row so far out that the square overflows is as far from any site as from the origin.
+    from_origin = reduce("hypot({}, {})".format, map(quoted, coordinates), "0")
     return joined.selectExpr(
         *map(quoted, rows.columns),
-        f"sqrt(_site.squared) AS {quoted(distance)}",
+        f"if(_site.squared = double('inf'), {from_origin}, sqrt(_site.squared)) AS {quoted(distance)}",
         *[f"_site.{quoted(source)} AS {quoted(target)}" for source, target in take.items()],
     )
 
@@ -94,6 +97,28 @@ def project_utm(rows: DataFrame, zone: int = 16, degrees: Sequence[str] = DEGREE
     ).drop("_sine", "_offset", "_tangent", "_xi", "_eta")
 
 
+def _join_searched(
+    rows: DataFrame,
+    sites: DataFrame,
+    taken: Sequence[str],
+    coordinates: Sequence[str],
+    keep_ties: bool,
+) -> DataFrame:
+    """Add `_site` by a neighbour search, in which the sites on one spot count as one point."""
+    if not keep_ties:
+        found = with_neighbours(rows, sites, coordinates, taken, Wanted(1))
+        return found.withColumn("_site", F.explode_outer(NEIGHBOURS))
+    spots = sites.groupBy(*coordinates).agg(F.min(taken[0]).alias(taken[0]))
+    spots = spots.withColumn("spot", F.array(*coordinates))
+    found = with_neighbours(rows, spots, coordinates, [taken[0], "spot"], Wanted(1, True))
+    occupants = sites.select(F.array(*coordinates).alias("_spot"), F.struct(*taken).alias("_there"))
+    return (
+        found.withColumn("_near", F.explode_outer(NEIGHBOURS))
+        .join(broadcast_if_small(occupants), F.expr("_near.spot = _spot"), "left")
+        .withColumn("_site", F.struct("_near.squared", "_there.*"))
+    )
+
+
 def _join_listed(
     rows: DataFrame,
     sites: Sequence[Row],
@@ -113,12 +138,12 @@ def _join_listed(
         .withColumn("_squares", F.when(all_finite(coordinates), to_each_site))
         .withColumn("_least", F.array_min("_squares"))
     )
+    nearest = "int(array_position(_squares, _least)) - 1"
     if keep_ties:
-        chosen = measured.selectExpr("*", "posexplode_outer(_squares) AS (_at, _square)").where(
-            "_square <=> _least"
-        )
-    else:
-        chosen = measured.selectExpr("*", "int(array_position(_squares, _least)) - 1 AS _at")
+        alone = f"size(array_remove(_squares, _least)) = {len(sites) - 1}"
+        ties = f"filter(sequence(0, {len(sites) - 1}), at -> get(_squares, at) = _least)"
+        nearest = f"explode_outer(if({alone}, array({nearest}), {ties}))"
+    chosen = measured.selectExpr("*", f"{nearest} AS _at")
     details = [
         F.get(
             F.lit([site[column.name] for site in sites]).cast(ArrayType(column.dataType)), "_at"

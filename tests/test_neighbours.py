@@ -98,6 +98,14 @@ def test_nearest_site_keeps_or_breaks_ties(frame, monkeypatch, inline_sites):
     assert_rows(nearest(sites.where("key = 6"), True), [(n, None, None, None) for n in (1, 2, 3)])
 
 
+@pytest.mark.parametrize("copies", [3, 5000], ids=["listed", "indexed"])
+def test_sites_on_one_spot_all_tie_however_far_away(frame, copies):
+    plane = "x_coordinate double, y_coordinate double"
+    sites = frame([(key, 0.0, 1.0) for key in range(copies)], f"key int, {plane}")
+    joined = geo.nearest_site(frame([(0.0, 0.0), (1e200, 0.0)], plane), sites, {"key": "site"}, "far")
+    assert_rows(joined.select("far", "site"), [(far, n) for far in (1.0, 1e200) for n in range(copies)])
+
+
 def test_a_short_list_of_sites_needs_no_shuffle_join_or_python(spark, frame):
     rows = spark.range(10).selectExpr("double(id) AS x_coordinate", "0D AS y_coordinate")
     sites = frame([(1, 0.0, 0.0)], "key int, x_coordinate double, y_coordinate double")
