@@ -1,14 +1,20 @@
 """Helpers that the tests share."""
 
+import contextlib
 import math
-from collections.abc import Iterable, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark gives up on a stage after four failed attempts in a row.
+_LOSSES = 2
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -106,6 +112,45 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextlib.contextmanager
+def watching_jobs(spark: SparkSession) -> Iterator[Callable[[], list[int]]]:
+    """Gives a function that lists the Spark jobs started inside the block."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield lambda: context.statusTracker().getJobIdsForGroup(group)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+@contextlib.contextmanager
+def losing_shuffle_outputs(spark: SparkSession) -> Iterator[None]:
+    """Makes Spark forget its shuffle outputs, as for a lost executor, until stages have to rerun.
+
+    Fails if no stage inside the block was hit.
+    """
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, finished, retried = spark.sparkContext.statusTracker(), threading.Event(), set()
+
+    def lose() -> None:
+        while len(retried) < _LOSSES and not finished.wait(0.02):
+            running = [tracker.getJobInfo(job) for job in tracker.getActiveJobsIds()]
+            stages = [tracker.getStageInfo(stage) for job in running for stage in job.stageIds]
+            hit = {s.stageId for s in stages if s and (s.currentAttemptId or s.numFailedTasks)}
+            retried.update(hit)
+            if not hit:
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    thread = threading.Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        thread.join()
+    assert retried, "no stage lost its input"
+
+
 def _same(found: object, wanted: object) -> bool:
     if found == wanted:
         return True

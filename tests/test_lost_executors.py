@@ -1,35 +1,9 @@
 """Results do not change when work is lost and has to be done again."""
 
-import contextlib
-import threading
-
 import pytest
 
 from blotter.queries import evaluation, feature_sets, preparation
-from tests.support import assert_rows, tuples
-
-# Spark gives up on a stage after four failed attempts in a row.
-LOSSES = 3
-
-
-@contextlib.contextmanager
-def losing_shuffle_outputs(spark):
-    """Now and then makes Spark forget every shuffle output, as it does for a lost executor."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    finished = threading.Event()
-
-    def lose():
-        for _ in range(LOSSES):
-            if not finished.wait(0.7):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        thread.join()
+from tests.support import assert_rows, losing_shuffle_outputs, tuples
 
 
 @pytest.mark.parametrize(
