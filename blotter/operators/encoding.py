@@ -1,5 +1,6 @@
 """Encoders that turn categories into numbers. They are fitted on train rows and can be saved."""
 
+import json
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.cluster import broadcast_limit, checkpoint, collect_at_most, concurrently
+from blotter.cluster import broadcast_limit, checkpoint, concurrently
 from blotter.columns import (
     DISTANCE,
     ENCODED,
@@ -26,8 +27,6 @@ from blotter.operators.imputation import GapFiller
 from blotter.operators.profiling import value_counts
 from blotter.sources import files
 
-# Every indicator is a column in every row; beyond this, frequency encoding is the right tool.
-_MAX_INDICATORS = 10_000
 # At most 1 / _COMMON_SHARE values can each have this share of a column.
 _COMMON_SHARE = 1e-4
 _BYTES_PER_ENTRY = 32
@@ -45,19 +44,20 @@ class OneHotEncoder(JsonState):
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
         """Find the values of all columns in one pass."""
-        seen = collect_at_most(value_counts(train, columns), _MAX_INDICATORS, "one-hot categories")
-        return cls(
-            {name: sorted(row[name] for row in seen if row.column_name == name) for name in columns}
-        )
+        return cls.of_counts(value_counts(train, columns), columns)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "OneHotEncoder":
+        """Take the values from `value_counts`. They are as many as each encoded row has cells."""
+        seen = counts.where(F.col("column_name").isin(*columns)).select(*columns).toArrow()
+        return cls({name: sorted(seen[name].drop_null().to_pylist()) for name in columns})
 
     def indicators(self) -> dict[str, Column]:
         """The indicators by name: `<column>_<value>` in snake case. Values may share a name."""
         tests = defaultdict(list)
-        for column, values in self.categories.items():
-            source = F.col(column)
-            for value in values[1:]:
-                name = f"{column}_{value}".lower().replace(" ", "_")
-                tests[name].append(F.equal_null(source, F.lit(value)))
+        for column in self.categories:
+            for value, name in self._names(column).items():
+                tests[name].append(F.equal_null(F.col(column), F.lit(value)))
         return {name: reduce(or_, matches).cast("double") for name, matches in tests.items()}
 
     def transform(self, rows: DataFrame) -> DataFrame:
@@ -65,9 +65,27 @@ class OneHotEncoder(JsonState):
         return rows.withColumns(self.indicators())
 
     def as_map(self) -> Column:
-        """All indicators as one map, for outputs whose columns must not depend on the data."""
-        pairs = [part for name, value in self.indicators().items() for part in (F.lit(name), value)]
-        return F.create_map(*pairs).cast("map<string,double>")
+        """All indicators as one map. The expression's size does not depend on their number."""
+        names = {column: self._names(column) for column in self.categories}
+        zeros = {name: 0.0 for by_value in names.values() for name in by_value.values()}
+        own = [_constant_map(names[column], "string")[F.col(column).cast("string")] for column in names]
+
+        def marked(hot: Column) -> Column:
+            return F.transform_values(
+                _constant_map(zeros, "double"),
+                lambda name, zero: F.when(F.array_contains(hot, name), 1.0).otherwise(zero),
+            )
+
+        # Inside a one-element array, a row's own names are looked up once and not per indicator.
+        return F.transform(F.array(F.array(*own)), marked)[0]
+
+    def _names(self, column: str) -> dict[str | int, str]:
+        values = self.categories[column][1:]
+        return {value: f"{column}_{value}".lower().replace(" ", "_") for value in values}
+
+
+def _constant_map(entries: dict, value_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(entries)), f"map<string,{value_type}>")
 
 
 @dataclass(frozen=True)
@@ -84,7 +102,12 @@ class FrequencyEncoder:
     @classmethod
     def fit(cls, train: DataFrame, columns: Sequence[str]) -> "FrequencyEncoder":
         """Count the values of all columns in one pass."""
-        counts = checkpoint(value_counts(train, columns))
+        return cls.of_counts(checkpoint(value_counts(train, columns)), columns)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, columns: Sequence[str]) -> "FrequencyEncoder":
+        """Take the shares from stored `value_counts` that cover the columns."""
+        counts = counts.where(F.col("column_name").isin(*columns))
         summary = counts.groupBy("column_name").agg(
             F.sum("records"), F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
         )
@@ -159,13 +182,15 @@ class IncidentEncoder:
 
     @classmethod
     def fit(cls, train: DataFrame) -> "IncidentEncoder":
-        """Fit on the train rows. Absent frequency-encoded columns are skipped."""
+        """Fit in one pass over the train rows. Absent frequency-encoded columns are skipped."""
+        filled, frequent = ["day_of_week", *ONE_HOT_ENCODED], present_in(train, FREQUENCY_ENCODED)
+        counts = checkpoint(value_counts(train, [*filled, *frequent]))
         fits = [
-            partial(GapFiller.with_modes, columns=["day_of_week", *ONE_HOT_ENCODED]),
-            partial(OneHotEncoder.fit, columns=ONE_HOT_ENCODED),
-            partial(FrequencyEncoder.fit, columns=present_in(train, FREQUENCY_ENCODED)),
+            partial(GapFiller.with_modes_of, columns=filled),
+            partial(OneHotEncoder.of_counts, columns=ONE_HOT_ENCODED),
+            partial(FrequencyEncoder.of_counts, columns=frequent),
         ]
-        return cls(*concurrently(train.sparkSession, lambda fit: fit(train), fits))
+        return cls(*concurrently(train.sparkSession, lambda fit: fit(counts), fits))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the source columns by their encodings; all others pass through."""

@@ -41,7 +41,12 @@ class GapFiller(JsonState):
     @classmethod
     def with_modes(cls, rows: DataFrame, columns: Sequence[str]) -> "GapFiller":
         """Fit the most frequent values, ties going to the smallest; 'UNKNOWN' or 0 without any."""
-        modes = value_counts(rows, columns).selectExpr(
+        return cls.with_modes_of(value_counts(rows, columns), columns)
+
+    @classmethod
+    def with_modes_of(cls, counts: DataFrame, columns: Sequence[str]) -> "GapFiller":
+        """The same, from `value_counts` that cover the columns."""
+        modes = counts.selectExpr(
             *[
                 f"min_by({name}, struct(-records, {name})) FILTER (WHERE {name} IS NOT NULL)"
                 for name in map(quoted, columns)
@@ -50,7 +55,8 @@ class GapFiller(JsonState):
         fills = dict(zip(columns, modes.first(), strict=True))
         for name in columns:
             if fills[name] is None:
-                fills[name] = UNKNOWN if isinstance(rows.schema[name].dataType, StringType) else 0
+                is_text = isinstance(counts.schema[name].dataType, StringType)
+                fills[name] = UNKNOWN if is_text else 0
         return cls(fills)
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -12,12 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from blotter.cluster import checkpoint, collect_at_most, small_frame
+from blotter.cluster import checkpoint, small_frame
 
 RANGE = "_range"
 
 _BUCKET_BITS = 12
-_MAX_HISTOGRAM_ROWS = 256 * 2**_BUCKET_BITS
+_BUCKETS_PER_PASS = 2**17
 
 Number = int | float
 
@@ -118,47 +118,60 @@ def values_at_ranks(
     values: DataFrame,
     choose_ranks: Callable[[dict[Hashable, int]], Mapping[Hashable, Sequence[int]]],
 ) -> dict[Hashable, list[Number]]:
-    """Find the exact n-th smallest `value` of each of a few `group`s without sorting.
+    """Find the exact n-th smallest `value` of each `group` without sorting.
 
     `choose_ranks` gets the groups' sizes and names the wanted ranks, counted from 1. Each pass
     over the data counts the values in 4,096 buckets and the next looks only inside the bucket that
     holds the rank, so a trillion evenly spread values take four passes and shuffle only counts.
-    Values are longs or finite doubles; nulls are left out.
+    With many groups or ranks, each gets fewer buckets and there are more passes. Values are longs
+    or finite doubles; nulls are left out.
     """
     values = values.where("value IS NOT NULL")
     integral = isinstance(values.schema["value"].dataType, LongType)
     coarse = F.shiftright("value", 64 - _BUCKET_BITS) if integral else F.lit(0)
-    groups = _histograms(values.withColumn("bucket", coarse))
+    groups = _histograms(values.withColumn("bucket", coarse), _BUCKETS_PER_PASS)
+    if groups is None:
+        groups = _histograms(values.withColumn("bucket", F.lit(0)))
     wanted = choose_ranks({g: sum(b.size for b in buckets) for g, buckets in groups.items()})
     searches = {(g, rank): _Search.among(groups[g], rank) for g in wanted for rank in wanted[g]}
 
     while unanswered := [key for key, search in searches.items() if search.answer is None]:
-        finer = [_finer_bucket(key[0], searches[key].bucket, integral) for key in unanswered]
-        buckets = _histograms(
-            values.select("value", F.posexplode(F.array(*finer)).alias("group", "bucket")).dropna()
-        )
+        open_buckets = [(key[0], searches[key].bucket) for key in unanswered]
+        buckets = _histograms(_in_finer_buckets(values, open_buckets, integral))
         for number, key in enumerate(unanswered):
             searches[key] = _Search.among(buckets[number], searches[key].rank)
     return {g: [searches[g, rank].answer for rank in ranks] for g, ranks in wanted.items()}
 
 
-def _histograms(values: DataFrame) -> dict[Hashable, list[_Bucket]]:
+def _histograms(values: DataFrame, most: int | None = None) -> dict[Hashable, list[_Bucket]] | None:
+    """Each group's buckets, or None if they are more than `most` in all."""
     counted = values.groupBy("group", "bucket").agg(F.min("value"), F.max("value"), F.count("*"))
+    lines = counted.take(most + 1) if most else counted.collect()
     histograms = defaultdict(list)
-    for group, _, *bucket in collect_at_most(counted, _MAX_HISTOGRAM_ROWS, "buckets to rank"):
+    for group, _, *bucket in lines:
         histograms[group].append(_Bucket(*bucket))
-    return histograms
-
-
-def _finer_bucket(group: Hashable, bucket: _Bucket, integral: bool) -> Column:
-    value = F.col("value")
-    if integral:
-        spare_bits = (bucket.greatest - bucket.least).bit_length() - _BUCKET_BITS
-        part = F.shiftright(value, max(spare_bits, 0))
-    else:
-        # Scaled first, because the distance between two finite doubles can overflow.
-        scale = max(abs(bucket.least), abs(bucket.greatest))
-        start, width = bucket.least / scale, bucket.greatest / scale - bucket.least / scale
-        part = F.floor((value / scale - start) / width * 2**_BUCKET_BITS)
-    inside = F.col("group").eqNullSafe(group) & value.between(bucket.least, bucket.greatest)
-    return F.when(inside, part)
+    return None if most and len(lines) > most else histograms
+
+
+def _in_finer_buckets(
+    values: DataFrame, buckets: Sequence[tuple[Hashable, _Bucket]], integral: bool
+) -> DataFrame:
+    """The values in each of `buckets`, with its number as `group` and their part as `bucket`."""
+    bits = min(max((_BUCKETS_PER_PASS // len(buckets)).bit_length() - 1, 1), _BUCKET_BITS)
+    lines = []
+    for number, (group, (least, greatest, _)) in enumerate(buckets):
+        spare_bits = max((greatest - least).bit_length() - bits, 0) if integral else 0
+        lines.append((number, group, least, greatest, spare_bits))
+    types = dict(values.dtypes)
+    searched = small_frame(
+        values.sparkSession,
+        lines,
+        f"number int, own {types['group']}, low {types['value']}, high {types['value']}, spare int",
+    )
+    # Doubles are scaled first, because the distance between two finite ones can overflow.
+    value, low, high = (f"{name} / greatest(abs(low), abs(high))" for name in ("value", "low", "high"))
+    of_doubles = f"floor(({value} - {low}) / ({high} - {low}) * {2**bits})"
+    inside = F.expr("group <=> own AND value BETWEEN low AND high")
+    return values.join(F.broadcast(searched), inside).selectExpr(
+        "number AS group", f"{'shiftright(value, spare)' if integral else of_doubles} AS bucket", "value"
+    )

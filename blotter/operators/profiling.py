@@ -1,7 +1,7 @@
 """Profiles of a table's contents: gaps, distributions, coverage and cardinalities."""
 
 from collections.abc import Sequence
-from functools import reduce
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,13 @@ from blotter.functions.sql_text import quoted
 
 # 2^15 registers give a standard error of 0.6% in 16 kB per sketch.
 _SKETCH_BITS = 15
-# The estimated median is off by at most the inverse of this, in rank.
+# In rank, the estimated median is off by at most the sum of the inverses of these two.
 _MEDIAN_ACCURACY = 5_000
+_QUANTILES_PER_LANE = 2_000
+# Sketches are merged in this many lanes first, so that no reducer gets one from every task.
+_LANES = 128
+
+_CATEGORIES = ("district", "primary_type", "location_description")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -46,24 +51,24 @@ def value_distribution(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def top_categories(rows: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
     """Each column's most frequent values, ranked from 1; ties go to the smaller value."""
-    tops = []
-    for name in columns:
-        order = (F.desc("records"), name)
-        rank = F.row_number().over(Window.partitionBy("column_name").orderBy(*order))
-        top = value_counts(rows, [name]).orderBy(*order).limit(count)
-        tops.append(top.select("column_name", rank.alias("category_rank"), "category", "records"))
-    return reduce(DataFrame.union, tops)
+    return top_of_counts(value_counts(rows, columns), columns, count).drop(*columns)
+
+
+def top_of_counts(counts: DataFrame, columns: Sequence[str], count: int = 10) -> DataFrame:
+    """Rank `value_counts`. Spark keeps only each task's best before it gathers a column."""
+    most_frequent_first = Window.partitionBy("column_name").orderBy(F.desc("records"), *columns)
+    rank = F.row_number().over(most_frequent_first).alias("category_rank")
+    return (
+        counts.where(F.col("column_name").isin(*columns))
+        .select("column_name", rank, "category", "records", *columns)
+        .where(F.col("category_rank") <= count)
+    )
 
 
 def null_profile(rows: DataFrame) -> DataFrame:
     """The columns that have missing values (nulls and empty strings), with their counts."""
-    cells = []
-    for column in rows.schema:
-        name = quoted(column.name)
-        present = f"nullif({name}, '')" if isinstance(column.dataType, StringType) else name
-        cells.append(f"count(*) - count({present})")
     return (
-        rows.selectExpr("count(*) AS records", f"array({', '.join(cells)}) AS missing")
+        rows.select(F.count("*").alias("records"), _missing_counts(rows).alias("missing"))
         .selectExpr("records", "posexplode(missing) AS (position, missing_count)")
         .where("missing_count > 0")
         .select(
@@ -74,25 +79,44 @@ def null_profile(rows: DataFrame) -> DataFrame:
     )
 
 
-def incident_profile(
-    incidents: DataFrame,
-    distinct: Sequence[str] = ("district", "primary_type", "location_description"),
-) -> DataFrame:
+def incident_profile(incidents: DataFrame, distinct: Sequence[str] = _CATEGORIES) -> DataFrame:
     """One row with the size, time span, arrest rate and cardinalities of typed incidents.
 
     `days_coverage` counts whole 24-hour periods. The rates are among rows with a non-null label.
     """
-    labelled = F.count(LABEL)
-    return incidents.agg(
-        F.expr("count(*) AS total_records"),
-        F.lit(len(incidents.columns)).alias("total_columns"),
-        F.expr(f"date(min({DATE})) AS start_date"),
-        F.expr(f"date(max({DATE})) AS end_date"),
-        F.expr(f"bigint(extract(DAY FROM max({DATE}) - min({DATE}))) AS days_coverage"),
-        percent(F.count_if(LABEL), labelled).alias("arrest_rate_pct"),
-        percent(F.count_if(~F.col(LABEL)), labelled).alias("no_arrest_rate_pct"),
-        *[F.count_distinct(name).alias(f"unique_{name}") for name in distinct],
-    )
+    cardinalities = [F.count_distinct(name).alias(f"unique_{name}") for name in distinct]
+    return incidents.agg(*_incident_totals(incidents), *cardinalities)
+
+
+@dataclass(frozen=True)
+class HistoryProfile:
+    """Everything that a monthly run reports about its history, from one grouping and one total."""
+
+    incidents: DataFrame
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, incidents: DataFrame) -> "HistoryProfile":
+        """Count the days and the categories together."""
+        dated = incidents.withColumn("incident_day", F.col(DATE).cast("date"))
+        return cls(incidents, checkpoint(value_counts(dated, ["incident_day", *_CATEGORIES])))
+
+    def days(self) -> DataFrame:
+        """The `records` of each `incident_day` that has any."""
+        return self.counts.select("incident_day", "records").dropna()
+
+    def top_categories(self) -> DataFrame:
+        """The ten most frequent districts and offence types."""
+        return top_of_counts(self.counts, ["district", "primary_type"])
+
+    def figures(self) -> dict[str, object]:
+        """Those of `incident_profile`, and the percentage missing in each column that has gaps."""
+        distinct = [F.count(name).alias(f"unique_{name}") for name in _CATEGORIES]
+        missing = _missing_counts(self.incidents).alias("missing")
+        figures = self.incidents.agg(*_incident_totals(self.incidents), missing).first().asDict()
+        gaps = zip(self.incidents.columns, figures.pop("missing"), strict=True)
+        shares = {f"missing_pct_{name}": 100 * n / figures["total_records"] for name, n in gaps if n}
+        return figures | self.counts.agg(*distinct).first().asDict() | shares
 
 
 def daily_counts(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -118,9 +142,9 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], period: Column) -
     # A row of nulls counts nowhere, but makes even an empty table report its overall zeros.
     blank = rows.sparkSession.range(1).select()
     return (
-        _in_few_tasks(rows.select(period.alias("own_period"), *columns))
+        rows.select(_lane(), period.alias("own_period"), *columns)
         .unionByName(blank, allowMissingColumns=True)
-        .groupBy("own_period")
+        .groupBy("lane", "own_period")
         .agg(F.expr(f"array({sketches}) AS profiles"))
         .selectExpr("own_period", "posexplode(profiles) AS (position, profile)")
         .selectExpr("*", "explode(array_compact(array(own_period, 'all'))) AS period")
@@ -133,23 +157,64 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str], period: Column) -
 
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per column, its counts of values and gaps, and one of its values that is about the median."""
+    """Per column, its counts of values and gaps, and one of its values that is about the median.
+
+    Each lane boils its sketches down to evenly spaced quantiles, and the estimate is the median of
+    those, weighted by the lanes' sizes.
+    """
+    shares = ", ".join(f"{(at + 0.5) / _QUANTILES_PER_LANE}D" for at in range(_QUANTILES_PER_LANE))
+    spaced = F.expr(f"array({shares})")
     summaries = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.expr(f"count({quoted(name)}) AS non_null"),
-            F.expr(f"count_if({quoted(name)} IS NULL) AS to_fill"),
-            F.expr(
-                f"percentile_approx(double({quoted(name)}), 0.5, {_MEDIAN_ACCURACY})"
-                " AS median_estimate"
-            ),
+            F.count(name).alias("present"),
+            F.count_if(F.isnull(name) & F.isnotnull("lane")).alias("absent"),
+            F.percentile_approx(F.col(name).cast("double"), spaced, _MEDIAN_ACCURACY).alias("points"),
         )
         for name in columns
     ]
-    summarised = _in_few_tasks(rows).agg(F.array(*summaries).alias("summaries"))
-    return summarised.select(F.inline("summaries"))
+    column = Window.partitionBy("column_name")
+    so_far = column.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    # A row without a lane counts nowhere, but makes even an empty table report its zeros.
+    blank = rows.sparkSession.range(1).select()
+    return (
+        rows.select(_lane(), *columns)
+        .unionByName(blank, allowMissingColumns=True)
+        .groupBy("lane")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(F.inline("summaries"))
+        .selectExpr("column_name", "present", "absent", "posexplode_outer(points) AS (at, value)")
+        .withColumn("past_half", 2 * F.sum("present").over(so_far) >= F.sum("present").over(column))
+        .groupBy("column_name")
+        .agg(
+            F.expr("sum(present) FILTER (WHERE nvl(at, 0) = 0) AS non_null"),
+            F.expr("sum(absent) FILTER (WHERE nvl(at, 0) = 0) AS to_fill"),
+            F.expr("min(value) FILTER (WHERE past_half) AS median_estimate"),
+        )
+    )
+
+
+def _missing_counts(rows: DataFrame) -> Column:
+    cells = []
+    for column in rows.schema:
+        name = quoted(column.name)
+        present = f"nullif({name}, '')" if isinstance(column.dataType, StringType) else name
+        cells.append(f"count(*) - count({present})")
+    return F.expr(f"array({', '.join(cells)})")
+
+
+def _incident_totals(incidents: DataFrame) -> list[Column]:
+    labelled = F.count(LABEL)
+    return [
+        F.expr("count(*) AS total_records"),
+        F.lit(len(incidents.columns)).alias("total_columns"),
+        F.expr(f"date(min({DATE})) AS start_date"),
+        F.expr(f"date(max({DATE})) AS end_date"),
+        F.expr(f"bigint(extract(DAY FROM max({DATE}) - min({DATE}))) AS days_coverage"),
+        percent(F.count_if(LABEL), labelled).alias("arrest_rate_pct"),
+        percent(F.count_if(~F.col(LABEL)), labelled).alias("no_arrest_rate_pct"),
+    ]
 
 
-def _in_few_tasks(rows: DataFrame) -> DataFrame:
-    """Each task sends a sketch to one reducer, so their number must not grow with the table."""
-    return rows.coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
+def _lane() -> Column:
+    return (F.spark_partition_id() % _LANES).alias("lane")

@@ -141,9 +141,9 @@ def _deal(
         return {value: [end for end in ranks if end > 0] for value, ranks in ends.items()}
 
     drawn = rows.select(classes.alias("group"), draw.alias("value"))
-    part = F.lit(0)
+    part = F.when(F.lit(False), 0)
     for value, draws in values_at_ranks(drawn, last_ranks).items():
         empty_parts = F.lit(len(ends[value]) - len(draws))
         passed = sum(((draw > last).cast("int") for last in draws), empty_parts)
-        part = F.when(classes.eqNullSafe(value), passed).otherwise(part)
-    return part
+        part = part.when(classes.eqNullSafe(value), passed)
+    return part.otherwise(0)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from blotter.operators import ordering
 from blotter.operators.ordering import (
     RANGE,
     in_ranges,
@@ -58,3 +59,11 @@ def test_values_at_ranks_equal_those_of_a_sort(frame, kind, draw):
     assert found == {
         key: [sorted(groups[key])[rank - 1] for rank in ranks] for key, ranks in wanted.items()
     }
+
+
+@pytest.mark.parametrize("value", ["xxhash64(id)", "xxhash64(id) / 7"], ids=["long", "double"])
+def test_more_groups_than_a_pass_has_buckets_are_ranked_too(spark, monkeypatch, value):
+    monkeypatch.setattr(ordering, "_BUCKETS_PER_PASS", 100)
+    values = spark.range(3000).selectExpr("id % 300 AS group", f"{value} AS value")
+    expected = values.groupBy("group").agg(F.slice(F.sort_array(F.collect_list("value")), 4, 1))
+    assert values_at_ranks(values, lambda sizes: dict.fromkeys(sizes, [4])) == dict(tuples(expected))

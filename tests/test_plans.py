@@ -2,9 +2,12 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from blotter.operators.history import latest_versions
+from blotter.operators.profiling import estimate_distinct, estimate_medians
 from blotter.queries import enrichment, evaluation, feature_sets, ingestion, inputs, profiles
-from tests.support import executed_plan
+from tests.support import executed_plan, watching_jobs
 
 
 def test_a_date_range_is_pushed_into_the_scan(spark, small_dir):
@@ -37,3 +40,15 @@ def test_curves_are_walked_range_by_range(spark, small_dir):
     plan = executed_plan(evaluation.roc_auc(spark, small_dir))
     over_scores = re.findall(r"windowspecdefinition\(([^)]*)probability", plan)
     assert over_scores and all("_range" in partitioning for partitioning in over_scores)
+
+
+def test_estimates_keep_the_splits_of_their_scan(spark):
+    rows, tracker = spark.range(0, 100_000, 1, 150), spark.sparkContext.statusTracker()
+    for estimate, expected, error in (
+        (estimate_medians(rows, ["id"]), 50_000, 100),
+        (estimate_distinct(rows, ["id"], F.lit(None)), 100_000, 3000),
+    ):
+        with watching_jobs(spark) as jobs:
+            assert abs(estimate.collect()[0][-1] - expected) < error
+        stages = [stage for job in jobs() for stage in tracker.getJobInfo(job).stageIds]
+        assert max(info.numTasks for info in map(tracker.getStageInfo, stages) if info) >= 150
