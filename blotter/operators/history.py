@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.cluster import broadcast_if_small
 from blotter.columns import DATE, INCIDENT_ID, LABEL, UPDATED_ON
 from blotter.functions.calendar import month_key
 from blotter.settings import DEFAULTS
@@ -66,21 +67,18 @@ def latest_versions(versions: DataFrame, tie_breakers: Sequence[str] = ()) -> Da
 def upsert(current: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge two tables with one row per incident, and say in `change_type` what happened to each.
 
-    A change replaces the whole current row, but only if it is strictly newer.
+    A change replaces the whole current row, but only if it is strictly newer. If the changes
+    measure small enough to broadcast, `current` is not shuffled.
     """
-    old, new = (
-        rows.select(INCIDENT_ID, F.struct(*current.columns).alias(side))
-        for side, rows in (("old", current), ("new", changes))
-    )
-    return (
-        old.join(new, INCIDENT_ID, "full")
-        .selectExpr(
-            f"CASE WHEN old IS NULL THEN 'inserted' WHEN new.{UPDATED_ON} > old.{UPDATED_ON}"
-            " THEN 'updated' ELSE 'unchanged' END AS change_type",
-            "if(change_type = 'unchanged', old, new) AS merged",
-        )
-        .select("merged.*", "change_type")
+    old = current.select(INCIDENT_ID, F.struct(*current.columns).alias("old"))
+    new = broadcast_if_small(changes.select(INCIDENT_ID, F.struct(*current.columns).alias("new")))
+    revised = old.join(new, INCIDENT_ID, "left").selectExpr(
+        f"if(new.{UPDATED_ON} > old.{UPDATED_ON}, 'updated', 'unchanged') AS change_type",
+        "if(change_type = 'updated', new, old) AS merged",
     )
+    known = current.select(INCIDENT_ID).join(new, INCIDENT_ID, "left_semi")
+    inserted = new.join(known, INCIDENT_ID, "left_anti").selectExpr("'inserted'", "new")
+    return revised.union(inserted).select("merged.*", "change_type")
 
 
 def late_record_audit(versions: DataFrame) -> DataFrame:

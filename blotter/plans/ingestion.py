@@ -1,15 +1,23 @@
 """Bring pulled records into storage: the raw folder, the rolling history and the current table."""
 
 import logging
+import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.cluster import checkpoint
 from blotter.columns import DATE, INCIDENT_ID, UPDATED_ON, VERSION_KEY
+from blotter.operators.enrichment import has_position
+from blotter.operators.fitted import JsonState
 from blotter.operators.history import Interval, latest_versions, midnight, rolling_merge, upsert
 from blotter.settings import DEFAULTS
+from blotter.sources import files
 from blotter.sources.incidents import incidents_between, type_incidents, type_sites
 from blotter.sources.portal import read_pages
 from blotter.sources.snapshots import QUARANTINE, ROWS, Draft, Snapshot, SnapshotStore
@@ -20,6 +28,8 @@ log = logging.getLogger(__name__)
 STATIONS = "stations"
 
 _ORIGIN = ("page_id", "record_index")
+# Range numbers wrap around here, so that stray ids cannot make folders without end.
+_MOST_RANGES = 2**17
 
 
 def screen_pull(pages: DataFrame, required: Sequence[str]) -> Screened:
@@ -65,30 +75,48 @@ def land_pull(
     return draft.commit()
 
 
+class ExistingHistory(NamedTuple):
+    """Typed incidents that are stored elsewhere and stand for the snapshot of `run_date`."""
+
+    run_date: date
+    rows: DataFrame
+
+
 class RollingHistory:
-    """One snapshot of the trailing year of typed incidents per run date."""
+    """One snapshot of the trailing year of typed incidents per run date.
 
-    def __init__(self, spark: SparkSession, folder: str, days: int = DEFAULTS.window_days) -> None:
+    The first run builds on `existing`, if there is one, without copying it first.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        days: int = DEFAULTS.window_days,
+        existing: ExistingHistory | None = None,
+    ) -> None:
         self.snapshots = SnapshotStore(spark, f"{folder}/merged")
         self._days = days
+        self._existing = existing
 
     def interval_to_pull(self, run_date: date) -> Interval:
         """The days since the previous run, so a missed run leaves no gap; at first, the window."""
-        if previous := self.snapshots.latest(before=run_date):
-            return Interval(date.fromisoformat(previous.key), run_date)
+        if previous := self._before(run_date):
+            return Interval(previous.run_date, run_date)
         return Interval.days_before(run_date, self._days)
 
     def advance(self, run_date: date, new_rows: DataFrame) -> Snapshot:
         """The run's snapshot: the one before it plus `new_rows`, less what has expired.
 
-        The first snapshot is `new_rows` as they are. One that exists is reused.
+        The first snapshot is `new_rows` as they are. One that exists is reused. Its figures count
+        its `rows` and those with `no_position`.
         """
 
         def merge(draft: Draft) -> None:
-            if previous := self.snapshots.latest(before=run_date):
-                draft.write(rolling_merge(previous.read(), new_rows, run_date, self._days))
-            else:
-                draft.write(new_rows)
+            rows = new_rows
+            if previous := self._before(run_date):
+                rows = rolling_merge(previous.rows, new_rows, run_date, self._days)
+            draft.write_counted(rows, no_position=~has_position(rows))
 
         return self.snapshots.get_or_build(run_date, merge)
 
@@ -103,28 +131,78 @@ class RollingHistory:
             for run_date in sorted(run_dates)
         ]
 
+    def _before(self, run_date: date) -> ExistingHistory | None:
+        if previous := self.snapshots.latest(before=run_date):
+            return ExistingHistory(date.fromisoformat(previous.key), previous.read())
+        return self._existing
+
+
+@dataclass(frozen=True)
+class _Ranges(JsonState):
+    """How ids are cut into ranges, and the folder, within the store, that holds each range."""
+
+    width: int
+    schema: dict
+    folders: dict[str, str]
+
+    def number(self) -> Column:
+        return F.expr(f"pmod({INCIDENT_ID} div {self.width}, {_MOST_RANGES}) AS id_range")
+
 
 class CurrentIncidents:
-    """A table with the newest version of each incident.
+    """A table with the newest version of each incident, stored by range of ids.
 
-    Every merge commits a whole new revision, so readers see the old table or the new, never a mix.
+    A merge rewrites only the ranges that its pull touches, and commits a revision that names the
+    others where they are. So readers see the old table or the new, never a mix.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, rows_per_range: int = 5_000_000) -> None:
         self.revisions = SnapshotStore(spark, f"{folder}/current", "revision")
+        self._spark = spark
+        self._rows_per_range = rows_per_range
 
     def load(self, versions: DataFrame) -> None:
         """Start the table from typed rows that may hold several versions of an incident."""
-        self.revisions.put(self.revisions.next_number(), latest_versions(versions))
+        usual_span = F.percentile_approx(F.col(INCIDENT_ID).cast("double"), [0.01, 0.99], 1000)
+        count, span = versions.agg(F.count("*"), usual_span).first()
+        ids_per_row = max((span[1] - span[0]) / count, 1) if span else 1
+        width = min(math.ceil(ids_per_row * self._rows_per_range), 2**63 - 1)
+        ranges = _Ranges(width, versions.schema.jsonValue(), {})
+        rows = latest_versions(versions).select("*", ranges.number()).hint("rebalance", "id_range")
+        self._commit(self.revisions.draft(self.revisions.next_number()), rows, ranges)
 
     def read(self) -> DataFrame:
-        """The table. After a merge, `change_type` says what that did to each row."""
-        return self.revisions.require_latest().read()
+        """The table. `change_type` says what the last merge did to each row."""
+        newest = self.revisions.require_latest()
+        ranges = _Ranges.load(self._spark, newest.path("ranges"))
+        rewritten = [number for number, at in ranges.folders.items() if newest.attempt in at]
+        untouched = self._scan(ranges, ranges.folders.keys() - set(rewritten))
+        rows = self._scan(ranges, rewritten, "change_type")
+        return rows.unionByName(untouched, allowMissingColumns=True).fillna("unchanged", "change_type")
 
     def merge(self, pages: DataFrame) -> None:
         """Insert a pull's unknown incidents and apply its newer versions, whatever their date."""
         records, rejected = screen_pull(pages, VERSION_KEY)
-        merged = upsert(self.read().drop("change_type"), latest_versions(records, _ORIGIN))
+        changes = checkpoint(latest_versions(records, _ORIGIN))
+        ranges = _Ranges.load(self._spark, self.revisions.require_latest().path("ranges"))
+        touched = {str(number) for (number,) in changes.select(ranges.number()).distinct().collect()}
+        merged = upsert(self._scan(ranges, touched & ranges.folders.keys()), changes)
         draft = self.revisions.draft(self.revisions.next_number())
-        draft.write_all({ROWS: merged, QUARANTINE: rejected})
+        draft.write(rejected, QUARANTINE)
+        self._commit(draft, merged.select("*", ranges.number()), ranges)
+
+    def _scan(self, ranges: _Ranges, numbers: Iterable[str], *text_columns: str) -> DataFrame:
+        schema = StructType.fromJson(ranges.schema)
+        for name in text_columns:
+            schema.add(name, "string")
+        paths = [f"{self.revisions.root}/{ranges.folders[number]}" for number in numbers]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _commit(self, draft: Draft, rows: DataFrame, ranges: _Ranges) -> None:
+        rows.write.partitionBy("id_range").parquet(draft.path(ROWS))
+        written = {
+            path.rpartition("=")[2]: "/".join(path.split("/")[-4:])
+            for path in files.glob(self._spark, f"{draft.path(ROWS)}/id_range=*")
+        }
+        replace(ranges, folders=ranges.folders | written).save(self._spark, draft.path("ranges"))
         draft.commit()

@@ -8,7 +8,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import checkpoint, collect_at_most, concurrently, new_workspace, small_frame
+from blotter.cluster import checkpoint, new_workspace, small_frame
 from blotter.columns import FEATURES, LABEL, ROW_ID, RUN_DATE, SERVING_FEATURES, SPLIT, TEST, TRAIN
 from blotter.operators import balancing, correlation, information, reports, sampling, validation
 from blotter.operators.pairs import FeatureRun, newest_complete_run
@@ -20,19 +20,16 @@ from blotter.sources.snapshots import QUARANTINE, SnapshotStore
 from blotter.sources.tables import read_table
 
 _STORED_COLUMNS = (ROW_ID, RUN_DATE, SPLIT, *FEATURES, LABEL)
-_MAX_RUN_DATES = 100_000
 _REPORTED_FEATURES = 10
 
 
 def read_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one snapshot per run date, the newest of them twice, and read back only that one."""
     rows = _feature_rows(spark, data_dir).select(*_STORED_COLUMNS)
-    runs = collect_at_most(rows.select(RUN_DATE).distinct(), _MAX_RUN_DATES, "run dates")
-    by_day = {day: rows.where(F.col(RUN_DATE) == day) for (day,) in runs}
     store = SnapshotStore(spark, new_workspace(spark))
-    concurrently(spark, lambda day: store.put(day, by_day[day]), by_day)
-    if by_day:
-        store.put(max(by_day), by_day[max(by_day)])
+    store.put_each(rows, RUN_DATE)
+    if newest := store.latest():
+        store.put(newest.key, rows.where(F.col(RUN_DATE) == newest.key))
         rows = store.require_latest().read()
     return rows.withColumn("snapshots", F.lit(len(store.keys())))
 

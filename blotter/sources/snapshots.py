@@ -8,12 +8,13 @@ writing a key twice doubles nothing. Expiring old folders is left to the storage
 """
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.cluster import concurrently
@@ -41,8 +42,15 @@ class Snapshot:
     tables: dict[str, dict[str, Any]] = field(default_factory=dict)
     reused: bool = False
 
+    @property
+    def attempt(self) -> str:
+        """The name of the try that wrote it."""
+        return self.folder.rpartition("/")[2]
+
     def path(self, name: str) -> str:
         """Where a table or a piece of fitted state lies."""
+        if within_store := self.tables.get(name, {}).get("path"):
+            return f"{self.folder.rsplit('/', 2)[0]}/{within_store}"
         return f"{self.folder}/{name}"
 
     def schema(self, name: str = ROWS) -> StructType:
@@ -56,7 +64,12 @@ class Snapshot:
 
     def count(self, *names: str) -> int:
         """The rows of the tables. Parquet knows them without reading any column."""
-        return self.read(*names).count()
+        observed = [self.figures(name).get("rows") for name in names or (ROWS,)]
+        return self.read(*names).count() if None in observed else sum(observed)
+
+    def figures(self, name: str = ROWS) -> dict[str, Any]:
+        """What `Draft.write_counted` observed of a table."""
+        return self.tables[name].get("figures", {})
 
 
 class Draft(Snapshot):
@@ -68,6 +81,14 @@ class Draft(Snapshot):
         self.tables[name] = rows.schema.jsonValue()
         return self.read(name)
 
+    def write_counted(self, rows: DataFrame, name: str = ROWS, **counts: Column) -> DataFrame:
+        """Write a table, noting on the way its `rows` and how many of them meet each condition."""
+        observation = Observation()
+        counted = [F.count_if(condition).alias(figure) for figure, condition in counts.items()]
+        written = self.write(rows.observe(observation, F.count("*").alias("rows"), *counted), name)
+        self.tables[name]["figures"] = observation.get
+        return written
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write several tables at the same time."""
         concurrently(self.spark, lambda name: self.write(tables[name], name), tables)
@@ -97,9 +118,8 @@ class SnapshotStore:
         if folder is None:
             return None
         tables = files.read_json(self.spark, f"{folder}/{_MANIFEST}")
-        if not all(files.exists(self.spark, f"{folder}/{name}") for name in tables):
-            return None
-        return Snapshot(self.spark, key, folder, tables, reused=True)
+        found = Snapshot(self.spark, key, folder, tables, reused=True)
+        return found if all(files.exists(self.spark, found.path(name)) for name in tables) else None
 
     def latest(self, before: Key | None = None) -> Snapshot | None:
         """The snapshot with the greatest key, optionally among those below `before`."""
@@ -131,6 +151,17 @@ class SnapshotStore:
         draft.write(rows)
         return draft.commit()
 
+    def put_each(self, rows: DataFrame, day: str) -> None:
+        """Make the rows of each date in column `day` that date's snapshot, with a single write."""
+        bulk = f"bulk-{uuid.uuid4().hex}"
+        dated = rows.withColumn("_day", F.col(day).cast("date")).dropna(subset="_day")
+        dated.hint("rebalance", "_day").write.partitionBy("_day").parquet(f"{self.root}/{bulk}")
+        for path in files.glob(self.spark, f"{self.root}/{bulk}/_day=*"):
+            key = path.rpartition("=")[2]
+            draft = self.draft(key)
+            draft.tables[ROWS] = rows.schema.jsonValue() | {"path": f"{bulk}/_day={key}"}
+            draft.commit()
+
     def get_or_build(self, key: Key, build: Callable[[Draft], object]) -> Snapshot:
         """Reuse the key's snapshot, or let `build` write it."""
         if found := self.get(key):
@@ -145,13 +176,9 @@ class SnapshotStore:
         paths = [f"{folder}/{name}" for folder in self._committed("*").values()]
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def not_stored(self, rows: DataFrame, key: Sequence[str], name: str = ROWS) -> DataFrame:
-        """The rows whose `key` is in no snapshot yet: what an insert-only merge appends."""
-        if not self.keys():
-            return rows
-        # The semi-join comes first so that a few new rows need not shuffle all the stored keys.
-        known = self.read_all(name).join(rows.select(*key).distinct(), list(key), "left_semi")
-        return rows.join(known, list(key), "left_anti").select(*rows.columns)
+    def is_committed(self, key: str, attempt: str) -> bool:
+        """Whether a certain try at a key was finished."""
+        return files.exists(self.spark, f"{self.root}/{self.key_name}={key}/{attempt}/{_MANIFEST}")
 
     def _committed(self, key_pattern: str) -> dict[str, str]:
         """Each matching key's newest committed folder: later tries sort last, and so win."""

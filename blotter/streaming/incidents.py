@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from blotter.cluster import checkpoint, small_frame
-from blotter.columns import DATE, VERSION_KEY
+from blotter.columns import DATE, UPDATED_ON, VERSION_KEY
 from blotter.functions.calendar import month_key
 from blotter.operators.history import Interval, drop_expired
 from blotter.operators.profiling import daily_counts
 from blotter.settings import DEFAULTS
 from blotter.sources.incidents import type_incidents
+from blotter.sources.ledger import KeyLedger
 from blotter.sources.snapshots import Draft
 from blotter.sources.tables import SCHEMAS
 from blotter.streaming.base import SnapshotStreamJob, StreamJob
@@ -20,6 +21,8 @@ from blotter.streaming.base import SnapshotStreamJob, StreamJob
 MONTH = "incident_month"
 
 _UNDATED = "undated"
+# Bounds the files that a batch adds to a month, without leaving a busy month to one task.
+_WRITERS_PER_MONTH = 16
 _DATE_AS_RECEIVED = "date_as_received"
 
 
@@ -46,7 +49,9 @@ class HistoryStream(StreamJob):
         return self._stored().where(F.col(MONTH) == _UNDATED).drop(MONTH)
 
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        writer = _by_month(arrivals).writeStream.format("parquet").partitionBy(MONTH)
+        writer_number = F.pmod(F.xxhash64(*VERSION_KEY), F.lit(_WRITERS_PER_MONTH))
+        gathered = _by_month(arrivals).repartition(MONTH, writer_number)
+        writer = gathered.writeStream.format("parquet").partitionBy(MONTH)
         return writer.option("path", f"{self.folder}/{self.target}")
 
     def _stored(self) -> DataFrame:
@@ -58,15 +63,16 @@ class HistoryStream(StreamJob):
 class VersionStream(SnapshotStreamJob):
     """Appends each version of an incident once, typed, however late a copy of it arrives.
 
-    The table itself remembers what was seen. A streaming `dropDuplicates` without a watermark would
-    keep every key a second time as state, and would send all copies of a row to a single task.
+    A ledger by day of publication remembers what was seen. A streaming `dropDuplicates` without a
+    watermark would keep every key as live state, and send all copies of a row to a single task.
     """
 
     source = "incidents"
     target = "versions"
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        draft.write(type_incidents(self.batches.not_stored(batch.distinct(), VERSION_KEY)))
+        ledger = KeyLedger(self.batches, VERSION_KEY, UPDATED_ON)
+        draft.write(type_incidents(ledger.admit(batch.distinct(), draft)))
 
 
 class DailyCountStream(SnapshotStreamJob):
@@ -88,7 +94,7 @@ class DailyCountStream(SnapshotStreamJob):
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
         totals = checkpoint(batch)
-        if previous := self.batches.latest():
+        if previous := self.batches.get(int(draft.key) - 1) or self.batches.latest():
             stored = previous.read()
             same = [stored[key].eqNullSafe(totals[key]) for key in ("incident_day", "district")]
             totals = stored.join(totals, same, "left_anti").unionByName(totals)

@@ -4,17 +4,14 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from blotter.cluster import checkpoint
 from blotter.models.registry import ModelRegistry, RegisteredModel
 from blotter.operators.comparison import CHAMPION
 from blotter.plans.scoring import answer_requests
+from blotter.sources.ledger import KeyLedger
 from blotter.sources.requests import screen_requests
 from blotter.sources.snapshots import QUARANTINE, ROWS, Draft
 from blotter.streaming.base import SnapshotStreamJob
 
-# The ids of all handled requests; refused ones and empty batches have no answers to go by.
-_HANDLED = "handled"
-
 
 @dataclass
 class ScoringStream(SnapshotStreamJob):
@@ -31,10 +28,10 @@ class ScoringStream(SnapshotStreamJob):
         return self.batches.read_all(QUARANTINE)
 
     def _write_batch(self, batch: DataFrame, draft: Draft) -> None:
-        new = checkpoint(self.batches.not_stored(batch.distinct(), ["request_id"], _HANDLED))
+        new = KeyLedger(self.batches, ["request_id"], "received_at").admit(batch.distinct(), draft)
         accepted, rejected = screen_requests(new)
         answers = answer_requests(accepted, self._champion())
-        draft.write_all({ROWS: answers, QUARANTINE: rejected, _HANDLED: new.select("request_id")})
+        draft.write_all({ROWS: answers, QUARANTINE: rejected})
 
     def _champion(self) -> RegisteredModel:
         if self._loaded is None or self._loaded.version != self.registry.version_of(CHAMPION):

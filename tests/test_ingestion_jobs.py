@@ -5,13 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from blotter.operators.history import Interval
+from blotter.operators.history import Interval, upsert
 from blotter.plans.ingestion import STATIONS, CurrentIncidents, RollingHistory, land_pull
 from blotter.sources.incidents import type_incidents
 from blotter.sources.snapshots import QUARANTINE, Draft
 from blotter.sources.tables import SCHEMAS, read_table
 from tests.odd_rows import incident, page_body
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 JULY = Interval(date(2025, 7, 1), date(2025, 8, 1))
 
@@ -98,3 +98,22 @@ def test_merging_a_pull_is_atomic_and_can_be_repeated(spark, folder, raw, pages,
         table.merge(pull)
         expected = zip([1, 2, 3], [None, 1, 4], changes, strict=True)
         assert_rows(table.read().select("incident_id", "ward", "change_type"), expected)
+
+
+def test_a_merge_rewrites_only_the_ranges_that_it_touches(spark, folder, raw, pages):
+    table = CurrentIncidents(spark, folder, rows_per_range=10)
+    table.load(type_incidents(raw(*map(incident, range(40)))))
+    later = datetime(2025, 1, 1)
+    table.merge(pages(page_body(incident(35, updated_on=later))))
+    table.merge(pages(page_body(incident(12, updated_on=later), incident(77))))
+    newest = Path(table.revisions.require_latest().folder.removeprefix("file:"))
+    assert {path.name for path in newest.glob("rows/id*")} == {"id_range=1", "id_range=7"}
+    changes = dict.fromkeys(range(40), "unchanged") | {12: "updated", 77: "inserted"}
+    found = table.read().selectExpr("incident_id", "change_type", "year(updated_on) = 2025")
+    assert_rows(found, [(key, change, key in (12, 35)) for key, change in changes.items()])
+
+
+def test_a_small_pull_does_not_shuffle_the_stored_rows(spark):
+    stored = spark.range(1000).selectExpr("id AS incident_id", "0 AS updated_on")
+    merged = upsert(stored, stored.where("incident_id < 5"))
+    assert "Exchange hashpartitioning" not in executed_plan(merged).partition("LeftAnti")[0]

@@ -1,6 +1,6 @@
 """The shared folder, snapshots and the metrics table."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -8,11 +8,12 @@ from urllib.parse import urlparse
 import pytest
 
 from blotter import cluster
-from blotter.errors import ConfigurationError, DataQualityError, NotFoundError
+from blotter.errors import ConfigurationError, NotFoundError
 from blotter.sources import files
+from blotter.sources.ledger import KeyLedger
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.snapshots import SnapshotStore
-from tests.support import assert_rows
+from tests.support import assert_rows, watching_jobs
 
 
 def _cluster_session(setting):
@@ -37,15 +38,13 @@ def test_a_cluster_uses_its_shared_folder_and_never_a_local_one():
         cluster.shared_folder(_cluster_session(None))
 
 
-def test_small_data_is_checked_before_it_is_broadcast_or_collected(spark):
+def test_small_data_is_checked_before_it_is_broadcast(spark):
     def is_hinted(rows):
         return "broadcast" in rows._jdf.queryExecution().analyzed().toString()
 
     assert is_hinted(cluster.broadcast_if_small(spark.range(10)))
     long_texts = spark.range(11).selectExpr("repeat('x', 1000000)")
     assert not is_hinted(cluster.broadcast_if_small(long_texts))
-    with pytest.raises(DataQualityError, match="more than 5 things"):
-        cluster.collect_at_most(spark.range(6), 5, "things")
 
 
 def test_a_json_file_is_never_replaced(spark, folder):
@@ -106,3 +105,37 @@ def test_metrics_hold_one_row_per_run_and_name(spark, frame, folder):
             ("check_a", "passed", None, "true"),
         ],
     )
+
+
+def test_many_dates_are_stored_by_as_few_jobs_as_one(spark, folder):
+    def jobs_for(days):
+        store = SnapshotStore(spark, f"{folder}/{days}")
+        rows = spark.range(120).selectExpr("id", f"DATE '2025-01-01' + int(id % {days}) AS day")
+        with watching_jobs(spark) as jobs:
+            store.put_each(rows, "day")
+        assert len(store.keys()) == days
+        newest = [(key, date(2025, 1, days)) for key in range(days - 1, 120, days)]
+        assert_rows(store.require_latest().read(), newest)
+        return len(jobs())
+
+    assert jobs_for(30) == jobs_for(2)
+
+
+def test_a_batch_meets_only_committed_keys_of_its_own_days(spark, frame, folder, monkeypatch):
+    store, opened = SnapshotStore(spark, folder, "batch"), []
+    ledger = KeyLedger(store, ["id"], "time")
+    entries = ledger.entries
+    monkeypatch.setattr(ledger, "entries", lambda days: opened.extend(entries(days)) or opened)
+    times = {1: datetime(2001, 1, 31), 2: datetime(2025, 7, 1), 3: datetime(2025, 7, 2), 4: None}
+
+    def admit(*ids, commit=True):
+        opened.clear()
+        draft = store.draft(store.next_number())
+        rows = frame([(key, times[key]) for key in ids], "id int, time timestamp_ntz")
+        admitted = sorted(row.id for row in ledger.admit(rows, draft).collect())
+        if commit:
+            draft.commit()
+        return admitted, len(opened)
+
+    assert [admit(), admit(1, 2, 4), admit(3, commit=False)] == [([], 0), ([1, 2, 4], 0), ([3], 0)]
+    assert [admit(2, 3), admit(1, 4)] == [([3], 1), ([], 2)]
