@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.columns import SERVING_FEATURES
 from blotter.errors import BlotterError, NotFoundError
-from blotter.models.registry import ModelRegistry
+from blotter.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
 from blotter.models.tuning import FULL_SEARCH, QUICK_SEARCH
-from blotter.operators.comparison import CHAMPION, compare_stored, rank_versions
+from blotter.operators.comparison import CHAMPION, compare_named, rank_versions
 from blotter.plans.features import BuildResult, FeatureBuild
 from blotter.plans.ingestion import RollingHistory
 from blotter.plans.promotion import MonthlyCycle, train_on_build
@@ -50,13 +50,13 @@ def _build_features(spark: SparkSession, args: argparse.Namespace) -> None:
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Tune, fit and register boosted trees on the newest complete feature build."""
     build = BuildResult.newest(spark, args.folder)
-    features = build.selected_features() if args.selected else SERVING_FEATURES
-    train_on_build(args.folder, build, args.space, args.alias, features).show(vertical=True)
+    train_on_build(args.folder, build, args.space, args.alias, args.features).show(vertical=True)
 
 
 def _cycle(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build features, train a challenger, promote it if it is better, and score the pull."""
-    scores = MonthlyCycle(args.folder, args.run_date, args.space).run(*_pull(spark, args.data))
+    cycle = MonthlyCycle(args.folder, args.run_date, args.space, features=args.features)
+    scores = cycle.run(*_pull(spark, args.data))
     print(f"{scores.count()} scores in {scores.folder}" if scores else "no_data")
 
 
@@ -86,9 +86,12 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Compare the champion and the challenger on the test metrics recorded at training."""
-    registry, metrics = ModelRegistry(spark, args.folder), recorded_test_metrics(spark, args.folder)
-    _emit(compare_stored(registry.aliases.read(), registry.version_table(), metrics), None)
+    """Compare a champion and a challenger on the test metrics recorded at training."""
+    names = args.champion, args.challenger
+    first, second = (ModelRegistry(spark, args.folder, name) for name in names)
+    versions = first.version_table().union(second.version_table()).distinct()
+    metrics = recorded_test_metrics(spark, args.folder)
+    _emit(compare_named(first.aliases.read(), versions, metrics, *names), None)
 
 
 def _metrics(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -130,10 +133,14 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, and look for new files at this interval: '1 minute'"},
     "--out": {"help": f"new folder for the result; without it, up to {_SHOWN_ROWS} rows are shown"},
     "--alias": {"default": CHAMPION, "help": "alias of the new version (default: %(default)s)"},
-    "--selected": {
-        "action": "store_true",
-        "help": "fit on the features that the build selected, not on the seven serving features",
+    "--serving": {
+        "dest": "features",
+        "action": "store_const",
+        "const": SERVING_FEATURES,
+        "help": "fit on the seven features that requests carry, not on those the build selected",
     },
+    "--champion": {"default": DEFAULT_MODEL_NAME, "help": "the model name that has the champion"},
+    "--challenger": {"default": DEFAULT_MODEL_NAME, "help": "the one that has the challenger"},
     "--quick": {
         "dest": "space",
         "action": "store_const",
@@ -146,10 +153,10 @@ _ARGUMENTS = {
 _COMMANDS = {
     "load-history": (_load_history, ["--data", "--folder", "--run-date"]),
     "build-features": (_build_features, ["--data", "--folder", "--run-date"]),
-    "train": (_train, ["--folder", "--alias", "--selected", "--quick"]),
-    "cycle": (_cycle, ["--data", "--folder", "--run-date", "--quick"]),
+    "train": (_train, ["--folder", "--alias", "--serving", "--quick"]),
+    "cycle": (_cycle, ["--data", "--folder", "--run-date", "--serving", "--quick"]),
     "score": (_score, ["--data", "--folder", "--out"]),
-    "compare": (_compare, ["--folder"]),
+    "compare": (_compare, ["--folder", "--champion", "--challenger"]),
     "promote": (_promote, ["--folder"]),
     "roll-back": (_roll_back, ["--folder"]),
     "models": (_models, ["--folder"]),

@@ -21,9 +21,9 @@ VECTOR = "_features"
 TARGET = "_label"
 DESCRIPTION_FILE = "classifier.json"
 
-# Fitting makes hundreds of passes, so a task should have enough rows to be worth starting.
-_MIN_PARTITION_ROWS = 8_000
-_MAX_PARTITION_ROWS = 1_000_000
+# A set in n partitions has about n times this many rows in each. Fitting makes hundreds of passes,
+# and this keeps the cost of starting and merging tasks in step with the work inside them.
+_LAYOUT_ROWS = 4_000
 # Tells MLlib that there are two classes, which saves it a pass to find out.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -44,14 +44,17 @@ class TrainingSet:
     positives: int
 
     @classmethod
-    def of(cls, train: DataFrame, features: Sequence[str]) -> "TrainingSet":
-        """Partition and sort by `row_id`, so that the input's layout cannot change a fit."""
+    def of(
+        cls, train: DataFrame, features: Sequence[str], partitions: int | None = None
+    ) -> "TrainingSet":
+        """Partition and sort by `row_id`, so that neither layout nor cluster can change a fit.
+
+        MLlib samples per partition, so `partitions` is part of a seeded model's settings. By default
+        it is the square root of the rows over 4,000: 5 for 100,000 rows and 5,000 for 10^11.
+        """
         require_feature_columns(train, features, LABEL)
         size, positives = train.agg(F.count("*"), F.count_if(LABEL)).first()
-        cores = train.sparkSession.sparkContext.defaultParallelism
-        partitions = max(
-            min(cores, math.ceil(size / _MIN_PARTITION_ROWS)), size // _MAX_PARTITION_ROWS, 1
-        )
+        partitions = partitions or max(math.ceil(math.sqrt(size / _LAYOUT_ROWS)), 1)
         rows = train.select(ROW_ID, *features, LABEL).repartition(partitions, ROW_ID)
         return cls(checkpoint(rows.sortWithinPartitions(ROW_ID)), list(features), size, positives)
 

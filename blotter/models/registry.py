@@ -45,9 +45,15 @@ class AliasTable:
         """Make the challenger of each `model_name` in `models` its champion."""
         self.replace(promoted(self.read(), models))
 
-    def roll_back(self, models: DataFrame) -> None:
-        """Make the previous champion of each `model_name` in `models` its champion again."""
-        self.replace(rolled_back(self.read(), models))
+    def roll_back(self, models: DataFrame) -> DataFrame:
+        """Make the previous champion of each `model_name` in `models` its champion again.
+
+        Returns those of the names that have none, and so stay as they are.
+        """
+        aliases = self.read()
+        self.replace(rolled_back(aliases, models))
+        previous = aliases.where(F.col("model_alias") == PREVIOUS_CHAMPION)
+        return models.select("model_name").distinct().join(previous, "model_name", "left_anti")
 
 
 @dataclass(frozen=True)

@@ -42,14 +42,10 @@ TREE_PARAMETERS = {"featuresCol": VECTOR, "labelCol": TARGET, "maxBins": 128}
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Settings of gradient boosting with logistic loss.
+    """Settings of gradient boosting with logistic loss. `feature_share` is drawn per node."""
 
-    Every level of every tree is a pass over the train rows, so the defaults favour shallow trees
-    with a high learning rate. `feature_share` is drawn per node.
-    """
-
-    max_depth: int = 2
-    learning_rate: float = 0.3
+    max_depth: int = 3
+    learning_rate: float = 0.2
     trees: int = 100
     row_share: float = 1.0
     feature_share: float = 1.0

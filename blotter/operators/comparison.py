@@ -6,11 +6,12 @@ The registry is three tables: versions (`model_name`, `model_version`, `run_id`,
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cluster import broadcast_if_small
+from blotter.cluster import broadcast_if_small, checkpoint
 from blotter.columns import LABEL, PREDICTION, PROBABILITY
+from blotter.errors import NotFoundError
 from blotter.functions.numeric import all_finite
 from blotter.operators.evaluation import evaluate
 from blotter.operators.ordering import with_row_number
@@ -95,6 +96,53 @@ def compare_stored(aliases: DataFrame, versions: DataFrame, run_metrics: DataFra
     return _side_by_side(values, ["model_name", "metric_name"], on_tie="Tie")
 
 
+def compare_across(
+    aliases: DataFrame, versions: DataFrame, run_metrics: DataFrame, min_gain: float = 0.0
+) -> DataFrame:
+    """Compare each champion with the challengers of all other model names, on recorded metrics.
+
+    Anything missing counts as 0. A pair's `recommendation` is 'PROMOTE' if the challenger's test
+    MCC is more than `min_gain` higher, else 'KEEP'.
+    """
+    measured = checkpoint(
+        aliases.where(F.col(ROLE).isin(CHAMPION, CHALLENGER))
+        .join(versions.select(*_VERSION_KEY, "run_id"), _VERSION_KEY, "left")
+        .join(final_metrics(run_metrics), "run_id", "left")
+        .fillna(0.0, list(TEST_METRICS))
+        .withColumn("mcc", F.col("test_mcc"))
+        .unpivot([ROLE, *_VERSION_KEY, "mcc"], list(TEST_METRICS), "metric_name", "value")
+    )
+    champions, challengers = (
+        measured.where(F.col(ROLE) == role)
+        .drop(ROLE)
+        .toDF(f"{role}_model", f"{role}_version", f"{role}_mcc", "metric_name", role)
+        for role in (CHAMPION, CHALLENGER)
+    )
+    gain = F.col("challenger_mcc") - F.col("champion_mcc")
+    return (
+        champions.join(challengers, "metric_name")
+        .where("champion_model <> challenger_model")
+        .select(
+            *("champion_model", "champion_version", "challenger_model", "challenger_version"),
+            *("metric_name", CHAMPION, CHALLENGER, *_outcome(on_tie="Tie")),
+            F.when(gain > min_gain, "PROMOTE").otherwise("KEEP").alias("recommendation"),
+        )
+    )
+
+
+def compare_named(
+    aliases: DataFrame, versions: DataFrame, run_metrics: DataFrame, champion: str, challenger: str
+) -> DataFrame:
+    """`compare_across` for the champion of one model name and the challenger of another."""
+    entries = []
+    for name, role in ((champion, CHAMPION), (challenger, CHALLENGER)):
+        entries.append(aliases.where((F.col("model_name") == name) & (F.col(ROLE) == role)))
+        if entries[-1].isEmpty():
+            raise NotFoundError(f"no version of {name} has the alias '{role}'")
+    compare = compare_stored if champion == challenger else compare_across
+    return compare(entries[0].union(entries[1]), versions, run_metrics)
+
+
 def compare_scores(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Compare on scores of the same `records`, told apart by role. A tie goes to the champion."""
     values = (
@@ -165,16 +213,17 @@ def _side_by_side(values: DataFrame, by: Sequence[str], on_tie: str) -> DataFram
         F.expr(f"coalesce(max(value) FILTER (WHERE {ROLE} = '{role}'), 0D) AS {role}")
         for role in (CHAMPION, CHALLENGER)
     ]
-    return (
-        values.groupBy(*by)
-        .agg(*sides)
-        .selectExpr(
-            "*",
-            "challenger - champion AS improvement",
+    return values.groupBy(*by).agg(*sides).select("*", *_outcome(on_tie))
+
+
+def _outcome(on_tie: str) -> list[Column]:
+    return [
+        F.expr("challenger - champion AS improvement"),
+        F.expr(
             "CASE WHEN challenger > champion THEN 'Challenger'"
-            f" WHEN challenger = champion THEN '{on_tie}' ELSE 'Champion' END AS winner",
-        )
-    )
+            f" WHEN challenger = champion THEN '{on_tie}' ELSE 'Champion' END AS winner"
+        ),
+    ]
 
 
 def _moved(aliases: DataFrame, models: DataFrame, moves: dict[str, str]) -> DataFrame:

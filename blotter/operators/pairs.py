@@ -19,6 +19,7 @@ class Pair:
 
     train: DataFrame
     test: DataFrame
+    source: Snapshot | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Pair":
@@ -28,7 +29,13 @@ class Pair:
     @classmethod
     def stored_in(cls, snapshot: Snapshot) -> "Pair":
         """The two tables of a stage's snapshot."""
-        return cls(snapshot.read(TRAIN), snapshot.read(TEST))
+        return cls(snapshot.read(TRAIN), snapshot.read(TEST), snapshot)
+
+    def counts(self) -> tuple[int, int]:
+        """The rows of both sets. A stored pair may know them without a job."""
+        if self.source:
+            return self.source.count(TRAIN), self.source.count(TEST)
+        return self.train.count(), self.test.count()
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Pair":
         """Apply the same step to both sets."""

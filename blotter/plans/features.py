@@ -9,12 +9,13 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, reduce
 from itertools import pairwise
+from operator import call
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.cluster import concurrently, small_frame
 from blotter.columns import (
     DATE,
     DISTANCE,
@@ -29,19 +30,20 @@ from blotter.columns import (
 from blotter.errors import ConfigurationError, NotFoundError
 from blotter.operators.balancing import balance
 from blotter.operators.cleaning import Cleaning
+from blotter.operators.correlation import correlation_matrix
 from blotter.operators.encoding import IncidentEncoder
-from blotter.operators.enrichment import enrich, has_position
+from blotter.operators.enrichment import enrich
 from blotter.operators.history import Interval
 from blotter.operators.imputation import GapFiller
 from blotter.operators.pairs import Pair
 from blotter.operators.preprocessing import Preprocessor
-from blotter.operators.profiling import incident_profile, null_profile
+from blotter.operators.profiling import HistoryProfile
 from blotter.operators.reports import balance_report, split_report
 from blotter.operators.sampling import stratified_split
 from blotter.operators.scaling import SigmaBounds, StandardScaler
 from blotter.operators.selection import FeatureSelection
 from blotter.operators.validation import require_complete
-from blotter.plans.ingestion import STATIONS, RollingHistory, land_pull
+from blotter.plans.ingestion import STATIONS, ExistingHistory, RollingHistory, land_pull
 from blotter.settings import DEFAULTS, FeatureSettings
 from blotter.sources.metrics import MetricsTable
 from blotter.sources.snapshots import ROWS, Draft, Snapshot, SnapshotStore
@@ -49,6 +51,9 @@ from blotter.sources.snapshots import ROWS, Draft, Snapshot, SnapshotStore
 log = logging.getLogger(__name__)
 
 ML_READY = "ml_ready"
+# Where a run keeps the figures of its history, and the correlations of its final train set.
+HISTORY_FIGURES = "history_figures"
+CORRELATIONS = "correlations"
 # The stages that are stored by run date, in order. The raw stage before them is stored by month.
 DATED_STAGES = (
     "merged",
@@ -89,8 +94,9 @@ class BuildResult:
 
     def records(self, stage: str, split: str | None = None) -> int:
         """The rows that a stage stored: of one split, or all together."""
-        tables = [split] if split else _ROW_TABLES
-        return sum(self._counts.get((stage, table), 0) for table in tables)
+        snapshot = self.stages[stage]
+        tables = [split] if split else [name for name in _ROW_TABLES if name in snapshot.tables]
+        return snapshot.count(*tables)
 
     def pair(self, stage: str = ML_READY) -> Pair:
         """A stage's train and test sets."""
@@ -140,18 +146,6 @@ class BuildResult:
             for before, stage in pairwise(sizes)
         }
 
-    @cached_property
-    def _counts(self) -> dict[tuple[str, str], int]:
-        """The rows of every stage's tables, all counted by one job."""
-        tagged = [
-            snapshot.read(table).selectExpr(f"'{stage}' AS stage", f"'{table}' AS name")
-            for stage, snapshot in self.stages.items()
-            for table in _ROW_TABLES
-            if table in snapshot.tables
-        ]
-        counted = reduce(DataFrame.union, tagged).groupBy("stage", "name").count()
-        return {(stage, table): count for stage, table, count in counted.collect()}
-
 
 def stored_selection(ml_ready: Snapshot) -> FeatureSelection:
     """The scores and choice of features behind a model-ready pair."""
@@ -178,7 +172,6 @@ class FeatureBuild:
         settings: FeatureSettings = DEFAULTS,
         on_written: Callable[[str, str], None] | None = None,
     ) -> None:
-        self.history = RollingHistory(spark, folder, settings.window_days)
         self.metrics = MetricsTable(spark, folder)
         self._spark = spark
         self._folder = folder
@@ -186,40 +179,57 @@ class FeatureBuild:
         self._settings = settings
         self._on_written = on_written
 
-    def run(self, pages: DataFrame, stations: DataFrame) -> BuildResult:
-        """Build everything from a pull's pages and the raw station list."""
+    def run(
+        self, pages: DataFrame, stations: DataFrame, existing: ExistingHistory | None = None
+    ) -> BuildResult:
+        """Build everything from a pull's pages and the raw station list.
+
+        `existing` is the history to build on if the folder has none from an earlier run.
+        """
         if self._run_date.day != 1:
             # A second run within a month would find that month landed, and merge it again.
             raise ConfigurationError(f"{self._run_date} is not the first day of a month")
         month = Interval.month_before(self._run_date).start
-        interval = self.history.interval_to_pull(self._run_date)
-        raw = land_pull(self._folder, month, interval, pages, stations)
+        history = RollingHistory(self._spark, self._folder, self._settings.window_days, existing)
+        raw = land_pull(self._folder, month, history.interval_to_pull(self._run_date), pages, stations)
         if raw is None:
             return BuildResult({})
-        stages = {"raw": raw}
-        stages["merged"] = self.history.advance(self._run_date, raw.read())
-        self._profile(stages["merged"].read())
-        stages["enriched"] = self.enrich(stages["merged"].read(), raw.read(STATIONS))
-        stages["split"] = self.split(stages["enriched"].read())
-        stages["outliers"] = self.trim(Pair.stored_in(stages["split"]))
-        stages["encoded"] = self.encode(Pair.stored_in(stages["outliers"]))
-        stages["scaled"] = self.scale(Pair.stored_in(stages["encoded"]))
-        stages["balanced"] = self.balance(stages["scaled"].read(TRAIN))
-        test = stages["scaled"].read(TEST)
-        stages[ML_READY] = self.select(Pair(stages["balanced"].read().select(*test.columns), test))
-        result = BuildResult(stages)
+        merged = history.advance(self._run_date, raw.read())
+        # No stage waits for the figures of the history, so those are taken alongside.
+        work = [lambda: self._model_stages(raw, merged), lambda: self._profile(merged)]
+        result = BuildResult(concurrently(self._spark, call, work)[0])
+        selected, train = sorted(result.selected_features()), result.pair().train
+        self._stage(CORRELATIONS, lambda draft: draft.write(_correlations(train, selected)))
         self._report("summary", result.summary | result.funnel)
         return result
 
+    def figures(self) -> DataFrame:
+        """The stored monitoring figures of a finished run, as one row of lists.
+
+        They are the history's records per day, its ten most frequent districts and offence types,
+        and row by row the correlations of the selected features in the final train set.
+        """
+        history, correlations, ml_ready = map(self._stored, (HISTORY_FIGURES, CORRELATIONS, ML_READY))
+
+        def listed(rows: DataFrame, order: list[str], **lists: str) -> list[Column]:
+            entries = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, *lists.values()]))))
+            ordered = rows.agg(entries).scalar()
+            return [ordered[column].alias(name) for name, column in lists.items()]
+
+        days, tops, rank = history.read("days"), history.read("top_categories"), ["category_rank"]
+        districts, types = (tops.dropna(subset=name) for name in ("district", "primary_type"))
+        return small_frame(self._spark, [(self._run_date,)], "run_date date").select(
+            "run_date",
+            *listed(days, ["incident_day"], days="incident_day", day_records="records"),
+            *listed(districts, rank, top_districts="district", district_records="records"),
+            *listed(types, rank, top_types="primary_type", type_records="records"),
+            F.lit(sorted(stored_selection(ml_ready).kept)).cast("array<string>").alias("feature_names"),
+            *listed(correlations.read(), ["feature_a", "feature_b"], correlations="correlation"),
+        )
+
     def enrich(self, incidents: DataFrame, stations: DataFrame) -> Snapshot:
         """Add station and calendar columns to the typed incidents that have a position."""
-
-        def build(draft: Draft) -> None:
-            draft.write(enrich(incidents, stations))
-            unplaced = incidents.where(~has_position(incidents)).count()
-            self._report("enriched", {"records": draft.count(), "no_position": unplaced})
-
-        return self._stage("enriched", build)
+        return self._stage("enriched", lambda draft: draft.write_counted(enrich(incidents, stations)))
 
     def split(self, enriched: DataFrame) -> Snapshot:
         """Clean the rows, drop their date and description, and split them by class."""
@@ -242,11 +252,12 @@ class FeatureBuild:
             bounds = SigmaBounds.fit(pair.train, DISTANCE, self._settings.outlier_sigmas)
             bounds.save(self._spark, draft.path(_FITTED))
             self._write_pair("outliers", draft, pair.transform(bounds.transform))
+            train_records, test_records = pair.counts()
             figures = {
                 "lower_bound": bounds.lower,
                 "upper_bound": bounds.upper,
-                "train_outliers": pair.train.count() - draft.count(TRAIN),
-                "test_outliers": pair.test.count() - draft.count(TEST),
+                "train_outliers": train_records - draft.count(TRAIN),
+                "test_outliers": test_records - draft.count(TEST),
             }
             self._report("outliers", figures)
 
@@ -279,7 +290,8 @@ class FeatureBuild:
 
         def build(draft: Draft) -> None:
             balanced = balance(train, present_in(train, FEATURES), self._settings)
-            report = balance_report(train, draft.write(balanced.withColumn(SPLIT, F.lit(TRAIN))))
+            stored = draft.write_counted(balanced.withColumn(SPLIT, F.lit(TRAIN)))
+            report = balance_report(train, stored)
             self.metrics.record_rows(self._run_name("balance"), report, by=["stage"])
 
         return self._stage("balanced", build)
@@ -297,9 +309,31 @@ class FeatureBuild:
 
         return self._stage(ML_READY, build)
 
-    def _profile(self, merged: DataFrame) -> None:
-        if not self.metrics.has(self._run_name("raw")):
-            self._report("raw", quality_figures(incident_profile(merged), null_profile(merged)))
+    def _model_stages(self, raw: Snapshot, merged: Snapshot) -> dict[str, Snapshot]:
+        stages = {"raw": raw, "merged": merged}
+        stages["enriched"] = self.enrich(merged.read(), raw.read(STATIONS))
+        stages["split"] = self.split(stages["enriched"].read())
+        stages["outliers"] = self.trim(Pair.stored_in(stages["split"]))
+        stages["encoded"] = self.encode(Pair.stored_in(stages["outliers"]))
+        stages["scaled"] = self.scale(Pair.stored_in(stages["encoded"]))
+        stages["balanced"] = self.balance(stages["scaled"].read(TRAIN))
+        test = stages["scaled"].read(TEST)
+        stages[ML_READY] = self.select(Pair(stages["balanced"].read().select(*test.columns), test))
+        return stages
+
+    def _profile(self, merged: Snapshot) -> None:
+        def build(draft: Draft) -> None:
+            profile = HistoryProfile.of(merged.read())
+            draft.write_all({"days": profile.days(), "top_categories": profile.top_categories()})
+            self._report("raw", profile.figures() | merged.figures())
+
+        self._stage(HISTORY_FIGURES, build)
+
+    def _stored(self, stage: str) -> Snapshot:
+        snapshot = SnapshotStore(self._spark, f"{self._folder}/{stage}").get(self._run_date)
+        if snapshot is None:
+            raise NotFoundError(f"the run of {self._run_date} has stored no {stage}")
+        return snapshot
 
     def _stage(self, stage: str, build: Callable[[Draft], None]) -> Snapshot:
         store = SnapshotStore(self._spark, f"{self._folder}/{stage}")
@@ -309,7 +343,7 @@ class FeatureBuild:
 
     def _write_pair(self, stage: str, draft: Draft, pair: Pair) -> None:
         for split, rows in ((TRAIN, pair.train), (TEST, pair.test)):
-            draft.write(rows, split)
+            draft.write_counted(rows, split)
             if self._on_written:
                 self._on_written(stage, split)
 
@@ -320,5 +354,12 @@ class FeatureBuild:
         return f"{report}_{self._run_date}"
 
 
+def _correlations(train: DataFrame, features: list[str]) -> DataFrame:
+    if len(features) > 1:
+        return correlation_matrix(train, features)
+    schema = "feature_a string, feature_b string, pairs bigint, correlation double"
+    return small_frame(train.sparkSession, [], schema)
+
+
 def _percent(part: int, whole: int) -> float:
     return 100 * part / whole if whole else 0.0

@@ -80,6 +80,11 @@ def compare_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.compare_stored(aliases, versions, run_metrics)
 
 
+def compare_across_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion against the challengers of the other model names, with a recommendation."""
+    return comparison.compare_across(*_registry_tables(spark, data_dir))
+
+
 def promote_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Promote each challenger with a better recorded MCC, and show the aliases as stored after."""
     aliases, versions, run_metrics = _registry_tables(spark, data_dir)
@@ -93,11 +98,15 @@ def promote_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roll_back_champions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the previous champion of every model that has one, and return the stored aliases."""
+    """Restore the previous champion of every model that has one, and return the stored aliases.
+
+    The models that have none are reported in the metrics table.
+    """
     aliases = read_table(spark, data_dir, "model_aliases")
     table = AliasTable(spark, new_workspace(spark))
     table.replace(aliases)
-    table.roll_back(aliases.select("model_name"))
+    skipped = table.roll_back(aliases).selectExpr("model_name", "false AS has_previous_champion")
+    inputs.new_metrics(spark).record_rows("not_rolled_back", skipped, by=["model_name"])
     return table.read()
 
 

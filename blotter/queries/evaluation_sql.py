@@ -148,6 +148,23 @@ STORED_COMPARISONS = f"""
     LEFT JOIN finals a ON a.run_id = champion_run AND a.metric_name = m.metric_name
     LEFT JOIN finals b ON b.run_id = challenger_run AND b.metric_name = m.metric_name"""
 
+CROSS_MODEL_COMPARISONS = f"""
+    WITH sides AS (
+        SELECT model_name, model_alias, model_version, metric_name, coalesce(value, 0) AS value
+        FROM (SELECT *, unnest({_TEST_METRICS}) AS metric_name FROM model_aliases)
+        LEFT JOIN model_versions USING (model_name, model_version)
+        LEFT JOIN ({_FINAL_VALUES}) USING (run_id, metric_name)
+    )
+    SELECT a.model_name AS champion_model, a.model_version AS champion_version,
+        b.model_name AS challenger_model, b.model_version AS challenger_version, metric_name,
+        a.value AS champion, b.value AS challenger, b.value - a.value AS improvement,
+        ['Champion', 'Tie', 'Challenger'][2 + sign(improvement)] AS winner,
+        if(bool_or(metric_name = 'test_mcc' AND b.value > a.value)
+            OVER (PARTITION BY a.model_name, b.model_name), 'PROMOTE', 'KEEP') AS recommendation
+    FROM sides a JOIN sides b USING (metric_name)
+    WHERE a.model_alias = 'champion' AND b.model_alias = 'challenger'
+        AND a.model_name <> b.model_name"""
+
 PROMOTIONS = f"""
     SELECT model_name, improvement AS mcc_gain,
         if(improvement > 0, 'PROMOTE', 'KEEP') AS recommendation,

@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cluster import concurrently, new_workspace, spread
+from blotter.cluster import checkpoint, concurrently, new_workspace, small_frame, spread
 from blotter.columns import (
     FEATURES,
     LABEL,
@@ -22,7 +22,7 @@ from blotter.errors import NotFoundError
 from blotter.models.adaboost import fit_adaboost
 from blotter.models.base import Classifier, TrainingSet
 from blotter.models.catalog import Trainer
-from blotter.models.knn import fit_knn
+from blotter.models.knn import KnnClassifier
 from blotter.models.linear import MEMBER_PROBABILITIES
 from blotter.models.newton import fit_bagged_logistic, fit_linear_svm, fit_logistic
 from blotter.models.registry import ModelRegistry
@@ -33,17 +33,21 @@ from blotter.models.trees import (
     fit_random_forest,
 )
 from blotter.models.tuning import QUICK_SEARCH, SearchSpace, out_of_fold_scores, search_settings
+from blotter.operators.balancing import balance
 from blotter.operators.comparison import CHALLENGER, CHAMPION
 from blotter.operators.evaluation import evaluate
-from blotter.operators.pairs import newest_complete_run
+from blotter.operators.pairs import Pair, newest_complete_run
 from blotter.operators.sampling import FOLD
+from blotter.plans.features import ML_READY, FeatureBuild
 from blotter.plans.promotion import compare_live
 from blotter.plans.training import importance_table, train_leaderboard, train_version
 from blotter.queries import inputs
+from blotter.sources.snapshots import SnapshotStore
 from blotter.sources.tables import read_table
 
 _SCORED = (ROW_ID, LABEL, PROBABILITY, PREDICTION)
 _COUNTS = ("records", "positives", "tp", "fp", "fn", "tn")
+_RANKED_BY = ("accuracy", "weighted_f1", "mcc", "auc")
 _TOP_FEATURES = 20
 
 
@@ -63,8 +67,14 @@ def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save a linear support vector machine, and let it decide the test rows."""
-    return _test_scores(spark, data_dir, fit_linear_svm).select(ROW_ID, LABEL, PREDICTION)
+    """Fit and save a linear support vector machine, and let it decide the test rows.
+
+    It is fitted on the balanced train rows. It has no probability whose threshold could be moved,
+    and on the rows as they are it would almost never predict an arrest.
+    """
+    pair = _balanced_pair(spark, data_dir)
+    model = _saved(spark, fit_linear_svm(inputs.serving_set(pair)))
+    return model.score(pair.test).select(ROW_ID, LABEL, PREDICTION)
 
 
 def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +100,9 @@ def train_adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify each test row by the vote of its ten nearest train rows."""
     pair = inputs.newest_pair(spark, data_dir)
-    train = inputs.serving_set(pair)
-    return fit_knn(train).score(spread(pair.test).where(F.lit(train.size > 0))).select(*_SCORED)
+    voters = KnnClassifier(list(SERVING_FEATURES), pair.train, voters=10)
+    test = spread(pair.test.select(ROW_ID, *SERVING_FEATURES, LABEL))
+    return voters.score(test.where(F.lit(not pair.train.isEmpty()))).select(*_SCORED)
 
 
 def tune_boosted_trees(
@@ -122,9 +133,21 @@ def top_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save eight kinds of classifier, and rank them by their MCC on the test rows."""
     pair = inputs.newest_pair(spark, data_dir)
-    return train_leaderboard(new_workspace(spark), pair, SERVING_FEATURES).selectExpr(
-        "model_name", "int(mcc_rank) AS mcc_rank", *_COUNTS, "accuracy", "weighted_f1", "mcc", "auc"
-    )
+    board = train_leaderboard(new_workspace(spark), pair, SERVING_FEATURES)
+    return board.selectExpr("model_name", "int(mcc_rank) AS mcc_rank", *_COUNTS, *_RANKED_BY)
+
+
+def balanced_model_leaderboard(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Choose a champion and a challenger among eight classifiers fitted on balanced train rows.
+
+    They are ranked by their MCC on the untouched test rows. Without train rows there is no ranking.
+    """
+    pair = _balanced_pair(spark, data_dir)
+    board = train_leaderboard(folder or new_workspace(spark), pair, SERVING_FEATURES)
+    standing = ("int(mcc_rank) AS mcc_rank", "model_alias", "fit_records", "fit_arrests")
+    return board.where("fit_records > 0").selectExpr("model_name", *standing, *_COUNTS, *_RANKED_BY)
 
 
 def train_and_register(
@@ -134,11 +157,49 @@ def train_and_register(
     run = newest_complete_run(read_table(spark, data_dir, "feature_rows"))
     if run.run_date is None:
         raise NotFoundError("no run date has both a train set and a test set")
-    results = train_version(folder or new_workspace(spark), run.pair, SERVING_FEATURES, space)
+    search = search_settings(run.pair.train, SERVING_FEATURES, space)
+    results = train_version(folder or new_workspace(spark), run.pair, SERVING_FEATURES, search)
     weighted = ("weighted_precision", "weighted_recall", "weighted_f1")
     return results.select(SPLIT, "model_version", *_COUNTS, "accuracy", *weighted, "mcc", "auc")
 
 
+def train_on_selected_features(
+    spark: SparkSession, data_dir: str, space: SearchSpace = QUICK_SEARCH, folder: str | None = None
+) -> DataFrame:
+    """Balance, select and store the model-ready pair, then tune and register a champion on it.
+
+    Returns the reloaded model's scores for the test rows, each with the values that it saw. If
+    selection keeps no feature, there is no model and no row.
+    """
+    folder = folder or new_workspace(spark)
+    run = newest_complete_run(read_table(spark, data_dir, "feature_rows"))
+    scaled = run.pair.transform(lambda rows: rows.select(ROW_ID, *FEATURES, LABEL))
+    build = FeatureBuild(spark, folder, run.run_date or inputs.RUN_DAY)
+    balanced = build.balance(scaled.train).read().select(*scaled.train.columns)
+    build.select(Pair(balanced, scaled.test))
+
+    ready = Pair.stored_in(SnapshotStore(spark, f"{folder}/{ML_READY}").require_latest())
+    features = [name for name in ready.train.columns if name in FEATURES]
+    if not features:
+        return small_frame(
+            spark,
+            [],
+            "row_id bigint, arrest boolean, feature_names array<string>, feature_values"
+            " array<double>, fit_records bigint, probability double, prediction boolean",
+        )
+    train_version(folder, ready, features, search_settings(scaled.train, features, space, FEATURES))
+    model = ModelRegistry(spark, folder).load(CHAMPION).classifier
+    return model.score(ready.test).select(
+        ROW_ID,
+        LABEL,
+        F.lit(model.features).alias("feature_names"),
+        F.array(*model.features).alias("feature_values"),
+        F.lit(ready.counts()[0]).cast("bigint").alias("fit_records"),
+        PROBABILITY,
+        PREDICTION,
+    )
+
+
 def compare_models_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a saved champion of boosted trees with a saved forest on the same test rows."""
     pair = inputs.newest_pair(spark, data_dir)
@@ -151,6 +212,12 @@ def compare_models_live(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.drop("model_name").withColumnRenamed("records", "test_records")
 
 
+def _balanced_pair(spark: SparkSession, data_dir: str) -> Pair:
+    pair = inputs.newest_pair(spark, data_dir)
+    balanced = balance(pair.train, FEATURES).select(ROW_ID, *SERVING_FEATURES, LABEL)
+    return Pair(checkpoint(balanced), pair.test)
+
+
 def _saved(spark: SparkSession, model: Classifier) -> Classifier:
     model.save(spark, new_workspace(spark))
     return model

@@ -37,15 +37,19 @@ class MetricsTable:
     def record_rows(self, report: str, rows: DataFrame, by: Sequence[str] = ()) -> None:
         """Store a report with one row per run. A run is named by the report and its `by` values."""
         run = F.concat_ws("_", F.lit(report), *[F.col(name).cast("string") for name in by])
+        self.record_runs(report, rows.withColumn("run", run).drop(*by))
+
+    def record_runs(self, report: str, rows: DataFrame) -> None:
+        """Store a report whose rows carry the name of their `run`."""
         cells = [
             f"'{column.name}', double({quoted(column.name)}), string(NULL)"
             if isinstance(column.dataType, NumericType)
             else f"'{column.name}', double(NULL), string({quoted(column.name)})"
             for column in rows.schema
-            if column.name not in by
+            if column.name != "run"
         ]
         figures = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, value, text)")
-        self._reports.put(report, rows.select(run.alias("run"), figures))
+        self._reports.put(report, rows.select("run", figures))
 
     def has(self, report: str) -> bool:
         """Whether a report of this name is stored."""

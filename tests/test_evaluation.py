@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from blotter.errors import NotFoundError
 from blotter.models.registry import AliasTable
 from blotter.operators import comparison, evaluation
 from blotter.sources.tables import SCHEMAS, read_table
@@ -96,3 +97,21 @@ def test_promoting_again_promotes_nothing(spark, small_dir):
 
     assert not winners(aliases).isEmpty()
     assert winners(comparison.promoted(aliases, winners(aliases))).isEmpty()
+
+
+def test_two_named_models_are_compared_only_if_each_has_its_alias(frame):
+    aliases = frame([("trees", "champion", 1), ("forest", "challenger", 2)], SCHEMAS["model_aliases"])
+    versions = frame([("forest", 2, "run", "READY", None)], SCHEMAS["model_versions"])
+    metrics = frame([("run", "test_mcc", 0.5, 0, None)], SCHEMAS["run_metrics"])
+    compared = comparison.compare_named(aliases, versions, metrics, "trees", "forest")
+    expected = [(0.5, "Challenger", "PROMOTE")] + [(0.0, "Tie", "PROMOTE")] * 5
+    assert_rows(compared.select("improvement", "winner", "recommendation"), expected)
+    with pytest.raises(NotFoundError, match="forest has the alias 'champion'"):
+        comparison.compare_named(aliases, versions, metrics, "forest", "trees")
+
+
+def test_a_rollback_names_the_models_that_it_leaves_alone(spark, frame, folder):
+    aliases = frame([("a", "previous_champion", 1), ("b", "champion", 2)], SCHEMAS["model_aliases"])
+    table = AliasTable(spark, folder)
+    table.replace(aliases)
+    assert_rows(table.roll_back(aliases), [("b",)])

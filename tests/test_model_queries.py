@@ -1,18 +1,24 @@
 """Queries that fit models, checked by their accuracy on held-out rows and against each other."""
 
 import json
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from blotter import cli
 from blotter.cluster import concurrently
 from blotter.columns import FEATURES, SERVING_FEATURES
 from blotter.errors import NotFoundError
+from blotter.models.registry import AliasTable
+from blotter.models.tuning import SearchSpace
+from blotter.plans.features import ML_READY, stored_selection
 from blotter.queries import scoring, streams, training
 from blotter.queries.feature_sets_sql import NEWEST_PAIR
 from blotter.queries.ingestion_sql import LANDED_MONTH
 from blotter.queries.scoring_sql import REQUEST_STATUSES
+from blotter.sources.snapshots import SnapshotStore
 from blotter.sources.tables import read_table
 from tests.support import auc_by_pairs, logistic_optimum, sql_frame
 
@@ -22,6 +28,8 @@ GOOD_AUC = 0.75
 # Longest first. Fitting mostly waits for small jobs, so the queries are run side by side.
 QUERIES = [
     training.train_and_register,
+    training.train_on_selected_features,
+    training.balanced_model_leaderboard,
     training.model_leaderboard,
     training.tune_boosted_trees,
     scoring.score_raw_incidents,
@@ -44,8 +52,19 @@ QUERIES = [
 
 
 @pytest.fixture(scope="module")
-def results(spark, medium_dir):
-    tables = concurrently(spark, lambda query: query(spark, medium_dir).toArrow(), QUERIES)
+def folders(tmp_path_factory):
+    return {name: str(tmp_path_factory.mktemp(name)) for name in ("selected", "balanced")}
+
+
+@pytest.fixture(scope="module")
+def results(spark, medium_dir, folders):
+    short = SearchSpace(trials=2, max_depth=(3, 4), learning_rate=(0.2, 0.5), trees=(10, 20))
+    options = {
+        training.train_on_selected_features: {"space": short, "folder": folders["selected"]},
+        training.balanced_model_leaderboard: {"folder": folders["balanced"]},
+    }
+    runs = [partial(query, spark, medium_dir, **options.get(query, {})) for query in QUERIES]
+    tables = concurrently(spark, lambda run: run().toArrow(), runs)
     return {query: table.to_pandas() for query, table in zip(QUERIES, tables, strict=True)}
 
 
@@ -95,6 +114,7 @@ def test_the_search_marks_its_best_trial(results, pair):
     assert np.allclose(np.stack(trials.fold_scores).mean(axis=1), trials.mean_score)
     assert list(trials[trials.best].mean_score) == [trials.mean_score.max()]
     assert trials.mean_score.max() > 0.45
+    assert trials.max_depth.nunique() == 3 and np.ptp(trials.trees) > 25
 
 
 def test_cross_validation_scores_each_real_row_once(results, pair):
@@ -122,13 +142,51 @@ def test_the_leaderboard_ranks_eight_models_on_all_test_rows(results, pair):
     assert board.auc[["random_forest", "adaboost", "boosted_trees"]].min() > GOOD_AUC
 
 
-@pytest.mark.parametrize("name", ["decision_tree", "linear_svm"])
-def test_a_baseline_alone_decides_as_on_the_leaderboard(results, pair, name):
-    scores = results[getattr(training, f"train_{name}")]
+def test_a_single_tree_alone_decides_as_on_the_leaderboard(results, pair):
+    scores = results[training.train_decision_tree]
     accuracy = (scores.prediction == scores.arrest).mean()
     board = results[training.model_leaderboard].set_index("model_name")
     assert len(scores) == len(pair["test"]) and accuracy > 0.8
-    assert accuracy == pytest.approx(board.accuracy[name])
+    assert accuracy == pytest.approx(board.accuracy["decision_tree"])
+
+
+def test_the_svm_finds_arrests_as_on_the_balanced_leaderboard(results, pair):
+    scores = results[training.train_linear_svm]
+    mcc = np.corrcoef(scores.prediction, scores.arrest)[0, 1]
+    board = results[training.balanced_model_leaderboard].set_index("model_name")
+    assert len(scores) == len(pair["test"]) and scores.prediction[scores.arrest].mean() > 0.5
+    assert mcc > 0.2 and mcc == pytest.approx(board.mcc["linear_svm"])
+
+
+def test_the_balanced_leaderboard_appoints_its_two_best(
+    spark, results, pair, folders, capsys, monkeypatch
+):
+    board = results[training.balanced_model_leaderboard].sort_values("mcc_rank")
+    grown = (~pair["train"].arrest).sum() // 2
+    assert set(zip(board.fit_arrests, board.fit_records)) == {(grown, grown + 5 * grown // 4)}
+    assert list(board.records) == [len(pair["test"])] * 8 and board.mcc.is_monotonic_decreasing
+    assert (4 * board.tp >= board.positives).all() and board.mcc.min() > 0.05
+    assert list(board.model_alias.fillna("")) == ["champion", "challenger", *[""] * 6]
+
+    first, second = board.model_name[:2]
+    aliases = AliasTable(spark, folders["balanced"]).read()
+    assert_rows(aliases, [(first, "champion", 1), (second, "challenger", 1)])
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    names = ["--champion", first, "--challenger", second]
+    cli.main(["compare", "--folder", folders["balanced"], *names])
+    shown = capsys.readouterr().out
+    assert shown.count("KEEP") == 6 and all(str(mcc)[:8] in shown for mcc in board.mcc[:2])
+
+
+def test_a_model_on_the_selection_saves_its_feature_order(spark, results, pair, folders):
+    scores = results[training.train_on_selected_features]
+    ml_ready = SnapshotStore(spark, f"{folders['selected']}/{ML_READY}").require_latest()
+    selected, test = stored_selection(ml_ready).kept, pair["test"].loc[scores.row_id]
+    assert set(map(tuple, scores.feature_names)) == {tuple(selected)} != {SERVING_FEATURES}
+    assert np.array_equal(np.stack(scores.feature_values), test[selected])
+    grown = (~pair["train"].arrest).sum() // 2
+    assert set(scores.fit_records) == {grown + 5 * grown // 4} and len(test) == len(pair["test"])
+    assert auc_by_pairs(test.arrest, scores.probability) > GOOD_AUC
 
 
 def test_the_training_job_reports_both_splits_of_version_one(results, pair):

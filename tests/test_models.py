@@ -2,6 +2,7 @@
 
 import json
 import math
+from datetime import datetime
 from functools import partial
 
 import numpy as np
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from blotter.errors import DataQualityError, NotFoundError
+from blotter.models import adaboost, tuning
 from blotter.models.adaboost import fit_adaboost
 from blotter.models.base import ConstantClassifier, TrainingSet
 from blotter.models.catalog import TRAINERS, load_classifier
@@ -20,8 +22,9 @@ from blotter.models.newton import (
 )
 from blotter.models.registry import ModelRegistry
 from blotter.models.trees import BoostingSettings, fit_boosted_trees
-from blotter.models.tuning import FULL_SEARCH
-from blotter.plans.scoring import PredictionLog
+from blotter.models.tuning import FULL_SEARCH, SearchSpace
+from blotter.plans.scoring import PredictionLog, as_answers
+from blotter.queries import scoring
 from blotter.sources.requests import screen_requests
 from tests.odd_rows import instance
 from tests.support import assert_rows, logistic_optimum, tuples
@@ -119,6 +122,60 @@ def test_seeded_fits_do_not_depend_on_the_input_layout(rows, train):
     assert tuples(fit(train).score(rows)) == tuples(fit(shuffled).score(rows))
 
 
+def test_seeded_fits_do_not_depend_on_the_cores(spark, rows):
+    x, y, noise = np.random.default_rng(2).normal(size=(3, 25_000))
+    table = {"row_id": np.arange(25_000), "x": x, "y": y, "arrest": x * y + noise > 0.5}
+    many, settings = spark.createDataFrame(pa.table(table)), spark.sparkContext._jsc.sc().conf()
+
+    def scores(cores):
+        settings.set("spark.default.parallelism", str(cores))
+        try:
+            assert spark.sparkContext.defaultParallelism == cores
+            train = TrainingSet.of(many, FEATURES)
+            names = ("boosted_trees", "random_forest", "decision_tree")
+            return [tuples(SMALL_TRAINERS[name](train).score(rows)) for name in names]
+        finally:
+            settings.remove("spark.default.parallelism")
+
+    for on_two, on_five in zip(scores(2), scores(5), strict=True):
+        assert_rows(on_two, on_five)
+
+
+def test_adaboost_seldom_checkpoints_and_leaves_nothing_cached(spark, train, monkeypatch):
+    cuts = []
+    monkeypatch.setattr(adaboost, "checkpoint", lambda rows: cuts.append(rows) or rows.checkpoint())
+    assert len(fit_adaboost(train, max_trees=9, max_depth=1).trees) == 9 and len(cuts) == 1
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+def test_a_search_balances_what_it_fits_on_and_validates_only_real_rows(rows, monkeypatch):
+    fitted, validated, evaluate = [], [], tuning.evaluate
+
+    def fit(train, _):
+        fitted.append(train.positives / train.size)
+        return ConstantClassifier.fit(train)
+
+    monkeypatch.setattr(tuning, "fit_boosted_trees", fit)
+    monkeypatch.setattr(tuning, "evaluate", lambda s, by: validated.append(s) or evaluate(s, by))
+    skewed = rows.where("NOT arrest OR row_id % 3 = 0")
+    tuning.search_settings(skewed, ["x"], SearchSpace(trials=1), balance_on=FEATURES)
+    assert fitted == pytest.approx([4 / 9] * 3, abs=0.005)
+    assert_rows(validated[0].select("arrest"), tuples(skewed.select("arrest")))
+
+
+def test_a_saved_champion_scores_without_a_new_fit(spark, small_dir, folder, monkeypatch):
+    ModelRegistry(spark, folder).register(ConstantClassifier([], 0.25), "champion")
+    monkeypatch.delattr(scoring, "fit_boosted_trees")
+    for query in (scoring.score_batch, scoring.score_requests):
+        assert_rows(query(spark, small_dir, folder).select("probability").distinct(), [(0.25,)])
+
+
+def test_answers_round_the_printed_decimal_with_halves_to_even(frame):
+    scores = frame(zip([0.12345, 0.12355, 0.00005, 0.00015, 0.49996]), "probability double")
+    rounded = [row.probability for row in as_answers(scores).collect()]
+    assert rounded == [0.1234, 0.1236, 0.0, 0.0002, 0.5]
+
+
 def test_adaboost_reweights_mistakes_by_the_odds_of_being_right(train):
     model = SMALL_TRAINERS["adaboost"](train)
     weights = np.ones(train.size)
@@ -170,8 +227,8 @@ def test_the_prediction_log_takes_each_request_once(spark, frame, folder):
     audit_log = PredictionLog(spark, folder)
     for request_ids in ([1], [1, 2]):
         requests = frame(
-            [(key, "/predict", body) for key in request_ids],
-            "request_id bigint, endpoint string, body string",
+            [(key, datetime(2025, 7, key), "/predict", body) for key in request_ids],
+            "request_id bigint, received_at timestamp_ntz, endpoint string, body string",
         )
         audit_log.append(screen_requests(requests).accepted, registry.load())
     extras = audit_log.read().where("input_value IS DISTINCT FROM '0.25'")

@@ -2,7 +2,9 @@
 
 import math
 import re
+import shutil
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +22,12 @@ from blotter.columns import (
     TRAIN,
 )
 from blotter.errors import ConfigurationError
+from blotter.models.base import ConstantClassifier, TrainingSet
 from blotter.models.registry import ModelRegistry
+from blotter.models.trees import fit_decision_tree
+from blotter.models.tuning import SearchSpace
 from blotter.operators.pairs import Pair
+from blotter.plans import promotion
 from blotter.plans.features import DATED_STAGES, ML_READY, BuildResult, FeatureBuild
 from blotter.plans.promotion import MonthlyCycle
 from blotter.queries import inputs, monthly
@@ -40,10 +46,11 @@ def folders(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def results(spark, odd_dir, folders):
+    short = SearchSpace(trials=2, max_depth=(3, 4), learning_rate=(0.2, 0.5), trees=(10, 20))
     queries = {
         "unbroken": monthly.monthly_feature_build,
         "resumed": monthly.resume_feature_build,
-        "cycle": monthly.retrain_and_promote,
+        "cycle": partial(monthly.retrain_and_promote, space=short),
     }
     frames = concurrently(spark, lambda name: queries[name](spark, odd_dir, folders[name]), queries)
     return dict(zip(queries, frames, strict=True))
@@ -97,6 +104,23 @@ def test_the_summary_counts_what_was_stored(spark, odd_dir, folders, build, expe
     assert 100 * stage_by_stage == pytest.approx(summary.overall_retention_pct)
 
 
+def test_the_stored_figures_describe_history_and_train_set(spark, odd_dir, folders, build):
+    [figures] = monthly.monthly_run_figures(spark, odd_dir, folders["unbroken"]).collect()
+    merged = sql_frame(odd_dir, MERGED_YEAR)
+    per_day = merged.incident_date.dt.date.value_counts()
+    assert list(zip(figures.days, figures.day_records, strict=True)) == sorted(per_day.items())
+    for column, values, records in (
+        ("district", figures.top_districts, figures.district_records),
+        ("primary_type", figures.top_types, figures.type_records),
+    ):
+        ranked = sorted(merged[column].value_counts().items(), key=lambda item: (-item[1], item[0]))
+        assert list(zip(values, records, strict=True)) == ranked[:10]
+    assert figures.feature_names == sorted(build.selected_features())
+    train = build.pair().train.toArrow().to_pandas()[figures.feature_names]
+    assert figures.correlations == pytest.approx(list(train.corr().values.ravel()))
+    assert len(list(Path(folders["unbroken"]).glob("history_figures/*/*"))) == 1
+
+
 def test_a_stopped_run_redoes_only_unfinished_work(spark, folders, results, build, expected_counts):
     stages = ["raw", *DATED_STAGES]
     records = [*expected_counts, *map(build.records, stages[4:])]
@@ -156,6 +180,24 @@ def test_the_cycle_scores_with_the_better_model(spark, odd_dir, folders, results
     assert_rows(again, tuples(results["cycle"]))
     registry = ModelRegistry(spark, folders["cycle"])
     assert (registry.versions(), registry.version_of("champion")) == ([1, 2], version)
+    challenger = registry.load("champion" if gain > 0 else "challenger").classifier
+    assert challenger.features == BuildResult.newest(spark, folders["cycle"]).selected_features()
+
+
+@pytest.mark.parametrize("outcome", [(2, "PROMOTE"), (1, "KEEP")])
+def test_only_a_better_challenger_is_promoted(
+    spark, odd_dir, folders, build, folder, monkeypatch, outcome
+):
+    shutil.copytree(folders["unbroken"], folder)
+    # The contest has few rows here, so the model that is meant to win has seen their answers.
+    tree = fit_decision_tree(TrainingSet.of(build.pair().test, build.selected_features()))
+    useless = ConstantClassifier([], 0.1)
+    champion, challenger = (useless, tree) if "PROMOTE" in outcome else (tree, useless)
+    register = partial(ModelRegistry(spark, folder).register, preprocessor=build.preprocessor())
+    register(champion, "champion")
+    monkeypatch.setattr(promotion, "train_on_build", lambda *_: register(challenger, "challenger"))
+    scores = monthly.retrain_and_promote(spark, odd_dir, folder)
+    assert_rows(scores.select("model_version", "recommendation").distinct(), [outcome])
 
 
 def test_the_command_line_works_on_a_folder(
