@@ -109,11 +109,12 @@ class HistoryProfile:
         """The ten most frequent districts and offence types."""
         return top_of_counts(self.counts, ["district", "primary_type"])
 
-    def figures(self) -> dict[str, object]:
-        """Those of `incident_profile`, and the percentage missing in each column that has gaps."""
+    def figures(self, *more: Column) -> dict[str, object]:
+        """Those of `incident_profile`, any `more` aggregates, and each gappy column's percentage."""
         distinct = [F.count(name).alias(f"unique_{name}") for name in _CATEGORIES]
         missing = _missing_counts(self.incidents).alias("missing")
-        figures = self.incidents.agg(*_incident_totals(self.incidents), missing).first().asDict()
+        totals = self.incidents.agg(*_incident_totals(self.incidents), *more, missing)
+        figures = totals.first().asDict()
         gaps = zip(self.incidents.columns, figures.pop("missing"), strict=True)
         shares = {f"missing_pct_{name}": 100 * n / figures["total_records"] for name, n in gaps if n}
         return figures | self.counts.agg(*distinct).first().asDict() | shares

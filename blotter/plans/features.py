@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property, reduce
 from itertools import pairwise
 from operator import call
 
@@ -32,7 +33,7 @@ from blotter.operators.balancing import balance
 from blotter.operators.cleaning import Cleaning
 from blotter.operators.correlation import correlation_matrix
 from blotter.operators.encoding import IncidentEncoder
-from blotter.operators.enrichment import enrich
+from blotter.operators.enrichment import enrich, has_position
 from blotter.operators.history import Interval
 from blotter.operators.imputation import GapFiller
 from blotter.operators.pairs import Pair
@@ -94,9 +95,8 @@ class BuildResult:
 
     def records(self, stage: str, split: str | None = None) -> int:
         """The rows that a stage stored: of one split, or all together."""
-        snapshot = self.stages[stage]
-        tables = [split] if split else [name for name in _ROW_TABLES if name in snapshot.tables]
-        return snapshot.count(*tables)
+        tables = [split] if split else _ROW_TABLES
+        return sum(self._counts.get((stage, table), 0) for table in tables)
 
     def pair(self, stage: str = ML_READY) -> Pair:
         """A stage's train and test sets."""
@@ -146,6 +146,18 @@ class BuildResult:
             for before, stage in pairwise(sizes)
         }
 
+    @cached_property
+    def _counts(self) -> dict[tuple[str, str], int]:
+        """The rows of every stage's tables, all counted by one job."""
+        tagged = [
+            snapshot.read(table).selectExpr(f"'{stage}' AS stage", f"'{table}' AS name")
+            for stage, snapshot in self.stages.items()
+            for table in _ROW_TABLES
+            if table in snapshot.tables
+        ]
+        counted = reduce(DataFrame.union, tagged).groupBy("stage", "name").count()
+        return {(stage, table): count for stage, table, count in counted.collect()}
+
 
 def stored_selection(ml_ready: Snapshot) -> FeatureSelection:
     """The scores and choice of features behind a model-ready pair."""
@@ -227,9 +239,19 @@ class FeatureBuild:
             *listed(correlations.read(), ["feature_a", "feature_b"], correlations="correlation"),
         )
 
-    def enrich(self, incidents: DataFrame, stations: DataFrame) -> Snapshot:
-        """Add station and calendar columns to the typed incidents that have a position."""
-        return self._stage("enriched", lambda draft: draft.write_counted(enrich(incidents, stations)))
+    def enrich(self, incidents: DataFrame, stations: DataFrame, report: bool = True) -> Snapshot:
+        """Add station and calendar columns to the typed incidents that have a position.
+
+        Those without one are counted for the `report`; a whole run has that in its raw figures.
+        """
+
+        def build(draft: Draft) -> None:
+            draft.write(enrich(incidents, stations))
+            if report:
+                unplaced = incidents.where(~has_position(incidents)).count()
+                self._report("enriched", {"records": draft.count(), "no_position": unplaced})
+
+        return self._stage("enriched", build)
 
     def split(self, enriched: DataFrame) -> Snapshot:
         """Clean the rows, drop their date and description, and split them by class."""
@@ -252,12 +274,14 @@ class FeatureBuild:
             bounds = SigmaBounds.fit(pair.train, DISTANCE, self._settings.outlier_sigmas)
             bounds.save(self._spark, draft.path(_FITTED))
             self._write_pair("outliers", draft, pair.transform(bounds.transform))
-            train_records, test_records = pair.counts()
+            dropped = pair.transform(lambda rows: rows.where(~bounds.holds()))
+            tagged = dropped.train.selectExpr("true AS train").union(dropped.test.selectExpr("false"))
+            in_train, in_test = tagged.selectExpr("count_if(train)", "count_if(NOT train)").first()
             figures = {
                 "lower_bound": bounds.lower,
                 "upper_bound": bounds.upper,
-                "train_outliers": train_records - draft.count(TRAIN),
-                "test_outliers": test_records - draft.count(TEST),
+                "train_outliers": in_train,
+                "test_outliers": in_test,
             }
             self._report("outliers", figures)
 
@@ -290,7 +314,7 @@ class FeatureBuild:
 
         def build(draft: Draft) -> None:
             balanced = balance(train, present_in(train, FEATURES), self._settings)
-            stored = draft.write_counted(balanced.withColumn(SPLIT, F.lit(TRAIN)))
+            stored = draft.write(balanced.withColumn(SPLIT, F.lit(TRAIN)))
             report = balance_report(train, stored)
             self.metrics.record_rows(self._run_name("balance"), report, by=["stage"])
 
@@ -311,7 +335,7 @@ class FeatureBuild:
 
     def _model_stages(self, raw: Snapshot, merged: Snapshot) -> dict[str, Snapshot]:
         stages = {"raw": raw, "merged": merged}
-        stages["enriched"] = self.enrich(merged.read(), raw.read(STATIONS))
+        stages["enriched"] = self.enrich(merged.read(), raw.read(STATIONS), report=False)
         stages["split"] = self.split(stages["enriched"].read())
         stages["outliers"] = self.trim(Pair.stored_in(stages["split"]))
         stages["encoded"] = self.encode(Pair.stored_in(stages["outliers"]))
@@ -325,7 +349,8 @@ class FeatureBuild:
         def build(draft: Draft) -> None:
             profile = HistoryProfile.of(merged.read())
             draft.write_all({"days": profile.days(), "top_categories": profile.top_categories()})
-            self._report("raw", profile.figures() | merged.figures())
+            unplaced = F.count_if(~has_position(profile.incidents)).alias("no_position")
+            self._report("raw", profile.figures(unplaced))
 
         self._stage(HISTORY_FIGURES, build)
 
@@ -343,7 +368,7 @@ class FeatureBuild:
 
     def _write_pair(self, stage: str, draft: Draft, pair: Pair) -> None:
         for split, rows in ((TRAIN, pair.train), (TEST, pair.test)):
-            draft.write_counted(rows, split)
+            draft.write(rows, split)
             if self._on_written:
                 self._on_written(stage, split)
 

@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 
 from blotter.cluster import checkpoint
 from blotter.columns import DATE, INCIDENT_ID, UPDATED_ON, VERSION_KEY
-from blotter.operators.enrichment import has_position
 from blotter.operators.fitted import JsonState
 from blotter.operators.history import Interval, latest_versions, midnight, rolling_merge, upsert
 from blotter.settings import DEFAULTS
@@ -108,15 +107,14 @@ class RollingHistory:
     def advance(self, run_date: date, new_rows: DataFrame) -> Snapshot:
         """The run's snapshot: the one before it plus `new_rows`, less what has expired.
 
-        The first snapshot is `new_rows` as they are. One that exists is reused. Its figures count
-        its `rows` and those with `no_position`.
+        The first snapshot is `new_rows` as they are. One that exists is reused.
         """
 
         def merge(draft: Draft) -> None:
             rows = new_rows
             if previous := self._before(run_date):
                 rows = rolling_merge(previous.rows, new_rows, run_date, self._days)
-            draft.write_counted(rows, no_position=~has_position(rows))
+            draft.write(rows)
 
         return self.snapshots.get_or_build(run_date, merge)
 

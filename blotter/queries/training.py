@@ -194,7 +194,7 @@ def train_on_selected_features(
         LABEL,
         F.lit(model.features).alias("feature_names"),
         F.array(*model.features).alias("feature_values"),
-        F.lit(ready.counts()[0]).cast("bigint").alias("fit_records"),
+        F.lit(ready.train.count()).cast("bigint").alias("fit_records"),
         PROBABILITY,
         PREDICTION,
     )
