@@ -31,15 +31,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
     """Store a value in a new file, which appears whole or not at all."""
-    file_system, target = _locate(spark, path)
-    _, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
+    file_system, unfinished = _locate(spark, f"{path}.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(unfinished, False)
     try:
         stream.write(json.dumps(value, indent=1).encode())
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(unfinished, target):
-        raise FileExistsError(path)
+    rename(spark, unfinished.toString(), path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that is not in use."""
+    file_system, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(_locate(spark, path)[1], target):
+        raise FileExistsError(new_path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
