@@ -4,14 +4,18 @@ Every stage takes a session, the documents that the stage before it kept, and th
 tables. All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.cluster import scratch_table
+from blotter.cluster import new_workspace
 from blotter.llm.exact_dedup import drop_exact_copies
 from blotter.llm.jaccard import drop_near_copies
 from blotter.llm.mixing import word_count
 from blotter.llm.quality import ImportanceResampler
 from blotter.llm.queries import standard_mixture, token_digests
+from blotter.session import build_session
+from blotter.sources.snapshots import SnapshotStore
 from blotter.sources.tables import read_table
 
 
@@ -49,9 +53,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to `documents`, storing each result as Parquet for the next to read.
+
+    Without a `folder`, they go to a new one in the shared space. Given that of an earlier run, the
+    stages that it finished are reused.
+    """
+    results = SnapshotStore(spark, folder or new_workspace(spark), "stage")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        docs = (results.get(name) or results.put(name, stage(spark, docs, sf_dir))).read()
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--folder", required=True, help="folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session(), args.data, args.folder).selectExpr("count(*)", "sum(n_tokens)").show()
