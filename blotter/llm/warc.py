@@ -23,8 +23,11 @@ from blotter.llm.kernels.warc_records import (
     salvage,
     sha1_label,
 )
+from blotter.sources import files
 
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _SCANNED = (
     "path string, start long, end long, reason string, record_type string, record_id string,"
     " refers_to string, url string, captured_at string, page_key string, payload_bytes long,"
@@ -33,6 +36,11 @@ _SCANNED = (
 _SCANNED_HEADERS = (
     "warc-type warc-record-id warc-refers-to warc-target-uri warc-date page-key".split()
 )
+# Hadoop would refuse a whole damaged file if it finds the checksums that it keeps beside it.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 class Salvage(NamedTuple):
@@ -64,7 +72,8 @@ def write_archives(
     response. Repeats of a row give identical records, other columns are ignored, and no rows give
     a folder without records.
     """
-    rows = pages.select(key, url, F.coalesce(html, F.lit("")).cast("binary")).toDF("id", "url", "body")
+    payload = F.coalesce(html, F.lit("")).cast("binary")
+    rows = pages.select(key, url, payload).toDF("id", "url", "body")
     rows = rows.withColumn("digest", F.unhex(F.sha2("body", 256)))
     index = settle(rows.select("id", "digest", F.length("body").alias("size")))
     total = index.agg(F.sum(F.col("size") + len(_HTTP_HEAD))).first()[0] or 1
@@ -102,6 +111,9 @@ def write_archives(
     # a gzip member. So Spark commits the files, on any file system, and a retry leaves no doubles.
     encoded = planned.mapInArrow(encode, "members binary")
     encoded.select(F.col("members").cast("string")).write.text(folder, "none", lineSep="\0")
+    spark = pages.sparkSession
+    for path in files.glob(spark, f"{folder}/part-*.txt"):
+        files.rename(spark, path, path.removesuffix(".txt") + ".warc.gz")
 
 
 def read_archives(
@@ -121,9 +133,9 @@ def read_archives(
     wanted, bytes of the payload that the record holds. Files from `stream_from_bytes` on are not
     loaded but read piece by piece, for which PyArrow must know their file system.
     """
-    files = spark.read.format("binaryFile").load(path)
+    listed = spark.read.format("binaryFile").options(**_WITHOUT_CHECKSUM_FILES).load(path)
     large = F.col("length") >= stream_from_bytes
-    streamed = files.where(large).select("path", "length", F.lit(None).cast("binary"))
+    streamed = listed.where(large).select("path", "length", F.lit(None).cast("binary"))
     schema = to_arrow_schema(StructType.fromDDL(_SCANNED))
 
     def items(name: str, size: int, content: bytes | None) -> Iterable[Record | Gap]:
@@ -146,8 +158,8 @@ def read_archives(
                 payload = len(item.payload), digest, item.payload if payloads else None
                 yield name, item.start, item.end, None, *headers, *payload
 
-    archives = files.where(~large).select("path", "length", "content").union(streamed)
-    scanned = settle(archives.mapInArrow(lambda batches: batches_of(scan(batches), schema), _SCANNED))
+    archives = listed.where(~large).select("path", "length", "content").union(streamed)
+    scanned = settle(archives.mapInArrow(lambda some: batches_of(scan(some), schema), _SCANNED))
     gaps = scanned.where("reason IS NOT NULL").select("path", "start", "end", "reason")
     if quarantine is not None:
         gaps.write.parquet(quarantine, mode="append")

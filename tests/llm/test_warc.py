@@ -15,7 +15,7 @@ from tests.llm.samples import prose, with_clashing_columns
 from tests.support import assert_rows
 
 PAYLOADS = [" ".join(prose(seed, 30)).encode() for seed in range(3)]
-HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2025-01-01T00:00:00Z"}
+HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x>", "WARC-Date": "2025-01-01"}
 MEMBERS = [encode_member(HEADERS, payload, 6) for payload in PAYLOADS]
 PLAIN = list(map(gzip.decompress, MEMBERS))
 
@@ -60,12 +60,15 @@ def test_gaps_are_logged_per_file(spark, tmp_path, folder, stream_from_bytes):
     archives.mkdir()
     (archives / "a.warc.gz").write_bytes(b"junk" * 5000 + MEMBERS[0] + MEMBERS[1][:40])
     (archives / "b.warc").write_bytes(PLAIN[2])
-    found = read_archives(spark, str(archives), quarantine=folder, stream_from_bytes=stream_from_bytes)
+    found = read_archives(spark, str(archives), True, folder, stream_from_bytes)
     assert_rows(found.records.select("payload"), zip(PAYLOADS[::2]))
     end = 20_000 + len(MEMBERS[0])
     assert_rows(
         spark.read.parquet(folder).selectExpr("right(path, 9)", "start", "end", "reason"),
-        [("a.warc.gz", 0, 20_000, "no version line"), ("a.warc.gz", end, end + 40, "cut-off gzip member")],
+        [
+            ("a.warc.gz", 0, 20_000, "no version line"),
+            ("a.warc.gz", end, end + 40, "cut-off gzip member"),
+        ],
     )
 
 
@@ -90,7 +93,19 @@ def test_pages_come_back_and_equal_ones_are_stored_once(spark, frame, folder):
         for key, _, html, original in pages
         for body in [(html or "").encode()]
     ]
-    resolved = resolve_revisits(records).select("page_key", "original_key", "payload", "payload_digest")
+    shown = "page_key", "original_key", "payload", "payload_digest"
+    resolved = resolve_revisits(records).select(*shown)
     assert_rows(resolved, expected)
-    stored = b"".join(gzip.decompress(path.read_bytes()) for path in Path(folder).glob("part-*"))
+    stored = b"".join(gzip.decompress(path.read_bytes()) for path in Path(folder).glob("*.warc.gz"))
     assert gaps.isEmpty() and stored.count("<p>é".encode()) == stored.count(b": revisit\r\n") == 2
+
+
+def test_damage_to_a_written_archive_costs_only_the_record_that_it_hits(spark, frame, folder):
+    pages = [(key, None, " ".join(prose(key, 500))) for key in range(9)]
+    write_archives(frame(pages, "page_id long, url string, html string"), folder, datetime.now(UTC))
+    [archive] = Path(folder).glob("*.warc.gz")
+    data = bytearray(archive.read_bytes())
+    data[len(data) // 2] ^= 0xFF
+    archive.write_bytes(data)
+    records, gaps = read_archives(spark, folder)
+    assert (records.count(), gaps.count()) == (8, 1)
