@@ -55,16 +55,21 @@ class ByteBpe:
         return cls.of(dict(zip(tokens, ranks, strict=True)), pattern)
 
     def encode(self, documents: DataFrame, text: str = "text") -> DataFrame:
-        """Replace `text` by `token_ids`. Null and empty give no ids; any length is encoded whole."""
+        """Replace `text` by `token_ids`. Null and empty give none; any length is encoded whole."""
         vocabulary, pattern = self.vocabulary, self.pattern
         return with_computed(
-            documents, text, lambda texts: [encode(texts, pattern, vocabulary)], "token_ids array<int>"
+            documents,
+            text,
+            lambda texts: [encode(texts, pattern, vocabulary)],
+            "token_ids array<int>",
         )
 
     def decode(self, rows: DataFrame, token_ids: str = "token_ids") -> DataFrame:
-        """Replace `token_ids` by the bytes `decoded`; null for a null list or a null or unknown id."""
+        """Replace `token_ids` by the bytes `decoded`; null for null, or a null or unknown id."""
         vocabulary = self.vocabulary
-        return with_computed(rows, token_ids, lambda ids: [decode(ids, vocabulary)], "decoded binary")
+        return with_computed(
+            rows, token_ids, lambda ids: [decode(ids, vocabulary)], "decoded binary"
+        )
 
     def round_trip(self, documents: DataFrame, text: str = "text") -> DataFrame:
         """Replace `text` by its `token_ids` and by what they are `decoded` to, in one pass."""
@@ -74,4 +79,5 @@ class ByteBpe:
             ids = encode(texts, pattern, vocabulary)
             return [ids, decode(ids, vocabulary)]
 
-        return with_computed(documents, text, there_and_back, "token_ids array<int>, decoded binary")
+        results = "token_ids array<int>, decoded binary"
+        return with_computed(documents, text, there_and_back, results)

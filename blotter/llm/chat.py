@@ -96,7 +96,8 @@ def audit_chats(examples: DataFrame) -> DataFrame:
                 trained.update(masked.encode())
                 loss_chars += len(masked)
                 formatted_chars += len(rendered)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
+            loss = loss_chars, trained.hexdigest()
+            yield conv_id, n_turns, said.hexdigest(), *loss, formatted_chars
 
     def audit(in_order: DataFrame) -> DataFrame:
         texts = in_order.select("conv_id", "text", "loss_mask")

@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _downhill(links)
     roots = None
     while edges.count():
-        hooked = _flatten(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component")))
+        hooked = _flatten(edges.groupBy("a").min("b").toDF("node", "component"))
         edges = _downhill(relabel(relabel(edges, "a", hooked), "b", hooked))
         roots = hooked if roots is None else merge_components(roots, hooked)
     return edges.toDF("node", "component") if roots is None else roots

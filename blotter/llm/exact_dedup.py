@@ -29,7 +29,8 @@ def find_exact_copies(
     """Per row: key, `keep_id`, `group_size`, `kept`, and the `digest` of its normalised text.
 
     Rows whose normalised texts are identical form a group, and the one with the most code points
-    in its original text stays; ties go to the smallest key. Groups are built in three stages:
+    in its original text stays; ties go to the smallest key, which is an integer. Groups are built
+    in three stages:
 
     1. Each task reduces the copies among its own rows to one winner and a count.
     2. Those are merged by digest and a salt, so that a very common text goes to `salts` tasks.
@@ -59,7 +60,8 @@ def find_exact_copies(
         copied = settle(copied.join(contents, ["keep_id", "digest"]).distinct())
     in_group = F.expr("id IS NOT NULL AND keep_id IS NOT NULL")
     keep_id = F.when(in_group, F.col("keep_id")).otherwise(F.col("id"))
-    return salted_join(rows.select("id", *identity), copied, identity, "group_size", "id", "left").select(
+    grouped = salted_join(rows, copied, identity, "group_size", "id", "left")
+    return grouped.select(
         F.col("id").alias(key),
         keep_id.alias("keep_id"),
         F.when(in_group, F.col("group_size")).otherwise(1).alias("group_size"),
@@ -78,9 +80,11 @@ def _combine(rows: DataFrame, salts: int) -> DataFrame:
     # Length and key in one number, whose minimum Spark finds by hashing; a struct needs a sort.
     standing = f"CAST(({2**31}BD - length) * {2**64}BD + id + {2**63}BD AS decimal(30, 0))"
     # All rows of a task share a salt, so the partial aggregate is a complete local deduplication.
-    salt_winners = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy(
-        "digest", "salt", "content"
-    ).agg(F.expr(f"min({standing}) AS standing"), F.count("*").alias("copies"))
+    salt_winners = (
+        rows.withColumn("salt", F.spark_partition_id() % salts)
+        .groupBy("digest", "salt", "content")
+        .agg(F.expr(f"min({standing}) AS standing"), F.count("*").alias("copies"))
+    )
     return (
         salt_winners.groupBy("digest", "content")
         .agg(F.min("standing").alias("standing"), F.sum("copies").alias("group_size"))

@@ -100,7 +100,8 @@ def salted_join(
     )
 
     def salted(side: DataFrame, choice: Column) -> DataFrame:
-        known = side.withColumn(key_hash, F.xxhash64(*keys)).join(F.broadcast(hot), key_hash, "left")
+        hashed = side.withColumn(key_hash, F.xxhash64(*keys))
+        known = hashed.join(F.broadcast(hot), key_hash, "left")
         return known.withColumn(salt, choice).drop(key_hash, salts)
 
     available = F.coalesce(salts, F.lit(1))

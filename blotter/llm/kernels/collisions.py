@@ -81,7 +81,8 @@ def link_tile(tile: pa.Table, layout: int, blocks: tuple[int, int], search: Sear
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
     step = max(_NUMBERS_AT_ONCE // vectors.shape[1], 1)
-    for rows, columns in _colliding(positions[queries], positions[targets], search, len(set(blocks))):
+    candidates = _colliding(positions[queries], positions[targets], search, len(set(blocks)))
+    for rows, columns in candidates:
         for first in range(0, len(rows), step):
             a, b = queries[rows[first : first + step]], targets[columns[first : first + step]]
             # A pair belongs to the first layout in which it shares a cell.
@@ -126,7 +127,7 @@ def _colliding(
         for rank, low, width in zip(ranks, lows[:, some, None], widths[:, some, None], strict=True):
             # Ranks are unsigned, so those below the window wrap around to beyond it.
             collisions += (rank[skipped:] - low < width).view(np.uint8)
-        rows, columns = np.unravel_index(np.flatnonzero(collisions >= search.least_collisions), shape)
+        rows, columns = np.divmod(np.flatnonzero(collisions >= search.least_collisions), shape[1])
         wanted = (rows < columns) | (blocks > 1)
         yield rows[wanted] + first, columns[wanted] + skipped
 

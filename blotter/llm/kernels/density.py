@@ -43,7 +43,8 @@ def main_text(page: str) -> str:
             blocks.append([])
         elif element.selected:
             blocks[-1].append(text)
-    return "\n\n".join(filter(None, (" ".join("".join(block).split()) for block in blocks if block)))
+    tidy = (" ".join("".join(block).split()) for block in blocks if block)
+    return "\n\n".join(filter(None, tidy))
 
 
 def _mark_boilerplate(elements: list[Element], runs: list[Run]) -> None:
@@ -103,7 +104,8 @@ def _measure(elements: list[Element], runs: list[Run]) -> None:
         block.density_sum = density(chars, 0, 1, 0)
     for element in reversed(elements):
         element.link_tags += element.in_link or element.boilerplate
-        element.density = density(element.chars, element.link_chars, element.tags, element.link_tags)
+        counts = element.chars, element.link_chars, element.tags, element.link_tags
+        element.density = density(*counts)
         if parent := element.parent:
             parent.link_chars += element.link_chars
             parent.tags += element.tags
@@ -155,7 +157,7 @@ def _region_of(core: Element) -> Element:
 
 def _continues(element: Element, region: Element, core: Element) -> bool:
     """Whether a dense element beside the main region is its headline or a further part of it."""
-    twin = region.attributes and (element.tag, element.attributes) == (region.tag, region.attributes)
+    twin = region.attributes and element.attributes == region.attributes
     rival = element.density_sum >= _RIVAL_SHARE * core.density_sum
     return element.tag == "h1" or bool(twin) or (rival and element.parent is region.parent)
 

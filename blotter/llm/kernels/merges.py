@@ -102,13 +102,15 @@ def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray
     for bucket, width in enumerate(_WIDTHS):
         if len(rows := np.flatnonzero(buckets == bucket)):
             matrix = np.full((len(rows), width + 1), _NONE, np.int32)
-            matrix[np.arange(width + 1) < counts[rows, None]] = ids[spans(starts[rows], counts[rows])]
+            filled = np.arange(width + 1) < counts[rows, None]
+            matrix[filled] = ids[spans(starts[rows], counts[rows])]
             merged = _merge_rows(matrix, vocabulary)
             counts[rows] = (merged != _NONE).sum(axis=1)
             ids[spans(starts[rows], counts[rows])] = merged[merged != _NONE]
     if len(rows := np.flatnonzero(buckets == len(_WIDTHS))):
         used = vocabulary.slot_pairs != _FREE_SLOT
-        mergers = dict(zip(vocabulary.slot_pairs[used].tolist(), vocabulary.slot_ranks[used].tolist()))
+        pairs, ranks = vocabulary.slot_pairs[used].tolist(), vocabulary.slot_ranks[used].tolist()
+        mergers = dict(zip(pairs, ranks, strict=True))
         for row in rows:
             merged = _merge_long(ids[starts[row] :][: counts[row]].tolist(), mergers)
             counts[row] = len(merged)
@@ -144,7 +146,7 @@ def _merge_rows(tokens: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 
 
 def _merge_long(tokens: list[int], mergers: Mapping[int, int]) -> list[int]:
-    """The same merges in the same order, from a heap; a matrix row takes time of its width squared."""
+    """The same merges in the same order, from a heap: a matrix row costs its width squared."""
     tokens = [_NONE, *tokens, _NONE]
     before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
 

@@ -50,7 +50,7 @@ def deal_shingles(
     """Deal shingles and their holders into `parts` groups by hash, for `count_private`.
 
     Two holders prove a shingle shared, so no more are sent however common it is. Only 32 further
-    bits of the hash are sent: a collision can make a private shingle look shared, never the reverse.
+    bits of the hash are sent: a collision can make a private shingle look shared, not the reverse.
     """
     order = np.argsort(hashes)
     ascending = hashes[order]

@@ -68,7 +68,7 @@ class Mixture:
 
         A document gets floor(rate) copies, and one more with a probability equal to the rate's
         fraction. That draw is a hash of seed and key, so reruns agree, and so do rows that share a
-        key, null included. An unknown source gets no copies. Columns of the added names are replaced.
+        key, null included. An unknown source gets no copies. Columns of those names are replaced.
         """
         source, share = unused_name("source", documents), unused_name("share", documents)
         count = unused_name("documents", documents)
@@ -95,7 +95,7 @@ class Mixture:
         ).drop(source, share, count)
 
     def transform(self, documents: DataFrame, key: str = "doc_id", seed: int = 0) -> DataFrame:
-        """The mixed corpus: each row as often as `plan` says, with the columns that it came with."""
+        """The mixed corpus: each row as often as `plan` says, with the columns it came with."""
         row = unused_name("row", documents)
         wrapped = documents.select(key, self.source, F.struct("*").alias(row))
         copies = F.col("copies").cast("int")
@@ -114,7 +114,7 @@ def _with_weights(totals: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _size_per_weight(sources: DataFrame, limit: Column, budget: float) -> float:
-    """What a unit of weight gets once the sources that reach their limit have passed on the rest."""
+    """What a unit of weight gets once the sources at their limit have passed on the rest."""
     level = 0.0
     while True:
         full = (F.col("weight") > 0) & (limit <= F.col("weight") * level)

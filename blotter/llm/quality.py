@@ -114,7 +114,8 @@ class ImportanceResampler:
         return F.col(log_weight) - F.log(-F.log(draw))
 
     def _kth_key(self, scored: DataFrame, k: int | None) -> float:
-        total, passing = scored.agg(F.count("*"), F.count_if(F.col("log_weight") >= self.cut)).first()
+        passes = F.col("log_weight") >= self.cut
+        total, passing = scored.agg(F.count("*"), F.count_if(passes)).first()
         k = passing if k is None else k
         if not 0 < k < total:
             return -math.inf if k > 0 else math.inf

@@ -102,7 +102,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mixture(documents: DataFrame, size: Column) -> Mixture:
-    """Half as much again as the corpus holds, with sources weighing 3, 1, 2 and used twice at most."""
+    """150% of the corpus, with sources weighing 3, 1, 2 in turn and used twice at most."""
     return Mixture.fit(documents, size, weights=(3, 1, 2), budget=1.5, max_repeats=2)
 
 
@@ -112,7 +112,7 @@ def token_digests(documents: DataFrame, *more: str) -> DataFrame:
     return tokenized.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.expr("sha2(array_join(token_ids::array<string>, ' '), 256) AS ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         *more,
     )

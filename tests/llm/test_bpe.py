@@ -17,7 +17,8 @@ BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_encoder(tokenizer):
-    ranks = {token: rank for rank, token in enumerate(tokenizer.vocabulary.tokens.to_pylist()) if token}
+    tokens = tokenizer.vocabulary.tokens.to_pylist()
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
     own = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return own.encode_ordinary
 
@@ -40,7 +41,7 @@ def test_merges_follow_any_ranking_and_ties_go_left(tokens, texts):
 
 
 def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(frame, tokenizer):
-    texts = [None, "", "it's  2025!\r\n\n <|endoftext|>", "Ωμέγα 漢字 🚲\x00\x1c\x85\xa0x ", "same", "same"]
+    texts = [None, "", "it's  2025!\r\n\n <|endoftext|>", *["Ωμέγα 漢字 🚲\x00\x1c\x85\xa0x "] * 2]
     texts += ["a" * 20_000, " " * 1024, "".join(prose(0, 2000)), " ".join(prose(1, 500_000))]
     documents = with_clashing_columns(frame([(None, text) for text in texts], TEXTS))
     encoded, expected = tokenizer.encode(documents), library_encoder(tokenizer)
@@ -49,7 +50,8 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(frame, to
 
 
 def test_what_is_no_list_of_ids_decodes_to_null(frame):
-    cases = [([97, 255], b"a\xff"), ([], b""), (None, None), ([97, None], None), ([-1], None), ([256], None)]
+    cases = [([97, 255], b"a\xff"), ([], b"")]
+    cases += [(ids, None) for ids in (None, [97, None], [-1], [256])]
     rows = frame([(at, ids) for at, (ids, _) in enumerate(cases)], "at int, token_ids array<long>")
     assert_rows(ByteBpe.of(BYTES).decode(rows), [(at, text) for at, (_, text) in enumerate(cases)])
 

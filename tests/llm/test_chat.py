@@ -11,7 +11,8 @@ from tests.llm.samples import with_clashing_columns
 from tests.support import assert_rows
 
 SCHEMA = "conv_id long, turn long, role string, text string"
-PIECES = st.sampled_from("<s> </s> [INST] [/INST] [ANS] [/ROLE] [/TURN] \\ < [ / s> 0 1 é".split() + [" "])
+MARKERS = "<s> </s> [INST] [/INST] [ANS] [/ROLE] [/TURN]".split()
+PIECES = st.sampled_from([*MARKERS, "s>", *"\\<[/01é "])
 TRICKY = st.lists(PIECES, max_size=6).map("".join)
 ROLES = st.sampled_from(["system", "user", "assistant"]) | TRICKY
 
@@ -32,7 +33,8 @@ def test_a_template_that_rewrites_history_gives_an_example_per_version(frame):
         return "".join(f"<{role}>{text};" for role, text in shown)
 
     said = [("user", "a"), ("assistant", "hm|b"), ("user", "c"), ("assistant", "hm|🚲")]
-    examples = format_chats(frame([(1, at, *turn) for at, turn in enumerate(said)], SCHEMA), forgetful)
+    rows = frame([(1, at, *turn) for at, turn in enumerate(said)], SCHEMA)
+    examples = format_chats(rows, forgetful)
     masked = "transform(loss_mask, span -> substr(text, span.start + 1, span.end - span.start))"
     assert_rows(
         examples.selectExpr("example", "rewrites_history", "text", masked),
@@ -45,7 +47,7 @@ def test_a_template_that_rewrites_history_gives_an_example_per_version(frame):
 
 def test_odd_and_long_conversations_are_read_back_whole_and_in_order(frame):
     chats = {
-        1: [(0, None, "x"), (0, "user", None), (0, "user", "b"), (0, "user", "b"), (None, "assistant", "")],
+        1: [(0, None, "x"), (0, "user", None), *[(0, "user", "b")] * 2, (None, "assistant", "")],
         2: [(7 * at, ["user", "assistant"][at % 2], f"turn {at}") for at in range(1000)],
         3: [(5, "assistant", f"{at:03d}") for at in range(100)],
         None: [(0, "assistant", "long " * 500_000)],
@@ -61,7 +63,8 @@ def test_odd_and_long_conversations_are_read_back_whole_and_in_order(frame):
         digests = [hashlib.sha256(text.encode()).hexdigest() for text in (lines, trained)]
         return key, len(turns), digests[0], len(trained), digests[1]
 
-    assert_rows(audit_chats(examples).drop("formatted_chars"), [expected(*c) for c in chats.items()])
+    audit = audit_chats(examples).drop("formatted_chars")
+    assert_rows(audit, [expected(*chat) for chat in chats.items()])
 
 
 def test_no_rows_give_no_examples(frame):

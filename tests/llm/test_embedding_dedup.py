@@ -25,7 +25,8 @@ def test_pairs_just_above_the_threshold_are_found_and_none_just_below(frame):
     generator = np.random.default_rng(0)
     above, below = (unit(generator.normal(size=(1000, 48))) for _ in range(2))
     vectors = [above, turned(above, 0.90001, generator), below, turned(below, 0.89999, generator)]
-    found = find_similar_vectors(frame(enumerate(np.vstack(vectors).tolist()), SCHEMA), cell_rows=256)
+    rows = frame(enumerate(np.vstack(vectors).tolist()), SCHEMA)
+    found = find_similar_vectors(rows, cell_rows=256)
     linked = {key: (links, component) for key, links, component, _ in tuples(found) if links}
     assert all(key < 2000 and outcome == (1, key % 1000) for key, outcome in linked.items())
     assert len(linked) / 2000 >= 0.99
@@ -47,7 +48,7 @@ def test_a_crowded_cell_with_copies_counts_each_link_once(frame):
 
 def test_odd_vectors_link_with_nothing(frame):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
-    rows = [*enumerate(useless), (20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
+    rows = [*enumerate(useless), (20, [1e300] * 2), (21, [1e-300] * 2), (22, [1.0, 1.0, 0.0])]
     rows += [(None, [1.0, 1.0]), (23, [-1.0, 0.0]), (23, [-1.0, 0.0])]
     assert_rows(
         find_similar_vectors(with_clashing_columns(frame(rows, SCHEMA))),

@@ -13,11 +13,13 @@ ONE, TWO, THREE, NOISE = (" ".join(prose(seed, 60)) for seed in range(4))
 BODY = f"<p>{ONE}</p><p>{TWO}</p><p>{THREE}</p>"
 LINKS = "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(9, 12))
 ARTICLE = f"Title\n\n{ONE}\n\n{TWO}\n\n{THREE}"
+SOUP = "< > / p a div li td href=x <p> </p> <b> </b> <!-- ' = &# 9".split()
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{NOISE}</header><nav><ul>{LINKS}</ul></nav>
         <main><article><header><h1>Title</h1></header>{BODY}<footer>Filed</footer></article>
-        <section><p>{NOISE}</p></section></main><aside>{NOISE * 9}</aside><footer>{NOISE}</footer>""",
+        <section><p>{NOISE}</p></section></main>
+        <aside>{NOISE * 9}</aside><footer>{NOISE}</footer>""",
     "no hints at all": f"""<div><ul>{LINKS}</ul></div><div>We use biscuits.</div>
         <div><div><h1>Title</h1>{BODY}</div><div>See also<ul>{LINKS}</ul></div></div>
         <div>All ours. <a href=/>Imprint</a></div>""",
@@ -41,8 +43,10 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_blocks_keep_their_inline_text_and_lose_extra_space():
-    page = """<article><h2 id="social-life">A &amp; B</h2><p> un<i>believ</i>able\n <a href=x>link</a>
-        a<br>b &lt;p&gt; 1 < 2 &#x1F6B2;</p><ul><li>x<li>y</ul><p></p>loose<p><a href=y>source</a></p>
+    page = """<article><h2 id="social-life">A &amp; B</h2>
+        <p> un<i>believ</i>able\n <a href=x>link</a>
+        a<br>b &lt;p&gt; 1 < 2 &#x1F6B2;</p><ul><li>x<li>y</ul>
+        <p></p>loose<p><a href=y>source</a></p>
         <pre><span class="comment"># code</span></pre></article>"""
     assert main_text(page).split("\n\n") == (
         ["A & B", "unbelievable link a b <p> 1 < 2 🚲", "x", "y", "loose", "source", "# code"]
@@ -50,7 +54,7 @@ def test_blocks_keep_their_inline_text_and_lose_extra_space():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > / p a div li td href=x <p> </p> <b> </b> <!-- ' = &# 9".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_no_soup_of_tags_fails(pieces):
     for separator in ("", " "):
         assert "\n\n\n" not in main_text(separator.join(pieces))

@@ -85,7 +85,8 @@ def test_a_large_group_costs_about_one_comparison_per_member(frame, monkeypatch)
     group = [(key, " ".join([*prose(0, 100), f"own{key}"])) for key in range(600)]
     quoting = [(key, " ".join(prose(1, 60) + prose(key, 40))) for key in range(600, 1200)]
     exactly_at_threshold = [(-1, " ".join(prose(2, 12))), (-2, " ".join(prose(2, 11)))]
-    found = JaccardJoin.of(frame(group + quoting + exactly_at_threshold, TEXTS), 3, 0.9).components()
+    documents = frame(group + quoting + exactly_at_threshold, TEXTS)
+    found = JaccardJoin.of(documents, 3, 0.9).components()
     expected = [(key, key if key >= 600 else 0) for key in range(1200)] + [(-1, -2), (-2, -2)]
     assert_rows(found.drop("n_shingles"), expected)
     assert sum(compared) == 600

@@ -18,7 +18,7 @@ def test_the_excess_of_full_sources_goes_to_the_others_by_weight(frame):
     mixture = Mixture.fit(frame(rows, SCHEMA), word_count("text"), (3, 1, 2), 1.0, max_repeats=2)
     assert_rows(
         mixture.rates.select("source", "weight", "target"),
-        [("B", 3.0, 20.0), ("a", 1.0, 540.0), ("b", 2.0, 400.0), ("é", 3.0, 0.0), (None, 1.0, 540.0)],
+        [("B", 3, 20), ("a", 1, 540), ("b", 2, 400), ("é", 3, 0), (None, 1, 540)],
     )
 
 

@@ -37,7 +37,8 @@ def test_the_models_count_every_feature_of_every_text(frame):
     )
     raw_model = (raw + 1) / (raw + 1).sum()
     smoothed = target + BUCKETS * raw_model
-    ratios = quality._log_ratios(frame(rows, "text string, is_target boolean").repartition(3), BUCKETS)
+    labelled = frame(rows, "text string, is_target boolean").repartition(3)
+    ratios = quality._log_ratios(labelled, BUCKETS)
     assert ratios == pytest.approx(np.log(smoothed / smoothed.sum() / raw_model))
 
     texts = [None, "one", "", text_of(1), "word " * 100_000]
@@ -63,7 +64,7 @@ def test_unlabelled_junk_goes_and_everything_else_stays(frame):
 def test_the_top_k_are_drawn_in_proportion_to_their_weights(spark):
     ratios = np.zeros(BUCKETS)
     ratios[features("heavy")[0]] = math.log(3)
-    documents = spark.range(60_000).selectExpr("id AS doc_id", "if(id % 2 = 0, 'heavy', 'light') text")
+    documents = spark.range(60_000).selectExpr("id doc_id", "if(id % 2 = 0, 'heavy', 'light') text")
     verdicts = tuples(ImportanceResampler(ratios).resample(documents, k=2000))
     kept = [row for row in verdicts if row[3]]
     assert set(kept) == set(sorted(verdicts, key=lambda row: row[2])[-2000:])

@@ -88,12 +88,13 @@ def test_each_stage_does_its_work_on_what_the_last_one_kept(spark, medium_dir, r
     before, after = (sum(len(words_of(text)) for _, text in rows) for rows in (unlike, mixed))
     assert after / before == pytest.approx(1.5, abs=0.1) and max(Counter(mixed).values()) == 2
     encode = library_encoder(ByteBpe.load(queries.VOCABULARY))
-    assert_rows(outputs[4].select("doc_id", "token_ids"), [(key, encode(text)) for key, text in mixed])
+    tokens = [(key, encode(text)) for key, text in mixed]
+    assert_rows(outputs[4].select("doc_id", "token_ids"), tokens)
 
 
 def test_odd_rows_pass_through_the_stages(spark, frame, empty_dir):
     long = " ".join(prose(0, 50_000))
-    rows = [(1, None, None), (2, "", None), (3, long, "s"), (3, long, "s"), (4, f"{long} more", "s")]
+    rows = [(1, None, None), (2, "", None), (3, long, "s"), (3, long, "s"), (4, f"{long} x", "s")]
     rows += [(None, "no key", None), (5, "a tie", "s"), (6, "at ie", "s")]
     documents = with_clashing_columns(frame(rows, "doc_id long, text string, source string"))
     good, distinct, unlike, mixed, tokens = through_the_stages(spark, documents, empty_dir)
@@ -117,15 +118,17 @@ def test_duplicates_match_their_sql(result, medium_dir):
 
 def test_quality_selection_is_accurate_on_labels_it_never_saw(spark, medium_dir):
     documents, labels = (read_table(spark, medium_dir, name) for name in ("documents", "labels"))
-    verdicts = ImportanceResampler.fit(documents, labels.where("doc_id % 2 = 0")).resample(documents)
+    seen = labels.where("doc_id % 2 = 0")
+    verdicts = ImportanceResampler.fit(documents, seen).resample(documents)
     unseen = verdicts.join(labels.where("doc_id % 2 = 1"), "doc_id")
-    kept = dict(unseen.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
+    kept = unseen.toArrow().to_pandas().groupby("quality").kept.mean()
     assert kept[1] > 0.98 and kept[0] < 0.1
 
 
 def test_shards_describe_their_texts_and_growth_fills_only_the_ninth(result, medium_dir):
     shards = result(queries.document_shards)
-    texts = [(key, text.encode()) for key, text in stored(medium_dir, "documents", "doc_id", "text")]
+    documents = stored(medium_dir, "documents", "doc_id", "text")
+    texts = [(key, text.encode()) for key, text in documents]
     expected = [(key, len(text) + 1, zlib.crc32(text), "key") for key, text in texts]
     assert_rows(shards.select("doc_id", "size", "text_crc32", "law"), expected)
     assert_rows(shards.where("shard <> grown_shard").select("grown_shard").distinct(), [(8,)])
@@ -139,7 +142,8 @@ def test_page_texts_are_their_article_elements(result, medium_dir):
         return text, len(text)
 
     pages = stored(medium_dir, "pages", "page_id", "url", "html")
-    assert_rows(result(queries.page_texts), [(key, url, *article(page)) for key, url, page in pages])
+    expected = [(key, url, *article(page)) for key, url, page in pages]
+    assert_rows(result(queries.page_texts), expected)
 
 
 def test_every_page_is_read_back_from_the_archives(result, medium_dir):
@@ -169,7 +173,8 @@ def test_the_mix_shares_its_budget_by_weight_up_to_the_limit(result, medium_dir)
 
 def test_embedding_links_are_those_of_all_pairs(result, medium_dir):
     close = "list_cosine_similarity(a.embedding::DOUBLE[], b.embedding::DOUBLE[]) >= 0.9"
-    counted = f"SELECT a.vec_id, count(*) - 1 AS n_links FROM embeddings a JOIN embeddings b ON {close}"
+    pairs = f"embeddings a JOIN embeddings b ON {close}"
+    counted = f"SELECT a.vec_id, count(*) - 1 AS n_links FROM {pairs}"
     links = result(queries.similar_embeddings).select("vec_id", "n_links")
     assert_matches_sql(links, f"{counted} GROUP BY ALL", medium_dir)
 
@@ -178,12 +183,13 @@ def test_token_digests_are_those_of_the_library(result, medium_dir):
     encode, expected = library_encoder(ByteBpe.load(queries.VOCABULARY)), []
     for key, text in stored(medium_dir, "documents", "doc_id", "text"):
         hashed = (" ".join(map(str, encode(text))), text)
-        expected.append((key, len(encode(text)), *(hashlib.sha256(t.encode()).hexdigest() for t in hashed)))
+        digests = [hashlib.sha256(part.encode()).hexdigest() for part in hashed]
+        expected.append((key, len(encode(text)), *digests))
     assert_rows(result(queries.token_round_trip), expected)
 
 
 @pytest.mark.parametrize("query", [queries.exact_copies, queries.archive_round_trip])
-def test_lost_work_and_other_partitions_change_no_row(spark, result, medium_dir, many_ranges, query):
+def test_lost_work_changes_no_row(spark, result, medium_dir, many_ranges, query):
     undisturbed = tuples(result(query))
     with losing_shuffle_outputs(spark):
         assert_rows(query(spark, medium_dir), undisturbed)

@@ -1,6 +1,7 @@
 """The weighted hash tree."""
 
 import math
+import struct
 from collections import Counter, defaultdict
 
 import pytest
@@ -27,7 +28,7 @@ def descend(tree, key):
         straws = {}
         for name in {shard[depth] for shard in candidates}:
             draw = 42
-            for part in (f"{level}:0".encode(), key.to_bytes(8, "little"), name.to_bytes(4, "little")):
+            for part in (f"{level}:0".encode(), struct.pack("<q", key), struct.pack("<i", name)):
                 draw = xxhash.xxh64_intdigest(part, draw)
             weight = sum(shard.weight for shard in candidates if shard[depth] == name)
             straws[name] = math.log1p(-(draw >> 11) / 2**53) / weight
@@ -57,10 +58,11 @@ def test_rows_move_only_where_weights_change(spark):
 
 
 def test_slots_are_gapless_whatever_the_rows_and_their_layout(frame):
-    rows = [(key, None) for key in range(3000)] + [(None, ""), (None, ""), (7, None), (-1, "x" * 10**6)]
+    rows = [(key, None) for key in [*range(3000), 7, None, None]] + [(-1, "x" * 10**6), (-2, "")]
     documents = with_clashing_columns(frame(rows, TEXTS)).selectExpr("*", "'old' AS shard")
     sharded = assign_shards(documents, TREE)
-    assert sharded.columns == [*documents.columns, "slot"] and not runs_python(executed_plan(sharded))
+    assert sharded.columns == [*documents.columns, "slot"]
+    assert not runs_python(executed_plan(sharded))
     found, slots = tuples(sharded), defaultdict(list)
     for _, _, *extras, shard, slot in found:
         assert extras == CLASHING
