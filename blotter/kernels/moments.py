@@ -1,7 +1,9 @@
-"""The sums behind correlations, for one batch of rows."""
+"""The sums behind correlations, for the rows of one task."""
 
 import numpy as np
 
+_PER_SIDE = ("mean", "squares", "min", "max")
+
 
 def pairwise_moments(values: np.ndarray) -> dict[str, np.ndarray]:
     """For each ordered pair of columns `a` and `b`, moments over the rows where both are finite."""
@@ -23,7 +25,23 @@ def pairwise_moments(values: np.ndarray) -> dict[str, np.ndarray]:
 
     a, b = np.indices(pairs.shape, dtype=np.int32)
     moments = {"a": a, "b": b, "pairs": pairs.astype(np.int64), "products": products}
-    per_side = {"mean": means + median[:, None], "squares": squares, "min": least, "max": greatest}
-    for name, of_a in per_side.items():
+    per_side = means + median[:, None], squares, least, greatest
+    for name, of_a in zip(_PER_SIDE, per_side, strict=True):
         moments |= {f"{name}_a": of_a, f"{name}_b": of_a.T}
     return {name: matrix.ravel() for name, matrix in moments.items()}
+
+
+def pooled(first: dict[str, np.ndarray], second: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The `pairwise_moments` of two sets of rows taken together."""
+    both = first | {"pairs": first["pairs"] + second["pairs"]}
+    share = second["pairs"] / np.maximum(both["pairs"], 1)
+    weight, shifts = first["pairs"] * share, []
+    for side in "ab":
+        mean, squares, least, greatest = (f"{name}_{side}" for name in _PER_SIDE)
+        shifts.append(second[mean] - first[mean])
+        both[mean] = first[mean] + share * shifts[-1]
+        both[squares] = first[squares] + second[squares] + weight * (shifts[-1] * shifts[-1])
+        both[least] = np.minimum(first[least], second[least])
+        both[greatest] = np.maximum(first[greatest], second[greatest])
+    both["products"] = first["products"] + second["products"] + weight * (shifts[0] * shifts[1])
+    return both

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from blotter.cluster import checkpoint
 from blotter.kernels.arrays import as_matrix
-from blotter.kernels.moments import pairwise_moments
+from blotter.kernels.moments import pairwise_moments, pooled
 
 _MOMENTS = (
     "a int, b int, pairs bigint, products double, mean_a double, mean_b double,"
@@ -23,8 +23,8 @@ def correlation_matrix(
 ) -> DataFrame:
     """One row per group and ordered pair of features, over the `pairs` rows where both are finite.
 
-    The `correlation` is null where either feature is constant on those rows. Each batch of rows is
-    reduced to its moments by matrix products, and Spark pools them around the overall means.
+    The `correlation` is null where either feature is constant on those rows. Each task's rows are
+    reduced to their moments by matrix products, and Spark pools them around the overall means.
     """
     grouped = rows.select(
         (F.col(by) if by else F.lit(0)).alias("group"),
@@ -33,12 +33,15 @@ def correlation_matrix(
     width = len(features)
 
     def reduce_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
         for batch in batches:
             values = as_matrix(batch["values"], width)
             groups = batch["group"].dictionary_encode(null_encoding="encode")
             for number, group in enumerate(groups.dictionary):
                 moments = pairwise_moments(values[np.asarray(groups.indices) == number])
-                yield pa.record_batch({"group": pa.repeat(group, width * width), **moments})
+                totals[group] = pooled(totals[group], moments) if group in totals else moments
+        for group, moments in totals.items():
+            yield pa.record_batch({"group": pa.repeat(group, width * width), **moments})
 
     schema = StructType([grouped.schema["group"], *StructType.fromDDL(_MOMENTS)])
     parts = checkpoint(
@@ -48,7 +51,7 @@ def correlation_matrix(
         F.expr("try_divide(sum(pairs * mean_a), sum(pairs)) AS centre_a"),
         F.expr("try_divide(sum(pairs * mean_b), sum(pairs)) AS centre_b"),
     )
-    pooled = (
+    overall = (
         parts.join(centres, "cell")
         .selectExpr("*", "mean_a - centre_a AS off_a", "mean_b - centre_b AS off_b")
         .groupBy("group", "a", "b")
@@ -63,7 +66,7 @@ def correlation_matrix(
         )
     )
     names = F.lit(list(features))
-    return pooled.select(
+    return overall.select(
         *([F.col("group").alias(by)] if by else []),
         F.get(names, "a").alias("feature_a"),
         F.get(names, "b").alias("feature_b"),

@@ -73,7 +73,15 @@ def test_selection_keeps_informative_features_best_first(spark, folder):
     assert selection.figures()["dropped_list"] == "noise,repeated"
 
 
-def test_correlation_uses_the_rows_where_both_values_are_finite(spark):
+@pytest.fixture(params=[10_000, 9], ids=["one batch", "many batches"])
+def batch_rows(spark, request):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, request.param)
+    yield
+    spark.conf.unset(setting)
+
+
+def test_correlation_uses_the_rows_where_both_values_are_finite(spark, batch_rows):
     dice = np.random.default_rng(4)
     base = np.round(dice.normal(size=600) * 64) / 64
     table = pd.DataFrame({"plain": base, "offset": 1e9 - base + dice.integers(2, size=600)})
