@@ -66,7 +66,8 @@ def object_entries(text: Column) -> Column:
     def is_repeating(keys: Column) -> Column:
         return keys.isNull() | (F.size(F.array_distinct(keys)) < F.size(keys))
 
-    doubtful = text.rlike(_FRAGILE_NUMBER) | F.exists(F.array(F.json_object_keys(text)), is_repeating)
+    repeating = F.exists(F.array(F.json_object_keys(text)), is_repeating)
+    doubtful = text.rlike(_FRAGILE_NUMBER) | repeating
     ordinary = F.map_entries(F.from_json(text, "map<string,string>", _STRICT))
     return F.coalesce(read_entries(F.when(doubtful, text)), ordinary)
 

@@ -21,7 +21,7 @@ _CLOSER = {"[": "]", "{": "}"}
 def read_objects(text: str, listed: bool) -> list[dict[str, str | None]] | None:
     """The members of the one object that the text is, or of its array of objects if `listed`.
 
-    Strings are decoded and other values stay JSON text, less white space. Any other text gives None.
+    Strings are decoded, and other values stay compact JSON text. Any other text gives None.
     """
     objects, key, value = [], None, []
     depth = 2 if listed else 1

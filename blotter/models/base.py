@@ -49,7 +49,7 @@ class TrainingSet:
     ) -> "TrainingSet":
         """Partition and sort by `row_id`, so that neither layout nor cluster can change a fit.
 
-        MLlib samples per partition, so `partitions` is part of a seeded model's settings. By default
+        MLlib samples per partition, so `partitions` is one of a seeded model's settings. By default
         it is the square root of the rows over 4,000: 5 for 100,000 rows and 5,000 for 10^11.
         """
         require_feature_columns(train, features, LABEL)

@@ -68,7 +68,10 @@ class OneHotEncoder(JsonState):
         """All indicators as one map. The expression's size does not depend on their number."""
         names = {column: self._names(column) for column in self.categories}
         zeros = {name: 0.0 for by_value in names.values() for name in by_value.values()}
-        own = [_constant_map(names[column], "string")[F.col(column).cast("string")] for column in names]
+        own = [
+            _constant_map(by_value, "string")[F.col(column).cast("string")]
+            for column, by_value in names.items()
+        ]
 
         def marked(hot: Column) -> Column:
             return F.transform_values(

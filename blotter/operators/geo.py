@@ -54,7 +54,8 @@ def nearest_site(
     from_origin = reduce("hypot({}, {})".format, map(quoted, coordinates), "0")
     return joined.selectExpr(
         *map(quoted, rows.columns),
-        f"if(_site.squared = double('inf'), {from_origin}, sqrt(_site.squared)) AS {quoted(distance)}",
+        f"if(_site.squared = double('inf'), {from_origin}, sqrt(_site.squared))"
+        f" AS {quoted(distance)}",
         *[f"_site.{quoted(source)} AS {quoted(target)}" for source, target in take.items()],
     )
 

@@ -169,9 +169,11 @@ def _in_finer_buckets(
         f"number int, own {types['group']}, low {types['value']}, high {types['value']}, spare int",
     )
     # Doubles are scaled first, because the distance between two finite ones can overflow.
-    value, low, high = (f"{name} / greatest(abs(low), abs(high))" for name in ("value", "low", "high"))
+    value, low, high = map("{} / greatest(abs(low), abs(high))".format, ("value", "low", "high"))
     of_doubles = f"floor(({value} - {low}) / ({high} - {low}) * {2**bits})"
     inside = F.expr("group <=> own AND value BETWEEN low AND high")
     return values.join(F.broadcast(searched), inside).selectExpr(
-        "number AS group", f"{'shiftright(value, spare)' if integral else of_doubles} AS bucket", "value"
+        "number AS group",
+        f"{'shiftright(value, spare)' if integral else of_doubles} AS bucket",
+        "value",
     )

@@ -110,13 +110,14 @@ class HistoryProfile:
         return top_of_counts(self.counts, ["district", "primary_type"])
 
     def figures(self, *more: Column) -> dict[str, object]:
-        """Those of `incident_profile`, any `more` aggregates, and each gappy column's percentage."""
+        """Those of `incident_profile`, any `more` aggregates, and the percentages missing."""
         distinct = [F.count(name).alias(f"unique_{name}") for name in _CATEGORIES]
         missing = _missing_counts(self.incidents).alias("missing")
         totals = self.incidents.agg(*_incident_totals(self.incidents), *more, missing)
         figures = totals.first().asDict()
         gaps = zip(self.incidents.columns, figures.pop("missing"), strict=True)
-        shares = {f"missing_pct_{name}": 100 * n / figures["total_records"] for name, n in gaps if n}
+        total = figures["total_records"]
+        shares = {f"missing_pct_{name}": 100 * count / total for name, count in gaps if count}
         return figures | self.counts.agg(*distinct).first().asDict() | shares
 
 
@@ -170,7 +171,7 @@ def estimate_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.count(name).alias("present"),
             F.count_if(F.isnull(name) & F.isnotnull("lane")).alias("absent"),
-            F.percentile_approx(F.col(name).cast("double"), spaced, _MEDIAN_ACCURACY).alias("points"),
+            F.percentile_approx(F.col(name) * 1.0, spaced, _MEDIAN_ACCURACY).alias("points"),
         )
         for name in columns
     ]

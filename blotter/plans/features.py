@@ -203,7 +203,8 @@ class FeatureBuild:
             raise ConfigurationError(f"{self._run_date} is not the first day of a month")
         month = Interval.month_before(self._run_date).start
         history = RollingHistory(self._spark, self._folder, self._settings.window_days, existing)
-        raw = land_pull(self._folder, month, history.interval_to_pull(self._run_date), pages, stations)
+        interval = history.interval_to_pull(self._run_date)
+        raw = land_pull(self._folder, month, interval, pages, stations)
         if raw is None:
             return BuildResult({})
         merged = history.advance(self._run_date, raw.read())
@@ -221,10 +222,12 @@ class FeatureBuild:
         They are the history's records per day, its ten most frequent districts and offence types,
         and row by row the correlations of the selected features in the final train set.
         """
-        history, correlations, ml_ready = map(self._stored, (HISTORY_FIGURES, CORRELATIONS, ML_READY))
+        history, correlations = self._stored(HISTORY_FIGURES), self._stored(CORRELATIONS)
+        selected = sorted(stored_selection(self._stored(ML_READY)).kept)
 
         def listed(rows: DataFrame, order: list[str], **lists: str) -> list[Column]:
-            entries = F.sort_array(F.collect_list(F.struct(*dict.fromkeys([*order, *lists.values()]))))
+            entry = F.struct(*dict.fromkeys([*order, *lists.values()]))
+            entries = F.sort_array(F.collect_list(entry))
             ordered = rows.agg(entries).scalar()
             return [ordered[column].alias(name) for name, column in lists.items()]
 
@@ -235,7 +238,7 @@ class FeatureBuild:
             *listed(days, ["incident_day"], days="incident_day", day_records="records"),
             *listed(districts, rank, top_districts="district", district_records="records"),
             *listed(types, rank, top_types="primary_type", type_records="records"),
-            F.lit(sorted(stored_selection(ml_ready).kept)).cast("array<string>").alias("feature_names"),
+            F.lit(selected).cast("array<string>").alias("feature_names"),
             *listed(correlations.read(), ["feature_a", "feature_b"], correlations="correlation"),
         )
 
@@ -275,7 +278,7 @@ class FeatureBuild:
             bounds.save(self._spark, draft.path(_FITTED))
             self._write_pair("outliers", draft, pair.transform(bounds.transform))
             dropped = pair.transform(lambda rows: rows.where(~bounds.holds()))
-            tagged = dropped.train.selectExpr("true AS train").union(dropped.test.selectExpr("false"))
+            tagged = dropped.train.selectExpr("true train").union(dropped.test.selectExpr("false"))
             in_train, in_test = tagged.selectExpr("count_if(train)", "count_if(NOT train)").first()
             figures = {
                 "lower_bound": bounds.lower,

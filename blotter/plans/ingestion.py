@@ -176,14 +176,16 @@ class CurrentIncidents:
         rewritten = [number for number, at in ranges.folders.items() if newest.attempt in at]
         untouched = self._scan(ranges, ranges.folders.keys() - set(rewritten))
         rows = self._scan(ranges, rewritten, "change_type")
-        return rows.unionByName(untouched, allowMissingColumns=True).fillna("unchanged", "change_type")
+        table = rows.unionByName(untouched, allowMissingColumns=True)
+        return table.fillna("unchanged", "change_type")
 
     def merge(self, pages: DataFrame) -> None:
         """Insert a pull's unknown incidents and apply its newer versions, whatever their date."""
         records, rejected = screen_pull(pages, VERSION_KEY)
         changes = checkpoint(latest_versions(records, _ORIGIN))
         ranges = _Ranges.load(self._spark, self.revisions.require_latest().path("ranges"))
-        touched = {str(number) for (number,) in changes.select(ranges.number()).distinct().collect()}
+        numbers = changes.select(ranges.number()).distinct()
+        touched = {str(row.id_range) for row in numbers.collect()}
         merged = upsert(self._scan(ranges, touched & ranges.folders.keys()), changes)
         draft = self.revisions.draft(self.revisions.next_number())
         draft.write(rejected, QUARANTINE)

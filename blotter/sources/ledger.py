@@ -28,7 +28,7 @@ class KeyLedger:
         self._day_bit = F.expr(f"shiftleft(1L, nvl(day({time}), 0))")
 
     def admit(self, rows: DataFrame, draft: Draft) -> DataFrame:
-        """The rows whose key is in no committed snapshot, however old. They are noted for `draft`."""
+        """The rows whose key is in no committed snapshot, however old; noted for `draft`."""
         rows = checkpoint(rows)
         days = dict(rows.groupBy(self._month).agg(F.bit_or(self._day_bit)).collect())
         if entries := list(self.entries(days)):
@@ -48,7 +48,8 @@ class KeyLedger:
     def entries(self, days: dict[str, int]) -> Iterator[str]:
         """The committed entries that hold any of the days, given as bits per month."""
         for month, bits in days.items():
-            for path in files.glob(self._store.spark, f"{self._store.root}/ledger/month={month}/e*"):
+            folder = f"{self._store.root}/ledger/month={month}"
+            for path in files.glob(self._store.spark, f"{folder}/entry=*"):
                 held, key, attempt = path.rpartition("=")[2].split("_")
                 if int(held) & bits and self._store.is_committed(key, attempt):
                     yield path

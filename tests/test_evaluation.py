@@ -100,7 +100,8 @@ def test_promoting_again_promotes_nothing(spark, small_dir):
 
 
 def test_two_named_models_are_compared_only_if_each_has_its_alias(frame):
-    aliases = frame([("trees", "champion", 1), ("forest", "challenger", 2)], SCHEMAS["model_aliases"])
+    entries = [("trees", "champion", 1), ("forest", "challenger", 2)]
+    aliases = frame(entries, SCHEMAS["model_aliases"])
     versions = frame([("forest", 2, "run", "READY", None)], SCHEMAS["model_versions"])
     metrics = frame([("run", "test_mcc", 0.5, 0, None)], SCHEMAS["run_metrics"])
     compared = comparison.compare_named(aliases, versions, metrics, "trees", "forest")

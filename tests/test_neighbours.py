@@ -102,8 +102,9 @@ def test_nearest_site_keeps_or_breaks_ties(frame, monkeypatch, inline_sites):
 def test_sites_on_one_spot_all_tie_however_far_away(frame, copies):
     plane = "x_coordinate double, y_coordinate double"
     sites = frame([(key, 0.0, 1.0) for key in range(copies)], f"key int, {plane}")
-    joined = geo.nearest_site(frame([(0.0, 0.0), (1e200, 0.0)], plane), sites, {"key": "site"}, "far")
-    assert_rows(joined.select("far", "site"), [(far, n) for far in (1.0, 1e200) for n in range(copies)])
+    rows = frame([(0.0, 0.0), (1e200, 0.0)], plane)
+    joined = geo.nearest_site(rows, sites, {"key": "site"}, "far").select("far", "site")
+    assert_rows(joined, [(far, key) for far in (1.0, 1e200) for key in range(copies)])
 
 
 def test_a_short_list_of_sites_needs_no_shuffle_join_or_python(spark, frame):

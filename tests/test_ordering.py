@@ -66,4 +66,5 @@ def test_more_groups_than_a_pass_has_buckets_are_ranked_too(spark, monkeypatch,
     monkeypatch.setattr(ordering, "_BUCKETS_PER_PASS", 100)
     values = spark.range(3000).selectExpr("id % 300 AS group", f"{value} AS value")
     expected = values.groupBy("group").agg(F.slice(F.sort_array(F.collect_list("value")), 4, 1))
-    assert values_at_ranks(values, lambda sizes: dict.fromkeys(sizes, [4])) == dict(tuples(expected))
+    found = values_at_ranks(values, lambda sizes: dict.fromkeys(sizes, [4]))
+    assert found == dict(tuples(expected))
