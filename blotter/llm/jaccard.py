@@ -270,21 +270,20 @@ def _pairs_with_leaders(prefixes: DataFrame) -> DataFrame:
 def _pairs_across(prefixes: DataFrame) -> DataFrame:
     """All candidate pairs whose ends lie in different components.
 
-    A document first meets one summary per component that holds the shingle, and then only the
-    members of those it might link to, so a large component is never paired with itself.
+    The holders of a shingle first meet as classes, one per component and size. Only classes that
+    hold a candidate pair are then expanded, so a large component is neither paired with itself nor
+    walked through for every outsider.
     """
     prefixes = settle(prefixes)
-    summaries = settle(
-        prefixes.groupBy("rank", F.col("component").alias("theirs"))
-        .agg(F.min("size").alias("smallest"), F.max("reach").alias("furthest"))
-        .withColumn("components", F.count("*").over(Window.partitionBy("rank")))
-        .where("components > 1")
-    )
-    others = prefixes.selectExpr("rank", "component AS theirs", "struct(id, size, reach) AS other")
+    kind = ["rank", "component", "size"]
+    their_kind = ["rank", "their_component", "their_size"]
+    classes = settle(prefixes.groupBy(*kind).agg(F.max("reach").alias("furthest")))
     # The smaller set of a link reaches at least its own size, so only such sets need to search.
-    return _candidates(
-        prefixes.where("size <= reach")
-        .join(summaries, "rank")
-        .where("component <> theirs AND size <= furthest AND smallest <= reach")
-        .join(others, ["rank", "theirs"])
+    promising = (
+        classes.where("size <= furthest")
+        .join(classes.toDF(*their_kind, "their_furthest"), "rank")
+        .where("component <> their_component AND size <= their_furthest")
+        .where("their_size BETWEEN size AND furthest")
     )
+    others = prefixes.select(*kind, F.struct("id", "size", "reach")).toDF(*their_kind, "other")
+    return _candidates(prefixes.join(promising, kind).join(others, their_kind))
