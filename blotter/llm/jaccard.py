@@ -21,7 +21,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from blotter.errors import ConfigurationError
@@ -183,16 +183,15 @@ def _linkable(texts: DataFrame, members: DataFrame, width: int, threshold: Fract
         for batch in slices(batches, "text"):
             yield deal_shingles(batch["id"].to_numpy(), *shingle_sets(batch["text"], width), parts)
 
-    private = (
-        texts.where("id IS NOT NULL")
-        .mapInArrow(deal, "part long, keys binary, holders binary")
-        .groupBy("part")
-        .applyInArrow(
-            lambda dealt: count_private(dealt, parts), "part long, holders binary, counts binary"
-        )
-        .groupBy("part")
-        .applyInArrow(sum_counts, "id long, private long")
+    def by_part(rows: DataFrame) -> GroupedData:
+        # Hashing so few numbers would give some tasks several groups and others none.
+        return rows.repartitionById(parts, "part").groupBy("part")
+
+    dealt = texts.where("id IS NOT NULL").mapInArrow(deal, "part int, keys binary, holders binary")
+    counted = by_part(dealt).applyInArrow(
+        lambda group: count_private(group, parts), "part int, holders binary, counts binary"
     )
+    private = by_part(counted).applyInArrow(sum_counts, "id long, private long")
     return settle(
         members.where("size > 0 AND id = representative")
         .join(private, "id", "left")

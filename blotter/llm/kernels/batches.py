@@ -72,7 +72,7 @@ def pack_by(name: str, groups: np.ndarray, **columns: np.ndarray) -> pa.RecordBa
     firsts = np.flatnonzero(begins_run(groups))
     offsets = np.append(firsts, len(groups))
     packed = {key: pack(values[order], offsets) for key, values in columns.items()}
-    return pa.record_batch({name: groups[firsts].astype(np.int64), **packed})
+    return pa.record_batch({name: groups[firsts].astype(np.int32), **packed})
 
 
 def as_lists(values: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
