@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from operator import and_
@@ -16,6 +17,7 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTING_LOCK = threading.Lock()
 
 _HOT_KEYS = 1000
 _ROWS_PER_SALT = 100
@@ -29,12 +31,14 @@ def settle(rows: DataFrame) -> DataFrame:
     disk for the sum of its shuffles instead of the largest.
     """
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        cleaning = rows.select("*")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    with _SETTING_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            # A DataFrame keeps the setting that held when it was made.
+            cleaning = rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
     return checkpoint(cleaning)
 
 

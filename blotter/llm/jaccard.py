@@ -81,7 +81,7 @@ class JaccardJoin:
         return cls(key, least, members, segments, _prefixes(segments, least))
 
     def membership(self) -> DataFrame:
-        """Per row: key, `n_shingles`, and `representative_id`, the smallest key with an equal set."""
+        """Per row: key, `n_shingles`, and `representative_id`, the least key of an equal set."""
         return self.members.toDF(self.key, "n_shingles", "representative_id")
 
     def links(self) -> DataFrame:
@@ -209,7 +209,9 @@ def _segments(texts: DataFrame, width: int, threshold: Fraction, fragments: int)
     sets = with_computed(
         texts, "text", lambda column: [as_lists(*shingle_sets(column, width))], "hashes array<long>"
     )
-    postings = settle(sets).selectExpr("id", "bigint(size(hashes)) AS size", "explode(hashes) AS hash")
+    postings = settle(sets).selectExpr(
+        "id", "bigint(size(hashes)) AS size", "explode(hashes) AS hash"
+    )
     frequencies = postings.groupBy("hash").agg(F.count("*").alias("holders")).where("holders > 1")
     # Ranking by the frequency's power of two, then by hash, lets near copies agree on a prefix.
     rank = F.shiftleft(F.floor(F.log2("holders")), HASH_BITS) + F.col("hash")

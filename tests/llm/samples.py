@@ -2,10 +2,14 @@
 
 import random
 import re
+from collections.abc import Callable
 
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.llm.bpe import SPLIT_PATTERN, ByteBpe
+
 TEXTS = "doc_id long, text string"
 # The names of the operators' working columns, and one that needs quoting.
 CLASHING = (
@@ -24,6 +28,20 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def shingles(text: str | None, width: int) -> set[tuple]:
+    """A text's set of lowered word shingles."""
+    words = [word.encode().lower() for word in words_of(text)]
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
+
+
+def library_encoder(tokenizer: ByteBpe) -> Callable[[str], list[int]]:
+    """What tiktoken makes of the same vocabulary."""
+    tokens = tokenizer.vocabulary.tokens.to_pylist()
+    ranks = {token: rank for rank, token in enumerate(tokens) if token}
+    own = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return own.encode_ordinary
+
+
 def prose(seed: int, length: int, vocabulary: int = 5000) -> list[str]:
     """Repeatable words of lower-case letters."""
     numbers = random.Random(seed).choices(range(vocabulary), k=length)

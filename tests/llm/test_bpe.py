@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 import pytest
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,19 +9,12 @@ from blotter.errors import ConfigurationError
 from blotter.llm.bpe import SPLIT_PATTERN, ByteBpe
 from blotter.llm.kernels.merges import encode
 from blotter.llm.queries import VOCABULARY
-from tests.llm.samples import CLASHING, TEXTS, prose, with_clashing_columns
+from tests.llm.samples import CLASHING, TEXTS, library_encoder, prose, with_clashing_columns
 from tests.support import assert_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
-def library_encoder(tokenizer):
-    tokens = tokenizer.vocabulary.tokens.to_pylist()
-    ranks = {token: rank for rank, token in enumerate(tokens) if token}
-    own = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return own.encode_ordinary
-
-
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
 def tokenizer(request):
     return ByteBpe.load(request.param)

@@ -14,15 +14,10 @@ from blotter.errors import ConfigurationError
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard import JaccardJoin
 from blotter.llm.kernels.shingles import shingle_sets
-from tests.llm.samples import TEXTS, components_of, prose, with_clashing_columns, words_of
+from tests.llm.samples import TEXTS, components_of, prose, shingles, with_clashing_columns
 from tests.support import assert_rows
 
 
-def shingles(text, width):
-    words = [word.encode().lower() for word in words_of(text)]
-    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()}
-
-
 def brute_force_links(sets, threshold):
     return [
         (a, b, len(sets[a] & sets[b]))

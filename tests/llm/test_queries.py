@@ -17,9 +17,15 @@ from blotter.llm import queries, queries_sql
 from blotter.llm.bpe import ByteBpe
 from blotter.llm.quality import ImportanceResampler
 from blotter.sources.tables import read_table
-from tests.llm.samples import CLASHING, components_of, prose, with_clashing_columns, words_of
-from tests.llm.test_bpe import library_encoder
-from tests.llm.test_jaccard import shingles
+from tests.llm.samples import (
+    CLASHING,
+    components_of,
+    library_encoder,
+    prose,
+    shingles,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import assert_matches_sql, assert_rows, losing_shuffle_outputs, sql_frame, tuples
 
 QUERIES = [
