@@ -70,13 +70,16 @@ def upsert(current: DataFrame, changes: DataFrame) -> DataFrame:
     A change replaces the whole current row, but only if it is strictly newer. If the changes
     measure small enough to broadcast, `current` is not shuffled.
     """
-    old = current.select(INCIDENT_ID, F.struct(*current.columns).alias("old"))
-    new = broadcast_if_small(changes.select(INCIDENT_ID, F.struct(*current.columns).alias("new")))
-    revised = old.join(new, INCIDENT_ID, "left").selectExpr(
+    old, new = (
+        rows.select(INCIDENT_ID, F.struct(*current.columns).alias(side))
+        for side, rows in (("old", current), ("new", changes))
+    )
+    lookup = broadcast_if_small(new)
+    revised = old.join(lookup, INCIDENT_ID, "left").selectExpr(
         f"if(new.{UPDATED_ON} > old.{UPDATED_ON}, 'updated', 'unchanged') AS change_type",
         "if(change_type = 'updated', new, old) AS merged",
     )
-    known = current.select(INCIDENT_ID).join(new, INCIDENT_ID, "left_semi")
+    known = current.select(INCIDENT_ID).join(lookup, INCIDENT_ID, "left_semi")
     inserted = new.join(known, INCIDENT_ID, "left_anti").selectExpr("'inserted'", "new")
     return revised.union(inserted).select("merged.*", "change_type")
 

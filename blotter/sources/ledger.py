@@ -31,7 +31,8 @@ class KeyLedger:
         """The rows whose key is in no committed snapshot, however old; noted for `draft`."""
         rows = checkpoint(rows)
         days = dict(rows.groupBy(self._month).agg(F.bit_or(self._day_bit)).collect())
-        if entries := list(self.entries(days)):
+        # A draft supersedes earlier tries at its own key, so what those took does not count.
+        if entries := [path for path in self.entries(days) if f"_{draft.key}_attempt" not in path]:
             keys = rows.select(*self._key)
             stored = self._store.spark.read.schema(keys.schema).parquet(*entries)
             # The semi-join comes first so that a few new rows need not shuffle the stored keys.
