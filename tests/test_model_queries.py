@@ -1,7 +1,7 @@
 """Queries that fit models, checked by their accuracy on held-out rows and against each other."""
 
 import json
-from functools import partial
+import threading
 
 import numpy as np
 import pandas as pd
@@ -20,18 +20,25 @@ from blotter.queries.ingestion_sql import LANDED_MONTH
 from blotter.queries.scoring_sql import REQUEST_STATUSES
 from blotter.sources.snapshots import SnapshotStore
 from blotter.sources.tables import read_table
-from tests.support import auc_by_pairs, logistic_optimum, sql_frame
+from tests.support import assert_rows, auc_by_pairs, logistic_optimum, sql_frame
 
 SERVING = list(SERVING_FEATURES)
 GOOD_AUC = 0.75
+# Whichever of these runs first fits the champion, and the others find it in their folder.
+WITH_CHAMPION = [
+    scoring.score_requests,
+    scoring.log_predictions,
+    scoring.score_batch,
+    scoring.explain_scores,
+]
 
 # Longest first. Fitting mostly waits for small jobs, so the queries are run side by side.
 QUERIES = [
-    training.train_and_register,
+    training.tune_boosted_trees,
     training.train_on_selected_features,
     training.balanced_model_leaderboard,
     training.model_leaderboard,
-    training.tune_boosted_trees,
+    training.train_and_register,
     scoring.score_raw_incidents,
     streams.stream_score_requests,
     training.cross_validate_balanced,
@@ -39,21 +46,18 @@ QUERIES = [
     training.train_adaboost,
     training.train_boosted_trees,
     training.top_feature_importance,
-    scoring.score_requests,
-    scoring.log_predictions,
-    scoring.score_batch,
-    scoring.explain_scores,
     training.train_bagged_logistic,
     training.train_linear_svm,
     training.train_random_forest,
     training.train_decision_tree,
     training.train_logistic_regression,
+    *WITH_CHAMPION,
 ]
 
 
 @pytest.fixture(scope="module")
 def folders(tmp_path_factory):
-    return {name: str(tmp_path_factory.mktemp(name)) for name in ("selected", "balanced")}
+    return {name: str(tmp_path_factory.mktemp(name)) for name in ("selected", "balanced", "saved")}
 
 
 @pytest.fixture(scope="module")
@@ -62,9 +66,17 @@ def results(spark, medium_dir, folders):
     options = {
         training.train_on_selected_features: {"space": short, "folder": folders["selected"]},
         training.balanced_model_leaderboard: {"folder": folders["balanced"]},
+        training.train_and_register: {"space": short},
     }
-    runs = [partial(query, spark, medium_dir, **options.get(query, {})) for query in QUERIES]
-    tables = concurrently(spark, lambda run: run().toArrow(), runs)
+    one_writer = threading.Lock()
+
+    def run(query):
+        if query not in WITH_CHAMPION:
+            return query(spark, medium_dir, **options.get(query, {})).toArrow()
+        with one_writer:
+            return query(spark, medium_dir, folders["saved"]).toArrow()
+
+    tables = concurrently(spark, run, QUERIES)
     return {query: table.to_pandas() for query, table in zip(QUERIES, tables, strict=True)}
 
 
