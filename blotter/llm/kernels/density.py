@@ -9,7 +9,7 @@ from blotter.llm.kernels.dom import HEADINGS, Element, Run, parse
 
 # Elements, and words in class, id and role, with which authors mark what is not the article.
 _BOILERPLATE_TAGS = frozenset(
-    "aside audio button canvas dialog footer menu nav object select svg template video".split()
+    "aside audio button canvas dialog footer form menu nav object select svg template video".split()
 )
 _BOILERPLATE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb"
@@ -28,6 +28,9 @@ _LISTS = frozenset("div dl ol section table ul".split())
 # On a page almost without links, the base of the density's logarithm would approach 1.
 _LEAST_LINK_SHARE = 0.1
 _MENU_LINK_SHARE = 0.75
+# How great a density sum must be, against the page's greatest, for the subtree around a headline to
+# be preferred, and for a sibling of the main region to be added.
+_HEADED_SHARE = 0.2
 _RIVAL_SHARE = 0.5
 
 
@@ -52,18 +55,28 @@ def _mark_boilerplate(elements: list[Element], runs: list[Run]) -> None:
     for element, text in runs:
         if text:
             element.chars += len(text.strip())
-    holds_headline = set()
+    holds_headline, holds_article = set(), set()
     for element in elements[:0:-1]:
         element.parent.chars += element.chars
-        if element.tag in ("h1", "main") or element in holds_headline:
+        if headed := element.tag == "h1" or element in holds_headline:
             holds_headline.update((element, element.parent))
+        is_article = element.tag == "main" or (headed and element.tag == "article")
+        if is_article or element in holds_article:
+            holds_article.update((element, element.parent))
+
+    def is_wrapper(element: Element) -> bool:
+        """A form, a "sidebar-layout" or an unclosed menu may lie around the whole article."""
+        share = element.chars / max(elements[0].chars, 1)
+        if element in holds_article:
+            return share > 0.5 or element.tag in ("article", "main")
+        if element in holds_headline:
+            return share > 0.5 and element.tag in ("div", "form", "section")
+        return share > 0.9 and element.tag == "form"
+
     for element in elements[1:]:
-        if element.parent.boilerplate or element.tag in _BOILERPLATE_TAGS:
-            element.boilerplate = True
-        elif _is_suspect(element):
-            # A form or a "sidebar-layout" around the whole article is only a wrapper.
-            dominant = 2 * element.chars > elements[0].chars or element.tag in ("article", "main")
-            element.boilerplate = not (dominant and element in holds_headline)
+        element.boilerplate = element.parent.boilerplate or (
+            (element.tag in _BOILERPLATE_TAGS or _is_suspect(element)) and not is_wrapper(element)
+        )
 
 
 def _is_suspect(element: Element) -> bool:
@@ -76,11 +89,11 @@ def _is_suspect(element: Element) -> bool:
         if element.tag not in HEADINGS:
             words.update(word.lower() for word in _NAME_WORD.findall(names))
     page_header = "header" in words and element.article is None
-    return element.tag == "form" or page_header or not words.isdisjoint(_BOILERPLATE_WORDS)
+    return page_header or not words.isdisjoint(_BOILERPLATE_WORDS)
 
 
 def _measure(elements: list[Element], runs: list[Run]) -> None:
-    """Give every element its density and the sum of its children's.
+    """Give every element its density, the sum of its children's, and its subtree's `best` sum.
 
     Marked boilerplate counts as link text. The text that stands directly in a block, inline
     formatting included, counts as one child of it.
@@ -106,7 +119,11 @@ def _measure(elements: list[Element], runs: list[Run]) -> None:
         element.link_tags += element.in_link or element.boilerplate
         counts = element.chars, element.link_chars, element.tags, element.link_tags
         element.density = density(*counts)
+        if element.best is None or element.density_sum >= element.best.density_sum:
+            element.best = element
         if parent := element.parent:
+            if parent.best is None or element.best.density_sum >= parent.best.density_sum:
+                parent.best = element.best
             parent.link_chars += element.link_chars
             parent.tags += element.tags
             parent.link_tags += element.link_tags
@@ -120,12 +137,16 @@ def _select(elements: list[Element]) -> None:
 
     The threshold is the least density on the path from that subtree up to the body.
     """
-    core = max(elements, key=lambda element: element.density_sum)
+    core = elements[0].best
     if not core.density_sum:
         return
+    region, headed = _region_of(core), _headed_regions(elements)
+    # Comments can outweigh a short article, and one long section the rest of it.
+    if headed and region not in headed:
+        region = max(headed, key=lambda element: element.best.density_sum)
+        core = region.best
     path = set(_upwards(core))
     threshold = min(element.density for element in path)
-    region = _region_of(core)
     region.selected = True
 
     scope = region.article or next(e for e in _upwards(region) if e.tag in ("main", "body"))
@@ -155,6 +176,18 @@ def _region_of(core: Element) -> Element:
     )
 
 
+def _headed_regions(elements: list[Element]) -> list[Element]:
+    """The regions around the page's headlines that are articles or have dense text of their own."""
+    body = elements[0]
+    return [
+        around
+        for headline in elements
+        if headline.tag == "h1" and headline.density
+        if (around := _region_of(headline)) is not body and around.chars > headline.chars
+        if around.article or around.best.density_sum >= _HEADED_SHARE * body.best.density_sum
+    ]
+
+
 def _continues(element: Element, region: Element, core: Element) -> bool:
     """Whether a dense element beside the main region is its headline or a further part of it."""
     twin = region.attributes and element.attributes == region.attributes

@@ -52,6 +52,7 @@ class Element:
     links: int = 0
     density: float = 0.0
     density_sum: float = 0.0
+    best: "Element | None" = None
 
 
 Run = tuple[Element, str | None]

@@ -33,6 +33,11 @@ LAYOUTS = {
         <div class=sponsored>{NOISE}</div><div class=text><p>{THREE}</p></div><ul>{LINKS}</ul>""",
     "wrapped": f"""<form><div class="sidebar-layout"><div class="sidebar"><ul>{LINKS}</ul></div>
         <div class="post has-comments"><h1>Title</h1>{BODY}</div></div></form>""",
+    "unmarked comments": f"""<ul>{LINKS}</ul><div><h1>Title</h1>{BODY}</div><div><div>
+        {f"<div><a href=/u>someone</a><p>{NOISE}</p><p>{NOISE}</p></div>" * 20}</div></div>""",
+    "lead and body": f"""<ul>{LINKS}</ul><div><h1>Title</h1><div><div>{ONE}</div></div>
+        <div><p>{TWO}</p><p>{THREE}</p></div></div><div>Bye</div>""",
+    "unclosed menu": f"<nav><ul>{LINKS}<article><h1>Title</h1>{BODY}</article>",
     "unclosed and upper case": f"<DIV title='a>b'><H1>Title<P><B>{ONE}<BR><P>{TWO}<P>{THREE}",
 }
 
