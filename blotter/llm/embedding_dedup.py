@@ -11,6 +11,7 @@ collisions are counted within cells. The recall that is asked for covers both st
 """
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,8 @@ _USABLE = (
     " AND forall(vector, x -> abs(x) < double('Infinity')), false)"
 )
 _CELL = ["dimension", "layout", "cell"]
+# Each layout shuffles all vectors once, so this bounds the disk that the search needs.
+_LAYOUTS_PER_PASS = 3
 
 
 def find_similar_vectors(
@@ -59,7 +62,7 @@ def find_similar_vectors(
     )
     cuts = math.ceil(math.log2(max(distinct.count() / cell_rows, 1)))
     search = Search.calibrated(threshold, recall, projections, cuts, seed)
-    linked = settle(_search_cells(distinct, search, 2 * cell_rows))
+    linked = _search_cells(distinct, search, 2 * cell_rows)
     components = connected_components(linked.selectExpr("id AS a", "root AS b"))
     degrees = linked.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
 
@@ -77,22 +80,27 @@ def find_similar_vectors(
 
 
 def _search_cells(distinct: DataFrame, search: Search, block_rows: int) -> DataFrame:
-    """Search every cell. A crowded one is split into blocks, and a task gets two of them at most."""
+    """Search every cell. A crowded one is split into blocks, of which a tile has one or two."""
     placed = with_computed(
         distinct, "vector", lambda vectors: [cells_of(vectors, search)], "cells array<long>", True
     ).selectExpr("*", "size(vector) AS dimension", "posexplode(cells) AS (layout, cell)")
-    crowded = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
+    tiled = (
+        placed.join(broadcast_if_small(sizes.where("blocks > 1")), _CELL, "left")
+        .fillna({"blocks": 1})
+        .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .drop("blocks", "other")
+    )
 
     def link(place: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, layout, _, low, high = (value.as_py() for value in place)
         return link_tile(tile, layout, (low, high), search)
 
-    return (
-        placed.join(broadcast_if_small(crowded.where("blocks > 1")), _CELL, "left")
-        .fillna({"blocks": 1})
-        .selectExpr("*", "pmod(xxhash64(id), blocks) AS block", "explode(sequence(0, blocks - 1)) AS to")
-        .withColumns({"low": F.least("block", "to"), "high": F.greatest("block", "to")})
-        .drop("blocks", "to")
-        .groupBy(*_CELL, "low", "high")
-        .applyInArrow(link, "id long, links long, root long")
-    )
+    def search_from(first: int) -> DataFrame:
+        some = tiled.where(F.col("layout").between(first, first + _LAYOUTS_PER_PASS - 1))
+        tiles = some.groupBy(*_CELL, "low", "high")
+        return settle(tiles.applyInArrow(link, "id long, links long, root long"))
+
+    return reduce(DataFrame.union, map(search_from, range(0, search.layouts, _LAYOUTS_PER_PASS)))
