@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame
 from blotter.errors import ConfigurationError
 from blotter.llm.frames import with_computed
 from blotter.llm.kernels.merges import Vocabulary, decode, encode
-
-# The pieces that are encoded separately: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from blotter.llm.kernels.pieces import SPLIT_PATTERN
 
 
 @dataclass(frozen=True)

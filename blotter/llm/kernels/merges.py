@@ -7,9 +7,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from blotter.llm.kernels.batches import as_lists, flat_bytes, offsets_of, spans
+from blotter.llm.kernels.pieces import split_pieces
 from blotter.llm.kernels.words import STEP
 
 # The padding of a row, and the rank of a pair that does not merge.
@@ -69,12 +69,8 @@ class Vocabulary(NamedTuple):
 
 def encode(texts: pa.Array, pattern: str, vocabulary: Vocabulary) -> pa.ListArray:
     """The token ids of each text. Every distinct match of `pattern` is merged only once."""
-    find_pieces = regex.compile(pattern).findall
-    pieces, ends = [], [0]
-    for text in texts.to_pylist():
-        pieces += find_pieces(text or "", concurrent=False)
-        ends.append(len(pieces))
-    coded = pa.array(pieces, pa.binary()).dictionary_encode()
+    pieces, ends = split_pieces(texts, pattern)
+    coded = pieces.dictionary_encode()
     ids, starts, counts = _encode_pieces(coded.dictionary, vocabulary)
     used = coded.indices.to_numpy()
     return as_lists(ids[spans(starts[used], counts[used])], offsets_of(counts[used])[ends])

@@ -2,12 +2,14 @@
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.errors import ConfigurationError
 from blotter.llm.bpe import SPLIT_PATTERN, ByteBpe
 from blotter.llm.kernels.merges import encode
+from blotter.llm.kernels.pieces import split_pieces
 from blotter.llm.queries import VOCABULARY
 from tests.llm.samples import CLASHING, TEXTS, library_encoder, prose, with_clashing_columns
 from tests.support import assert_rows
@@ -41,6 +43,15 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(frame, to
     assert_rows(tokenizer.decode(encoded).select("decoded"), [[(t or "").encode()] for t in texts])
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    library = tiktoken.Encoding("test", pat_str=kind, mergeable_ranks=BYTES, special_tokens={})
+    expected = set(library.decode(library.encode_ordinary(everything)))
+    pieces, _ = split_pieces(pa.array([everything]), kind)
+    assert not expected.symmetric_difference(piece.decode() for piece in pieces.to_pylist())
+
+
 def test_what_is_no_list_of_ids_decodes_to_null(frame):
     cases = [([97, 255], b"a\xff"), ([], b"")]
     cases += [(ids, None) for ids in (None, [97, None], [-1], [256])]
