@@ -4,6 +4,7 @@ A window partitioned by a label, a model or a feature runs in as many tasks as t
 models or features. The two techniques here use the whole cluster however large a group is.
 """
 
+import json
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from typing import NamedTuple
@@ -75,14 +76,13 @@ def with_row_number(rows: DataFrame, name: str, *order: Column | str) -> DataFra
         )
     )
     ranges = sorted(placed.groupBy(RANGE).agg(F.min(name), F.count("*")).collect())
-    shifts, following = [], 1
+    shifts, following = {}, 1
     for number, first_id, size in ranges:
-        shifts.append((number, following - first_id))
+        shifts[number] = following - first_id
         following += size
-    per_range = small_frame(rows.sparkSession, shifts, f"{RANGE} int, _shift bigint")
-    return placed.join(F.broadcast(per_range), RANGE).select(
-        *rows.columns, (F.col(name) + F.col("_shift")).alias(name)
-    )
+    per_range = [shifts.get(number) for number in range(max(shifts, default=0) + 1)]
+    shift = F.from_json(F.lit(json.dumps(per_range)), "array<bigint>")[F.col(RANGE)]
+    return placed.select(*rows.columns, (F.col(name) + shift).alias(name))
 
 
 class _Bucket(NamedTuple):
