@@ -1,5 +1,6 @@
 """Mixing the sources of a corpus to target weights, by repeating and thinning their documents."""
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -7,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cluster import broadcast_limit, small_frame
+from blotter.cluster import broadcast_limit
 from blotter.errors import ConfigurationError
 from blotter.functions.draws import uniform
 from blotter.llm.frames import WORD, salted_join, settle, unused_name
@@ -104,7 +105,9 @@ class Mixture:
 
 def _with_weights(totals: DataFrame, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
-        given = small_frame(totals.sparkSession, weights.items(), "name string, weight double")
+        entries = json.dumps([{"name": name, "weight": float(weights[name])} for name in weights])
+        table = F.from_json(F.lit(entries), "array<struct<name:string,weight:double>>")
+        given = totals.sparkSession.range(1).select(F.inline(table))
         named = totals.join(F.broadcast(given), F.expr("source <=> name"), "left")
         return named.drop("name").fillna({"weight": 0.0})
     numbered = with_row_number(totals, "number", F.asc_nulls_last("source"))
