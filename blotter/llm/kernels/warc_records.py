@@ -5,7 +5,8 @@ import hashlib
 import re
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from typing import NamedTuple
+from functools import lru_cache
+from typing import Any, NamedTuple
 from urllib.parse import quote
 
 # Reads up to `length` bytes at `offset`.
@@ -19,7 +20,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x1f\x7f]")
 
 _FIRST_READ = 2**12
-_LARGEST_READ = 2**24
+_LARGEST_READ = 2**16
+_LONGEST_HEADERS = 2**24
+_PAGE_BYTES = 2**23
 
 
 class Record(NamedTuple):
@@ -69,6 +72,11 @@ def reader_of(data: bytes) -> Reader:
     return lambda offset, length: data[offset : offset + length]
 
 
+def buffered(read: Reader, size: int) -> Reader:
+    """Serve many small reads from a few large ones, for files on remote storage."""
+    return _paged(lambda number: read(number * _PAGE_BYTES, _PAGE_BYTES), size)
+
+
 def salvage(read: Reader, size: int, compressed: bool = True) -> Iterator[Record | Gap]:
     """Every intact record of an archive, plain or gzipped, and the gaps between them, in order.
 
@@ -79,8 +87,8 @@ def salvage(read: Reader, size: int, compressed: bool = True) -> Iterator[Record
     while position < size:
         try:
             if compressed and read(position, len(_MEMBER_START)) == _MEMBER_START:
-                content, end = _inflate(read, position)
-                found = salvage(reader_of(content), len(content), compressed=False)
+                content, content_size, end = _open_member(read, position)
+                found = salvage(content, content_size, compressed=False)
             else:
                 found = [_parse(read, position, size)]
                 end = found[0].end
@@ -105,18 +113,53 @@ def _next_start(read: Reader, position: int, size: int) -> int:
     return size
 
 
-def _inflate(read: Reader, position: int) -> tuple[bytes, int]:
-    inflater, parts, length = zlib.decompressobj(_GZIP), [], _FIRST_READ
+def _paged(load_page: Callable[[int], bytes], size: int) -> Reader:
+    """Read from numbered pages of `_PAGE_BYTES`, holding only the last two that were used."""
+    page_at = lru_cache(2)(load_page)
+
+    def read(offset: int, length: int) -> bytes:
+        end = min(offset + length, size)
+        return b"".join(
+            page_at(first // _PAGE_BYTES)[max(offset - first, 0) : end - first]
+            for first in range(offset - offset % _PAGE_BYTES, end, _PAGE_BYTES)
+        )
+
+    return read
+
+
+def _open_member(read: Reader, position: int) -> tuple[Reader, int, int]:
+    """Check a gzip member, and give a reader of its content, the content's size and its own end.
+
+    A whole archive may be one member. Of content longer than a page, only the inflater's state at
+    the start of each page is kept, and pages are inflated again as they are read.
+    """
+    inflater, states, size = zlib.decompressobj(_GZIP), [], 0
     while not inflater.eof:
+        states.append((position, inflater.copy()))
+        page, position = _inflate_page(read, position, inflater)
+        size += len(page)
+
+    def inflate_again(number: int) -> bytes:
+        start, state = states[number]
+        return _inflate_page(read, start, state.copy())[0]
+
+    return reader_of(page) if len(states) == 1 else _paged(inflate_again, size), size, position
+
+
+def _inflate_page(read: Reader, position: int, inflater: Any) -> tuple[bytes, int]:
+    """The next page of a member's content, and the position of the first byte not yet used."""
+    parts, missing, length = [], _PAGE_BYTES, _FIRST_READ
+    while missing and not inflater.eof:
         chunk = read(position, length)
         if not chunk:
             raise _Damage("cut-off gzip member")
         try:
-            parts.append(inflater.decompress(chunk))
+            parts.append(inflater.decompress(chunk, missing))
         except zlib.error:
             raise _Damage("corrupt gzip member") from None
-        position, length = position + len(chunk), min(2 * length, _LARGEST_READ)
-    return b"".join(parts), position - len(inflater.unused_data)
+        position += len(chunk) - len(inflater.unused_data or inflater.unconsumed_tail)
+        missing, length = missing - len(parts[-1]), min(2 * length, _LARGEST_READ)
+    return b"".join(parts), position
 
 
 def _parse(read: Reader, start: int, size: int) -> Record:
@@ -144,7 +187,7 @@ def _parse_headers(read: Reader, start: int) -> tuple[dict[str, str], int]:
     if not _VERSION_LINE.match(head):
         raise _Damage("no version line")
     while (head_end := head.find(_BLANK_LINE)) < 0:
-        if len(head) < length or length >= _LARGEST_READ:
+        if len(head) < length or length >= _LONGEST_HEADERS:
             raise _Damage("headers do not end")
         length *= 4
         head = read(start, length)

@@ -17,6 +17,7 @@ from blotter.llm.kernels.batches import batches_of, rows_of, slices
 from blotter.llm.kernels.warc_records import (
     Gap,
     Record,
+    buffered,
     encode_member,
     ending_in_zero,
     reader_of,
@@ -145,7 +146,8 @@ def read_archives(
         local = name.removeprefix("file:")
         file_system, location = FileSystem.from_uri(local.replace("s3a://", "s3://", 1))
         with file_system.open_input_file(location) as source:
-            yield from salvage(lambda offset, length: source.read_at(length, offset), size)
+            read = buffered(lambda offset, length: source.read_at(length, offset), size)
+            yield from salvage(read, size)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for name, size, content in rows_of(batches, "content"):

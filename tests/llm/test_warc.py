@@ -4,11 +4,13 @@ import base64
 import gzip
 import hashlib
 import itertools
+import tracemalloc
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 
+from blotter.llm.kernels import warc_records
 from blotter.llm.kernels.warc_records import Gap, encode_member, ending_in_zero, reader_of, salvage
 from blotter.llm.warc import read_archives, resolve_revisits, write_archives
 from tests.llm.samples import prose, with_clashing_columns
@@ -54,6 +56,35 @@ def test_unusual_but_intact_archives_are_read_whole():
     assert large[-1] == 0 and read(large + MEMBERS[0])[:2] == ([bytes(2**24), PAYLOADS[0]], [])
 
 
+@pytest.mark.parametrize("page_bytes", [1, 7, len(PLAIN[0]), 1000])
+def test_records_and_gaps_do_not_depend_on_where_pages_end(monkeypatch, page_bytes):
+    data = MEMBERS[0] + MEMBERS[1][:-3] + gzip.compress(b"".join(PLAIN)) + PLAIN[2] + b"junk"
+    expected = read(data)[2]
+    monkeypatch.setattr(warc_records, "_PAGE_BYTES", page_bytes)
+    assert list(salvage(warc_records.buffered(reader_of(data), len(data)), len(data))) == expected
+
+
+def test_an_archive_that_is_one_member_is_not_held_whole():
+    record = gzip.decompress(encode_member(HEADERS, bytes(2**20), 1))
+    data = gzip.compress(record * 200, 1)
+    tracemalloc.start()
+    sizes = [len(item.payload) for item in salvage(reader_of(data), len(data))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sizes == [2**20] * 200 and peak < 50 * 2**20
+
+
+def test_a_buffered_file_is_not_asked_for_every_record():
+    data, offsets = b"".join(MEMBERS) * 500, []
+
+    def remote(offset, length):
+        offsets.append(offset)
+        return data[offset : offset + length]
+
+    assert len(list(salvage(warc_records.buffered(remote, len(data)), len(data)))) == 1500
+    assert offsets == [0]
+
+
 @pytest.mark.parametrize("stream_from_bytes", [2**26, 0], ids=["loaded", "streamed"])
 def test_gaps_are_logged_per_file(spark, tmp_path, folder, stream_from_bytes):
     archives = tmp_path / "my archives"
