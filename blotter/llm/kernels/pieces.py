@@ -1,16 +1,22 @@
 """Splitting texts into the pieces that a tokenizer encodes separately."""
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
+from blotter.llm.kernels.batches import flat_bytes, pack
+
 # The pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+_KINDS = r"(\s)|(\p{L})|(\p{N})|(.)"
+_WHITE_SPACE = 1
 
 # The letters and digits that Unicode has added since version 16. To tiktoken they are other signs.
 _RECENT = (
-    "[՘֋-֌࢏౜೜₏₝-₟꟎-꟏꟒꟔꟝꟢"
-    "꟱꭬-꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "[\u0558\u058b-\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce-\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c-\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
     "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1\U0001246f"
     "\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8\U00016ebb-\U00016ed3"
     "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U00018d20"
@@ -23,8 +29,13 @@ _RECENT = (
 _OTHER_SIGN = "\N{REPLACEMENT CHARACTER}"
 
 
-def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, list[int]]:
-    """The matches of `pattern` in all texts, and the offsets of the texts among them."""
+def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """The matches of `pattern` in all texts, as bytes, and the offsets of the texts among them."""
+    return _split_standard(texts) if pattern == SPLIT_PATTERN else match_pieces(texts, pattern)
+
+
+def match_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray]:
+    """`split_pieces` for any pattern, one match at a time."""
     compiled = regex.compile(pattern)
     has_recent = pc.match_substring_regex(texts, _RECENT)
     pieces, offsets = [], [0]
@@ -35,4 +46,41 @@ def split_pieces(texts: pa.Array, pattern: str) -> tuple[pa.Array, list[int]]:
         else:
             pieces += compiled.findall(text or "", concurrent=False)
         offsets.append(len(pieces))
-    return pa.array(pieces, pa.binary()), offsets
+    return pa.array(pieces, pa.binary()), np.array(offsets)
+
+
+def _split_standard(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Find all borders of `SPLIT_PATTERN` at once: mostly where the kind of character changes."""
+    data, byte_offsets = flat_bytes(texts)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<u4")
+    first_bytes = np.flatnonzero(np.append(data & 0xC0 != 0x80, True))
+    offsets = np.searchsorted(first_bytes, byte_offsets)
+    in_same_text = np.ones(len(points) + 1, bool)
+    in_same_text[offsets] = False
+
+    kinds = _kinds_of(points)
+    is_border = ~in_same_text
+    is_border[1:-1] |= kinds[1:] != kinds[:-1]
+    # White space gives up its last character if more follows, and a space joins what follows.
+    lasts = np.flatnonzero((kinds == _WHITE_SPACE) & is_border[1:] & in_same_text[1:])
+    is_border[lasts], is_border[lasts + 1] = True, points[lasts] != ord(" ")
+
+    apostrophes = np.flatnonzero((points == ord("'")) & is_border[:-1])
+    for contraction in _CONTRACTIONS:
+        ends = apostrophes + 1
+        for letter in contraction:
+            ends = ends[in_same_text[ends]]
+            ends = ends[points[ends] == ord(letter)] + 1
+        is_border[ends - len(contraction)], is_border[ends] = False, True
+
+    borders = np.flatnonzero(is_border)
+    return pack(data, first_bytes[borders]), np.searchsorted(borders, offsets)
+
+
+def _kinds_of(points: np.ndarray) -> np.ndarray:
+    """The number of the group of `_KINDS` that matches each code point."""
+    table = np.zeros(points.max(initial=0) + 1, np.uint8)
+    present = np.flatnonzero(np.bincount(points))
+    characters = regex.sub(_RECENT, _OTHER_SIGN, "".join(map(chr, present)))
+    table[present] = [match.lastindex for match in regex.finditer(_KINDS, characters)]
+    return table.take(points)

@@ -9,12 +9,13 @@ from hypothesis import strategies as st
 from blotter.errors import ConfigurationError
 from blotter.llm.bpe import SPLIT_PATTERN, ByteBpe
 from blotter.llm.kernels.merges import encode
-from blotter.llm.kernels.pieces import split_pieces
+from blotter.llm.kernels.pieces import match_pieces, split_pieces
 from blotter.llm.queries import VOCABULARY
 from tests.llm.samples import CLASHING, TEXTS, library_encoder, prose, with_clashing_columns
 from tests.support import assert_rows
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+FRAGMENTS = [*"aS1.é漢 \n\t\x1c\x85\xa0\u3000\U000323b0'stmdrvel", "  ", "'s", "'re", "'ve", "'ll"]
 
 
 @pytest.fixture(scope="module", params=[VOCABULARY, "byte_bpe_multi_50k.tiktoken"])
@@ -43,6 +44,19 @@ def test_odd_texts_encode_as_the_library_does_and_decode_to_themselves(frame, to
     assert_rows(tokenizer.decode(encoded).select("decoded"), [[(t or "").encode()] for t in texts])
 
 
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.none() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
+def test_the_standard_borders_are_those_of_the_pattern(texts):
+    texts = pa.array(["skipped", *texts]).slice(1)
+    pieces, offsets = split_pieces(texts, SPLIT_PATTERN)
+    expected, expected_offsets = match_pieces(texts, SPLIT_PATTERN)
+    assert pieces == expected and list(offsets) == list(expected_offsets)
+
+
+def test_a_slice_without_any_text_has_no_tokens(tokenizer):
+    assert encode(pa.array([None, ""]), SPLIT_PATTERN, tokenizer.vocabulary).to_pylist() == [[], []]
+
+
 @pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
 def test_every_character_is_of_the_kind_that_the_library_takes_it_for(kind):
     everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
