@@ -71,8 +71,11 @@ def find_exact_copies(
 
 
 def drop_exact_copies(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows that `find_exact_copies` keeps, with all their columns; repeated ones only once."""
-    return keep_winners(documents, find_exact_copies(documents, key, text), key, "keep_id")
+    """The rows that `find_exact_copies` keeps, with all their columns; repeated ones only once.
+
+    Different texts under one key stay together if any of them is kept.
+    """
+    return keep_winners(documents, find_exact_copies(documents, key, text), key, text, "keep_id")
 
 
 def _combine(rows: DataFrame, salts: int) -> DataFrame:

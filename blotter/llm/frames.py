@@ -6,7 +6,7 @@ from functools import reduce
 from operator import and_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -116,10 +116,14 @@ def salted_join(
     return left.join(right, matching, how).drop(salt, *twins.values())
 
 
-def keep_winners(documents: DataFrame, verdicts: DataFrame, key: str, winner: str) -> DataFrame:
-    """The documents whose verdict names their own `key` as `winner`, one row of each.
+def keep_winners(
+    documents: DataFrame, verdicts: DataFrame, key: str, text: str, winner: str
+) -> DataFrame:
+    """The documents whose verdict names their own `key` as `winner`.
 
-    `verdicts` has a row per row of `documents`. Rows without a key all stay.
+    `verdicts` has a row per row of `documents`. Rows without a key all stay. Under a winning key
+    that has several rows, no text is lost: only of those that differ in nothing but white space
+    does just the longest stay. No other rows are shuffled for that choice.
     """
     contested = settle(
         verdicts.where(F.col(key).isNotNull())
@@ -127,9 +131,17 @@ def keep_winners(documents: DataFrame, verdicts: DataFrame, key: str, winner: st
         .agg(F.bool_or(F.col(key) == F.col(winner)).alias("wins"), F.count("*").alias("rows"))
         .where("NOT wins OR rows > 1")
     )
-    losers = broadcast_if_small(contested.where("NOT wins").select("id"))
-    kept = documents.join(losers, documents[key] == losers["id"], "left_anti")
+
+    def by_key(some: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(some.select("id"))
+        return documents.join(keys, documents[key] == keys["id"], how)
+
+    uncontested = by_key(contested, "left_anti")
     if not contested.where("wins").count():
-        return kept
-    keyless = F.col(key).isNull()
-    return kept.where(~keyless).dropDuplicates([key]).union(kept.where(keyless))
+        return uncontested
+    place = unused_name("place", documents)
+    alike = Window.partitionBy(key, F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, ""))
+    longest_first = alike.orderBy(F.length(text).desc(), F.xxhash64(F.to_json(F.struct("*"))))
+    repeats = by_key(contested.where("wins"), "left_semi")
+    ranked = repeats.withColumn(place, F.row_number().over(longest_first))
+    return uncontested.union(ranked.where(F.col(place) == 1).drop(place))

@@ -139,10 +139,11 @@ def drop_near_copies(
 ) -> DataFrame:
     """Keep one row, that with the smallest key, of each component of `JaccardJoin`.
 
-    Rows without words or without a key link with nothing, so they stay. All columns are kept.
+    Rows without words or without a key link with nothing, so they stay. Different texts under one
+    key stay or go together. All columns are kept.
     """
     components = JaccardJoin.of(documents, width, threshold, key=key, text=text).components()
-    return keep_winners(documents, components, key, "component_id")
+    return keep_winners(documents, components, key, text, "component_id")
 
 
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:

@@ -50,6 +50,12 @@ def test_dropping_keeps_one_whole_row_per_group(frame):
     assert_rows(kept, {(key, text, *CLASHING) for key, text, stays, _ in CASES if key == stays})
 
 
+def test_no_text_is_lost_for_sharing_its_key(frame):
+    rows = [(1, "one"), (1, "an other"), (1, "another"), (2, "another"), (3, None), (3, "")]
+    kept = drop_exact_copies(frame(rows, TEXTS).repartition(3))
+    assert_rows(kept, [(1, "one"), (1, "an other"), (3, "")])
+
+
 def test_both_shuffles_carry_the_content_and_follow_a_local_reduction(spark):
     rows = spark.range(9).selectExpr("id", "int(id) AS length", "string(id % 2) AS content")
     plan = executed_plan(exact_dedup._combine(rows.withColumn("digest", F.md5("content")), 4))
