@@ -39,6 +39,8 @@ from blotter.llm.kernels.shingles import (
 
 _SHINGLES_PER_GROUP = 2**21
 _FEWEST_GROUPS = 32
+# Beyond this many groups, a task takes several, one after the other.
+_MOST_TASKS = 2**16
 
 
 @dataclass(frozen=True)
@@ -186,7 +188,7 @@ def _linkable(texts: DataFrame, members: DataFrame, width: int, threshold: Fract
 
     def by_part(rows: DataFrame) -> GroupedData:
         # Hashing so few numbers would give some tasks several groups and others none.
-        return rows.repartitionById(parts, "part").groupBy("part")
+        return rows.repartitionById(min(parts, _MOST_TASKS), "part").groupBy("part")
 
     dealt = texts.where("id IS NOT NULL").mapInArrow(deal, "part int, keys binary, holders binary")
     counted = by_part(dealt).applyInArrow(
