@@ -81,26 +81,39 @@ def find_similar_vectors(
 
 def _search_cells(distinct: DataFrame, search: Search, block_rows: int) -> DataFrame:
     """Search every cell. A crowded one is split into blocks, of which a tile has one or two."""
-    placed = with_computed(
-        distinct, "vector", lambda vectors: [cells_of(vectors, search)], "cells array<long>", True
-    ).selectExpr("*", "size(vector) AS dimension", "posexplode(cells) AS (layout, cell)")
-    sizes = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    tiled = (
-        placed.join(broadcast_if_small(sizes.where("blocks > 1")), _CELL, "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
-        .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
-    )
+    layouts = range(search.layouts)
+    sizes = _placed(distinct, search, layouts).groupBy(*_CELL).count()
+    blocks = sizes.select(*_CELL, F.ceil(F.col("count") / block_rows).alias("blocks"))
+    crowded = broadcast_if_small(blocks.where("blocks > 1"))
 
     def link(place: tuple[pa.Scalar, ...], tile: pa.Table) -> pa.Table:
         _, layout, _, low, high = (value.as_py() for value in place)
         return link_tile(tile, layout, (low, high), search)
 
     def search_from(first: int) -> DataFrame:
-        some = tiled.where(F.col("layout").between(first, first + _LAYOUTS_PER_PASS - 1))
-        tiles = some.groupBy(*_CELL, "low", "high")
-        return settle(tiles.applyInArrow(link, "id long, links long, root long"))
-
-    return reduce(DataFrame.union, map(search_from, range(0, search.layouts, _LAYOUTS_PER_PASS)))
+        return settle(
+            _placed(distinct, search, layouts[first : first + _LAYOUTS_PER_PASS])
+            .join(crowded, _CELL, "left")
+            .fillna({"blocks": 1})
+            .withColumn("block", F.expr("pmod(xxhash64(id), blocks)"))
+            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+            .drop("blocks", "other")
+            .groupBy(*_CELL, "low", "high")
+            .applyInArrow(link, "id long, links long, root long")
+        )
+
+    return reduce(DataFrame.union, map(search_from, layouts[::_LAYOUTS_PER_PASS]))
+
+
+def _placed(distinct: DataFrame, search: Search, layouts: range) -> DataFrame:
+    """A row per vector and `layout`, with the vector's `dimension` and its `cell` there."""
+
+    def locate(vectors: pa.Array) -> list[pa.Array]:
+        return [cells_of(vectors, search, layouts)]
+
+    return (
+        with_computed(distinct, "vector", locate, "cells array<long>", keep_source=True)
+        .selectExpr(*distinct.columns, "posexplode(cells) AS (layout, cell)")
+        .withColumns({"dimension": F.size("vector"), "layout": F.col("layout") + layouts.start})
+    )

@@ -48,22 +48,29 @@ class Search(NamedTuple):
         half_window = _HALF_WINDOW * max(math.sqrt(2 - 2 * threshold), 1e-6)
         return cls(threshold, projections, half_window, least, layouts, cuts, seed)
 
-    def project(self, vectors: np.ndarray, purpose: int, count: int) -> np.ndarray:
-        """The positions of the vectors along `count` seeded Gaussian directions."""
+    def positions(self, vectors: np.ndarray) -> np.ndarray:
+        """Where the vectors lie in the projections whose collisions are counted."""
+        return vectors @ self._directions(1, vectors.shape[1], self.projections)
+
+    def cells(self, vectors: np.ndarray, layouts: range) -> np.ndarray:
+        """Each vector's cell in some layouts: the sides of zero that `cuts` projections give it."""
+        directions = self._directions(0, vectors.shape[1], self.layouts * self.cuts)
+        sides = vectors @ directions[:, layouts.start * self.cuts : layouts.stop * self.cuts] > 0
+        return sides.reshape(len(vectors), len(layouts), self.cuts) @ (1 << np.arange(self.cuts))
+
+    def _directions(self, purpose: int, dimension: int, count: int) -> np.ndarray:
         generator = np.random.default_rng([self.seed % 2**64, purpose])
-        return vectors @ generator.standard_normal((vectors.shape[1], count))
+        return generator.standard_normal((dimension, count))
 
 
-def cells_of(vectors: pa.Array, search: Search) -> pa.ListArray:
-    """Each vector's cell in every layout: the sides of zero on which `cuts` projections put it."""
+def cells_of(vectors: pa.Array, search: Search, layouts: range) -> pa.ListArray:
+    """`Search.cells` for a column of vectors of any dimensions."""
     dimensions = pc.list_value_length(vectors).to_numpy()
-    cells = np.zeros((len(vectors), search.layouts), np.int64)
+    cells = np.zeros((len(vectors), len(layouts)), np.int64)
     for dimension in np.unique(dimensions):
         chosen = dimensions == dimension
-        sides = search.project(_matrix(vectors.filter(chosen)), 0, search.layouts * search.cuts) > 0
-        bits = sides.reshape(len(sides), search.layouts, search.cuts)
-        cells[chosen] = bits @ (1 << np.arange(search.cuts))
-    return as_lists(cells.ravel(), np.arange(len(vectors) + 1) * search.layouts)
+        cells[chosen] = search.cells(_matrix(vectors.filter(chosen)), layouts)
+    return as_lists(cells.ravel(), np.arange(len(vectors) + 1) * len(layouts))
 
 
 def link_tile(tile: pa.Table, layout: int, blocks: tuple[int, int], search: Search) -> pa.Table:
@@ -75,8 +82,8 @@ def link_tile(tile: pa.Table, layout: int, blocks: tuple[int, int], search: Sear
     ids, copies, block = (tile[name].to_numpy() for name in ("id", "copies", "block"))
     vectors = _matrix(tile["vector"])
     lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    positions = search.project(vectors / lengths[:, None], 1, search.projections)
-    earlier_cells = pc.list_flatten(tile["cells"]).to_numpy().reshape(len(ids), -1)[:, :layout]
+    positions = search.positions(vectors / lengths[:, None])
+    earlier_cells = search.cells(vectors, range(layout))
     queries, targets = (np.flatnonzero(block == number) for number in blocks)
 
     links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
