@@ -27,6 +27,8 @@ _USABLE = (
     "nvl(id IS NOT NULL AND exists(vector, x -> x <> 0)"
     " AND forall(vector, x -> abs(x) < double('Infinity')), false)"
 )
+# 128 bits that lead a row back to its equals, so that its vector need not travel again.
+_DIGEST = "array(xxhash64(vector), xxhash64(1, vector)) AS digest"
 _CELL = ["dimension", "layout", "cell"]
 # Each layout shuffles all vectors once, so this bounds the disk that the search needs.
 _LAYOUTS_PER_PASS = 3
@@ -66,10 +68,11 @@ def find_similar_vectors(
     components = connected_components(linked.selectExpr("id AS a", "root AS b"))
     degrees = linked.groupBy(F.col("id").alias("first")).agg(F.sum("links").alias("links"))
 
-    firsts = distinct.selectExpr("vector", "copies", "id AS first", "id AS component")
+    firsts = distinct.selectExpr(_DIGEST, "copies", "id AS first", "id AS component")
     related = firsts.join(degrees, "first", "left").where("copies > 1 OR links > 0")
     verdicts = settle(relabel(related, "component", components))
-    judged = salted_join(rows.where(_USABLE), verdicts, ["vector"], "copies", "id", "left")
+    digests = rows.where(_USABLE).selectExpr("id", _DIGEST)
+    judged = salted_join(digests, verdicts, ["digest"], "copies", "id", "left")
     component = F.coalesce("component", "id")
     return judged.unionByName(rows.where(f"NOT {_USABLE}"), allowMissingColumns=True).select(
         F.col("id").alias(key),
