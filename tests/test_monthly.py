@@ -3,6 +3,7 @@
 import math
 import re
 import shutil
+import threading
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -200,6 +201,24 @@ def test_only_a_better_challenger_is_promoted(
     assert_rows(scores.select("model_version", "recommendation").distinct(), [outcome])
 
 
+def test_the_search_does_not_wait_for_the_first_champion(
+    spark, odd_dir, folders, build, folder, monkeypatch
+):
+    shutil.copytree(folders["unbroken"], folder)
+    searching = threading.Event()
+
+    def fit_champion(*_):
+        assert searching.wait(120)
+
+    def run(*arguments):
+        assert arguments[-1] == "found"
+
+    monkeypatch.setattr(monthly, "register_incident_model", fit_champion)
+    monkeypatch.setattr(promotion, "search_settings", lambda *_: searching.set() or "found")
+    monkeypatch.setattr(MonthlyCycle, "run", run)
+    monthly.retrain_and_promote(spark, odd_dir, folder)
+
+
 def test_the_command_line_works_on_a_folder(
     spark, odd_dir, folders, results, tmp_path, capsys, monkeypatch
 ):
