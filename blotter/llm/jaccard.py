@@ -264,10 +264,14 @@ def _candidates(meetings: DataFrame) -> DataFrame:
 
 
 def _pairs_with_leaders(prefixes: DataFrame) -> DataFrame:
-    """Pair the holders of each prefix shingle with the one whose reach is relatively greatest."""
+    """Pair the holders of each prefix shingle with the one whose reach is relatively greatest.
+
+    Each holder meets one leader, in a plain join of stored rows that Spark can split where a
+    shingle has very many holders.
+    """
     leader = F.expr("min(struct(size / reach, id, size, reach)) AS other")
     leaders = prefixes.groupBy("rank").agg(leader, F.count("*").alias("holders"))
-    led = salted_join(prefixes, settle(leaders.where("holders > 1")), ["rank"], "holders", "id")
+    led = prefixes.join(settle(leaders.where("holders > 1").drop("holders")), "rank")
     return settle(_candidates(led))
 
 

@@ -11,11 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from blotter.errors import ConfigurationError
+from blotter.llm import jaccard
 from blotter.llm.components import connected_components
 from blotter.llm.jaccard import JaccardJoin
 from blotter.llm.kernels.shingles import shingle_sets
 from tests.llm.samples import TEXTS, components_of, prose, shingles, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, executed_plan
 
 
 def brute_force_links(sets, threshold):
@@ -87,6 +88,20 @@ def test_a_large_group_costs_about_one_comparison_per_member(frame, monkeypatch)
     assert sum(compared) == 600
 
 
+def test_holders_meet_their_leader_in_a_single_join(spark, monkeypatch):
+    plans, settle = [], jaccard.settle
+
+    def noting(rows):
+        plans.append(executed_plan(rows))
+        return settle(rows)
+
+    monkeypatch.setattr(jaccard, "settle", noting)
+    prefixes = spark.range(500).selectExpr("id div 400 AS rank", "id", "9L AS size", "10L AS reach")
+    expected = [(key // 400 * 400, key) for key in range(500) if key % 400]
+    assert_rows(jaccard._pairs_with_leaders(prefixes), expected)
+    assert sum(plan.count("Join") for plan in plans) == 1
+
+
 def test_settings_are_checked(frame):
     with pytest.raises(ConfigurationError):
         JaccardJoin.of(frame([], TEXTS), threshold=0)
