@@ -132,3 +132,14 @@ def test_enrichment_falls_back_to_metres_without_planar_columns(frame):
     stations = frame([(1, "equator", 0.0, -87.0)], f"district int, district_name string, {degrees}")
     [row] = enrich(incidents, stations).collect()
     assert (row[DISTANCE], row[STATION_DISTRICT]) == (pytest.approx(4982950.400, abs=1e-3), 1)
+
+
+@pytest.mark.parametrize("keep_ties", [True, False])
+def test_listed_sites_are_measured_without_an_array_per_row(spark, frame, keep_ties):
+    sites = frame([(key, 2.0 * key, 0.0) for key in range(48)], "key int, x double, y double")
+    rows = spark.range(95).selectExpr("double(id) AS x", "0D AS y")
+    found = geo.nearest_site(rows, sites, {"key": "site"}, "away", ["x", "y"], keep_ties)
+    expected = [(x, x // 2) for x in range(95)]
+    expected += [(x, x // 2 + 1) for x in range(1, 95, 2) if keep_ties]
+    assert_rows(found.selectExpr("int(x)", "site"), expected)
+    assert "array_min" not in executed_plan(found)
