@@ -7,10 +7,11 @@ import pandas as pd
 import pyarrow as pa
 import pytest
 
+from blotter.operators import information
 from blotter.operators.correlation import correlation_matrix
 from blotter.operators.information import mutual_information
 from blotter.operators.selection import FeatureSelection, find_redundant
-from tests.support import information_with_noise
+from tests.support import information_with_noise, watching_jobs
 
 
 def test_information_is_exact_where_no_values_tie(spark, many_ranges):
@@ -47,6 +48,19 @@ def test_information_on_tied_values_is_what_noise_gives_on_average(spark, many_r
     assert list(again.items()) == list(scores.items())
 
 
+def test_information_takes_few_passes_and_does_not_depend_on_the_ranges(spark, monkeypatch):
+    dice = np.random.default_rng(4)
+    labels = dice.random(400) < 0.08
+    signal = dice.normal(size=len(labels)) + 2 * labels
+    features = {"plain": signal, "tied": np.round(signal * 20)}
+    rows = spark.createDataFrame(pa.table(features | {"arrest": labels}))
+    with watching_jobs(spark) as jobs:
+        scores = mutual_information(rows, list(features))
+    assert len(jobs()) <= 12 and min(scores.values()) > 0
+    monkeypatch.setattr(information, "_CELLS_PER_RANGE", 25)
+    assert mutual_information(rows, list(features)) == scores
+
+
 @pytest.mark.parametrize("positives", [0, 1, 2, 3])
 def test_information_with_a_tiny_class(spark, positives):
     values = np.sort(np.random.default_rng(3).normal(size=20))
