@@ -2,6 +2,7 @@
 
 import json
 import math
+import threading
 from datetime import datetime
 from functools import partial
 
@@ -163,6 +164,21 @@ def test_a_search_balances_what_it_fits_on_and_validates_only_real_rows(rows, mo
     assert_rows(validated[0].select("arrest"), tuples(skewed.select("arrest")))
 
 
+def test_a_search_fits_large_sets_in_turn_and_the_longest_first(rows, monkeypatch):
+    threads, levels = set(), []
+
+    def fit(train, settings):
+        threads.add(threading.get_ident())
+        levels.append(settings.trees * settings.max_depth)
+        return ConstantClassifier.fit(train)
+
+    monkeypatch.setattr(tuning, "fit_boosted_trees", fit)
+    monkeypatch.setattr(tuning, "_fit_set", lambda *_: TrainingSet(rows, FEATURES, 10**10, 10**9))
+    search = tuning.search_settings(rows, FEATURES, SearchSpace(trials=3))
+    assert [trial.number for trial in search.trials] == [1, 2, 3]
+    assert len(threads) == 1 and len(levels) == 9 and levels == sorted(levels, reverse=True)
+
+
 def test_a_saved_champion_scores_without_a_new_fit(spark, small_dir, folder, monkeypatch):
     ModelRegistry(spark, folder).register(ConstantClassifier([], 0.25), "champion")
     monkeypatch.delattr(scoring, "fit_boosted_trees")
