@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from blotter.errors import DataQualityError
+from blotter.operators import balancing
 from blotter.operators.balancing import balance, smote
 from blotter.operators.sampling import stratified_folds, stratified_split, undersample
 from tests.support import assert_rows, executed_plan, tuples
@@ -109,3 +110,16 @@ def test_synthetic_rows_lie_between_a_row_and_one_of_its_five_nearest(classes, m
     assert np.bincount(ranks) / len(made) == pytest.approx([0, *[0.2] * 5], abs=0.03)
     assert made.base_id.value_counts().reindex(minority.index).between(60, 140).all()
     assert made.gap.mean() == pytest.approx(0.5, abs=0.02)
+
+
+def test_neighbours_are_searched_only_for_the_bases_that_were_drawn(spark, monkeypatch):
+    searched, search = [], balancing.with_neighbours
+
+    def counting(queries, points, *others):
+        searched.append((queries.count(), points.count()))
+        return search(queries, points, *others)
+
+    monkeypatch.setattr(balancing, "with_neighbours", counting)
+    rows = spark.range(340).selectExpr("id row_id", "sin(id) x", "cos(id) y", "id < 100 arrest")
+    bases = [row.base_id for row in smote(rows, FEATURES).collect()]
+    assert len(bases) == 20 and searched == [(len(set(bases)), 100)]
