@@ -176,3 +176,17 @@ def test_the_exact_reader_accepts_what_the_json_module_does():
             assert list(map(list, found)) == list(map(list, value))
         else:
             assert found is None
+
+
+def test_numbers_are_read_up_to_the_length_at_which_they_overflow(frame):
+    texts = {"9" * 308: float("9" * 308), "9" * 309: None, "1E999": None, "-1e999": None}
+    rows = frame([(text,) for text in texts], "text string")
+    assert dict(rows.select("text", parsing.parse_number(F.col("text"))).collect()) == texts
+
+
+def test_flags_are_read_without_a_pattern(frame):
+    texts = {"tRuE": True, "true\n": False, " true": False, "": False, None: False}
+    flag = parsing.parse_boolean(F.col("text"))
+    rows = frame([(text,) for text in texts], "text string")
+    assert dict(rows.select("text", flag).collect()) == texts
+    assert "rlike" not in str(flag).lower()
