@@ -179,6 +179,26 @@ def test_a_search_fits_large_sets_in_turn_and_the_longest_first(rows, monkeypatc
     assert len(threads) == 1 and len(levels) == 9 and levels == sorted(levels, reverse=True)
 
 
+def test_a_search_fits_large_sets_in_pairs_if_memory_holds_both(rows, monkeypatch):
+    threads, both_running = set(), threading.Barrier(2, timeout=30)
+    space = SearchSpace(trials=1, folds=4, max_depth=(3, 3), trees=(2, 2))
+
+    def fit(train, settings):
+        threads.add(threading.get_ident())
+        both_running.wait()
+        return fit_boosted_trees(train, settings)
+
+    monkeypatch.setattr(tuning, "_CACHED_ROWS_PER_CORE", 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(tuning, "fit_boosted_trees", fit)
+        in_pairs = tuning.search_settings(rows, FEATURES, space)
+    assert len(threads) == 2
+
+    monkeypatch.setattr(tuning, "cache_room", lambda _: 0)
+    in_turn = tuning.search_settings(rows, FEATURES, space)
+    assert in_pairs.best.fold_scores == pytest.approx(in_turn.best.fold_scores, abs=1e-12)
+
+
 def test_a_saved_champion_scores_without_a_new_fit(spark, small_dir, folder, monkeypatch):
     ModelRegistry(spark, folder).register(ConstantClassifier([], 0.25), "champion")
     monkeypatch.delattr(scoring, "fit_boosted_trees")
